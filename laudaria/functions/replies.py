@@ -16,7 +16,9 @@ INVALID_JSON = "JSONDecodeError: JSON inválido"
 
 def json_span(reply: Column) -> Column:
     """The reply from its first `{` through its last `}`; empty if there is no such span."""
-    return F.coalesce(F.regexp_extract(reply, r"(?s)^[^{]*+(\{.*\})", 1), F.lit(""))
+    before = F.length(F.substring_index(reply, "{", 1))
+    after = F.length(F.substring_index(reply, "}", -1))
+    return F.coalesce(reply.substr(before + 1, F.length(reply) - before - after), F.lit(""))
 
 
 def read_reply(call: Column, keys: Sequence[str] | None = None) -> Column:

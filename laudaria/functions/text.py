@@ -10,10 +10,8 @@ WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    " \t\n\v\f\r\u0085            "
-    "     　"
-)
+_WIDE_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = " \t\n\v\f\r\x85\xa0" + "".join(map(chr, _WIDE_SPACES))
 
 _COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
 

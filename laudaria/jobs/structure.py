@@ -11,18 +11,15 @@ from laudaria.operators.fields import failed
 from laudaria.operators.structuring import structure_reports
 from laudaria.plans.workspace import materialize
 from laudaria.rules.vocabulary import Vocabulary
-from laudaria.sources import result_table
-from laudaria.sources.csv_exports import read_exports
+from laudaria.sources import csv_exports, result_table
 from laudaria.template import Template
 
 
 def ingest_csv(spark: SparkSession, csv_path: str, rejects_table: str) -> DataFrame:
     """The usable records of the CSV files at a path. The rest replaces `rejects_table`."""
-    records = materialize(read_exports(spark, csv_path), "csv-records")
-    rejected = F.col("motivo").isNotNull()
-    rejects = records.where(rejected).select("arquivo", "id_arquivo", "numero", "motivo", "registro")
-    rejects.write.saveAsTable(rejects_table, mode="overwrite")
-    return records.where(~rejected).drop("motivo", "registro")
+    rows = materialize(csv_exports.read_exports(spark, csv_path), "csv-records")
+    csv_exports.rejected(rows).write.saveAsTable(rejects_table, mode="overwrite")
+    return csv_exports.accepted(rows)
 
 
 def structure_to_table(

@@ -12,7 +12,6 @@ from laudaria.learning.naive_bayes import NaiveBayes
 from laudaria.operators.agreement import doctor_labels, labelled_texts
 from laudaria.operators.fields import successful, with_fields
 from laudaria.operators.structuring import with_text
-from laudaria.plans.skew import last_per_key
 from laudaria.plans.workspace import materialize
 
 
@@ -37,13 +36,20 @@ def predict_errors(results: DataFrame, reviews: DataFrame, cutoff: datetime) ->
 
     A visit's result is its latest successful row. Nothing from its reviews enters the risk.
     """
-    rows = with_fields(successful(results), *TRAIT_FIELDS).withColumn("traits", result_traits())
-    latest = last_per_key(
-        rows, ["cd_atendimento"], ["dt_processamento", "laudo_estruturado"], ["birads", "traits"]
+    order = ["dt_processamento", "laudo_estruturado"]
+    others = ["processamento_sucesso", "modelo_llm", "ds_laudo_medico"]
+    latest = (
+        successful(results)
+        .groupBy("cd_atendimento")
+        .agg(F.max(F.struct(*order, *others)).alias("result"))
+        .select("cd_atendimento", "result.*")
     )
+    visits = with_fields(latest.join(doctor_labels(reviews), "cd_atendimento"), *TRAIT_FIELDS)
     wrong = ~F.col("birads").eqNullSafe(F.col("birads_medico"))
-    visits = latest.join(doctor_labels(reviews), "cd_atendimento").withColumn("errado", wrong)
-    training, held_out = _split(visits, cutoff)
+    examples = visits.select(
+        "cd_atendimento", "dt_revisao", wrong.alias("errado"), result_traits().alias("traits")
+    )
+    training, held_out = _split(examples, cutoff)
     model = NaiveBayes.fit(training, F.col("traits"), F.col("errado").cast("string"))
     risk = model.probability(F.col("traits"), "true").alias("risco")
     return held_out.select("cd_atendimento", "errado", risk)

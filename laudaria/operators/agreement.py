@@ -28,9 +28,9 @@ def labelled_texts(reports: DataFrame, reviews: DataFrame) -> DataFrame:
     return texts.join(labels, "cd_atendimento")
 
 
-def _labelled(results: DataFrame, reviews: DataFrame, *fields: str) -> DataFrame:
+def _labelled(results: DataFrame, labels: DataFrame, *fields: str) -> DataFrame:
     rows = with_fields(successful(results), *fields).select("cd_atendimento", "modelo_llm", *fields)
-    return look_up(rows, doctor_labels(reviews), ["cd_atendimento"], "inner")
+    return look_up(rows, labels, ["cd_atendimento"], "inner")
 
 
 def agreement_scores(pairs: DataFrame, group: str) -> DataFrame:
@@ -53,8 +53,9 @@ def agreement_scores(pairs: DataFrame, group: str) -> DataFrame:
     )
     total = F.sum("labelled")
     accuracy = F.sum("agreed") / total
-    chance = F.sum(F.col("given").cast("double") * F.col("labelled")) / (total.cast("double") * total)
-    caught, suspicious = (F.sum(F.when(is_suspicious(category), F.col(n))) for n in ("caught", "labelled"))
+    chance = F.sum(F.col("given").cast("double") * F.col("labelled")) / F.pow(total, 2)
+    caught = F.sum(F.when(is_suspicious(category), F.col("caught")))
+    suspicious = F.sum(F.when(is_suspicious(category), F.col("labelled")))
     return margins.groupBy(group).agg(
         total.alias("pares"),
         accuracy.alias("acuracia"),
@@ -65,7 +66,23 @@ def agreement_scores(pairs: DataFrame, group: str) -> DataFrame:
 
 def doctor_agreement(results: DataFrame, reviews: DataFrame) -> DataFrame:
     """The `agreement_scores` of each model over its successful rows that a doctor labelled."""
-    return agreement_scores(_labelled(results, reviews, "birads"), "modelo_llm")
+    return agreement_scores(_labelled(results, doctor_labels(reviews), "birads"), "modelo_llm")
+
+
+def density_agreement(results: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per model: how often its density is the doctor's, and how many dense breasts it catches."""
+    given, label = F.col("acr"), F.col("acr_medico")
+    dense = label.isin("C", "D")
+    caught = F.try_divide(F.count_if(dense & given.isin("C", "D")), F.count_if(dense))
+    return (
+        _labelled(results, doctor_labels(reviews, "acr_medico"), "acr")
+        .groupBy("modelo_llm")
+        .agg(
+            F.count("*").alias("pares"),
+            (F.count_if(given == label) / F.count("*")).alias("acuracia"),
+            caught.alias("sensibilidade_densas"),
+        )
+    )
 
 
 def confidence_calibration(results: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -78,7 +95,7 @@ def confidence_calibration(results: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     errors = F.count_if(~F.col("birads").eqNullSafe(F.col("birads_medico")))
     return (
-        _labelled(results, reviews, "birads", "confianca_media")
+        _labelled(results, doctor_labels(reviews), "birads", "confianca_media")
         .groupBy("modelo_llm", band.alias("faixa"))
         .agg(
             F.count("*").alias("pares"),

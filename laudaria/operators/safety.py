@@ -1,9 +1,10 @@
-"""Check a model's results against what the rules read from the same texts."""
+"""The rules as a second reader: of a model's results, and measured against doctors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions.documents import is_suspicious
+from laudaria.operators.agreement import agreement_scores, labelled_texts
 from laudaria.operators.extraction import apply_rule
 from laudaria.operators.fields import with_fields
 from laudaria.rules.assessment import category
@@ -22,3 +23,9 @@ def missed_suspicious(results: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .where(~is_suspicious(F.col("birads")).eqNullSafe(True))
         .withColumnsRenamed({"categoria_birads": "birads_texto", "birads": "birads_modelo"})
     )
+
+
+def rules_agreement(reports: DataFrame, reviews: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How the rules' category agrees with doctors', for stated, inferred and unread ones apart."""
+    read = apply_rule(labelled_texts(reports, reviews), vocabulary, category)
+    return agreement_scores(read.withColumnRenamed("categoria_birads", "birads"), "origem")

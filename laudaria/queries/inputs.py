@@ -43,12 +43,12 @@ def prompt_render(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged call's document, or its failure."""
-    return calls.parse_replies(read_table(spark, data_dir, "model_replies"))
+    return calls.parse_replies(DataFolder(spark, data_dir).spread_table("model_replies"))
 
 
 def call_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged call's duration, reply length and, if unreadable, raw reply."""
-    return calls.call_telemetry(read_table(spark, data_dir, "model_replies"))
+    return calls.call_telemetry(DataFolder(spark, data_dir).spread_table("model_replies"))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +58,4 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that different models gave to the same visits, cross-tabulated."""
-    return calls.model_agreement(read_table(spark, data_dir, "model_replies"))
+    return calls.model_agreement(DataFolder(spark, data_dir).spread_table("model_replies"))

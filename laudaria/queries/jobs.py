@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laudaria.jobs import deliver, retry, structure, trial
 from laudaria.models.hosted import configured_service
 from laudaria.models.recorded import RecordedModel
+from laudaria.models.sharing import SharedCalls
 from laudaria.operators.fields import with_fields
 from laudaria.operators.review import REVIEW_REASONS
 from laudaria.plans.workspace import new_database, new_folder
@@ -50,7 +51,7 @@ def _structured_table(data: DataFolder) -> str:
 
 def _history_table(data: DataFolder) -> str:
     table = _new_table(data.spark)
-    save_results(data.table("processed_reports"), table, by_day=False)
+    save_results(data.spread_table("processed_reports"), table, by_day=False)
     return table
 
 
@@ -77,6 +78,15 @@ def structure_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select(*report, *_OUTCOME, *_KEY_FIELDS)
 
 
+def structure_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result table made from the waiting reports with one call per distinct text."""
+    data = DataFolder(spark, data_dir)
+    model = SharedCalls(data.recorded_model())
+    reports = data.spread_table("reports")
+    saved = structure.structure_to_table(reports, _new_table(spark), model, data.endpoint())
+    return saved.select("cd_atendimento", "ds_laudo_medico", *_OUTCOME, *_KEY_FIELDS)
+
+
 def live_model_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting reports as a hosted model reads them, validated against the template.
 
@@ -156,8 +166,9 @@ def medical_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each waiting visit ends when failures are retried across all models."""
-    tables = map(DataFolder(spark, data_dir).table, ("reports", "model_replies", "model_endpoints"))
-    return retry.replay_retries(*tables)
+    data = DataFolder(spark, data_dir)
+    calls = data.spread_table("model_replies")
+    return retry.replay_retries(data.table("reports"), calls, data.table("model_endpoints"))
 
 
 def prompt_variant_trial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laudaria.operators import agreement, distributions, quality
+from laudaria.operators import agreement, distributions, quality, safety
 from laudaria.queries.folder import DataFolder
 from laudaria.sources.tables import read_table
 
@@ -92,3 +92,16 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error rate against doctors' reviews, by band of confidence."""
     reviews = read_table(spark, data_dir, "doctor_reviews")
     return agreement.confidence_calibration(_results(spark, data_dir), reviews)
+
+
+def density_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's accuracy on breast density, and the share of dense breasts that it catches."""
+    reviews = read_table(spark, data_dir, "doctor_reviews")
+    return agreement.density_agreement(_results(spark, data_dir), reviews)
+
+
+def rules_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offline rules' accuracy, kappa and sensitivity against doctors' reviews."""
+    data = DataFolder(spark, data_dir)
+    reports, reviews = data.table("processed_reports"), data.table("doctor_reviews")
+    return safety.rules_agreement(reports, reviews, data.vocabulary())

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laudaria.operators import lookups, review, safety
+from laudaria.operators import follow_up, lookups, review, safety
 from laudaria.queries.folder import DataFolder
 
 DAY = date(2025, 3, 14)
+FOLLOW_UP_HORIZON = date(2025, 12, 31)
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,8 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 50, seed: str = "42") -> DataFrame:
     """A repeatable sample of structured visits for doctors to check."""
     return review.audit_sample(_stored(spark, data_dir), size, seed)
+
+
+def follow_up_due(spark: SparkSession, data_dir: str, until: date = FOLLOW_UP_HORIZON) -> DataFrame:
+    """The visits whose latest result asks for a return by a given day."""
+    return follow_up.follow_ups_due(_results(spark, data_dir), until)

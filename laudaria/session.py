@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,9 +18,23 @@ DEFAULT_SETTINGS = {
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and shared folder come from `spark-submit`.
+    """The active session, or else a new one. Master, memory and folders come from `spark-submit`.
 
     The library gives the same results in any other session.
     """
+    builder = SparkSession.builder.appName("laudaria")
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("laudaria").config(map=chosen).getOrCreate()
+    return SparkSession.getActiveSession() or builder.config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the duration of a block, those settings that the session has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -5,6 +5,7 @@ an empty one. Exports differ in their columns and hold broken records, so files
 records and values here, and whatever is not usable is kept with the reason.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +14,16 @@ from laudaria.functions.times import iso_date
 from laudaria.plans.evaluation import compute_once
 from laudaria.plans.skew import look_up, with_total_before
 from laudaria.plans.workspace import materialize
-from laudaria.sources.tables import EXPORT_COLUMNS
+from laudaria.session import unless_set
+from laudaria.sources.tables import EXPORT_COLUMNS, NO_AGE_LIMIT
 
 REQUIRED_COLUMNS = ("cd_atendimento", "ds_laudo_medico")
 
 # A file up to this size is cut up by one task; a larger one is shared among many.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _VALUE = r'(?>"(?:[^"]++|"")*+"(?=[,\n]|\z)|[^,\n]*+)'
 _RECORD = rf"(?=[^\n]){_VALUE}(?:,{_VALUE})*+"
 
@@ -33,22 +37,59 @@ def read_exports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
     """Every record of the CSV files at `path`, typed, and one row for each rejected file.
 
     Besides the export columns a row has its file (`arquivo`, and `id_arquivo` if the path names
-    one), its place in it (`numero`) and a map of the file's further columns (`colunas_extras`).
+    one), its place in it (`numero`) and the file's further columns as JSON (`colunas_extras`).
     A rejected row has the reason in `motivo` and the record as it was written in `registro`.
     """
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    is_small = F.col("length") <= whole_file_bytes
-    content = F.col("content").cast("string").alias("conteudo")
-    records = _cut_whole(files.where(is_small).select(F.col("path").alias("arquivo"), content))
-    if not files.where(~is_small).isEmpty():
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
-        records = records.unionByName(_cut_by_lines(large))
+    return _typed_rows(_records_at(spark, path, whole_file_bytes))
+
+
+def stream_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The rows of `read_exports` as a stream of arriving files, each read whole by one task."""
+    files = spark.readStream.load(
+        folder,
+        "text",
+        wholetext=True,
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=NO_AGE_LIMIT,
+    )
+    contents = files.select("_metadata.file_path", "value").toDF("arquivo", "conteudo")
+    return _typed_rows(_cut_whole(contents))
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The usable records among the rows of `read_exports`."""
+    return rows.where(F.col("motivo").isNull()).drop("motivo", "registro")
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The rejected files and records among the rows of `read_exports`, with the reason."""
+    columns = ("arquivo", "id_arquivo", "numero", "motivo", "registro")
+    return rows.where(F.col("motivo").isNotNull()).select(*columns)
+
+
+def audit_files(files: DataFrame) -> DataFrame:
+    """Per row of `id_arquivo` and `conteudo`: whether the file is usable and what it would lose."""
+    is_record, sound = F.col("numero") > 0, F.col("motivo").isNull()
+    usable = F.size("colunas_ausentes") == 0
+    counted = {
+        "aceitos": is_record & sound,
+        "rejeitados": is_record & ~sound,
+        "vazios": is_record & sound & is_blank(F.col("ds_laudo_medico")),
+    }
+    return (
+        _parse(_cut_whole(files.select("id_arquivo", "conteudo")))
+        .groupBy("id_arquivo", usable.alias("aceito"), "colunas_ausentes")
+        .agg(*(F.when(usable, F.count_if(rows)).alias(name) for name, rows in counted.items()))
+    )
+
+
+def _typed_rows(records: DataFrame) -> DataFrame:
     file_id = F.regexp_extract("arquivo", r"/id_arquivo=(-?\d+)/", 1).try_cast("bigint")
-    rejected = F.col("motivo").isNotNull()
+    unusable = F.col("motivo").isNotNull()
     return (
         _parse(records)
-        .where((F.col("numero") > 0) | rejected)
+        .where((F.col("numero") > 0) | unusable)
         .select(
             file_id.alias("id_arquivo"),
             *EXPORT_COLUMNS,
@@ -56,25 +97,33 @@ def read_exports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
             "arquivo",
             "numero",
             "motivo",
-            F.when(rejected, F.col("registro")).alias("registro"),
+            F.when(unusable, F.col("registro")).alias("registro"),
         )
     )
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """Per row of `id_arquivo` and `conteudo`: whether the file is usable and what it would lose."""
-    is_record, accepted = F.col("numero") > 0, F.col("motivo").isNull()
-    usable = F.size("colunas_ausentes") == 0
-    counted = {
-        "aceitos": is_record & accepted,
-        "rejeitados": is_record & ~accepted,
-        "vazios": is_record & accepted & is_blank(F.col("ds_laudo_medico")),
-    }
-    return (
-        _parse(_cut_whole(files.select("id_arquivo", "conteudo")))
-        .groupBy("id_arquivo", usable.alias("aceito"), "colunas_ausentes")
-        .agg(*(F.when(usable, F.count_if(rows)).alias(name) for name, rows in counted.items()))
-    )
+def _records_at(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
+    """The records of all files at a path, in the form that `_cut_whole` gives."""
+    # By default Spark lists each subfolder in a task of its own.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with unless_set(spark, {_LISTING_TASKS: listing_tasks}):
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    readable, largest = files.agg(F.count("*"), F.max("length")).first()
+    named = files.withColumn("arquivo", F.col("_metadata.file_path"))
+
+    small = named.where(F.col("length") <= whole_file_bytes)
+    contents = small.select("arquivo", F.col("content").cast("string").alias("conteudo"))
+    if len(listed := files.inputFiles()) > readable:
+        # Scans skip files of no bytes, which must be reported all the same.
+        paths = pa.table({"arquivo": [uri.replace(":///", ":/", 1) for uri in listed]})
+        empty = spark.createDataFrame(paths).join(named, "arquivo", "anti")
+        contents = contents.union(empty.withColumn("conteudo", F.lit("")))
+    records = _cut_whole(contents)
+    if readable and largest > whole_file_bytes:
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
+        records = records.unionByName(_cut_by_lines(large))
+    return records
 
 
 def _cut_whole(files: DataFrame) -> DataFrame:
@@ -145,7 +194,7 @@ def _parse(records: DataFrame) -> DataFrame:
     return compute_once(relevant, {"_values": _values(F.col("registro"))}).withColumns(
         {
             **{name: _typed(value(name), kind) for name, kind in EXPORT_COLUMNS.items()},
-            "colunas_extras": F.map_from_arrays(extra, F.transform(extra, value)),
+            "colunas_extras": F.to_json(F.map_from_arrays(extra, F.transform(extra, value))),
             "colunas_ausentes": missing,
             "motivo": reason,
         }

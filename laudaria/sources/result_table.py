@@ -71,29 +71,30 @@ def replace_failures(outcomes: DataFrame, table: str, replaced: Column) -> None:
     the table completes the change from the saved rows. The table must have one writer at a time.
     """
     spark = outcomes.sparkSession
-    success = F.col(OUTCOME)
+    success, partitions = F.col(OUTCOME), _partition_columns(spark, table)
     kept = spark.table(table).where(success | ~replaced)
-    if _is_split_by_outcome(spark, table):
+    if partitions[:1] == [OUTCOME]:
         kept = kept.where(~success)
     pending = _in_table_shape(outcomes, table).unionByName(kept)
     pending.write.saveAsTable(_pending(table), format="parquet", path=new_folder(spark, "pending"))
-    _publish(spark, table, resumed=False)
+    _publish(spark, table, partitions, resumed=False)
 
 
 def finish_replacement(spark: SparkSession, table: str) -> None:
     """Complete a `replace_failures` that was stopped while writing, if there is one."""
     if spark.catalog.tableExists(_pending(table)):
         spark.catalog.refreshTable(table)
-        _publish(spark, table, resumed=True)
+        _publish(spark, table, _partition_columns(spark, table), resumed=True)
 
 
-def _publish(spark: SparkSession, table: str, resumed: bool) -> None:
+def _publish(spark: SparkSession, table: str, partitions: list[str], *, resumed: bool) -> None:
     pending = spark.table(_pending(table))
-    if _is_split_by_outcome(spark, table):
+    if partitions[:1] == [OUTCOME]:
         recovered = pending.where(OUTCOME)
         (not_yet_stored(recovered, table) if resumed else recovered).write.insertInto(table)
+        failures = ", ".join([f"{OUTCOME} = false", *(f"`{name}`" for name in partitions[1:])])
         spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER(:results) PARTITION ({OUTCOME} = false)"
+            f"INSERT OVERWRITE IDENTIFIER(:results) PARTITION ({failures})"
             f" SELECT * EXCEPT ({OUTCOME}) FROM IDENTIFIER(:pending) WHERE NOT {OUTCOME}",
             args={"results": table, "pending": _pending(table)},
         )
@@ -111,9 +112,8 @@ def _forget_pending(spark: SparkSession, table: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:pending)", args={"pending": _pending(table)})
 
 
-def _is_split_by_outcome(spark: SparkSession, table: str) -> bool:
-    partitions = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
-    return partitions[:1] == [OUTCOME]
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
 
 
 def _with_day(results: DataFrame) -> DataFrame:

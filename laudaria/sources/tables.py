@@ -1,6 +1,10 @@
 """The tables of a data folder, which holds each one as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# A file stream skips files a week older than its newest unless it is given another limit.
+NO_AGE_LIMIT = "36500d"
 
 # The columns of a hospital export and their types.
 EXPORT_COLUMNS = {
@@ -51,3 +55,12 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
+) -> DataFrame:
+    """The Parquet files that arrive in a folder as a stream, however old they are."""
+    return spark.readStream.load(
+        folder, "parquet", schema, maxFilesPerTrigger=files_per_batch, maxFileAge=NO_AGE_LIMIT
+    )

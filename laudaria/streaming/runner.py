@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laudaria.plans.evaluation import spread
 from laudaria.plans.workspace import new_folder, path_exists
+from laudaria.session import unless_set
+from laudaria.sources.tables import read_arrivals
 
 # State that never expires belongs on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
@@ -17,15 +20,6 @@ _STATE_SETTINGS = {
 }
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
-) -> DataFrame:
-    """The Parquet files that arrive in a folder as a stream, however old they are."""
-    return spark.readStream.load(
-        folder, "parquet", schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-
-
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -36,16 +30,9 @@ def run_batches(
 
     A batch that was under way at a stop comes again with the same number and rows.
     """
-    settings = stream.sparkSession.conf
-    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
-    try:
-        for name in unset:
-            settings.set(name, _STATE_SETTINGS[name])
+    with unless_set(stream.sparkSession, _STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-    finally:
-        for name in unset:
-            settings.unset(name)
     query.awaitTermination()
 
 
@@ -88,10 +75,10 @@ def backfill(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     deliveries = [table.randomSplit([1.0, 1.0, 1.0], seed=0) for table in tables]
     streams = []
     for inbox, (first, *_) in zip(inboxes, deliveries):
-        first.write.parquet(inbox)
+        spread(first).write.parquet(inbox)
         files = spark.read.schema(first.schema).parquet(inbox).inputFiles()
         streams.append(read_arrivals(spark, inbox, first.schema, len(files)))
     job(*streams, folder)
     for inbox, (_, second, third) in zip(inboxes, deliveries):
-        second.union(third).write.parquet(inbox, mode="append")
+        spread(second).union(spread(third)).write.parquet(inbox, mode="append")
     return job(*streams, folder)

@@ -1,12 +1,13 @@
 """Structure a large input batch by batch, saving as it goes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.models.requests import Endpoint, Model
 from laudaria.operators.structuring import structure_reports
+from laudaria.sources import csv_exports
 from laudaria.sources.result_table import append_results, not_yet_stored
-from laudaria.streaming.runner import run_batches
+from laudaria.streaming.runner import run_batches, write_batch
 from laudaria.template import Template
 
 
@@ -42,3 +43,30 @@ def structure_arrivals(
         structure(spark.createDataFrame([], stamped.schema), 0)
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def structure_csv_arrivals(
+    spark: SparkSession,
+    csv_folder: str,
+    folder: str,
+    files_per_batch: int,
+    *,
+    table: str,
+    model: Model,
+    endpoint: Endpoint,
+    template: Template | None = None,
+) -> DataFrame:
+    """`structure_arrivals` for a folder of CSV exports.
+
+    `folder` keeps the job's progress and, in `rejeitados`, the files and records set aside.
+    """
+    rows = csv_exports.stream_exports(spark, csv_folder, files_per_batch)
+    run_batches(
+        csv_exports.rejected(rows),
+        lambda batch, number: write_batch(batch, f"{folder}/rejeitados", number),
+        f"{folder}/checkpoint-rejeitados",
+    )
+    reports, checkpoint = csv_exports.accepted(rows), f"{folder}/checkpoint"
+    return structure_arrivals(
+        reports, checkpoint, table=table, model=model, endpoint=endpoint, template=template
+    )

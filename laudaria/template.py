@@ -7,6 +7,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
+from laudaria.functions.documents import VISIT_KEY
 from laudaria.plans.evaluation import collect_bounded
 
 MAX_FIELDS = 2_000
@@ -84,6 +85,11 @@ class Template:
         """The keys of the object at a path, or of the objects in the array there."""
         return [field for field in self.fields if field.parent == parent]
 
+    def checked_children(self, parent: str = "") -> list[Field]:
+        """`children` for validation: the document's id may be anything, as no model knows it."""
+        others = [field for field in self.children(parent) if field.caminho != VISIT_KEY]
+        return others if parent else [Field(VISIT_KEY, "any", anulavel=True), *others]
+
     def below(self, parent: str = "") -> Iterator[Field]:
         """All keys below a path, depth first, short of those inside further arrays of objects."""
         for field in self.children(parent):

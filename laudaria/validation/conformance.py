@@ -8,7 +8,6 @@ lacks, `ausente` for a required value that is missing or null, `tipo` for the wr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laudaria.functions.documents import VISIT_KEY
 from laudaria.functions.nested import constant
 from laudaria.plans.evaluation import compute_once
 from laudaria.template import Field, Template
@@ -19,69 +18,78 @@ _SPEC_TYPE = (
     " maximo: double, keys: array<string>, children: array<int>>"
 )
 
+# A node is an object or array that awaits opening or, with a `regra`, a violation.
 _NODE_TYPE = "struct<caminho: string, spec: int, value: variant, regra: string>"
 
-_SPEC = "_specs[node.spec]"
-
-_BROKEN_RULE = f"""
+# The rule that `value` breaks against `_specs[spec]`. A sound container gives 'open' instead.
+_VERDICT = """
     CASE
-        WHEN node.regra IS NOT NULL THEN node.regra
-        WHEN node.value IS NULL OR is_variant_null(node.value) THEN {_SPEC}.if_missing
-        WHEN NOT CASE {_SPEC}.kind
-            WHEN 'string' THEN schema_of_variant(node.value) = 'STRING'
-            WHEN 'boolean' THEN schema_of_variant(node.value) = 'BOOLEAN'
-            WHEN 'object' THEN try_cast(node.value AS struct<>) IS NOT NULL
-            WHEN 'array' THEN try_cast(node.value AS array<struct< >>) IS NOT NULL
-            WHEN 'any' THEN true
-            ELSE left(schema_of_variant(node.value), 6) IN ('DECIMA', 'BIGINT', 'DOUBLE')
-                AND ({_SPEC}.kind = 'float' OR try_cast(node.value AS double) % 1 = 0)
-        END THEN 'tipo'
-        WHEN NOT array_contains({_SPEC}.valores, try_cast(node.value AS string)) THEN 'valor'
-        WHEN {_SPEC}.minimo > try_cast(node.value AS double)
-            OR {_SPEC}.maximo < try_cast(node.value AS double) THEN 'faixa'
+        WHEN value IS NULL OR is_variant_null(value) THEN _specs[spec].if_missing
+        WHEN _specs[spec].kind = 'object'
+        THEN if(try_cast(value AS struct<>) IS NULL, 'tipo', 'open')
+        WHEN _specs[spec].kind = 'boolean'
+        THEN if(schema_of_variant(value) = 'BOOLEAN', NULL, 'tipo')
+        WHEN _specs[spec].kind = 'array'
+        THEN if(try_cast(value AS array<variant>) IS NULL, 'tipo', 'open')
+        WHEN _specs[spec].kind = 'string' THEN CASE
+            WHEN schema_of_variant(value) != 'STRING' THEN 'tipo'
+            WHEN NOT array_contains(_specs[spec].valores, string(value)) THEN 'valor'
+        END
+        WHEN _specs[spec].kind != 'any' THEN CASE
+            WHEN substring_index(schema_of_variant(value), '(', 1)
+                NOT IN ('DECIMAL', 'BIGINT', 'DOUBLE') THEN 'tipo'
+            WHEN _specs[spec].kind = 'int' AND double(value) % 1 != 0 THEN 'tipo'
+            WHEN _specs[spec].minimo > double(value) THEN 'faixa'
+            WHEN _specs[spec].maximo < double(value) THEN 'faixa'
+        END
     END"""
 
 
-def _node(path: str, spec: str = "0", value: str = "NULL", rule: str = "NULL") -> str:
-    """SQL for a value that awaits its check or, with a `rule`, for a violation."""
-    return (
-        f"named_struct('caminho', string({path}), 'spec', {spec},"
-        f" 'value', cast({value} AS variant), 'regra', string({rule}))"
-    )
-
-
-_KEY_PATH = "concat_ws('.', node.caminho, key)"
-_INDEX_PATH = "concat(node.caminho, '[', string(i), ']')"
-
-# A violation stays as it is, a sound container gives way to its contents, a sound leaf is done.
-_NEXT_NODES = f"""
-    CASE
-        WHEN broken IS NOT NULL THEN array({_node("node.caminho", rule="broken")})
-        WHEN {_SPEC}.kind = 'object' THEN transform(
-            array(try_cast(node.value AS map<string, variant>)),
-            members -> concat(
-                transform(
-                    array_except(map_keys(members), {_SPEC}.keys),
-                    key -> {_node(_KEY_PATH, rule="'desconhecido'")}),
-                zip_with(
-                    {_SPEC}.keys,
-                    {_SPEC}.children,
-                    (key, child) -> {_node(_KEY_PATH, "child", "members[key]")})))[0]
-        WHEN {_SPEC}.kind = 'array' THEN transform(
-            try_cast(node.value AS array<variant>),
-            (item, i) -> {_node(_INDEX_PATH, f"{_SPEC}.children[0]", "item")})
-    END"""
-
-_ROOT = "coalesce(if(_is_object, try_parse_json(laudo_estruturado), NULL), parse_json('{}'))"
+def _judged(values: str, specs: str, path: str) -> str:
+    """SQL for the nodes that `values` give, each under its spec; `path` may use its index `i`."""
+    return f"""
+        array_compact(transform(
+            zip_with({values}, {specs}, (value, spec) -> {_VERDICT}),
+            (verdict, i) -> CASE WHEN verdict IS NOT NULL THEN named_struct(
+                'caminho', {path},
+                'spec', {specs}[i],
+                'value', {values}[i],
+                'regra', if(verdict = 'open', NULL, verdict)) END))"""
+
+
+_MEMBERS = f"""
+    transform(array(try_cast(node.value AS map<string, variant>)), members -> concat(
+        transform(array_except(map_keys(members), _specs[node.spec].keys), key -> named_struct(
+            'caminho', concat_ws('.', node.caminho, key),
+            'spec', 0,
+            'value', cast(NULL AS variant),
+            'regra', 'desconhecido')),
+        transform(
+            array(transform(_specs[node.spec].keys, key -> members[key])),
+            known -> {_judged(
+                "known",
+                "_specs[node.spec].children",
+                "concat_ws('.', node.caminho, _specs[node.spec].keys[i])",
+            )})[0]))[0]"""
+
+_ELEMENTS = f"""
+    transform(array(try_cast(node.value AS array<variant>)), items -> {_judged(
+        "items",
+        "array_repeat(_specs[node.spec].children[0], size(items))",
+        "concat(node.caminho, '[', string(i), ']')",
+    )})[0]"""
 
 _VIOLATIONS = f"""
     aggregate(
         sequence(1, _levels),
-        cast(array({_node("NULL", value=_ROOT)}) AS array<{_NODE_TYPE}>),
-        (nodes, level) -> flatten(zip_with(
-            nodes,
-            transform(nodes, node -> {_BROKEN_RULE}),
-            (node, broken) -> coalesce({_NEXT_NODES}, array()))),
+        cast(
+            array(struct(NULL, 0, try_parse_json(if(_is_object, laudo_estruturado, '{{}}')), NULL))
+            AS array<{_NODE_TYPE}>),
+        (nodes, level) -> flatten(transform(nodes, node -> CASE
+            WHEN node.regra IS NOT NULL THEN array(node)
+            WHEN _specs[node.spec].kind = 'object' THEN {_MEMBERS}
+            ELSE {_ELEMENTS}
+        END)),
         nodes -> transform(nodes, node ->
             named_struct('caminho', node.caminho, 'regra', node.regra)))"""
 
@@ -92,12 +100,11 @@ def with_template_violations(
     """Add column `name`: where `laudo_estruturado`, fully parsed in `document`, breaks the template.
 
     The document is walked level by level with the template as data, so the plan does not grow with
-    the template. Nothing is reported below a violation. The document's own id is not checked,
-    since a model cannot know it.
+    the template. Nothing is reported below a violation.
     """
     constants = {
         "_specs": constant(_specs(template), f"array<{_SPEC_TYPE}>"),
-        "_levels": F.lit(max(map(_level, template.fields), default=1) + 1),
+        "_levels": F.lit(max(map(_level, template.fields), default=1)),
         "_is_object": F.col(document).isNotNull(),
     }
     sound = plainly_valid(F.col("laudo_estruturado"), F.col(document), template)
@@ -120,11 +127,9 @@ def _specs(template: Template) -> list[dict]:
         if kind.endswith("_array"):
             spec.update(kind="array", children=[add(field, kind.removesuffix("_array"), "tipo")])
         elif kind == "object":
-            members = {member.key: member for member in template.children(field.caminho)}
-            if place == 0:
-                members[VISIT_KEY] = Field(VISIT_KEY, "any", anulavel=True)
-            children = [add(m, m.tipo, None if m.anulavel else "ausente") for m in members.values()]
-            spec.update(keys=list(members), children=children)
+            members = template.checked_children(field.caminho)
+            children = [add(m, m.tipo, None if m.anulavel else "ausente") for m in members]
+            spec.update(keys=[member.key for member in members], children=children)
         else:
             spec.update(valores=field.allowed, minimo=field.minimo, maximo=field.maximo)
         return place

@@ -9,11 +9,11 @@ import math
 import re
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from laudaria.template import Field, Template
 
 _ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NOTHING = "(?!)"
 _LARGEST_LISTED_NUMBER = 100
 
 
@@ -25,9 +25,16 @@ def plainly_valid(text: Column, document: Column, template: Template) -> Column:
 
 
 def _object(template: Template, path: str) -> str:
-    fields = template.children(path)
-    members = "|".join(rf"{_literal(f.key)}:\s*+(?:{_value(template, f)})" for f in fields)
-    return rf"\{{(?:\s*+(?:{members})\s*+(?:,|(?=\}}))){{{len(fields)}}}+\}}"
+    """An object with all its required members and any of the optional ones, in any order."""
+
+    def one_of(fields: list[Field]) -> str:
+        members = "|".join(rf"{_literal(f.key)}:\s*+(?:{_value(template, f)})" for f in fields)
+        return rf"(?:\s*+(?:{members or _NOTHING})\s*+(?:,|(?=\}})))"
+
+    fields = template.checked_children(path)
+    required = [field for field in fields if not field.anulavel]
+    optional = one_of([field for field in fields if field.anulavel]) + "*+"
+    return rf"\{{(?:{optional}{one_of(required)}){{{len(required)}}}+{optional}\}}"
 
 
 def _value(template: Template, field: Field) -> str:
@@ -36,11 +43,11 @@ def _value(template: Template, field: Field) -> str:
         pattern = _object(template, field.caminho)
     elif field.allowed is not None:
         pattern = "|".join(map(_literal, field.allowed)) if kind == "string" else ""
-    elif kind == "string":
+    elif kind in ("string", "any"):
         pattern = _ANY_STRING
     else:
         pattern = "true|false" if kind == "boolean" else _number(field)
-    pattern = pattern or "(?!)"
+    pattern = pattern or _NOTHING
     if field.tipo.endswith("_array"):
         pattern = rf"\[(?:\s*+(?:{pattern})\s*+(?:,|(?=\])))*+\]"
     return f"null|{pattern}" if field.anulavel else pattern

@@ -7,6 +7,7 @@ from laudaria.plans.workspace import new_database
 from laudaria.queries.folder import DataFolder
 from laudaria.session import start_session
 from tests.support import awkward
+from tests.support.fakes import FakeService
 
 
 def pytest_addoption(parser):
@@ -89,3 +90,8 @@ def endpoint(small):
 @pytest.fixture
 def table(spark):
     return f"{new_database(spark)}.resultados"
+
+
+@pytest.fixture
+def service(tmp_path_factory):
+    return FakeService(tmp_path_factory.mktemp("requests"))

@@ -50,6 +50,34 @@ def test_structure_reports(spark, data_dir):
     assert_same_rows(without_run_time(jobs.structure_reports(spark, data_dir)), expected)
 
 
+def test_structure_distinct_texts(spark, data_dir):
+    reports = stored(data_dir, "reports")
+    by_falling_id = sorted(reports, key=lambda report: report["cd_atendimento"], reverse=True)
+    askers = {report["ds_laudo_medico"]: report for report in by_falling_id}
+    answers = plain_documents.outcomes(askers.values(), stored(data_dir, "model_replies"))
+    outcomes = dict(zip(askers, answers))
+    expected = []
+    for report in reports:
+        text, visit = report["ds_laudo_medico"], {"cd_atendimento": report["cd_atendimento"]}
+        shared = outcomes[text]["laudo_estruturado"]
+        own = {"ds_laudo_medico": text, "laudo_estruturado": shared and shared | visit}
+        expected.append(outcomes[text] | visit | own)
+    assert_same_rows(without_run_time(jobs.structure_distinct_texts(spark, data_dir)), expected)
+
+
+def test_extraction_without_a_service_validates_the_logged_answers(spark, data_dir):
+    fields, expected = stored(data_dir, "template_fields"), []
+    reports, calls = stored(data_dir, "reports"), stored(data_dir, "model_replies")
+    for outcome in plain_documents.outcomes(reports, calls):
+        mean, invalid = None, True
+        if document := outcome["laudo_estruturado"]:
+            mean = float(plain_documents.mean_confidence(document))
+            checks = (plain_documents.template_violations, plain_documents.inconsistencies)
+            invalid = any(check(document, fields) for check in checks)
+        expected.append(outcome | {"confianca_media": mean, "tem_erros_validacao": invalid})
+    assert_same_rows(without_run_time(jobs.live_model_extraction(spark, data_dir)), expected)
+
+
 def test_input_profile(spark, data_dir):
     reports = stored(data_dir, "reports")
     columns = EXPORT_COLUMNS | {"dt_recebimento": "timestamp"}

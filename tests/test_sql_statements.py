@@ -1,12 +1,9 @@
 """Every query that has a statement in SQL gives the rows that DuckDB gives for it."""
 
-import pkgutil
-from importlib import import_module
-
 import duckdb
 import pytest
 
-import laudaria.queries
+from laudaria.queries.catalog import all_queries
 from laudaria.queries.sql import statements
 from laudaria.sources.tables import SCHEMAS
 from tests.support.compare import assert_same_rows, rows_of
@@ -14,12 +11,6 @@ from tests.support.compare import assert_same_rows, rows_of
 STATEMENTS = statements()
 
 
-def find_query(name):
-    found = pkgutil.iter_modules(laudaria.queries.__path__, "laudaria.queries.")
-    modules = (import_module(module.name) for module in found)
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, data_dir, name):
     with duckdb.connect() as database:
@@ -28,7 +19,7 @@ def test_query_matches_its_statement(spark, data_dir, name):
         relation = database.sql(STATEMENTS[name])
         columns, expected = relation.columns, relation.fetchall()
 
-    result = find_query(name)(spark, data_dir)
+    result = all_queries()[name](spark, data_dir)
 
     assert result.columns == columns
     assert_same_rows(rows_of(result), [dict(zip(columns, row)) for row in expected])
