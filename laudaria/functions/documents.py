@@ -129,12 +129,15 @@ def with_visit_id(text: Column, document: Column, visit_id: Column) -> Column:
     opening is replaced, which is much cheaper than writing every member out again.
     """
     opening = rf'^\s*\{{\s*"{VISIT_KEY}"\s*:\s*(?:"[^"\\]*+"|null|\d++)\s*(?=[,}}])'
-    others = F.transform(
-        F.filter(F.map_entries(document), lambda entry: entry["key"] != VISIT_KEY),
-        lambda entry: F.concat(
-            F.lit(","), _quoted(entry["key"]), F.lit(":"), F.to_json(entry["value"])
-        ),
-    )
+    # Read as strings, members that are no strings keep their JSON, so that 1.0 does not become 1.
+    written = F.map_entries(F.from_json(text, "map<string, string>"))
+
+    def member(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        as_json = F.when(jv.is_string(document[key]), _quoted(value)).otherwise(value)
+        return F.concat(F.lit(","), _quoted(key), F.lit(":"), F.coalesce(as_json, F.lit("null")))
+
+    others = F.transform(F.filter(written, lambda entry: entry["key"] != VISIT_KEY), member)
     rest = (
         F.when(document.isNull(), "}")
         .when(text.rlike(opening), F.regexp_replace(text, opening, ""))

@@ -98,7 +98,7 @@ def findings_list(results: DataFrame) -> DataFrame:
     return (
         _with_findings(results)
         .where(F.col("num_achados") > 0)
-        .withColumn("achados", F.to_json(F.col(PARSED)[documents.FINDINGS]))
+        .withColumn("achados", F.get_json_object("laudo_estruturado", f"$.{documents.FINDINGS}"))
         .drop(PARSED)
     )
 

@@ -149,7 +149,7 @@ def frequent_notes(results: DataFrame, min_share: float = 0.0075) -> DataFrame:
 def repeated_text_consistency(results: DataFrame) -> DataFrame:
     """Per model and text that it read for several visits: how steady its category was.
 
-    The counting runs on digests. Only the texts that turn out to repeat are fetched afterwards.
+    The counting runs on digests, so that a text crosses a shuffle only once.
     """
     rows = (
         successful(results)
@@ -157,19 +157,21 @@ def repeated_text_consistency(results: DataFrame) -> DataFrame:
         .withColumn("digest", F.unhex(F.sha2("ds_laudo_medico", 256)))
     )
     group = ["digest", "modelo_llm"]
-    repeated = (
-        rows.groupBy(group)
-        .agg(F.count("*").alias("linhas"), F.count_distinct("cd_atendimento").alias("atendimentos"))
-        .where(F.col("atendimentos") > 1)
-    )
-    votes = with_fields(rows, "birads").groupBy(*group, "ds_laudo_medico", "birads").count()
-    stated_votes = F.when(F.col("birads").isNotNull(), F.col("count")).otherwise(0)
-    return (
-        look_up(votes, repeated, group, "inner")
-        .groupBy("ds_laudo_medico", "modelo_llm", "linhas", "atendimentos")
+    votes = F.when(F.col("birads").isNotNull(), F.col("count")).otherwise(0)
+    answers = (
+        with_fields(rows, "birads")
+        .groupBy(*group, "birads")
+        .count()
+        .groupBy(group)
         .agg(
+            F.sum("count").alias("linhas"),
             F.count("birads").alias("categorias"),
-            F.min_by("birads", F.struct(-stated_votes, "birads")).alias("birads_comum"),
-            (F.max(stated_votes) / F.col("linhas")).alias("concordancia"),
+            F.min_by("birads", F.struct(-votes, "birads")).alias("birads_comum"),
+            (F.max(votes) / F.sum("count")).alias("concordancia"),
         )
     )
+    visits = rows.groupBy(group).agg(F.count_distinct("cd_atendimento").alias("atendimentos"))
+    repeated = look_up(answers, visits.where(F.col("atendimentos") > 1), group, "inner")
+    texts = rows.groupBy("digest").agg(F.first("ds_laudo_medico").alias("ds_laudo_medico"))
+    measures = ("linhas", "atendimentos", "categorias", "birads_comum", "concordancia")
+    return texts.join(repeated, "digest").select("ds_laudo_medico", "modelo_llm", *measures)

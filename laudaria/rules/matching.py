@@ -1,79 +1,77 @@
 """The search for a vocabulary's terms in a report's sentences."""
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions.nested import hashed
-from laudaria.functions.text import WORD_END, WORD_START
+from laudaria.functions.text import WORD_END, WORD_START, sql_string
 from laudaria.plans.evaluation import derive
-from laudaria.rules.vocabulary import Vocabulary
+from laudaria.rules.vocabulary import Term, Vocabulary
 
-_TERM_TYPE = (
-    "struct<id_termo: bigint, campo: string, termo: string, valor: string, nivel: int,"
-    " secoes: array<string>>"
-)
+_TERMS_TYPE = "array<struct<id_termo: bigint, campo: string, termo: string, valor: string, nivel: int>>"
 
-_STEPS = {
-    # One pass inserts, between line feeds, the longest phrase that starts at each word, so that
-    # overlapping phrases are found too. Even pieces are then the text and odd pieces the phrases.
-    "_pieces": r"""
-        transform(_sentences, sentence ->
-            split(regexp_replace(sentence.afirmado, _phrase_pattern, '\n$1\n'), '\n'))""",
-    "_candidates": """
-        transform(_pieces, (pieces, s) -> flatten(transform(
-            filter(pieces, (piece, i) -> i % 2 = 1),
-            (phrase, n) -> transform(
-                filter(
-                    _terms[crc32(binary(phrase)) % size(_terms)][phrase],
-                    term -> array_contains(term.secoes, _sentences[s].secao)),
-                term -> named_struct(
-                    'nivel', term.nivel,
-                    'posicao', s + 1,
-                    'inicio', aggregate(sequence(0, n), 1, (at, i) -> at + length(pieces[2 * i])),
-                    'id_termo', term.id_termo,
-                    'campo', term.campo,
-                    'valor', term.valor,
-                    'termo', term.termo)))))""",
-    # A longer match that covers this one is among the few candidates just before it.
-    "_sentences": """
-        zip_with(_sentences, _candidates, (sentence, found) -> named_struct(
-            'secao', sentence.secao,
-            'frase', sentence.frase,
-            'afirmado', sentence.afirmado,
-            'termos', filter(found, (this, i) -> i = 0 OR NOT exists(
-                slice(found, greatest(i + 1 - _reach, 1), least(i, _reach)),
-                other -> other.campo = this.campo
-                    AND length(other.termo) - length(this.termo)
-                        >= greatest(this.inicio - other.inicio, 1)))))""",
-}
+# Each marked phrase gives its terms. It starts where the text pieces before it end.
+_CANDIDATES = """
+    transform(_pieces, (pieces, sentence) -> flatten(transform(
+        filter(pieces, (piece, i) -> i % 2 = 1),
+        (mark, n) -> transform(_terms[crc32(binary(mark)) % size(_terms)][mark], term -> named_struct(
+            'nivel', term.nivel,
+            'posicao', sentence + 1,
+            'inicio', aggregate(sequence(0, n), 1, (at, i) -> at + length(pieces[2 * i])),
+            'id_termo', term.id_termo,
+            'campo', term.campo,
+            'valor', term.valor,
+            'termo', term.termo)))))"""
+
+# A longer match that covers this one is among the few candidates just before it.
+_UNCOVERED = """
+    transform(_candidates, found -> filter(found, (this, i) -> i = 0 OR NOT exists(
+        if(size(found) <= _reach, found, slice(found, greatest(i + 1 - _reach, 1), _reach)),
+        other -> other.inicio < this.inicio
+            AND other.campo = this.campo
+            AND other.inicio + length(other.termo) >= this.inicio + length(this.termo))))"""
 
 
 def with_matches(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Give each of the `_sentences` a field `termos`: its matches, in reading order.
+    """Add `_found`: for each of the `_sentences`, its matches in reading order.
 
     A term matches as whole words in the affirmed text of a section where it counts, unless it lies
     inside a longer match of its topic. A match has the term's fields, the sentence's `posicao` and
     its own `inicio`, both from 1, in an order that sorts the best match first.
     """
-    terms = vocabulary.terms_by_phrase()
-    entries = {phrase: [term._asdict() for term in found] for phrase, found in terms.items()}
+    phrases = {section: vocabulary.terms_by_phrase(section) for section in sorted(vocabulary.sections)}
+    terms_by_mark = {
+        f"{number} {phrase}": [term._asdict() for term in terms]
+        for number, in_section in enumerate(phrases.values())
+        for phrase, terms in in_section.items()
+    }
+    longest = max((len(term.termo) for term in vocabulary.terms), default=0)
     constants = {
-        "_phrase_pattern": F.lit(_longest_phrase_pattern(terms)),
-        "_terms": hashed(entries, f"array<{_TERM_TYPE}>"),
-        "_reach": F.lit(max(map(len, terms), default=0) * max(map(len, terms.values()), default=0)),
+        "_terms": hashed(terms_by_mark, _TERMS_TYPE),
+        "_reach": F.lit(longest * max(map(len, terms_by_mark.values()), default=0)),
     }
-    return derive(rows.withColumns(constants), _STEPS).drop(*constants, "_pieces", "_candidates")
+    steps = {"_pieces": _pieces_sql(phrases), "_candidates": _CANDIDATES, "_found": _UNCOVERED}
+    return derive(rows.withColumns(constants), steps).drop(*constants, "_pieces", "_candidates")
 
 
-def _longest_phrase_pattern(phrases: Collection[str]) -> str:
-    """A zero-width pattern that captures the longest whole-word phrase starting at a place."""
-    if not phrases:
-        return "(?!)()"
-    return f"(?<![a-z]){WORD_START}(?=({_alternatives(sorted(phrases))}){WORD_END})"
+def _pieces_sql(phrases: Mapping[str, Mapping[str, list[Term]]]) -> str:
+    """SQL that cuts each sentence into text pieces, with a mark between them where a phrase starts.
+
+    A mark is the section's number and the longest phrase at that word. The pattern consumes no
+    text, so one pass finds overlapping phrases too. Folded text holds no line feeds of its own.
+    """
+    cases = []
+    for number, (section, known) in enumerate(phrases.items()):
+        # The first test rules out most places before the slower one for any Unicode letter.
+        pattern = sql_string(f"(?<![a-z]){WORD_START}(?=({_alternatives(sorted(known))}){WORD_END})")
+        marked = rf"regexp_replace(sentence.afirmado, {pattern}, '\n{number} $1\n')"
+        cases.append(rf"WHEN {sql_string(section)} THEN split({marked}, '\n')")
+    pieces = f"CASE sentence.secao {' '.join(cases)} ELSE array('') END" if cases else "array('')"
+    return f"transform(_sentences, sentence -> {pieces})"
 
 
 def _alternatives(phrases: Iterable[str]) -> str:

@@ -12,52 +12,52 @@ FINDING_TOPICS = frozenset({"tipo_achado", "lado"})
 _COUNT_WORD = sql_string(f"{WORD_START}(dois|duas|tres) $")
 
 _STEPS = {
-    "_starts": """
-        filter(
-            transform(_sentences, (sentence, i) -> named_struct(
-                'posicao', i + 1,
-                'named', filter(sentence.termos, match -> match.campo = 'tipo_achado'))),
-            (start, i) -> size(start.named) > 0
-                OR _sentences[i].secao != get(_sentences, i - 1).secao)""",
-    "_runs": """
-        transform(
-            filter(
-                zip_with(_starts, slice(_starts, 2, size(_starts)), (start, next) -> named_struct(
-                    'first', start.posicao,
-                    'count', coalesce(next.posicao, size(_sentences) + 1) - start.posicao,
-                    'named', start.named)),
-                run -> size(run.named) > 0),
-            run -> named_struct(
-                'first', run.first,
-                'sentences', slice(_sentences, run.first, run.count),
-                'kinds', array_distinct(run.named.valor),
-                'mass_at', get(filter(run.named, match -> match.valor = 'massa'), 0).inicio))""",
-    "_named": rf"""
-        flatten(transform(_runs, run -> flatten(transform(run.kinds, kind -> array_repeat(
-            named_struct(
-                'key', named_struct(
+    # The sentences at which a passage ends: those that name a finding or open another section.
+    "_breaks": """
+        array_compact(transform(_found, (matches, i) -> CASE
+            WHEN array_contains(matches.campo, 'tipo_achado')
+                OR _sentences[i].secao != get(_sentences, i - 1).secao
+            THEN i + 1 END))""",
+    "_passages": """
+        array_compact(zip_with(_breaks, slice(_breaks, 2, size(_breaks)), (start, next) -> CASE
+            WHEN array_contains(_found[start - 1].campo, 'tipo_achado') THEN named_struct(
+                'start', start,
+                'count', coalesce(next, size(_sentences) + 1) - start,
+                'named', filter(_found[start - 1], match -> match.campo = 'tipo_achado')) END))""",
+    # Each kind that a passage's first sentence names, as often as it counts.
+    "_named": f"""
+        flatten(transform(_passages, passage -> flatten(transform(
+            array_distinct(passage.named.valor),
+            kind -> array_repeat(
+                named_struct(
+                    'start', passage.start,
+                    'count', passage.count,
                     'kind', kind,
-                    'side', array_min(
-                        filter(flatten(run.sentences.termos), match -> match.campo = 'lado')).valor),
-                'passage', named_struct(
-                    'first', run.first,
-                    'last', run.first + size(run.sentences) - 1,
-                    'text', array_join(run.sentences.afirmado, '\n'),
-                    'matches', flatten(run.sentences.termos))),
-            CASE kind
-                WHEN 'alteracoes_associadas' THEN if(size(run.kinds) = 1, 1, 0)
-                WHEN 'massa' THEN map('', 1, 'dois', 2, 'duas', 2, 'tres', 3)[
-                    regexp_extract(left(run.sentences[0].afirmado, run.mass_at - 1), {_COUNT_WORD})]
-                ELSE 1
-            END)))))""",
-    "_findings": """
+                    'side', CASE WHEN kind = 'calcificacoes' THEN array_min(filter(
+                        flatten(slice(_found, passage.start, passage.count)),
+                        match -> match.campo = 'lado')).valor END),
+                CASE kind
+                    WHEN 'alteracoes_associadas'
+                    THEN if(size(array_distinct(passage.named.valor)) = 1, 1, 0)
+                    WHEN 'massa' THEN map('', 1, 'dois', 2, 'duas', 2, 'tres', 3)[regexp_extract(
+                        left(
+                            _sentences[passage.start - 1].afirmado,
+                            filter(passage.named, match -> match.valor = kind)[0].inicio - 1),
+                        {_COUNT_WORD})]
+                    ELSE 1
+                END)))))""",
+    "_calcified": "filter(_named, finding -> finding.kind = 'calcificacoes')",
+    "_findings": r"""
         transform(
-            filter(_named, (this, i) -> this.key.kind != 'calcificacoes'
-                OR NOT exists(slice(_named, 1, i), other -> other.key = this.key)),
+            filter(_named, this -> this.kind != 'calcificacoes' OR size(_calcified) = 1 OR NOT exists(
+                _calcified, other -> other.start < this.start AND other.side <=> this.side)),
             (finding, i) -> named_struct(
                 'id', concat('achado_', string(i + 1)),
-                'kind', finding.key.kind,
-                'passage', finding.passage))""",
+                'kind', finding.kind,
+                'first', finding.start,
+                'last', finding.start + finding.count - 1,
+                'text', array_join(slice(_sentences, finding.start, finding.count).afirmado, '\n'),
+                'matches', flatten(slice(_found, finding.start, finding.count))))""",
 }
 
 
@@ -68,17 +68,16 @@ def with_findings(rows: DataFrame) -> DataFrame:
     change is a finding only where nothing else is named, and calcifications count once per side.
     A passage runs from that sentence until the next one that names a finding, or the section's end.
     """
-    return derive(rows, _STEPS).drop("_starts", "_runs", "_named")
+    return derive(rows, _STEPS).drop("_breaks", "_passages", "_named", "_calcified")
 
 
 class Finding:
     """One element of `_findings`."""
 
     def __init__(self, finding: Column) -> None:
-        passage = finding["passage"]
         self.id = finding["id"]
         self.kind = finding["kind"]
-        self.first_sentence = passage["first"]
-        self.last_sentence = passage["last"]
-        self.text = passage["text"]
-        self.matches = Matches(passage["matches"])
+        self.first_sentence = finding["first"]
+        self.last_sentence = finding["last"]
+        self.text = finding["text"]
+        self.matches = Matches(finding["matches"])

@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laudaria.functions.nested import let, record
+from laudaria.functions.nested import record
 from laudaria.functions.text import WORD_END, WORD_START
 from laudaria.rules.numbers import NO_LETTER, NUMBER, first_integer, first_length, first_number
-from laudaria.rules.reading import Fields, Matches, Report, affirmed_text, rule
+from laudaria.rules.reading import Fields, Report, affirmed_text, rule
 
 # The earlier breast procedures that the template asks about.
 PROCEDURES = (
@@ -42,16 +42,17 @@ def personal(report: Report) -> Fields:
 @rule(topics=["risco", "parente", "gene", "outro_gene"])
 def risk_history(report: Report) -> Fields:
     """Hormone therapy, chest radiotherapy, the affected relative, gene variants, the risk note."""
-    family = report.first_sentence_with("risco", "familiar")
+    family, family_matches = report.first_sentence_with("risco", "familiar")
+    estimate, _ = report.first_sentence_with("risco", "avaliacao")
     return {
         "terapia_reposicao_hormonal": report.matches.has("risco", "hormonal"),
         "radioterapia_toracica": report.matches.has("risco", "radioterapia"),
-        "historia_familiar": report.matches.has("risco", "familiar"),
-        "quem": Matches(family["termos"]).best_value("parente"),
+        "historia_familiar": family.isNotNull(),
+        "quem": family_matches.best_value("parente"),
         "idade": first_integer(family["afirmado"], r"(?<!\d)(\d{1,3}) anos"),
         "mutacoes": report.matches.values("gene"),
         "outros_especificar": report.matches.best_value("outro_gene"),
-        "avaliacao_risco": report.first_sentence_with("risco", "avaliacao")["frase"],
+        "avaliacao_risco": estimate["frase"],
     }
 
 
@@ -59,14 +60,11 @@ def risk_history(report: Report) -> Fields:
 def breast_history(report: Report) -> Fields:
     """For each earlier procedure, whether it was done and the site named in the same sentence."""
 
-    def entry(sentence: Column) -> Column:
-        site = Matches(sentence["termos"]).best_value("local_previo")
-        return record({"realizada": sentence.isNotNull(), "localizacao": site})
+    def entry(procedure: str) -> Column:
+        sentence, matches = report.first_sentence_with("procedimento_previo", procedure)
+        return record({"realizada": sentence.isNotNull(), "localizacao": matches.best_value("local_previo")})
 
-    return {
-        procedure: let(report.first_sentence_with("procedimento_previo", procedure), entry)
-        for procedure in PROCEDURES
-    }
+    return {procedure: entry(procedure) for procedure in PROCEDURES}
 
 
 @rule(topics=["sintoma"])

@@ -32,7 +32,7 @@ def read_reports(
     if sections is not None:
         rows = keep_sections(rows, {*sections, *searched.sections})
     rows = with_matches(with_sentences(rows), searched)
-    return compute_once(rows, {"_matches": F.flatten("_sentences.termos")})
+    return compute_once(rows, {"_matches": F.flatten("_found")})
 
 
 @dataclass(frozen=True)
@@ -87,9 +87,10 @@ class Report:
         positions = F.array_distinct(self.matches.of(topic).array["posicao"])
         return F.transform(positions, lambda position: F.get(self.sentences, position - 1))
 
-    def first_sentence_with(self, topic: str, value: str) -> Column:
-        """The first sentence that holds such a match; null without one."""
-        return F.get(self.sentences, self.matches.earliest(topic, value)["posicao"] - 1)
+    def first_sentence_with(self, topic: str, value: str) -> tuple[Column, Matches]:
+        """The first sentence that holds such a match, and all its matches; nulls without one."""
+        index = self.matches.earliest(topic, value)["posicao"] - 1
+        return F.get(self.sentences, index), Matches(F.get("_found", index))
 
     def original_text(self, section: str) -> Column:
         """The first section of that name as it was written; null without one."""

@@ -1,6 +1,6 @@
 """The wording that the rules know."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -23,7 +23,7 @@ class Term(NamedTuple):
     termo: str
     valor: str
     nivel: int
-    secoes: Collection[str]
+    secoes: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Vocabulary:
     @property
     def sections(self) -> set[str]:
         """The sections in which any of the terms counts."""
-        return {section for term in self.terms for section in term.secoes if section is not None}
+        return {section for term in self.terms if term.termo for section in term.secoes} - {None}
 
     @property
     def headings(self) -> dict[str, str]:
@@ -58,18 +58,22 @@ class Vocabulary:
         """Only the terms of these topics."""
         return type(self)(tuple(term for term in self.terms if term.campo in topics))
 
-    def terms_by_phrase(self) -> dict[str, list[Term]]:
-        """For each wording, its own terms and those of its leading words, longest first."""
+    def terms_by_phrase(self, section: str) -> dict[str, list[Term]]:
+        """For each wording that counts in a section, the terms that match where it starts.
+
+        Those are, for each topic, the longest terms that are the wording or its leading words.
+        """
         by_wording: dict[str, list[Term]] = {}
         for term in sorted(self.terms):
-            if term.termo and term.secoes:
+            if term.termo and section in term.secoes:
                 by_wording.setdefault(term.termo, []).append(term)
-        return {
-            phrase: [
-                term
-                for end in range(len(phrase), 0, -1)
-                if not phrase[end : end + 1].isalnum()
-                for term in by_wording.get(phrase[:end], ())
-            ]
-            for phrase in by_wording
-        }
+
+        def starting(phrase: str) -> list[Term]:
+            found: list[Term] = []
+            for end in range(len(phrase), 0, -1):
+                if not phrase[end : end + 1].isalnum():
+                    longer = {term.campo for term in found}
+                    found += [t for t in by_wording.get(phrase[:end], ()) if t.campo not in longer]
+            return found
+
+        return {phrase: starting(phrase) for phrase in by_wording}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.functions.times import utc_day, within_day
-from laudaria.plans.workspace import new_folder
+from laudaria.plans.workspace import materialize, new_folder
 
 OUTCOME = "processamento_sucesso"
 DAY = "dia_processamento"
@@ -33,10 +33,14 @@ def save_results(
 ) -> None:
     """Create the table or replace its rows and columns.
 
-    Turn `by_day` off where a day holds too few rows to deserve files of its own.
+    An existing table stays until all new rows have been computed, which may take hours of model
+    calls. Turn `by_day` off where a day holds too few rows to deserve files of its own.
     """
+    spark = results.sparkSession
+    if spark.catalog.tableExists(table):
+        results = materialize(results, "results")
+    _forget_pending(spark, table)
     partitions = [OUTCOME, DAY] if by_day else [OUTCOME]
-    _forget_pending(results.sparkSession, table)
     (_with_day(results) if by_day else results).write.saveAsTable(
         table,
         format=table_format,

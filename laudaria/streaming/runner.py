@@ -72,13 +72,17 @@ def backfill(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     spark = tables[0].sparkSession
     folder = new_folder(spark, "stream")
     inboxes = [new_folder(spark, "inbox") for _ in tables]
-    deliveries = [table.randomSplit([1.0, 1.0, 1.0], seed=0) for table in tables]
     streams = []
-    for inbox, (first, *_) in zip(inboxes, deliveries):
-        spread(first).write.parquet(inbox)
-        files = spark.read.schema(first.schema).parquet(inbox).inputFiles()
-        streams.append(read_arrivals(spark, inbox, first.schema, len(files)))
+    for table, inbox in zip(tables, inboxes):
+        _delivery(table, 0).write.parquet(inbox)
+        files = spark.read.schema(table.schema).parquet(inbox).inputFiles()
+        streams.append(read_arrivals(spark, inbox, table.schema, files_per_batch=len(files)))
     job(*streams, folder)
-    for inbox, (_, second, third) in zip(inboxes, deliveries):
-        spread(second).union(spread(third)).write.parquet(inbox, mode="append")
+    for table, inbox in zip(tables, inboxes):
+        _delivery(table, 1).union(_delivery(table, 2)).write.parquet(inbox, mode="append")
     return job(*streams, folder)
+
+
+def _delivery(table: DataFrame, number: int) -> DataFrame:
+    """One of three parts that together are the table, however it is split when each is read."""
+    return spread(table.where(F.pmod(F.xxhash64(*table.columns), F.lit(3)) == number))

@@ -55,6 +55,13 @@ def test_saving_replaces_rows_and_columns(spark, service, endpoint, table):
     assert result_table.query_results(spark, table, sql, least=0.85).collect() == [("000",)]
 
 
+def test_a_failed_run_leaves_the_old_table(spark, history):
+    broken = spark.table(history).withColumn("birads", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        result_table.save_results(broken, history)
+    assert spark.table(history).count() == 5
+
+
 def test_appending_matches_columns_by_name(spark, service, endpoint, table):
     schema = "birads string, setor string, CD_ATENDIMENTO string"
     spark.createDataFrame([("2", "mama", "antigo")], schema).write.saveAsTable(table)
