@@ -12,6 +12,7 @@ from laudaria.learning.naive_bayes import NaiveBayes
 from laudaria.operators.agreement import doctor_labels, labelled_texts
 from laudaria.operators.fields import successful, with_fields
 from laudaria.operators.structuring import with_text
+from laudaria.plans.skew import narrow_to
 from laudaria.plans.workspace import materialize
 
 
@@ -39,7 +40,7 @@ def predict_errors(results: DataFrame, reviews: DataFrame, cutoff: datetime) ->
     order = ["dt_processamento", "laudo_estruturado"]
     others = ["processamento_sucesso", "modelo_llm", "ds_laudo_medico"]
     latest = (
-        successful(results)
+        narrow_to(successful(results), reviews, "cd_atendimento")
         .groupBy("cd_atendimento")
         .agg(F.max(F.struct(*order, *others)).alias("result"))
         .select("cd_atendimento", "result.*")

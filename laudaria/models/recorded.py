@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.models.requests import CALL_TYPE
-from laudaria.plans.skew import first_per_key, look_up
+from laudaria.plans.skew import first_per_key, look_up_salted, narrow_to
 
 NO_CALL_TYPE, NO_CALL_MESSAGE = "LookupError", "sem resposta"
 
@@ -47,9 +47,10 @@ class RecordedModel:
     def answer(self, rows: DataFrame, request: Column) -> DataFrame:
         """See `Model.answer`; `rows` must have `cd_atendimento`."""
         keys = ["cd_atendimento", "_model"]
-        log = self.calls.withColumns({"_model": F.col("modelo"), "chamada": logged_call()})
+        calls = narrow_to(self.calls, rows, "cd_atendimento")
+        log = calls.withColumns({"_model": F.col("modelo"), "chamada": logged_call()})
         first_calls = first_per_key(log, keys, ["dt_chamada", "id_chamada"], ["chamada"])
         no_call = F.struct(*map(F.lit, (None, NO_CALL_TYPE, NO_CALL_MESSAGE, None))).cast(CALL_TYPE)
         outcome = F.when(request["mensagem_usuario"].isNotNull(), F.coalesce("chamada", no_call))
         asked = rows.withColumn("_model", request["modelo"])
-        return look_up(asked, first_calls, keys).withColumn("chamada", outcome).drop("_model")
+        return look_up_salted(asked, first_calls, keys).withColumn("chamada", outcome).drop("_model")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.models.requests import Model
-from laudaria.plans.skew import first_per_key, look_up
+from laudaria.plans.skew import first_per_key, look_up_salted
 from laudaria.plans.workspace import materialize
 
 
@@ -25,4 +25,4 @@ class SharedCalls:
         keyed = rows.withColumn("_request", F.unhex(F.sha2(F.to_json(request), 256)))
         askers = first_per_key(keyed, ["_request"], ["cd_atendimento"], rows.columns)
         answers = self.model.answer(askers, request).select("_request", "chamada")
-        return look_up(keyed, materialize(answers, "answers"), ["_request"]).drop("_request")
+        return look_up_salted(keyed, materialize(answers, "answers"), ["_request"]).drop("_request")

@@ -7,7 +7,7 @@ from laudaria.functions.documents import is_suspicious
 from laudaria.operators.fields import successful, with_fields
 from laudaria.operators.quality import CONFIDENCE_TARGET
 from laudaria.operators.review import REVIEW_THRESHOLD
-from laudaria.plans.skew import last_per_key, look_up
+from laudaria.plans.skew import last_per_key, look_up, narrow_to
 
 
 def doctor_labels(reviews: DataFrame, label: str = "birads_medico") -> DataFrame:
@@ -22,15 +22,16 @@ def doctor_labels(reviews: DataFrame, label: str = "birads_medico") -> DataFrame
 
 def labelled_texts(reports: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per labelled visit that has rows: its label, and its greatest text or else an empty one."""
-    labels = doctor_labels(reviews)
-    text = F.coalesce(F.max("ds_laudo_medico"), F.lit(""))
-    texts = reports.groupBy("cd_atendimento").agg(text.alias("ds_laudo_medico"))
-    return texts.join(labels, "cd_atendimento")
+    text = F.coalesce(F.max("ds_laudo_medico"), F.lit("")).alias("ds_laudo_medico")
+    texts = narrow_to(reports, reviews, "cd_atendimento").groupBy("cd_atendimento").agg(text)
+    return texts.join(doctor_labels(reviews), "cd_atendimento")
 
 
-def _labelled(results: DataFrame, labels: DataFrame, *fields: str) -> DataFrame:
-    rows = with_fields(successful(results), *fields).select("cd_atendimento", "modelo_llm", *fields)
-    return look_up(rows, labels, ["cd_atendimento"], "inner")
+def _labelled(results: DataFrame, reviews: DataFrame, label: str, *fields: str) -> DataFrame:
+    """The `fields` of each successful row beside its visit's `label`; documents are not shuffled."""
+    reviewed = narrow_to(successful(results), reviews, "cd_atendimento")
+    rows = with_fields(reviewed, *fields).select("cd_atendimento", "modelo_llm", *fields)
+    return look_up(rows, doctor_labels(reviews, label), ["cd_atendimento"], "inner")
 
 
 def agreement_scores(pairs: DataFrame, group: str) -> DataFrame:
@@ -66,7 +67,7 @@ def agreement_scores(pairs: DataFrame, group: str) -> DataFrame:
 
 def doctor_agreement(results: DataFrame, reviews: DataFrame) -> DataFrame:
     """The `agreement_scores` of each model over its successful rows that a doctor labelled."""
-    return agreement_scores(_labelled(results, doctor_labels(reviews), "birads"), "modelo_llm")
+    return agreement_scores(_labelled(results, reviews, "birads_medico", "birads"), "modelo_llm")
 
 
 def density_agreement(results: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def density_agreement(results: DataFrame, reviews: DataFrame) -> DataFrame:
     dense = label.isin("C", "D")
     caught = F.try_divide(F.count_if(dense & given.isin("C", "D")), F.count_if(dense))
     return (
-        _labelled(results, doctor_labels(reviews, "acr_medico"), "acr")
+        _labelled(results, reviews, "acr_medico", "acr")
         .groupBy("modelo_llm")
         .agg(
             F.count("*").alias("pares"),
@@ -95,7 +96,7 @@ def confidence_calibration(results: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     errors = F.count_if(~F.col("birads").eqNullSafe(F.col("birads_medico")))
     return (
-        _labelled(results, doctor_labels(reviews), "birads", "confianca_media")
+        _labelled(results, reviews, "birads_medico", "birads", "confianca_media")
         .groupBy("modelo_llm", band.alias("faixa"))
         .agg(
             F.count("*").alias("pares"),

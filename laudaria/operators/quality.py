@@ -9,7 +9,8 @@ from laudaria.functions.ratios import percent, rounded_percent
 from laudaria.functions.times import utc_day
 from laudaria.operators.fields import failed, successful, with_fields
 from laudaria.operators.review import needs_review, with_review_fields
-from laudaria.plans.skew import look_up
+from laudaria.plans.evaluation import explode_once
+from laudaria.plans.skew import frequent_values, look_up
 from laudaria.template import Template
 
 # A run meets its targets when both measures are strictly above these.
@@ -18,9 +19,6 @@ CONFIDENCE_TARGET = Decimal("0.85")
 
 TREND_DAYS = 7
 
-# Tracking this many notes keeps the error of a count below 0.03% of all notes.
-_TRACKED_NOTES = 10_000
-
 
 def _successes() -> Column:
     return F.count_if("processamento_sucesso")
@@ -132,18 +130,9 @@ def frequent_notes(results: DataFrame, min_share: float = 0.0075) -> DataFrame:
 
     A frequent-items sketch keeps the long tail of one-off notes out of the shuffle.
     """
-    if not 10 / _TRACKED_NOTES <= min_share <= 1:
-        raise ValueError(f"min_share must be between {10 / _TRACKED_NOTES} and 1")
-    top = F.expr(f"approx_top_k(note, {round(2 / min_share)}, {_TRACKED_NOTES})")
-    return (
-        with_fields(successful(results), "anotacoes_llm")
-        .select(F.explode_outer("anotacoes_llm").alias("note"))
-        .where(F.col("note").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total"))
-        .select("total", F.inline("top").alias("nota", "quantidade"))
-        .where(F.col("quantidade") >= F.col("total") * min_share)
-        .drop("total")
-    )
+    noted = with_fields(successful(results), "anotacoes_llm").select("anotacoes_llm")
+    notes = explode_once(noted, "anotacoes_llm")
+    return frequent_values(notes, F.col("_element"), min_share).toDF("nota", "quantidade")
 
 
 def repeated_text_consistency(results: DataFrame) -> DataFrame:

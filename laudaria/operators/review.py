@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from laudaria.functions.documents import is_suspicious
 from laudaria.operators.fields import PARSED, lift, successful, with_fields, with_parsed
 from laudaria.operators.validation import validate
-from laudaria.plans.skew import look_up, with_total_before
+from laudaria.plans.skew import look_up, look_up_salted, with_total_before
 from laudaria.plans.workspace import materialize
 from laudaria.sources.result_table import processed_on
 from laudaria.template import Template
@@ -121,4 +121,4 @@ def rows_to_review(results: DataFrame, sample_size: int = 50, seed: str = "42")
         .groupBy("cd_atendimento")
         .agg(*(F.bool_or(reason).alias(reason) for reason in REVIEW_REASONS))
     )
-    return look_up(results, reasons, ["cd_atendimento"], "inner")
+    return look_up_salted(results, reasons, ["cd_atendimento"], "inner")

@@ -1,10 +1,21 @@
 """Joins, choices and running totals that hold up when one key owns a large part of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key is hot if it has this many rows and this share of all rows, so at most 200 keys are.
+HOT_KEY_ROWS = 1_000
+HOT_KEY_SHARE = 0.005
+
+# The most that a broadcast list of keys may take, counting each key's bytes and its hash entry.
+BROADCAST_KEY_BYTES = 64 * 1024 * 1024
+_ENTRY_BYTES = 64
+
+_SKETCH_GROUPS = 512
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each row the columns of `table`, which has one row per key; null matches null.
@@ -19,6 +30,60 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
 
+def look_up_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`look_up` for rows that are cheap to scan and take much work after the join.
+
+    Adaptive execution goes by the bytes that enter a join and cannot foresee that work. So hot keys
+    are found first, their rows are dealt out by a salt, and their row of `table` goes to each salt.
+    """
+    key = F.xxhash64(*keys)
+    frequent = frequent_values(rows, key, HOT_KEY_SHARE).collect()
+    hot = [value for value, count in frequent if count >= HOT_KEY_ROWS]
+    if not hot:
+        return look_up(rows, table, keys, how)
+    salts = F.when(key.isin(hot), 8 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    # The task's number parts even exact copies, and is the same when the task is run again.
+    texts = [rows[name] for name, kind in rows.dtypes if kind == "string"]
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *texts), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return look_up(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def narrow_to(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join on the string `key`, drop the rows of `large` that `wanted` will not match.
+
+    That takes no shuffle if the wanted keys are few enough to broadcast. If they are not, `large`
+    comes back whole and the join does the dropping.
+    """
+    keys = wanted.select(key)
+    (size,) = keys.agg(F.sum(F.octet_length(key) + _ENTRY_BYTES)).first()
+    return large.join(F.broadcast(keys), key, "semi") if (size or 0) <= BROADCAST_KEY_BYTES else large
+
+
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
+    """Each `value` that makes up about `min_share` of the rows or more, with its estimated `count`.
+
+    One pass with a frequent-items sketch, whose error stays below a fifth of `min_share`. The tasks'
+    sketches are merged in groups first, so that no task has to read them all.
+    """
+    if not 0.0001 <= min_share <= 1:
+        raise ValueError("min_share must be between 0.0001 and 1")
+    most = math.ceil(1 / min_share)
+    tracked = 20 * most
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})"
+    return (
+        rows.select(value.alias("value"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        # Grouped, because a global aggregate starts an empty sketch, which Spark cannot combine.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))
+        .select("total", F.inline("top").alias("value", "count"))
+        .where(F.col("count") >= F.col("total") * min_share)
+        .drop("total")
+    )
+
+
 def nulls_last(name: str) -> list[Column]:
     """Terms that put a column's nulls after its values in an ascending struct comparison."""
     return [F.col(name).isNull(), F.col(name)]

@@ -1,32 +1,26 @@
-"""CSV exports of reports, each file read by its own header.
+"""CSV exports of reports as typed rows.
 
-Spark's CSV reader lays one schema over all files by position and cannot tell a missing value from
-an empty one. Exports differ in their columns and hold broken records, so files are cut into
-records and values here, and whatever is not usable is kept with the reason.
+Exports differ in their columns and hold broken records. Each file is read by its own header, and
+whatever is not usable is kept with the reason.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.functions.text import is_blank
 from laudaria.functions.times import iso_date
 from laudaria.plans.evaluation import compute_once
-from laudaria.plans.skew import look_up, with_total_before
-from laudaria.plans.workspace import materialize
-from laudaria.session import unless_set
-from laudaria.sources.tables import EXPORT_COLUMNS, NO_AGE_LIMIT
+from laudaria.sources.csv_records import (
+    WHOLE_FILE_BYTES,
+    cut_records,
+    read_records,
+    record_values,
+    stream_records,
+)
+from laudaria.sources.tables import EXPORT_COLUMNS
 
 REQUIRED_COLUMNS = ("cd_atendimento", "ds_laudo_medico")
 
-# A file up to this size is cut up by one task; a larger one is shared among many.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-_VALUE = r'(?>"(?:[^"]++|"")*+"(?=[,\n]|\z)|[^,\n]*+)'
-_RECORD = rf"(?=[^\n]){_VALUE}(?:,{_VALUE})*+"
-
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Lay each `conteudo` down as a UTF-8 file, under `id_arquivo=<id>` in a new folder."""
@@ -40,21 +34,12 @@ def read_exports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
     one), its place in it (`numero`) and the file's further columns as JSON (`colunas_extras`).
     A rejected row has the reason in `motivo` and the record as it was written in `registro`.
     """
-    return _typed_rows(_records_at(spark, path, whole_file_bytes))
+    return _typed_rows(read_records(spark, path, whole_file_bytes))
 
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of `read_exports` as a stream of arriving files, each read whole by one task."""
-    files = spark.readStream.load(
-        folder,
-        "text",
-        wholetext=True,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=NO_AGE_LIMIT,
-    )
-    contents = files.select("_metadata.file_path", "value").toDF("arquivo", "conteudo")
-    return _typed_rows(_cut_whole(contents))
+    """The rows of `read_exports` as a stream of arriving files."""
+    return _typed_rows(stream_records(spark, folder, files_per_batch))
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -78,7 +63,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         "vazios": is_record & sound & is_blank(F.col("ds_laudo_medico")),
     }
     return (
-        _parse(_cut_whole(files.select("id_arquivo", "conteudo")))
+        _parse(cut_records(files.select("id_arquivo", "conteudo")))
         .groupBy("id_arquivo", usable.alias("aceito"), "colunas_ausentes")
         .agg(*(F.when(usable, F.count_if(rows)).alias(name) for name, rows in counted.items()))
     )
@@ -102,80 +87,6 @@ def _typed_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def _records_at(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
-    """The records of all files at a path, in the form that `_cut_whole` gives."""
-    # By default Spark lists each subfolder in a task of its own.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with unless_set(spark, {_LISTING_TASKS: listing_tasks}):
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    readable, largest = files.agg(F.count("*"), F.max("length")).first()
-    named = files.withColumn("arquivo", F.col("_metadata.file_path"))
-
-    small = named.where(F.col("length") <= whole_file_bytes)
-    contents = small.select("arquivo", F.col("content").cast("string").alias("conteudo"))
-    if len(listed := files.inputFiles()) > readable:
-        # Scans skip files of no bytes, which must be reported all the same.
-        paths = pa.table({"arquivo": [uri.replace(":///", ":/", 1) for uri in listed]})
-        empty = spark.createDataFrame(paths).join(named, "arquivo", "anti")
-        contents = contents.union(empty.withColumn("conteudo", F.lit("")))
-    records = _cut_whole(contents)
-    if readable and largest > whole_file_bytes:
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
-        records = records.unionByName(_cut_by_lines(large))
-    return records
-
-
-def _cut_whole(files: DataFrame) -> DataFrame:
-    """From a row per file to a row per `registro`, with its `numero` and the file's `_header`.
-
-    The header is record 0, and stands in for the file even if that is empty.
-    """
-    text = F.replace(_without_mark(F.col("conteudo")), F.lit("\r\n"), F.lit("\n"))
-    cut = compute_once(files, {"_records": F.regexp_extract_all(text, F.lit(_RECORD), 0)})
-    headed = compute_once(cut, {"_header": _column_names(F.get("_records", 0))})
-    return (
-        headed.select("*", F.posexplode_outer("_records").alias("numero", "registro"))
-        .withColumn("numero", F.coalesce(F.col("numero").cast("bigint"), F.lit(0)))
-        .drop("conteudo", "_records")
-    )
-
-
-def _cut_by_lines(lines: DataFrame) -> DataFrame:
-    """Like `_cut_whole` for files read line by line in many splits.
-
-    A line starts a record if an even number of quotes precedes it in its file.
-    """
-    line = F.col("line")
-    placed = lines.select(
-        F.col("_metadata.file_path").alias("arquivo"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-
-    def so_far(rows: DataFrame, name: str, weight: Column) -> DataFrame:
-        blocks = {"split": F.asc("split")}
-        saved = materialize(rows, "csv-lines")
-        return with_total_before(saved, name, weight, keys=["arquivo"], blocks=blocks, order=["place"])
-
-    outside = F.col("quotes") % 2 == 0
-    quoted = so_far(placed, "quotes", F.length(line) - F.length(F.replace(line, F.lit('"'))))
-    filled = quoted.where(~outside | (_without_mark(line) != ""))
-    numbered = so_far(filled, "starts", outside.cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
-    records = materialize(
-        numbered.groupBy("arquivo", (F.col("starts") - (~outside).cast("int")).alias("numero")).agg(
-            F.array_join(in_order["line"], "\n").alias("registro")
-        ),
-        "csv-records",
-    )
-    headers = records.where(F.col("numero") == 0).select(
-        "arquivo", _column_names(_without_mark(F.col("registro"))).alias("_header")
-    )
-    return look_up(records, headers, ["arquivo"])
-
-
 def _parse(records: DataFrame) -> DataFrame:
     """Add the typed columns and `motivo`. Of a file that lacks a required column, keep record 0."""
     header, values = F.col("_header"), F.col("_values")
@@ -191,7 +102,7 @@ def _parse(records: DataFrame) -> DataFrame:
     )
     extra = F.array_except(header, F.lit(list(EXPORT_COLUMNS)))
     relevant = records.where((F.size(missing) == 0) | (F.col("numero") == 0))
-    return compute_once(relevant, {"_values": _values(F.col("registro"))}).withColumns(
+    return compute_once(relevant, {"_values": record_values(F.col("registro"))}).withColumns(
         {
             **{name: _typed(value(name), kind) for name, kind in EXPORT_COLUMNS.items()},
             "colunas_extras": F.to_json(F.map_from_arrays(extra, F.transform(extra, value))),
@@ -201,27 +112,6 @@ def _parse(records: DataFrame) -> DataFrame:
     )
 
 
-def _without_mark(text: Column) -> Column:
-    """The text without a leading byte order mark."""
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def _values(record: Column) -> Column:
-    """A record's values without their quoting; empty ones are null."""
-
-    def unquote(value: Column) -> Column:
-        inner = F.replace(value.substr(F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
-        quoted = value.startswith('"') & value.endswith('"') & (value != '"')
-        return F.when(~value.isin("", '""'), F.when(quoted, inner).otherwise(value))
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_VALUE})")), unquote)
-
-
-def _column_names(header: Column) -> Column:
-    names = _values(F.lower(F.coalesce(header, F.lit(""))))
-    return F.transform(names, lambda name: F.coalesce(name, F.lit("")))
-
-
 def _typed(text: Column, kind: str) -> Column:
     if kind == "bigint":
         return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast(kind))

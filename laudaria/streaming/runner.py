@@ -33,7 +33,10 @@ def run_batches(
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     with unless_set(stream.sparkSession, _STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def first_seen(stream: DataFrame) -> DataFrame:

@@ -57,7 +57,20 @@ def _judged(values: str, specs: str, path: str) -> str:
                 'regra', if(verdict = 'open', NULL, verdict)) END))"""
 
 
-_MEMBERS = f"""
+_KNOWN_MEMBERS = _judged(
+    values="known",
+    specs="_specs[node.spec].children",
+    path="concat_ws('.', node.caminho, _specs[node.spec].keys[i])",
+)
+
+_ITEMS = _judged(
+    values="items",
+    specs="array_repeat(_specs[node.spec].children[0], size(items))",
+    path="concat(node.caminho, '[', string(i), ']')",
+)
+
+# `transform(array(x), name -> ...)[0]` computes x once and gives it a name.
+_OPENED_OBJECT = f"""
     transform(array(try_cast(node.value AS map<string, variant>)), members -> concat(
         transform(array_except(map_keys(members), _specs[node.spec].keys), key -> named_struct(
             'caminho', concat_ws('.', node.caminho, key),
@@ -66,19 +79,11 @@ _MEMBERS = f"""
             'regra', 'desconhecido')),
         transform(
             array(transform(_specs[node.spec].keys, key -> members[key])),
-            known -> {_judged(
-                "known",
-                "_specs[node.spec].children",
-                "concat_ws('.', node.caminho, _specs[node.spec].keys[i])",
-            )})[0]))[0]"""
-
-_ELEMENTS = f"""
-    transform(array(try_cast(node.value AS array<variant>)), items -> {_judged(
-        "items",
-        "array_repeat(_specs[node.spec].children[0], size(items))",
-        "concat(node.caminho, '[', string(i), ']')",
-    )})[0]"""
+            known -> {_KNOWN_MEMBERS})[0]))[0]"""
+
+_OPENED_ARRAY = f"transform(array(try_cast(node.value AS array<variant>)), items -> {_ITEMS})[0]"
 
+# Start from the document and open one level at a time, until only violations are left.
 _VIOLATIONS = f"""
     aggregate(
         sequence(1, _levels),
@@ -87,8 +92,8 @@ _VIOLATIONS = f"""
             AS array<{_NODE_TYPE}>),
         (nodes, level) -> flatten(transform(nodes, node -> CASE
             WHEN node.regra IS NOT NULL THEN array(node)
-            WHEN _specs[node.spec].kind = 'object' THEN {_MEMBERS}
-            ELSE {_ELEMENTS}
+            WHEN _specs[node.spec].kind = 'object' THEN {_OPENED_OBJECT}
+            ELSE {_OPENED_ARRAY}
         END)),
         nodes -> transform(nodes, node ->
             named_struct('caminho', node.caminho, 'regra', node.regra)))"""

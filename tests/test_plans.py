@@ -1,6 +1,7 @@
 """The physical plans have the shapes that large inputs need."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from laudaria.operators import distributions, extraction, lookups, review, safety, validation
 from laudaria.operators.fields import FIELD_NAMES, with_fields
 from laudaria.operators.structuring import structure_reports
+from laudaria.plans import skew
 from laudaria.plans.evaluation import spread
-from laudaria.plans.skew import first_per_key, look_up, with_total_before
+from laudaria.plans.skew import first_per_key, look_up, look_up_salted, with_total_before
 from laudaria.plans.workspace import materialize, shared_folder
 from laudaria.queries.worklists import DAY
 from laudaria.session import unless_set
@@ -93,6 +95,38 @@ def test_a_hot_key_is_split_in_a_lookup(spark):
         assert "skew=true" not in plan_of(rows.join(table, "key", "left"), run=True)
 
 
+def test_salting_deals_out_even_exact_copies(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id").cast("string"))
+    rows = spark.range(0, 30_000, numPartitions=32).select(key.alias("key"))
+    table = rows.distinct().where("key IS NULL OR key < '2'").withColumn("found", F.lit(True))
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with unless_set(spark, shuffled):
+        joined = look_up_salted(rows, table, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+
+    assert Counter(row[:2] for row in joined) == Counter(look_up(rows, table, ["key"]).collect())
+    assert max(Counter(row["task"] for row in joined if row["key"] is None).values()) < 5_000
+
+
+def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch):
+    large = spark.range(100).selectExpr("string(id) AS key")
+    assert skew.narrow_to(large, large.where("key < '2'"), "key").count() == 12
+    monkeypatch.setattr(skew, "BROADCAST_KEY_BYTES", 500)
+    assert skew.narrow_to(large, large.where("key < '2'"), "key") is large
+
+
+def test_frequent_values_stand_out_from_a_long_tail(spark):
+    rows = spark.range(0, 400_000, numPartitions=16)
+    value = F.expr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END")
+    ((found, count),) = skew.frequent_values(rows, value, 0.0075).collect()
+    assert found == -1 and abs(count - 4_000) <= 400_000 * 0.0075 / 5
+    with unless_set(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert skew.frequent_values(rows.where("id < 0"), value, 0.0075).collect() == []
+        assert skew.frequent_values(rows.where("id < 1"), value, 0.0075).collect() == [(-1, 1)]
+
+
 def test_blockwise_totals_equal_a_plain_window(spark):
     rows = spark.range(500).selectExpr("id", "id % 2 AS key", "nullif(id % 7, 0) AS block")
     direction = F.desc_nulls_last("block")
