@@ -1,52 +1,75 @@
 """Run the jobs and queries from a shell or a scheduler."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from laudaria.jobs import deliver, structure
 from laudaria.models.hosted import configured_service
-from laudaria.models.requests import Model
+from laudaria.models.instructions import endpoint_for
+from laudaria.models.requests import Endpoint
 from laudaria.models.sharing import SharedCalls
 from laudaria.operators import quality
 from laudaria.queries.catalog import all_queries
 from laudaria.queries.folder import DEFAULT_MODEL, DataFolder
 from laudaria.session import start_session
+from laudaria.sources.csv_exports import with_extra_columns
 from laudaria.streaming.structuring import structure_csv_arrivals
+from laudaria.template import Template
 
 Options = argparse.Namespace
 
 _OPTIONS = {
-    "--data": {"required": True, "help": "folder with the template, vocabulary and endpoints"},
+    "--data": {"help": "folder with the template, vocabulary and endpoints"},
+    "--template": {"type": Path, "help": "the template as a sample JSON document, instead of a table"},
+    "--instructions": {"type": Path, "help": "a text file that replaces the prompt's instructions"},
     "--csv": {"required": True, "help": "a CSV export, or a folder of them"},
     "--table": {"required": True, "help": "the result table"},
     "--folder": {"required": True, "help": "where the job keeps its files"},
-    "--model": {"default": DEFAULT_MODEL, "help": "a model of the endpoint table"},
+    "--model": {"default": DEFAULT_MODEL, "help": "the model's name"},
     "--replay": {"action": "store_true", "help": "answer from the call log, without a service"},
     "--share-calls": {"action": "store_true", "help": "make one call per distinct text"},
     "--day": {"type": date.fromisoformat, "help": "only the failures of this UTC day"},
     "--files-per-batch": {"type": int, "default": 100, "help": "files in each saved batch"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
-_MODEL_OPTIONS = ("--data", "--table", "--model", "--replay", "--share-calls")
+_MODEL_OPTIONS = ("--table", "--data", "--template", "--instructions", "--model", "--replay", "--share-calls")
 
 
 def _data(options: Options) -> DataFolder:
+    if not options.data:
+        raise SystemExit("This needs --data")
     return DataFolder(options.spark, options.data)
 
 
+def _template(options: Options) -> Template:
+    if options.template:
+        return Template.from_notation(json.loads(options.template.read_text("utf-8")))
+    return _data(options).template()
+
+
+def _endpoint(options: Options, template: Template) -> Endpoint:
+    name = options.model
+    endpoint = _data(options).endpoint(name) if options.data else endpoint_for(name, template)
+    if options.instructions:
+        return endpoint._replace(instrucoes=options.instructions.read_text("utf-8"))
+    return endpoint
+
+
 def _model_arguments(options: Options) -> dict:
-    data = _data(options)
-    model: Model | None = data.recorded_model() if options.replay else configured_service(data.spark)
+    model = _data(options).recorded_model() if options.replay else configured_service(options.spark)
     if model is None:
         raise SystemExit("Set spark.laudaria.model.url, or pass --replay to use the call log")
+    template = _template(options)
     return {
         "table": options.table,
         "model": SharedCalls(model) if options.share_calls else model,
-        "endpoint": data.endpoint(options.model),
-        "template": data.template(),
+        "endpoint": _endpoint(options, template),
+        "template": template,
     }
 
 
@@ -62,9 +85,9 @@ def _structure(options: Options) -> None:
 
 def _structure_offline(options: Options) -> None:
     """Structure CSV exports by the rules, and replace the result table."""
-    data = _data(options)
-    reports = structure.ingest_csv(options.spark, options.csv, f"{options.table}_rejeitados")
-    saved = structure.structure_offline(reports, options.table, data.vocabulary(), data.template())
+    vocabulary, template = _data(options).vocabulary(), _template(options)
+    records = structure.ingest_csv(options.spark, options.csv, f"{options.table}_rejeitados")
+    saved = structure.structure_offline(with_extra_columns(records), options.table, vocabulary, template)
     _show_totals(saved)
 
 
@@ -121,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("structure", _structure, "--csv", *_MODEL_OPTIONS)
-    command("structure-offline", _structure_offline, "--csv", "--data", "--table")
+    command("structure-offline", _structure_offline, "--csv", "--table", "--data", "--template")
     command(
         "structure-new", _structure_new, "--csv", "--folder", "--files-per-batch", *_MODEL_OPTIONS
     )

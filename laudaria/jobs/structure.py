@@ -52,7 +52,7 @@ def structure_csv_files(
     Files without the two required columns and broken records cause no call. They are listed with
     the reason in table `<table>_rejeitados`.
     """
-    reports = ingest_csv(spark, csv_path, f"{table}_rejeitados")
+    reports = csv_exports.with_extra_columns(ingest_csv(spark, csv_path, f"{table}_rejeitados"))
     return structure_to_table(
         reports, table, model, endpoint, template=template, table_format=table_format
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot if it has this many rows and this share of all rows, so at most 200 keys are.
-HOT_KEY_ROWS = 1_000
+HOT_KEY_ROWS = 10_000
 HOT_KEY_SHARE = 0.005
 
 # The most that a broadcast list of keys may take, counting each key's bytes and its hash entry.
@@ -37,8 +37,7 @@ def look_up_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     are found first, their rows are dealt out by a salt, and their row of `table` goes to each salt.
     """
     key = F.xxhash64(*keys)
-    frequent = frequent_values(rows, key, HOT_KEY_SHARE).collect()
-    hot = [value for value, count in frequent if count >= HOT_KEY_ROWS]
+    hot = _hot_values(rows, key)
     if not hot:
         return look_up(rows, table, keys, how)
     salts = F.when(key.isin(hot), 8 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
@@ -49,6 +48,13 @@ def look_up_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return look_up(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_values(rows: DataFrame, value: Column) -> list:
+    if rows.count() < HOT_KEY_ROWS:
+        return []
+    frequent = frequent_values(rows, value, HOT_KEY_SHARE).collect()
+    return [found for found, count in frequent if count >= HOT_KEY_ROWS]
+
+
 def narrow_to(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join on the string `key`, drop the rows of `large` that `wanted` will not match.
 

@@ -15,7 +15,8 @@ SELECT
     CASE document ->> '$.comparacao_exames_previos.disponivel'
         WHEN 'true' THEN true WHEN 'false' THEN false END AS comparacao_disponivel,
     CASE WHEN processamento_sucesso
-        THEN coalesce(round(list_sum(scores) / len(scores), 14), 0) END AS confianca_media,
+        THEN coalesce(round(list_sum(scores) * 1e12) / nullif(len(scores) * 1e12, 0), 0)
+    END AS confianca_media,
     CASE WHEN processamento_sucesso
         THEN coalesce(list_min(scores), 0)::DOUBLE END AS confianca_minima
 FROM (

@@ -24,6 +24,12 @@ _HISTORY_TOPICS = ("risco", "gene", "procedimento_previo", "sintoma")
 _TECHNIQUE_TOPICS = ("lateralidade", "modalidade")
 
 
+def _grade(level: Column, silence: int) -> Column:
+    """The grade of a topic whose best match has this `nivel`; `silence` if it has no match."""
+    grades = constant({"1": EXPLICIT, "2": SYNONYM, "3": AMBIGUOUS, "none": silence}, "map<string, int>")
+    return F.coalesce(grades[F.coalesce(level.cast("string"), F.lit("none"))], F.lit(INFERRED))
+
+
 def _section(grades: dict[str, Column]) -> Column:
     """A section's lowest score and a note for each of its topics that was not explicit."""
     scores = constant([score for score, _ in _GRADES], "array<double>")
@@ -52,11 +58,8 @@ def section_confidence(report: Report) -> Fields:
     """
 
     def graded(silence: int, *topics: str) -> dict[str, Column]:
-        def grade(level: Column) -> Column:
-            known = F.when(level.isNull(), silence).when(level.between(EXPLICIT, AMBIGUOUS), level)
-            return known.otherwise(INFERRED)
-
-        return {topic: let(report.matches.best(topic)["nivel"], grade) for topic in topics}
+        levels = (report.matches.best(topic)["nivel"] for topic in topics)
+        return {topic: _grade(level, silence) for topic, level in zip(topics, levels)}
 
     origin = assessment.category["origem"]
     impression = assessment.conclusion["texto"]

@@ -20,6 +20,7 @@ from laudaria.sources.csv_records import (
 from laudaria.sources.tables import EXPORT_COLUMNS
 
 REQUIRED_COLUMNS = ("cd_atendimento", "ds_laudo_medico")
+MAX_EXTRA_COLUMNS = 100
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -47,6 +48,20 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("motivo").isNull()).drop("motivo", "registro")
 
 
+def with_extra_columns(reports: DataFrame) -> DataFrame:
+    """Make the commonest of the files' further columns text columns of their own.
+
+    `colunas_extras` keeps them all, including those whose name is taken or is no plain word.
+    """
+    name = F.col("name")
+    names = reports.select(F.explode(F.json_object_keys("colunas_extras")).alias("name"))
+    free = names.where(name.rlike(r"^[a-z]\w*\z") & ~name.isin(reports.columns))
+    common = free.groupBy(name).count().orderBy(F.desc("count"), name).limit(MAX_EXTRA_COLUMNS)
+    return reports.withColumns(
+        {key: F.get_json_object("colunas_extras", f"$.{key}") for key, _ in common.collect()}
+    )
+
+
 def rejected(rows: DataFrame) -> DataFrame:
     """The rejected files and records among the rows of `read_exports`, with the reason."""
     columns = ("arquivo", "id_arquivo", "numero", "motivo", "registro")

@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     session = start_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",

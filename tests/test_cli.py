@@ -36,6 +36,21 @@ def test_model_jobs_need_a_service_or_the_log(spark, job, table, tmp_path):
     assert [row["modelo_llm"] for row in spark.table(table).collect()] == ["modelo-rapido"] * 4
 
 
+def test_a_template_and_a_prompt_file_are_enough(spark, job, table, service, tmp_path, monkeypatch):
+    monkeypatch.setattr("laudaria.cli.configured_service", lambda _: service.model())
+    template, prompt = tmp_path / "modelo.json", tmp_path / "pedido.txt"
+    template.write_text('{"nota": "int|null"}')
+    prompt.write_text("Faça assim.", "utf-8")
+
+    files = ["--template", str(template), "--instructions", str(prompt)]
+    main(["structure", *job[:2], "--table", table, "--model", "novo", *files])
+
+    (request,) = service.requests()
+    assert request["model"] == "novo" and request["messages"][1]["content"].startswith("Faça assim.")
+    errors = spark.table(table).where("processamento_sucesso").first()["erros_validacao"]
+    assert ("nota", "tipo") in errors
+
+
 def test_query_writes_its_result(spark, small, tmp_path):
     main(["query", "run_stats", "--data", small.path, "--output", str(tmp_path / "out")])
     total = spark.read.parquet(str(tmp_path / "out")).first()["total_laudos"]

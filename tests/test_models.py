@@ -1,10 +1,13 @@
 """Calling a model. All reports, replies and the token below are made up for the tests."""
 
 import io
+import itertools
 import json
+import os
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from laudaria.jobs.retry import retry_with_fallback
 from laudaria.jobs.structure import structure_to_table
@@ -39,6 +42,19 @@ def test_one_call_per_report_with_text_and_none_on_later_reads(spark, service, e
     assert service.texts() == ["4", "4", "falha", "prosa"]
 
 
+def test_a_lost_worker_costs_and_repeats_no_row(spark, endpoint, table):
+    def connect():
+        first_attempt, calls = TaskContext.get().attemptNumber() == 0, itertools.count()
+        return lambda **_: os._exit(1) if first_attempt and next(calls) == 15 else "{}"
+
+    reports = reports_frame(spark, *"x" * 40)
+    with unless_set(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        saved = structure_to_table(reports, table, HostedModel(connect, tasks=2), endpoint)
+
+    assert sorted(int(row["cd_atendimento"]) for row in saved.collect()) == list(range(40))
+    assert run_stats(saved).first()["sucessos"] == 40
+
+
 def test_the_service_gets_the_rendered_request(spark, service, endpoint):
     reports = reports_frame(spark, ' {0} "100%" \\ ')
 

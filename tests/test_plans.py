@@ -97,7 +97,7 @@ def test_a_hot_key_is_split_in_a_lookup(spark):
 
 def test_salting_deals_out_even_exact_copies(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id").cast("string"))
-    rows = spark.range(0, 30_000, numPartitions=32).select(key.alias("key"))
+    rows = spark.range(0, 4 * skew.HOT_KEY_ROWS, numPartitions=32).select(key.alias("key"))
     table = rows.distinct().where("key IS NULL OR key < '2'").withColumn("found", F.lit(True))
     shuffled = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -107,7 +107,8 @@ def test_salting_deals_out_even_exact_copies(spark):
         joined = look_up_salted(rows, table, ["key"]).withColumn("task", F.spark_partition_id()).collect()
 
     assert Counter(row[:2] for row in joined) == Counter(look_up(rows, table, ["key"]).collect())
-    assert max(Counter(row["task"] for row in joined if row["key"] is None).values()) < 5_000
+    hot_rows_per_task = Counter(row["task"] for row in joined if row["key"] is None)
+    assert max(hot_rows_per_task.values()) < hot_rows_per_task.total() / 2
 
 
 def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch):
