@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions import documents
+from laudaria.functions.nested import constant
 from laudaria.functions.times import utc_hour
 from laudaria.models.recorded import NO_CALL_MESSAGE, NO_CALL_TYPE
 from laudaria.models.requests import Endpoint, Model
 from laudaria.operators.calls import judge_calls
 from laudaria.operators.structuring import structure_reports, with_text
-from laudaria.plans.skew import first_per_key, look_up, with_total_before
+from laudaria.plans.skew import first_per_key, with_total_before
 from laudaria.plans.workspace import materialize
 
 # A replay makes this many attempts one per pass. Each later pass covers `_GROWTH` times as many as
@@ -57,7 +58,7 @@ def retry_with_fallback(
     return settle(with_text(reports), attempt)
 
 
-def replay_retries(reports: DataFrame, calls: DataFrame, endpoints: DataFrame) -> DataFrame:
+def replay_retries(reports: DataFrame, calls: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     """Settle each visit that has text, taking its attempts from a call log.
 
     A visit's attempts are its calls to the models of `endpoints`, by `prioridade` and then in time
@@ -69,13 +70,10 @@ def replay_retries(reports: DataFrame, calls: DataFrame, endpoints: DataFrame) -
     number, success = F.col("tentativas"), F.col("sucesso")
 
     def attempt(pending: DataFrame, this_pass: int) -> DataFrame:
+        due = attempts.where(F.col("_pass") == this_pass)
         first_success_or_last = [~success, F.when(success, number).otherwise(-number)]
-        made = first_per_key(
-            attempts.where(F.col("_pass") == this_pass),
-            ["cd_atendimento"],
-            first_success_or_last,
-            ["tentativas", "sucesso", "modelo", "erro", "birads"],
-        )
+        outcome = ["tentativas", "sucesso", "modelo", "erro", "birads"]
+        made = first_per_key(due, ["cd_atendimento"], first_success_or_last, outcome)
         never_called = F.when(number.isNull(), f"{NO_CALL_TYPE}: {NO_CALL_MESSAGE}")
         return (
             pending.join(made, "cd_atendimento", "left")
@@ -87,12 +85,13 @@ def replay_retries(reports: DataFrame, calls: DataFrame, endpoints: DataFrame) -
     return settle(visits.join(available, "cd_atendimento", "left"), attempt).drop("_available")
 
 
-def _numbered_attempts(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
+def _numbered_attempts(calls: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     """Each distinct call's outcome, its number among the visit's attempts, and its pass."""
-    known = look_up(calls, endpoints.select("modelo", "prioridade"), ["modelo"], "inner")
+    priorities = {endpoint.modelo: endpoint.prioridade for endpoint in endpoints}
+    known = calls.where(F.col("modelo").isin(list(priorities)))
     outcomes = judge_calls(known, [documents.ASSESSMENT]).select(
         "cd_atendimento",
-        "prioridade",
+        constant(priorities, "map<string, int>")[F.col("modelo")].alias("prioridade"),
         utc_hour(F.col("dt_chamada")).alias("hour"),
         "dt_chamada",
         "id_chamada",
@@ -114,5 +113,6 @@ def _numbered_attempts(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
 
 
 def _pass_of(attempt: Column) -> Column:
+    """Beyond the single attempts, one more pass for each digit of the excess in base `_GROWTH`."""
     later_passes = F.length(F.conv((attempt - SINGLE_ATTEMPTS).cast("string"), 10, _GROWTH))
     return F.when(attempt <= SINGLE_ATTEMPTS, attempt).otherwise(SINGLE_ATTEMPTS + later_passes)

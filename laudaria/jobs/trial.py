@@ -39,7 +39,7 @@ def run_trial(
     setup, so it counts among the `laudos` sent but not among the scored `pares`.
     """
     variant, text = F.col("variante"), F.col("ds_laudo_medico")
-    cases = with_text(labelled_texts(reports, reviews))
+    cases = materialize(with_text(labelled_texts(reports, reviews)), "trial-cases")
     # All variants go through one model stage, so that together they keep to its rate limit.
     request = F.coalesce(
         *(F.when(variant == name, chat_request(text, setup)) for name, setup in variants.items())

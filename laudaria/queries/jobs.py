@@ -168,7 +168,7 @@ def retry_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each waiting visit ends when failures are retried across all models."""
     data = DataFolder(spark, data_dir)
     calls = data.spread_table("model_replies")
-    return retry.replay_retries(data.table("reports"), calls, data.table("model_endpoints"))
+    return retry.replay_retries(data.table("reports"), calls, list(data.endpoints().values()))
 
 
 def prompt_variant_trial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def stream_suspicious_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current report of each waiting visit."""
-    return backfill(intake.keep_current_reports, read_table(spark, data_dir, "reports"))
+    current = backfill(intake.keep_current_reports, read_table(spark, data_dir, "reports"))
+    return current.select("cd_atendimento", "ds_laudo_medico", "dt_recebimento")
 
 
 def stream_reply_wait(spark: SparkSession, data_dir: str) -> DataFrame:

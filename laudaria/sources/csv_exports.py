@@ -116,11 +116,12 @@ def _parse(records: DataFrame) -> DataFrame:
         .when(value("cd_atendimento").isNull(), "Atendimento vazio")
     )
     extra = F.array_except(header, F.lit(list(EXPORT_COLUMNS)))
+    extra_values = F.map_from_arrays(extra, F.transform(extra, value))
     relevant = records.where((F.size(missing) == 0) | (F.col("numero") == 0))
     return compute_once(relevant, {"_values": record_values(F.col("registro"))}).withColumns(
         {
             **{name: _typed(value(name), kind) for name, kind in EXPORT_COLUMNS.items()},
-            "colunas_extras": F.to_json(F.map_from_arrays(extra, F.transform(extra, value))),
+            "colunas_extras": F.when(F.size(extra) > 0, F.to_json(extra_values)),
             "colunas_ausentes": missing,
             "motivo": reason,
         }

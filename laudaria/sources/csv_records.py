@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.plans.evaluation import compute_once
-from laudaria.plans.skew import look_up, with_total_before
+from laudaria.plans.skew import look_up_salted, with_total_before
 from laudaria.plans.workspace import materialize
 from laudaria.session import unless_set
 from laudaria.sources.tables import NO_AGE_LIMIT
 
 # A file up to this size is cut up by one task; a larger one is shared among many.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_VALUE = r'(?>"(?:[^"]++|"")*+"(?=[,\n]|\z)|[^,\n]*+)'
+# A value in quotes, inside which a quote is doubled; or else anything up to a comma or line end.
+_VALUE = r'(?>"(?>[^"]*)(?:""(?>[^"]*))*+"(?=[,\n]|\z)|[^,\n]*)'
 _RECORD = rf"(?=[^\n]){_VALUE}(?:,{_VALUE})*+"
 
 
@@ -118,7 +119,7 @@ def _cut_by_lines(lines: DataFrame) -> DataFrame:
     headers = records.where(F.col("numero") == 0).select(
         "arquivo", _column_names(_without_mark(F.col("registro"))).alias("_header")
     )
-    return look_up(records, headers, ["arquivo"])
+    return look_up_salted(records, headers, ["arquivo"])
 
 
 def _without_mark(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Follow arriving reports: the current version of each, and how long it waits for a model."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laudaria.functions.text import is_blank
@@ -24,19 +24,20 @@ def keep_current_reports(reports: DataFrame, folder: str) -> DataFrame:
     """
     visit, text = F.col("cd_atendimento"), F.col("ds_laudo_medico")
     part = F.pmod(F.hash(F.left(visit, F.length(visit) - _NEIGHBOUR_DIGITS)), F.lit(PARTS))
-    versions = reports.select("cd_atendimento", "ds_laudo_medico", "dt_recebimento")
+    others = [name for name in reports.columns if name != "cd_atendimento"]
     table = f"{folder}/laudos"
 
     def current(rows: DataFrame) -> DataFrame:
-        order = [~is_blank(text), "dt_recebimento", text]
-        return last_per_key(rows, [PART, "cd_atendimento"], order, versions.columns[1:])
+        # The remaining columns break ties, so that the order of arrival never matters.
+        order = [~is_blank(text), F.struct("dt_recebimento", text), F.struct(others)]
+        return last_per_key(rows, [PART, "cd_atendimento"], order, others)
 
     run_batches(
-        versions.withColumn(PART, part),
+        reports.withColumn(PART, part),
         lambda batch, number: merge_batch(batch, number, table, current),
         f"{folder}/checkpoint",
     )
-    return read_written(reports.sparkSession, table, versions.schema)
+    return read_written(reports.sparkSession, table, reports.schema)
 
 
 def track_reply_waits(reports: DataFrame, calls: DataFrame, folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def _with_waits(events: DataFrame) -> DataFrame:
         (F.when(is_call & ~in_next_hour, instant), same_hour.orderBy(past_the_hour.desc())),
         (F.when(is_call & in_next_hour, instant), same_hour.orderBy(past_the_hour)),
     ]
-    calls: Column = sum(F.count(called).over(window) for called, window in stretches)
+    calls = sum(F.count(called).over(window) for called, window in stretches)
     earliest = F.coalesce(*(F.min(called).over(window) for called, window in stretches))
     wait = (F.unix_micros(earliest) - F.unix_micros(instant)) / _MICROS
     return events.distinct().withColumns(

@@ -31,7 +31,7 @@ def run_batches(
     A batch that was under way at a stop comes again with the same number and rows.
     """
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
-    with unless_set(stream.sparkSession, _STATE_SETTINGS):
+    with unless_set(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -39,6 +39,13 @@ def run_batches(
         query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition gets a state store, so one machine should not keep the default 200."""
+    context = spark.sparkContext
+    partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return _STATE_SETTINGS | partitions if context.master.startswith("local") else _STATE_SETTINGS
+
+
 def first_seen(stream: DataFrame) -> DataFrame:
     """Each distinct row, in the batch that first shows it. Run the result in update mode.
 

@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 from statistics import fmean
@@ -91,6 +91,22 @@ def test_findings_list(spark, data_dir):
     assert_same_rows(rows_of(documents.findings_list(spark, data_dir), "achados"), expected)
 
 
+def test_valid_documents_survive_typing(spark, data_dir):
+    def stated(value):
+        if isinstance(value, dict):
+            return {key: stated(each) for key, each in value.items() if each is not None}
+        return list(map(stated, value)) if isinstance(value, list) else value
+
+    typed = defaultdict(list)
+    for row in rows_of(documents.typed_document(spark, data_dir)):
+        typed[row["cd_atendimento"]].append(stated(row["documento"] | {"cd_atendimento": None}))
+
+    assert sum(map(len, typed.values())) == len(successes(data_dir))
+    for row, _, document in successes(data_dir):
+        if not plain.template_violations(document, stored(data_dir, "template_fields")):
+            assert stated(document | {"cd_atendimento": None}) in typed[row["cd_atendimento"]]
+
+
 def test_template_violations(spark, data_dir):
     expected = [
         key | {"caminho": path, "regra": rule}

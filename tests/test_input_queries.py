@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
-from laudaria.queries import inputs, jobs
+from laudaria.queries import inputs, jobs, streams
 from laudaria.sources.tables import EXPORT_COLUMNS
 from tests.support import plain_csv, plain_documents
 from tests.support.compare import assert_same_rows, rows_of, stored
@@ -50,6 +50,19 @@ def test_structure_reports(spark, data_dir):
     assert_same_rows(without_run_time(jobs.structure_reports(spark, data_dir)), expected)
 
 
+def test_chunked_run(spark, data_dir):
+    reports = stored(data_dir, "reports")
+    outcomes = plain_documents.outcomes(reports, stored(data_dir, "model_replies"))
+    result = streams.chunked_run(spark, data_dir)
+    compared = result.drop("dt_processamento")
+    expected = [
+        {name: (report | outcome)[name] for name in compared.columns}
+        for report, outcome in zip(reports, outcomes)
+    ]
+    assert_same_rows(rows_of(compared), expected)
+    assert not reports or result.select("dt_processamento").distinct().count() >= 3
+
+
 def test_structure_distinct_texts(spark, data_dir):
     reports = stored(data_dir, "reports")
     by_falling_id = sorted(reports, key=lambda report: report["cd_atendimento"], reverse=True)

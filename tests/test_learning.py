@@ -1,5 +1,6 @@
 """The learned jobs are accurate on held-out visits, repeatable, and blind to held-out labels."""
 
+from collections import defaultdict
 from statistics import fmean
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from laudaria.jobs.trial import run_trial, standard_variants
 from laudaria.learning import predictions
 from laudaria.learning.naive_bayes import NaiveBayes
-from laudaria.queries import learning, statistics
+from laudaria.queries import jobs, learning, statistics
 from laudaria.sources.tables import read_table
 from tests.support import plain_documents
 from tests.support.compare import area_under_curve, assert_same_rows, stored
@@ -124,6 +125,28 @@ def test_rules_agreement(spark, data_dir):
     assert_same_rows([row[:3] for row in rows], expected)
 
 
+def test_trial_without_a_service_scores_each_model_on_its_first_answers(spark, data_dir):
+    results, labels = stored(data_dir, "processed_reports"), latest_reviews(data_dir)
+    by_text = sorted(results, key=lambda row: row["ds_laudo_medico"] or "")
+    texts = {row["cd_atendimento"]: row["ds_laudo_medico"] or "" for row in by_text}
+    cases = {visit for visit in labels if texts.get(visit, "").strip()}
+
+    scores = jobs.prompt_variant_trial(spark, data_dir).collect()
+
+    assert len(scores) == (len(stored(data_dir, "model_endpoints")) if cases else 0)
+    for score in scores:
+        runs = defaultdict(lambda: defaultdict(set))
+        for row in results:
+            if row["modelo_llm"] == score["variante"] and (visit := row["cd_atendimento"]) in cases:
+                document = plain_documents.document_of(row) if row["processamento_sucesso"] else {}
+                agrees = plain_documents.birads(document) == labels[visit]["birads_medico"]
+                runs[visit][row["dt_processamento"]].add(agrees)
+        # Any of a visit's rows in its first run may be taken for the first answer.
+        first = [by_time[min(by_time)] for by_time in runs.values()]
+        assert (score["laudos"], score["pares"]) == (len(cases), len(first))
+        assert fmean(map(min, first)) <= score["acuracia"] <= fmean(map(max, first))
+
+
 def test_trial_sends_reviewed_reports_under_every_variant(spark, service, small):
     # The reports and reviews are made up; the last report has no review.
     reports = reports_frame(spark, "4", "1", "falha em modelo-rapido", "5")

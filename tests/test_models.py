@@ -4,12 +4,13 @@ import io
 import itertools
 import json
 import os
+from unittest import mock
 from urllib.error import HTTPError
 
 import pytest
 from pyspark import TaskContext
 
-from laudaria.jobs.retry import retry_with_fallback
+from laudaria.jobs import retry
 from laudaria.jobs.structure import structure_to_table
 from laudaria.models.chat_client import TOKEN_VARIABLE, ChatClient
 from laudaria.models.hosted import HostedModel, configured_service
@@ -106,7 +107,7 @@ def test_retries_ask_only_for_what_still_fails(spark, service, small):
     reports = reports_frame(spark, "3", "falha em modelo-grande", "falha", None)
     endpoints = list(small.endpoints().values())
 
-    settled = retry_with_fallback(reports, service.model(), endpoints[:2], attempts_each=2)
+    settled = retry.retry_with_fallback(reports, service.model(), endpoints[:2], attempts_each=2)
 
     columns = ("tentativas", "processamento_sucesso", "modelo_llm")
     assert settled.orderBy("cd_atendimento").select(*columns).collect() == [
@@ -117,6 +118,26 @@ def test_retries_ask_only_for_what_still_fails(spark, service, small):
     assert service.texts() == ["3", *["falha"] * 4, *["falha em modelo-grande"] * 3]
 
 
+def test_thousands_of_logged_attempts_take_few_passes(spark, endpoint, monkeypatch):
+    calls = spark.range(1, 3001).selectExpr(
+        "id AS id_chamada",
+        "'000' AS cd_atendimento",
+        "'modelo-grande' AS modelo",
+        "timestamp_seconds(id * 60) AS dt_chamada",
+        "1d AS tempo_s",
+        "if(id >= 2500, '{}', 'nada') AS resposta",
+        "string(NULL) AS erro_tipo",
+        "string(NULL) AS erro_mensagem",
+    )
+    saved = mock.Mock(wraps=retry.materialize)
+    monkeypatch.setattr(retry, "materialize", saved)
+
+    settled = retry.replay_retries(reports_frame(spark, "x"), calls, [endpoint])
+
+    assert settled.select("tentativas", "sucesso").collect() == [(2500, True)]
+    assert [call.args[1] for call in saved.call_args_list].count("retry") == retry.SINGLE_ATTEMPTS + 3
+
+
 def test_the_session_names_the_service(spark):
     assert configured_service(spark) is None
     settings = {"url": "https://model.invalid/chat", "requestsPerMinute": "90", "tasks": "3"}

@@ -23,3 +23,15 @@ def test_query_matches_its_statement(spark, data_dir, name):
 
     assert result.columns == columns
     assert_same_rows(rows_of(result), [dict(zip(columns, row)) for row in expected])
+
+
+@pytest.mark.parametrize("name", ["birads_counts", "birads_distribution", "acr_distribution"])
+def test_labels_come_in_ascending_order_after_null(spark, awkward_dir, name):
+    first, *labels = (row[0] for row in all_queries()[name](spark, awkward_dir).collect())
+    assert first is None and labels == sorted(labels)
+
+
+@pytest.mark.parametrize("name", ["finding_distribution", "error_breakdown"])
+def test_the_largest_group_comes_first(spark, awkward_dir, name):
+    counts = [row["quantidade"] for row in all_queries()[name](spark, awkward_dir).collect()]
+    assert len(set(counts)) > 1 and counts == sorted(counts, reverse=True)
