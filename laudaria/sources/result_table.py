@@ -4,16 +4,21 @@ It is partitioned by outcome, so that failed rows can be replaced without rewrit
 by day, so that a day's queries read only that day.
 """
 
+import secrets
+from contextlib import suppress
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.functions.times import utc_day, within_day
 from laudaria.plans.workspace import materialize, new_folder
+from laudaria.session import unless_set
 
 OUTCOME = "processamento_sucesso"
 DAY = "dia_processamento"
+PENDING_SUFFIX = "__laudaria_pendente"
 _VALIDATED = "tem_erros_validacao"
 
 
@@ -57,22 +62,28 @@ def append_results(results: DataFrame, table: str) -> None:
     if not spark.catalog.tableExists(table):
         save_results(results.limit(0), table)
     finish_replacement(spark, table)
-    _in_table_shape(results, table).write.insertInto(table)
+    _append(_in_table_shape(results, table), table)
 
 
 def not_yet_stored(rows: DataFrame, table: str) -> DataFrame:
-    """Of the rows of one run, those that the table lacks; equal rows count one by one."""
+    """Of the rows of one run, those that a stopped write did not store; equal rows count singly."""
+    spark = rows.sparkSession
+    # The stop may have come between moving the files and registering their partition. Tables
+    # without partitions, or with transactions of their own, refuse this step and do not need it.
+    with suppress(AnalysisException):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
     run_time = rows.agg(F.max("dt_processamento")).scalar()
-    stored = rows.sparkSession.table(table).where(F.col("dt_processamento") == run_time)
+    stored = spark.table(table).where(F.col("dt_processamento") == run_time)
     return rows if stored.isEmpty() else rows.exceptAll(stored.select(rows.columns))
 
 
 def replace_failures(outcomes: DataFrame, table: str, replaced: Column) -> None:
     """Put `outcomes`, the rows of one run, in place of the failed rows for which `replaced` holds.
 
-    All that is to be written is first saved in the shared folder and registered as table
-    `<table>_pendente`. A stop before that leaves the table as it was. After it, the next writer of
-    the table completes the change from the saved rows. The table must have one writer at a time.
+    All that is to be written is first saved in the shared folder and registered as a pending
+    table. A stop before that leaves the result table as it was. After it, the next writer of the
+    table completes the change from the saved rows. The table must have one writer at a time.
     """
     spark = outcomes.sparkSession
     success, partitions = F.col(OUTCOME), _partition_columns(spark, table)
@@ -87,7 +98,6 @@ def replace_failures(outcomes: DataFrame, table: str, replaced: Column) -> None:
 def finish_replacement(spark: SparkSession, table: str) -> None:
     """Complete a `replace_failures` that was stopped while writing, if there is one."""
     if spark.catalog.tableExists(_pending(table)):
-        spark.catalog.refreshTable(table)
         _publish(spark, table, _partition_columns(spark, table), resumed=True)
 
 
@@ -95,7 +105,7 @@ def _publish(spark: SparkSession, table: str, partitions: list[str], *, resumed:
     pending = spark.table(_pending(table))
     if partitions[:1] == [OUTCOME]:
         recovered = pending.where(OUTCOME)
-        (not_yet_stored(recovered, table) if resumed else recovered).write.insertInto(table)
+        _append(not_yet_stored(recovered, table) if resumed else recovered, table)
         failures = ", ".join([f"{OUTCOME} = false", *(f"`{name}`" for name in partitions[1:])])
         spark.sql(
             f"INSERT OVERWRITE IDENTIFIER(:results) PARTITION ({failures})"
@@ -107,8 +117,15 @@ def _publish(spark: SparkSession, table: str, partitions: list[str], *, resumed:
     _forget_pending(spark, table)
 
 
+def _append(rows: DataFrame, table: str) -> None:
+    """Insert under a new attempt id; under the usual 0, a killed job's files would come along."""
+    attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+    with unless_set(rows.sparkSession, attempt):
+        rows.write.insertInto(table)
+
+
 def _pending(table: str) -> str:
-    return f"{table}_pendente"
+    return table + PENDING_SUFFIX
 
 
 def _forget_pending(spark: SparkSession, table: str) -> None:

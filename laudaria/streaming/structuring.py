@@ -32,7 +32,6 @@ def structure_arrivals(
     def structure(batch: DataFrame, _: int) -> None:
         nonlocal may_be_repeat
         if may_be_repeat:
-            batch.sparkSession.catalog.refreshTable(table)
             batch, may_be_repeat = not_yet_stored(batch, table), False
         results = structure_reports(batch, model, endpoint, run_time=run_time, template=template)
         append_results(results, table)

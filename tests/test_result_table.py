@@ -110,7 +110,7 @@ def test_reprocessing_one_day(spark, service, endpoint, history):
 @pytest.mark.parametrize("written", ["nothing", "one success", "successes and half an overwrite"])
 def test_a_stop_while_writing_loses_nothing(spark, service, endpoint, history, monkeypatch, written):
     def stop(*_, **__):
-        recovered = spark.table(f"{history}_pendente").where("processamento_sucesso")
+        recovered = spark.table(history + result_table.PENDING_SUFFIX).where("processamento_sucesso")
         if written != "nothing":
             recovered.limit(1 if written == "one success" else 2).write.insertInto(history)
         if "overwrite" in written:
@@ -126,7 +126,30 @@ def test_a_stop_while_writing_loses_nothing(spark, service, endpoint, history, m
 
     assert outcomes(saved) == REPROCESSED
     assert service.texts().count("falha") == 4
-    assert not spark.catalog.tableExists(f"{history}_pendente")
+    assert not spark.catalog.tableExists(history + result_table.PENDING_SUFFIX)
+
+
+def table_folder(spark, table):
+    return spark.table(table).inputFiles()[0].partition("/processamento_sucesso=")[0]
+
+
+def test_task_output_of_a_killed_job_is_not_committed_with_the_next(spark, history):
+    successes = spark.table(history).where("processamento_sucesso")
+    leftovers = f"{table_folder(spark, history)}/_temporary/0/task_202503100000_0001_m_000000"
+    successes.write.partitionBy("processamento_sucesso", "dia_processamento").parquet(leftovers)
+
+    result_table.append_results(successes, history)
+
+    assert spark.table(history).count() == 5 + 2
+
+
+def test_rows_that_the_catalog_missed_count_as_stored(spark, history):
+    run = spark.table(history).where("birads = '5'").withColumn("dt_processamento", F.lit(FRIDAY))
+    run = spark.createDataFrame(run.drop("processamento_sucesso", "dia_processamento").toArrow())
+    partition = "processamento_sucesso=true/dia_processamento=2025-03-14"
+    run.write.parquet(f"{table_folder(spark, history)}/{partition}")
+
+    assert result_table.not_yet_stored(run.union(run), history).count() == 1
 
 
 def test_reprocessing_a_table_without_partitions(spark, service, endpoint, history):
