@@ -94,7 +94,9 @@ def _structure_offline(options: Options) -> None:
 def _structure_new(options: Options) -> None:
     """Structure the CSV exports that no earlier run has seen, and append to the result table."""
     source = (options.spark, options.csv, options.folder, options.files_per_batch)
-    _show_totals(structure_csv_arrivals(*source, **_model_arguments(options)))
+    results = structure_csv_arrivals(*source, **_model_arguments(options))
+    if results is not None:
+        _show_totals(results)
 
 
 def _reprocess(options: Options) -> None:
@@ -152,8 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "--table")
     command("check", _check, "--table")
     command("export-review", _export_review, "--table", "--folder")
+    queries = all_queries()
     query = command("query", _query, "--data", "--output")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:26} {run.__doc__.splitlines()[0]}" for name, run in queries.items())
     return parser
 
 

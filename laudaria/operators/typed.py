@@ -60,14 +60,14 @@ def field_completeness(results: DataFrame, template: Template) -> DataFrame:
 
     `base` counts the documents, or for a leaf of a finding the findings.
     """
+    # A leaf is known by its scope and its place there. Each object of a scope lists its leaves'
+    # values in that order, so one scan counts them all and only numbers are shuffled.
     places, objects = [], []
     for number, (scope, items) in enumerate(_scopes(template, "", "array(_values)")):
         leaves = [field for field in template.below(scope) if field.is_leaf]
-        places += [{"scope": number, "leaf": i, "caminho": f.caminho} for i, f in enumerate(leaves)]
-        values = ", ".join(_path_sql("item", scope, field) for field in leaves)
-        objects.append(
-            f"transform({items}, item -> struct({number} AS scope, array({values}) AS leaves))"
-        )
+        places += [{"scope": number, "leaf": i, "caminho": leaf.caminho} for i, leaf in enumerate(leaves)]
+        values = ", ".join(_path_sql("item", scope, leaf) for leaf in leaves)
+        objects.append(f"transform({items}, item -> struct({number} AS scope, array({values}) AS leaves))")
 
     cast = jv.parse_as(F.col("laudo_estruturado"), template.spark_type(leaf_type="variant"))
     value = F.col("value")

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from laudaria.functions.text import is_blank
 from laudaria.functions.times import iso_date
 from laudaria.plans.evaluation import compute_once
-from laudaria.sources.csv_records import (
-    WHOLE_FILE_BYTES,
-    cut_records,
-    read_records,
-    record_values,
-    stream_records,
-)
+from laudaria.sources.csv_records import WHOLE_FILE_BYTES, cut_records, read_records, record_values
 from laudaria.sources.tables import EXPORT_COLUMNS
 
 REQUIRED_COLUMNS = ("cd_atendimento", "ds_laudo_medico")
@@ -28,7 +22,9 @@ def write_files(files: DataFrame, folder: str) -> None:
     files.select("id_arquivo", "conteudo").write.partitionBy("id_arquivo").text(folder)
 
 
-def read_exports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_exports(
+    spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Every record of the CSV files at `path`, typed, and one row for each rejected file.
 
     Besides the export columns a row has its file (`arquivo`, and `id_arquivo` if the path names
@@ -38,11 +34,6 @@ def read_exports(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
     return _typed_rows(read_records(spark, path, whole_file_bytes))
 
 
-def stream_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of `read_exports` as a stream of arriving files."""
-    return _typed_rows(stream_records(spark, folder, files_per_batch))
-
-
 def accepted(rows: DataFrame) -> DataFrame:
     """The usable records among the rows of `read_exports`."""
     return rows.where(F.col("motivo").isNull()).drop("motivo", "registro")

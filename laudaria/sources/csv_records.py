@@ -15,7 +15,6 @@ from laudaria.plans.evaluation import compute_once
 from laudaria.plans.skew import look_up_salted, with_total_before
 from laudaria.plans.workspace import materialize
 from laudaria.session import unless_set
-from laudaria.sources.tables import NO_AGE_LIMIT
 
 # A file up to this size is cut up by one task; a larger one is shared among many.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -27,7 +26,7 @@ _VALUE = r'(?>"(?>[^"]*)(?:""(?>[^"]*))*+"(?=[,\n]|\z)|[^,\n]*)'
 _RECORD = rf"(?=[^\n]){_VALUE}(?:,{_VALUE})*+"
 
 
-def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_records(spark: SparkSession, path: str | list[str], whole_file_bytes: int) -> DataFrame:
     """The records of all files at a path, each with its file's address in `arquivo`."""
     # By default Spark lists each subfolder in a task of its own.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
@@ -51,19 +50,6 @@ def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
     return records
 
 
-def stream_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_records` as a stream of arriving files, each of which is read whole by one task."""
-    files = spark.readStream.load(
-        folder,
-        "text",
-        wholetext=True,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=NO_AGE_LIMIT,
-    )
-    return cut_records(files.select("_metadata.file_path", "value").toDF("arquivo", "conteudo"))
-
-
 def cut_records(files: DataFrame) -> DataFrame:
     """From rows that hold a whole file in `conteudo` to records, keeping the other columns."""
     text = F.replace(_without_mark(F.col("conteudo")), F.lit("\r\n"), F.lit("\n"))

@@ -1,11 +1,9 @@
 """The tables of a data folder, which holds each one as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# A file stream skips files a week older than its newest unless it is given another limit.
-NO_AGE_LIMIT = "36500d"
-
 # The columns of a hospital export and their types.
 EXPORT_COLUMNS = {
     "cd_atendimento": "string",
@@ -61,6 +59,16 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that arrive in a folder as a stream, however old they are."""
-    return spark.readStream.load(
-        folder, "parquet", schema, maxFilesPerTrigger=files_per_batch, maxFileAge=NO_AGE_LIMIT
-    )
+    return _arrivals(spark, files_per_batch).load(folder, "parquet", schema)
+
+
+def list_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The `path` of each file that arrives in or below a folder as a stream; no file is read."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = _arrivals(spark, files_per_batch).load(folder, "binaryFile", schema, recursiveFileLookup=True)
+    return files.select("path")
+
+
+def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # A file stream skips files a week older than its newest unless it is given another limit.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -1,12 +1,17 @@
 """Structure a large input batch by batch, saving as it goes."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.models.requests import Endpoint, Model
 from laudaria.operators.structuring import structure_reports
+from laudaria.plans.workspace import materialize
 from laudaria.sources import csv_exports
 from laudaria.sources.result_table import append_results, not_yet_stored
+from laudaria.sources.tables import list_arrivals
 from laudaria.streaming.runner import run_batches, write_batch
 from laudaria.template import Template
 
@@ -26,20 +31,11 @@ def structure_arrivals(
     after a stop. The rows already stored under that time are then skipped, calls and all.
     """
     spark = reports.sparkSession
-    run_time = F.col("dt_processamento")
-    may_be_repeat = spark.catalog.tableExists(table)
-
-    def structure(batch: DataFrame, _: int) -> None:
-        nonlocal may_be_repeat
-        if may_be_repeat:
-            batch, may_be_repeat = not_yet_stored(batch, table), False
-        results = structure_reports(batch, model, endpoint, run_time=run_time, template=template)
-        append_results(results, table)
-
+    save = _batch_saver(spark, table, model, endpoint, template)
     stamped = reports.withColumn("dt_processamento", F.current_timestamp())
-    run_batches(stamped, structure, checkpoint)
+    run_batches(stamped, lambda batch, _: save(batch), checkpoint)
     if not spark.catalog.tableExists(table):
-        structure(spark.createDataFrame([], stamped.schema), 0)
+        save(spark.createDataFrame([], stamped.schema))
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -54,18 +50,42 @@ def structure_csv_arrivals(
     model: Model,
     endpoint: Endpoint,
     template: Template | None = None,
-) -> DataFrame:
-    """`structure_arrivals` for a folder of CSV exports.
+) -> DataFrame | None:
+    """`structure_arrivals` for a folder of CSV exports; None as long as no file has ever come.
 
     `folder` keeps the job's progress and, in `rejeitados`, the files and records set aside.
     """
-    rows = csv_exports.stream_exports(spark, csv_folder, files_per_batch)
-    run_batches(
-        csv_exports.rejected(rows),
-        lambda batch, number: write_batch(batch, f"{folder}/rejeitados", number),
-        f"{folder}/checkpoint-rejeitados",
-    )
-    reports, checkpoint = csv_exports.accepted(rows), f"{folder}/checkpoint"
-    return structure_arrivals(
-        reports, checkpoint, table=table, model=model, endpoint=endpoint, template=template
-    )
+    save = _batch_saver(spark, table, model, endpoint, template)
+
+    def read_and_save(batch: DataFrame, number: int) -> None:
+        if files := batch.collect():
+            # Spark takes a path for a glob pattern.
+            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file["path"]) for file in files]
+            rows = materialize(csv_exports.read_exports(batch.sparkSession, paths), "csv-records")
+            write_batch(csv_exports.rejected(rows), f"{folder}/rejeitados", number)
+            batch_time = F.timestamp_micros(F.lit(files[0]["micros"]))
+            save(csv_exports.accepted(rows).withColumn("dt_processamento", batch_time))
+
+    arrivals = list_arrivals(spark, csv_folder, files_per_batch)
+    stamped = arrivals.withColumn("micros", F.unix_micros(F.current_timestamp()))
+    run_batches(stamped, read_and_save, f"{folder}/checkpoint")
+    if not spark.catalog.tableExists(table):
+        return None
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def _batch_saver(
+    spark: SparkSession, table: str, model: Model, endpoint: Endpoint, template: Template | None
+) -> Callable[[DataFrame], None]:
+    """A function that structures and appends batches. Only the first after a start can be a repeat."""
+    may_be_repeat = spark.catalog.tableExists(table)
+
+    def save(batch: DataFrame) -> None:
+        nonlocal may_be_repeat
+        if may_be_repeat:
+            batch, may_be_repeat = not_yet_stored(batch, table), False
+        run_time = F.col("dt_processamento")
+        append_results(structure_reports(batch, model, endpoint, run_time=run_time, template=template), table)
+
+    return save

@@ -30,8 +30,7 @@ def plan_of(frame, run=False):
         frame.collect()
     settings = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "999"}
     with unless_set(frame.sparkSession, settings):
-        text = frame._jdf.queryExecution().executedPlan().toString()
-    return text
+        return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def test_whole_documents_need_no_shuffle_and_no_python(small, vocabulary, template):
