@@ -45,13 +45,13 @@ def run_trial(
         *(F.when(variant == name, chat_request(text, setup)) for name, setup in variants.items())
     )
     answered = model.answer(cases.withColumn("variante", F.explode(F.lit(list(variants)))), request)
-    outcomes = unpack_once(answered, read_reply(F.col("chamada"), [documents.ASSESSMENT])).select(
+    outcomes = unpack_once(answered, read_reply(F.col("_call"), [documents.ASSESSMENT])).select(
         "variante",
         "birads_medico",
         documents.birads(F.col("documento")).alias("birads"),
         "sucesso",
-        "chamada.tempo_s",
-        F.col("chamada.erro_tipo").isNull().alias("replied"),
+        "_call.tempo_s",
+        F.col("_call.erro_tipo").isNull().alias("replied"),
     )
     saved = materialize(outcomes, "trial")
     volumes = saved.groupBy("variante").agg(

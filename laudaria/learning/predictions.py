@@ -12,7 +12,7 @@ from laudaria.learning.naive_bayes import NaiveBayes
 from laudaria.operators.agreement import doctor_labels, labelled_texts
 from laudaria.operators.fields import successful, with_fields
 from laudaria.operators.structuring import with_text
-from laudaria.plans.skew import narrow_to
+from laudaria.plans.skew import greatest_per_key, narrow_to
 from laudaria.plans.workspace import materialize
 
 
@@ -37,14 +37,10 @@ def predict_errors(results: DataFrame, reviews: DataFrame, cutoff: datetime) ->
 
     A visit's result is its latest successful row. Nothing from its reviews enters the risk.
     """
-    order = ["dt_processamento", "laudo_estruturado"]
+    deciding = ["dt_processamento", "laudo_estruturado"]
     others = ["processamento_sucesso", "modelo_llm", "ds_laudo_medico"]
-    latest = (
-        narrow_to(successful(results), reviews, "cd_atendimento")
-        .groupBy("cd_atendimento")
-        .agg(F.max(F.struct(*order, *others)).alias("result"))
-        .select("cd_atendimento", "result.*")
-    )
+    reviewed = narrow_to(successful(results), reviews, "cd_atendimento")
+    latest = greatest_per_key(reviewed, ["cd_atendimento"], deciding + others)
     visits = with_fields(latest.join(doctor_labels(reviews), "cd_atendimento"), *TRAIT_FIELDS)
     wrong = ~F.col("birads").eqNullSafe(F.col("birads_medico"))
     examples = visits.select(

@@ -60,7 +60,7 @@ class HostedModel:
 
         # Spark may evaluate a deterministic function more than once, and each call is paid for.
         call_once = call_model.asNondeterministic()
-        return rows.repartition(self.tasks).withColumn("chamada", call_once(request))
+        return rows.repartition(self.tasks).withColumn("_call", call_once(request))
 
 
 def configured_service(spark: SparkSession) -> HostedModel | None:

@@ -48,9 +48,9 @@ class RecordedModel:
         """See `Model.answer`; `rows` must have `cd_atendimento`."""
         keys = ["cd_atendimento", "_model"]
         calls = narrow_to(self.calls, rows, "cd_atendimento")
-        log = calls.withColumns({"_model": F.col("modelo"), "chamada": logged_call()})
-        first_calls = first_per_key(log, keys, ["dt_chamada", "id_chamada"], ["chamada"])
+        log = calls.withColumns({"_model": F.col("modelo"), "_call": logged_call()})
+        first_calls = first_per_key(log, keys, ["dt_chamada", "id_chamada"], ["_call"])
         no_call = F.struct(*map(F.lit, (None, NO_CALL_TYPE, NO_CALL_MESSAGE, None))).cast(CALL_TYPE)
-        outcome = F.when(request["mensagem_usuario"].isNotNull(), F.coalesce("chamada", no_call))
+        outcome = F.when(request["mensagem_usuario"].isNotNull(), F.coalesce("_call", no_call))
         asked = rows.withColumn("_model", request["modelo"])
-        return look_up_salted(asked, first_calls, keys).withColumn("chamada", outcome).drop("_model")
+        return look_up_salted(asked, first_calls, keys).withColumn("_call", outcome).drop("_model")

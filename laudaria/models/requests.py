@@ -58,8 +58,8 @@ class Model(Protocol):
     """Anything that can answer a table of requests."""
 
     def answer(self, rows: DataFrame, request: Column) -> DataFrame:
-        """`rows`, each exactly once, with a column `chamada` of `CALL_TYPE`.
+        """`rows`, each exactly once, with a column `_call` of `CALL_TYPE`.
 
         `request` is a `chat_request` over the columns of `rows`. Where it has no user message no
-        call is made and `chamada` holds no values. A failed call is an outcome, never an error.
+        call is made and `_call` holds no values. A failed call is an outcome, never an error.
         """

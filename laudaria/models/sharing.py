@@ -24,5 +24,5 @@ class SharedCalls:
         """See `Model.answer`; the row with the lowest `cd_atendimento` asks for the others."""
         keyed = rows.withColumn("_request", F.unhex(F.sha2(F.to_json(request), 256)))
         askers = first_per_key(keyed, ["_request"], ["cd_atendimento"], rows.columns)
-        answers = self.model.answer(materialize(askers, "askers"), request).select("_request", "chamada")
+        answers = self.model.answer(materialize(askers, "askers"), request).select("_request", "_call")
         return look_up_salted(keyed, materialize(answers, "answers"), ["_request"]).drop("_request")

@@ -7,17 +7,14 @@ from laudaria.functions.documents import is_suspicious
 from laudaria.operators.fields import successful, with_fields
 from laudaria.operators.quality import CONFIDENCE_TARGET
 from laudaria.operators.review import REVIEW_THRESHOLD
-from laudaria.plans.skew import last_per_key, look_up, narrow_to
+from laudaria.plans.skew import greatest_per_key, look_up, narrow_to
 
 
 def doctor_labels(reviews: DataFrame, label: str = "birads_medico") -> DataFrame:
     """Per visit: the `label` of its latest review that has one, and that review's time."""
-    return last_per_key(
-        reviews.where(F.col(label).isNotNull()),
-        ["cd_atendimento"],
-        ["dt_revisao", "id_revisao"],
-        [label, "dt_revisao"],
-    )
+    stated = reviews.where(F.col(label).isNotNull())
+    latest = greatest_per_key(stated, ["cd_atendimento"], ["dt_revisao", "id_revisao", label])
+    return latest.drop("id_revisao")
 
 
 def labelled_texts(reports: DataFrame, reviews: DataFrame) -> DataFrame:

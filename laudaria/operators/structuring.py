@@ -52,11 +52,11 @@ def structure_reports(
         "laudo_estruturado": F.when(success, identified),
         "modelo_llm": F.lit(endpoint.modelo),
         "erro_processamento": F.when(is_blank(text), BLANK_REPORT).otherwise(reply["erro"]),
-        "tempo_processamento_s": F.col("chamada.tempo_s"),
+        "tempo_processamento_s": F.col("_call.tempo_s"),
         "tamanho_resposta": reply["tamanho_resposta"],
         "resposta_bruta": reply["resposta_bruta"],
         PARSED: document,
     }
-    judged = compute_once(answered, {"_reply": read_reply(F.col("chamada"))})
-    results = lift(judged.withColumns(outcome).drop("chamada", "_reply"), *FIELD_NAMES)
+    judged = compute_once(answered, {"_reply": read_reply(F.col("_call"))})
+    results = lift(judged.withColumns(outcome).drop("_call", "_reply"), *FIELD_NAMES)
     return (validate(results, template) if template else results).drop(PARSED)

@@ -106,12 +106,9 @@ def first_per_key(
     return rows.groupBy(*keys).agg(chosen.alias("chosen")).select(*keys, "chosen.*")
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
-) -> DataFrame:
-    """Per key, the `values` of its highest row by `order`; see `first_per_key`."""
-    chosen = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(chosen.alias("chosen")).select(*keys, "chosen.*")
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the `columns` of its greatest row, compared in their order; see `first_per_key`."""
+    return rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("chosen")).select(*keys, "chosen.*")
 
 
 def with_total_before(

@@ -1,4 +1,7 @@
-"""The batch jobs, with the call log standing in for the model unless a service is configured."""
+"""The batch jobs, with the call log standing in for the model.
+
+Only `live_model_extraction` and `prompt_variant_trial` call a service, if the session names one.
+"""
 
 from datetime import UTC, datetime
 

@@ -47,6 +47,7 @@ _STEPS = {
                     ELSE 1
                 END)))))""",
     "_calcified": "filter(_named, finding -> finding.kind = 'calcificacoes')",
+    # Mentioning `_calcified` twice also keeps Spark from inlining it, and so redoing it per finding.
     "_findings": r"""
         transform(
             filter(_named, this -> this.kind != 'calcificacoes' OR size(_calcified) = 1 OR NOT exists(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from laudaria.functions.text import is_blank
 from laudaria.functions.times import SECONDS_PER_HOUR, utc_day, utc_hour
 from laudaria.operators.structuring import with_text
-from laudaria.plans.skew import last_per_key
+from laudaria.plans.skew import greatest_per_key
 from laudaria.streaming.merging import PART, PARTS, merge_batch
 from laudaria.streaming.runner import read_written, run_batches
 
@@ -24,13 +24,14 @@ def keep_current_reports(reports: DataFrame, folder: str) -> DataFrame:
     """
     visit, text = F.col("cd_atendimento"), F.col("ds_laudo_medico")
     part = F.pmod(F.hash(F.left(visit, F.length(visit) - _NEIGHBOUR_DIGITS)), F.lit(PARTS))
-    others = [name for name in reports.columns if name != "cd_atendimento"]
+    # The remaining columns break ties, so that the order of arrival never matters.
+    deciding = ["dt_recebimento", "ds_laudo_medico"]
+    order = deciding + [name for name in reports.columns if name not in ("cd_atendimento", *deciding)]
     table = f"{folder}/laudos"
 
     def current(rows: DataFrame) -> DataFrame:
-        # The remaining columns break ties, so that the order of arrival never matters.
-        order = [~is_blank(text), F.struct("dt_recebimento", text), F.struct(others)]
-        return last_per_key(rows, [PART, "cd_atendimento"], order, others)
+        marked = rows.withColumn("_has_text", ~is_blank(text))
+        return greatest_per_key(marked, [PART, "cd_atendimento"], ["_has_text", *order]).drop("_has_text")
 
     run_batches(
         reports.withColumn(PART, part),

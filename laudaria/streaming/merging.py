@@ -25,6 +25,7 @@ def merge_batch(
     staging = f"{table}-staging"
     staged = f"{staging}/lote={number}"
     if not (path_exists(spark, staged) and path_exists(spark, f"{staging}/_SUCCESS")):
+        # At most `PARTS` numbers.
         touched = [row[PART] for row in changes.select(PART).distinct().collect()]
         if not touched:
             return
