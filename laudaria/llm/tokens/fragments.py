@@ -38,38 +38,38 @@ _FRAGMENTS_PER_CALL = 2_000
 
 
 class Cutter:
-    """Finds the places where the given tokenizer always ends a pre-token."""
+    """Finds the places where the given tokenizer always ends a pre-token.
+
+    They lie before the last space of a gap, between a word and its punctuation, and before a line end.
+    """
 
     def __init__(self, definition: str):
         layout = json.loads(definition)
         added = [token["content"].encode() for token in layout["added_tokens"]]
-        self._set_rules(
-            [
-                (b" ", _NEVER_SPACE.translate(None, bytes(token[0] for token in added))),
-                ((string.ascii_letters + string.digits).encode(), b".,;:!?"),
-                (_GRAPHIC, b"\r\n"),
-            ]
-        )
-        if not _is_known(layout) or any(self._cuts(token).any() for token in added):
-            self._set_rules([])
-
-    def _set_rules(self, rules: list[tuple[bytes, bytes]]) -> None:
-        """A rule cuts between any of its left bytes and any of its right bytes; each has one bit."""
+        # Pairs of neighbouring bytes, each with a bit of its own in the two tables.
+        pairs = [
+            (b" ", _NEVER_SPACE.translate(None, bytes(token[0] for token in added))),
+            ((string.ascii_letters + string.digits).encode(), b".,;:!?"),
+            (_GRAPHIC, b"\r\n"),
+        ]
         self._left, self._right = (
-            bytes(sum((byte in rule[side]) << bit for bit, rule in enumerate(rules)) for byte in range(256))
+            bytes(sum((byte in pair[side]) << bit for bit, pair in enumerate(pairs)) for byte in range(256))
             for side in (0, 1)
         )
+        self._is_safe = _is_known(layout) and not any(b" " in token or self._cuts(token).any() for token in added)
 
     def _cuts(self, data: bytes) -> np.ndarray:
         left, right = (np.frombuffer(data.translate(side), np.uint8) for side in (self._left, self._right))
+        pairs = left[:-1] & right[1:]
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = left[:-1] & right[1:]
+        cuts[1:-1] = pairs > 1
+        cuts[:-2] |= pairs == 1
         return cuts
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All fragments in order, and the bounds of each text among them. Null has none."""
         data, offsets = joined_bytes(texts)
-        cuts = self._cuts(data)
+        cuts = self._cuts(data) if self._is_safe else np.zeros(len(data) + 1, bool)
         cuts[offsets] = True
         places = np.flatnonzero(cuts)
         return binary_array(data, places), np.searchsorted(places, offsets)
