@@ -50,12 +50,14 @@ class _Element:
     name: str
     parent: "_Element | None"
     furniture: bool = False
-    content: bool = False
+    named_content: bool = False
+    content: bool = False  # it or an element around it is named so
     words: int = 0  # unlinked words in and below it
     prose: int = 0  # the same, outside furniture
     paragraphs: int = 0  # the same, only in the blocks that it holds directly
     has_headline: bool = False
     in_lead: bool = False
+    in_story: bool = False
 
     @property
     def container(self) -> "_Element":
@@ -86,6 +88,8 @@ class Features(NamedTuple):
     marked_content: float
     # Whether it lies in the element that directly holds the most prose.
     in_lead: float
+    # Whether it lies in the nearest element around that one which is marked as content or has the headline.
+    in_story: float
     # Its container's share of the page's prose.
     container_share: float
 
@@ -111,6 +115,7 @@ def text_blocks(page: str | None) -> list[tuple[str, Features]]:
                 block.element.furniture,
                 (1 if block.element.content else -1) * marks_content,
                 block.element.in_lead,
+                block.element.in_story,
                 block.element.container.prose / max(elements[0].prose, 1),
             ),
         )
@@ -199,7 +204,7 @@ def _settle_roles(elements: list[_Element], blocks: list[_Text]) -> None:
     for block in blocks:
         block.element.words += block.words - block.linked
     for element in reversed(elements[1:]):
-        element.has_headline |= element.name in ("h1", "main")
+        element.has_headline |= element.name in ("h1", "main") and element.words > 0
         element.parent.has_headline |= element.has_headline
         element.parent.words += element.words
     for element in elements[1:]:
@@ -207,7 +212,7 @@ def _settle_roles(elements: list[_Element], blocks: list[_Text]) -> None:
         wraps_story = element.has_headline and 2 * element.words > elements[0].words
         own_mark = element.furniture and (element.name == "header" or not wraps_story)
         element.furniture = own_mark or element.parent.furniture
-        element.content = element.parent.content or (element.content and not element.furniture)
+        element.content = element.parent.content or (element.named_content and not element.furniture)
 
     for block in blocks:
         prose = 0 if block.element.furniture else block.words - block.linked
@@ -216,6 +221,10 @@ def _settle_roles(elements: list[_Element], blocks: list[_Text]) -> None:
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
     lead = max(elements, key=lambda each: each.paragraphs * (1 + 2 * each.has_headline) * (1 + 2 * each.content))
-    lead.in_lead = True
+    story = lead
+    while story and not (story.has_headline or story.named_content):
+        story = story.parent
+    lead.in_lead = (story or lead).in_story = True
     for element in elements[1:]:
         element.in_lead |= element.parent.in_lead
+        element.in_story |= element.parent.in_story

@@ -10,25 +10,28 @@ from random import Random
 
 from laudaria.llm.html.blocks import text_blocks
 
-EXAMPLE_PAGES = 400
+EXAMPLE_PAGES = 500
 
 _STORY, _OTHER = "story", "other"
-_PARTS = ("header", "menu", "notice", "advert", "article", "sidebar", "comments", "comment", "form", "footer")
+_SEMANTIC_TAGS = {
+    "header": "header",
+    "menu": "nav",
+    "notice": 'div class="cookie"',
+    "advert": 'div class="ad"',
+    "article": "article",
+    "sidebar": "aside",
+    "comments": 'section id="comments"',
+    "comment": "article",
+    "form": "form",
+    "footer": "footer",
+}
 
 # The opening tag of each part, by style. A part without one has its blocks directly in the body.
 _STYLES = {
-    "semantic": dict(
-        zip(
-            _PARTS,
-            (
-                *("header", "nav", 'div class="cookie"', 'div class="ad"', "article", "aside"),
-                *('section id="comments"', "article", "form", "footer"),
-            ),
-        )
-    ),
-    "named": {part: f'div class="{part}"' for part in _PARTS},
-    "anonymous": dict.fromkeys(_PARTS, "div") | {"form": "form"},
-    "table": dict.fromkeys(_PARTS, "td") | {"comment": "div", "form": "form"},
+    "semantic": _SEMANTIC_TAGS,
+    "named": {part: f'div class="{part}"' for part in _SEMANTIC_TAGS},
+    "anonymous": dict.fromkeys(_SEMANTIC_TAGS, "div") | {"form": "form"},
+    "table": dict.fromkeys(_SEMANTIC_TAGS, "td") | {"comment": "div", "form": "form"},
     "flat": {"form": "form"},
 }
 
@@ -46,7 +49,7 @@ class _Composer:
         self._random, self._style, self._tags = random, style, dict(_STYLES[style])
         if style in ("semantic", "named"):
             # Real pages mark only some of their parts.
-            self._tags |= {part: "div" for part in _PARTS if self._sometimes(0.25)}
+            self._tags |= {part: "div" for part in _SEMANTIC_TAGS if self._sometimes(0.25)}
 
     def page(self) -> str:
         article = self._part("article", self._article())
@@ -59,6 +62,8 @@ class _Composer:
             for part, content in self._extras():
                 side = before if part == "header" or (part != "comments" and self._sometimes(0.4)) else after
                 side.insert(0, self._part(part, content))
+            if len(after) > 1 and self._sometimes(0.3):
+                article = f'<div id="content">{article}{after.pop(0)}</div>'
         body = "".join([*before, article, *after])
         wrapper = "table" if self._style == "table" else self._random.choice(["div", "div", "span"])
         return f"<html><body><{wrapper}>{body}</{wrapper}></body></html>"
@@ -84,9 +89,14 @@ class _Composer:
             return f"{headline}<p>{self._words(_STORY, 1, 12)}</p>"
         blocks = [self._story_block() for _ in self._times(1, 10)] + [f"<p>{self._words(_STORY, 60, 200)}</p>"]
         self._random.shuffle(blocks)
-        if self._style != "flat" and self._sometimes(0.2):
-            blocks = [f"<section>{''.join(half)}</section>" for half in (blocks[::2], blocks[1::2])]
-        return headline + "".join(blocks)
+        body = "".join(blocks)
+        nestings = [
+            f"<div>{body}</div>",
+            "".join(f"<div>{block}</div>" for block in blocks),
+            "".join(f"<section>{''.join(half)}</section>" for half in (blocks[::2], blocks[1::2])),
+        ]
+        is_nested = self._style != "flat" and self._sometimes(0.3)
+        return headline + (self._random.choice(nestings) if is_nested else body)
 
     def _story_block(self) -> str:
         def words(least: int, most: int) -> str:
@@ -119,7 +129,8 @@ class _Composer:
         return f"<a href=#>{self._words(_OTHER, 1, self._random.choice([2, 9]))}</a>"
 
     def _prose(self, least: int, most: int) -> str:
-        return f"<p>{self._words(_OTHER, least, most)}</p>"
+        # Now and then a comment or a legal note is as long as any paragraph of the article.
+        return f"<p>{self._words(_OTHER, least, most * (4 if self._sometimes(0.1) else 1))}</p>"
 
     def _words(self, word: str, least: int, most: int) -> str:
         return " ".join([word] * self._random.randint(least, most))
