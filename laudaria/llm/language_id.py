@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laudaria.llm.support.tasks import add_from_text, map_batches, ship_library, text_chunks
+from laudaria.llm.support.tasks import add_from_text, map_batches, text_chunks
 from laudaria.plans.evaluation import collect_bounded
+from laudaria.plans.shipping import ship_library
 
 UNDETERMINED = "und"
 CENTROIDS_PER_LANGUAGE = 4

@@ -1,10 +1,6 @@
 """Run vectorised Python inside Spark tasks, on a bounded amount of text at a time."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,41 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import laudaria
 from laudaria.llm.support.arrays import bounded_slices
 from laudaria.plans.evaluation import unpack_once
-from laudaria.plans.workspace import new_folder
+from laudaria.plans.shipping import ship_library
+from laudaria.plans.workspace import locate
 
 CHUNK_BYTES = 4 << 20
 # What a row counts for beyond its text, which bounds the number of short rows in a chunk.
 _ROW_BYTES = 64
 
-_supplied_contexts = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so they need no copy of their own."""
-    context = spark.sparkContext
-    package = Path(laudaria.__file__).parent
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path, files = _hadoop_path(spark, f"{new_folder(spark, 'library')}.zip")
-    stream = files.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path.toUri().toString())
-    _supplied_contexts.add(context)
-
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` with the file system that Spark would use for it, so that tasks find the same place."""
-    return _hadoop_path(spark, path)[0].toUri().toASCIIString()
+    return locate(spark, path)[1].toUri().toASCIIString()
 
 
 def open_uri(uri: str) -> tuple[FileSystem, str]:
@@ -55,12 +29,6 @@ def open_uri(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.makeQualified(location), files
-
-
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES, row_bytes: int = _ROW_BYTES) -> Iterator[slice]:
     """Stretches of whole texts of about `limit` bytes. A longer text is a stretch by itself."""
     return bounded_slices(pc.fill_null(pc.binary_length(texts), 0).to_numpy() + row_bytes, limit)

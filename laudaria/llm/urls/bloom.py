@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.llm.support.arrays import offsets_of
-from laudaria.llm.support.tasks import ship_library
+from laudaria.plans.shipping import ship_library
 
 BITS_PER_KEY = 16
 MAX_BYTES = 32 << 20
