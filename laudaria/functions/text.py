@@ -42,6 +42,11 @@ def sql_string(text: str) -> str:
     return f"'{escaped}'"
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted so that Spark takes it whole, dots and spaces included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def fold_sql(text: str) -> str:
     """SQL that folds the SQL expression `text` for matching.
 

@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laudaria.functions.text import sql_name
+
 # A key is hot if it has this many rows and this share of all rows, so at most 200 keys are.
 HOT_KEY_ROWS = 10_000
 HOT_KEY_SHARE = 0.005
@@ -30,39 +33,51 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
 
-def look_up_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+class KeyProfile(NamedTuple):
+    """What a join needs to know of a table's keys: their size as a broadcast, and the hot ones' hashes."""
+
+    size: int
+    hot: list[int]
+
+
+def profile_keys(rows: DataFrame, key: str) -> KeyProfile:
+    """Measure the string or binary column `key` in a single pass."""
+    found = _frequent(rows, F.xxhash64(key), HOT_KEY_SHARE, F.octet_length(key) + _ENTRY_BYTES).first()
+    if not found:
+        return KeyProfile(0, [])
+    return KeyProfile(found["weight"] or 0, [value for value, count in found["top"] if count >= HOT_KEY_ROWS])
+
+
+def look_up_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", profile: KeyProfile | None = None
+) -> DataFrame:
     """`look_up` for rows that are cheap to scan and take much work after the join.
 
-    Adaptive execution goes by the bytes that enter a join and cannot foresee that work. So hot keys
-    are found first, their rows are dealt out by a salt, and their row of `table` goes to each salt.
+    Adaptive execution goes by the bytes that enter a join and cannot foresee that work. So the hot
+    values of the first key are found first, unless its `profile` is given. Their rows are dealt out
+    by a salt, and their rows of `table` go to each salt.
     """
-    key = F.xxhash64(*keys)
-    hot = _hot_values(rows, key)
-    if not hot:
+    if profile is None and rows.count() >= HOT_KEY_ROWS:
+        profile = profile_keys(rows, keys[0])
+    if not (profile and profile.hot):
         return look_up(rows, table, keys, how)
-    salts = F.when(key.isin(hot), 8 * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    salts = F.when(F.xxhash64(keys[0]).isin(profile.hot), 8 * tasks).otherwise(1)
     # The task's number parts even exact copies, and is the same when the task is run again.
-    texts = [rows[name] for name, kind in rows.dtypes if kind == "string"]
+    texts = [sql_name(name) for name, kind in rows.dtypes if kind == "string"]
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *texts), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return look_up(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list:
-    if rows.count() < HOT_KEY_ROWS:
-        return []
-    frequent = frequent_values(rows, value, HOT_KEY_SHARE).collect()
-    return [found for found, count in frequent if count >= HOT_KEY_ROWS]
-
-
-def narrow_to(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrow_to(large: DataFrame, wanted: DataFrame, key: str, profile: KeyProfile | None = None) -> DataFrame:
     """Ahead of a join on the string `key`, drop the rows of `large` that `wanted` will not match.
 
-    That takes no shuffle if the wanted keys are few enough to broadcast. If they are not, `large`
-    comes back whole and the join does the dropping.
+    That takes no shuffle if the wanted keys, measured here unless their `profile` is given, are few
+    enough to broadcast. If they are not, `large` comes back whole and the join does the dropping.
     """
     keys = wanted.select(key)
-    (size,) = keys.agg(F.sum(F.octet_length(key) + _ENTRY_BYTES)).first()
+    size = profile.size if profile else keys.agg(F.sum(F.octet_length(key) + _ENTRY_BYTES)).first()[0]
     return large.join(F.broadcast(keys), key, "semi") if (size or 0) <= BROADCAST_KEY_BYTES else large
 
 
@@ -72,21 +87,25 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     One pass with a frequent-items sketch, whose error stays below a fifth of `min_share`. The tasks'
     sketches are merged in groups first, so that no task has to read them all.
     """
+    return _frequent(rows, value, min_share, F.lit(1)).select(F.inline("top").alias("value", "count"))
+
+
+def _frequent(rows: DataFrame, value: Column, min_share: float, weight: Column) -> DataFrame:
+    """Unless there are no rows, one row of the frequent values (`top`) and the summed `weight`."""
     if not 0.0001 <= min_share <= 1:
         raise ValueError("min_share must be between 0.0001 and 1")
     most = math.ceil(1 / min_share)
-    tracked = 20 * most
+    tracked, summed = 20 * most, F.sum("weight").alias("weight")
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})"
     return (
-        rows.select(value.alias("value"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        rows.select(value, weight, F.spark_partition_id() % _SKETCH_GROUPS)
+        .toDF("value", "weight", "group")
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("rows"), summed)
         # Grouped, because a global aggregate starts an empty sketch, which Spark cannot combine.
         .groupBy(F.lit("all"))
-        .agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))
-        .select("total", F.inline("top").alias("value", "count"))
-        .where(F.col("count") >= F.col("total") * min_share)
-        .drop("total")
+        .agg(F.expr(top).alias("top"), F.sum("rows").alias("total"), summed)
+        .select(F.filter("top", lambda each: each["count"] >= F.col("total") * min_share).alias("top"), "weight")
     )
 
 
