@@ -27,7 +27,6 @@ SECTIONS = (PERSONAL, SETTING, PRIOR_EXAM, HISTORY, TECHNIQUE, DENSITY, ASSESSME
 # Scores are averaged as decimals: as doubles, three times 0.7 average to just under 0.7.
 SCORE_TYPE = "decimal(29,20)"
 _SCORE_SUM_TYPE = "decimal(36,20)"
-_LARGEST_SCORE = 10**9 - 1
 
 
 def is_suspicious(category: Column) -> Column:
@@ -87,21 +86,29 @@ def _scores(document: Column) -> Column:
     return F.filter(scores, jv.is_number)
 
 
-def mean_confidence(document: Column) -> Column:
+def exact_confidence(document: Column) -> Column:
     """The decimal mean of the section scores, 0 without any. Needs a fully parsed document.
 
-    Scores count as written, also outside 0 to 1; only beyond a billion do they saturate.
+    Scores count as written, also outside 0 to 1. Null if one is too large for `SCORE_TYPE`.
     """
 
     def add(total: Column, score: Column) -> Column:
-        saturated = (F.signum(score.try_cast("double")) * _LARGEST_SCORE).cast(SCORE_TYPE)
-        return (total + F.coalesce(score.try_cast(SCORE_TYPE), saturated)).cast(_SCORE_SUM_TYPE)
+        return (total + score.try_cast(SCORE_TYPE)).cast(_SCORE_SUM_TYPE)
 
     def mean(scores: Column) -> Column:
         total = F.aggregate(scores, F.lit(0).cast(_SCORE_SUM_TYPE), add)
-        return F.try_divide(total, F.size(scores)).cast(SCORE_TYPE)
+        return (total / F.greatest(F.size(scores), F.lit(1))).cast(SCORE_TYPE)
 
-    return F.coalesce(let(_scores(document), mean), F.lit(0).cast(SCORE_TYPE))
+    return let(F.coalesce(_scores(document), F.array()), mean)
+
+
+def mean_confidence(document: Column, exact: Column) -> Column:
+    """The mean as a double: the `exact_confidence` where there is one, else that of the doubles."""
+
+    def mean(scores: Column) -> Column:
+        return F.aggregate(scores, F.lit(0.0), lambda sum_, each: sum_ + each.try_cast("double") / F.size(scores))
+
+    return F.coalesce(exact.cast("double"), let(_scores(document), mean))
 
 
 def lowest_confidence(document: Column) -> Column:

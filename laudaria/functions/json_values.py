@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laudaria.functions.nested import let
+from laudaria.functions.nested import let, record
 
 _END_MARK = "fim_do_texto_5f0c9a1e"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,37 +25,55 @@ def parse_object(text: Column, keys: Sequence[str] | None = None) -> Column:
 
     `result[key]` gives a member as a variant. With `keys` only those members are built, in a
     struct, and the rest is merely checked, which takes about half the time. Without, the result
-    is a map of all members. A repeated key, where it is noticed, makes the text invalid.
+    is a map of all members. Either way the last of a repeated member counts, and a member that
+    repeats a key inside itself is null while the others stand.
     """
     if keys is None:
-        members = "map<string, variant>"
-    else:
-        members = "struct<" + ", ".join(f"`{key}`: variant" for key in (*keys, _END_MARK)) + ">"
+        direct = let(
+            _sole_object(text, "map<string, variant>"),
+            lambda found: F.when(F.size(F.array_distinct(F.map_keys(found))) == F.size(found), found),
+        )
+        return F.coalesce(direct, _member_by_member(text))
+    names = (*keys, _END_MARK)
+    direct = _sole_object(text, "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">")
+
+    def chosen(found: Column) -> Column:
+        return F.when(found.isNotNull(), record({name: found[name] for name in names}))
+
+    return F.coalesce(direct, let(_member_by_member(text), chosen))
+
+
+def _sole_object(text: Column, members: str) -> Column:
     # Spark stops at the end of the first value and ignores what follows. Here the text is the
     # first of two array elements, so the mark is found only if nothing follows the object.
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":0}}]}}'))
 
-    def sole_object(parsed: Column) -> Column:
-        found, mark = F.get(parsed["items"], 0), F.get(parsed["items"], 1)[_END_MARK]
-        whole = parsed["malformed"].isNull() & mark.isNotNull()
-        if keys is None:
-            whole &= F.size(F.array_distinct(F.map_keys(found))) == F.size(found)
-        return F.when(whole, found)
+    def if_whole(parsed: Column) -> Column:
+        mark = F.get(parsed["items"], 1)[_END_MARK]
+        return F.when(parsed["malformed"].isNull() & mark.isNotNull(), F.get(parsed["items"], 0))
+
+    return let(F.from_json(wrapped, f"items array<{members}>, malformed string", _STRICT), if_whole)
 
-    schema = f"items array<{members}>, malformed string"
-    return let(F.from_json(wrapped, schema, _STRICT), sole_object)
 
+def _member_by_member(text: Column) -> Column:
+    """The slow way, for objects with a repeated key, which no variant can hold.
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """The one JSON value that `text` is, cast to a type; parts that do not fit become null."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
-    return let(
-        F.try_parse_json(wrapped),
-        lambda items: F.when(
-            F.try_variant_get(items, f"$[1].{_END_MARK}", "int").isNotNull(),
-            F.try_variant_get(items, "$[0]", data_type),
-        ),
-    )
+    The members are cut out as text, where strings lose their quotes. A second reading with all
+    strings emptied tells which they were.
+    """
+    emptied = F.regexp_replace(text, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', "$1$2$3")
+    readings = F.transform(F.array(text, emptied), lambda each: _sole_object(each, "map<string, string>"))
+
+    def members(read: Column) -> Column:
+        def value(key: Column) -> Column:
+            from_end = -F.array_position(F.reverse(F.map_keys(read[0])), key).cast("int")
+            written, shape = (F.try_element_at(F.map_values(read[side]), from_end) for side in (0, 1))
+            return F.when(shape == "", written.cast("variant")).otherwise(F.try_parse_json(written))
+
+        names = F.array_distinct(F.map_keys(read[0]))
+        return F.map_from_arrays(names, F.transform(names, value))
+
+    return let(readings, members)
 
 
 def member(value: Column, path: str) -> Column:
@@ -87,6 +106,11 @@ def as_number(value: Column) -> Column:
     return F.when(is_number(value), value.try_cast("double"))
 
 
+def as_integer(value: Column) -> Column:
+    """A JSON number that is whole and fits an int; null for other values."""
+    return let(as_number(value), lambda number: F.when(number % 1 == 0, number.try_cast("int")))
+
+
 def as_label(value: Column) -> Column:
     """A JSON string, or the digits of an integer; null for other values."""
     # Integers beyond 64 bits are decimals of 19 digits or more.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from laudaria.functions.nested import let
 from laudaria.functions.text import fold_sql
+from laudaria.operators.fields import EXACT_CONFIDENCE
 from laudaria.rules.assessment import CATEGORY_MENTION, mentioned_categories
 
 # The columns of `fields.FIELD_NAMES` that `result_traits` reads.
@@ -37,7 +38,7 @@ def result_traits() -> Column:
     traits = {
         "support": let(mentioned_categories(_folded_text()), support),
         "model": F.col("modelo_llm"),
-        "confidence": F.floor(F.col("confianca_media") * 20),
+        "confidence": F.floor(F.col(EXACT_CONFIDENCE) * 20),
         "category": F.concat_ws("/", category, (F.col("num_achados") > 0).cast("string")),
     }
     return F.array(*(F.concat_ws("=", F.lit(name), v.cast("string")) for name, v in traits.items()))

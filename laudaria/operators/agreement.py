@@ -1,10 +1,12 @@
 """Measure results against doctors' reviews."""
 
+from operator import gt, lt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions.documents import is_suspicious
-from laudaria.operators.fields import successful, with_fields
+from laudaria.operators.fields import confidence_is, successful, with_fields
 from laudaria.operators.quality import CONFIDENCE_TARGET
 from laudaria.operators.review import REVIEW_THRESHOLD
 from laudaria.plans.skew import greatest_per_key, look_up, narrow_to
@@ -27,8 +29,7 @@ def labelled_texts(reports: DataFrame, reviews: DataFrame) -> DataFrame:
 def _labelled(results: DataFrame, reviews: DataFrame, label: str, *fields: str) -> DataFrame:
     """The `fields` of each successful row beside its visit's `label`; documents are not shuffled."""
     reviewed = narrow_to(successful(results), reviews, "cd_atendimento")
-    rows = with_fields(reviewed, *fields).select("cd_atendimento", "modelo_llm", *fields)
-    return look_up(rows, doctor_labels(reviews, label), ["cd_atendimento"], "inner")
+    return look_up(with_fields(reviewed, *fields), doctor_labels(reviews, label), ["cd_atendimento"], "inner")
 
 
 def agreement_scores(pairs: DataFrame, group: str) -> DataFrame:
@@ -85,10 +86,9 @@ def density_agreement(results: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def confidence_calibration(results: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per model and band of confidence: how often a doctor gave another category."""
-    confidence = F.col("confianca_media")
     band = (
-        F.when(confidence < F.lit(REVIEW_THRESHOLD), "baixa")
-        .when(confidence > F.lit(CONFIDENCE_TARGET), "alta")
+        F.when(confidence_is(lt, REVIEW_THRESHOLD), "baixa")
+        .when(confidence_is(gt, CONFIDENCE_TARGET), "alta")
         .otherwise("media")
     )
     errors = F.count_if(~F.col("birads").eqNullSafe(F.col("birads_medico")))

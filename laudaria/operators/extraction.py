@@ -12,6 +12,7 @@ from laudaria.functions import documents
 from laudaria.functions.replies import BLANK_REPORT
 from laudaria.functions.text import is_blank
 from laudaria.functions.times import run_stamp
+from laudaria.operators.fields import EXACT_CONFIDENCE
 from laudaria.plans.evaluation import explode_once
 from laudaria.rules.document import with_document
 from laudaria.rules.passages import FINDING_TOPICS, Finding, with_findings
@@ -110,7 +111,8 @@ def structure_by_rules(
         "setting": document[documents.SETTING]["tipo"],
         "comparacao_disponivel": document[documents.PRIOR_EXAM]["disponivel"],
         "num_achados": F.size(document[documents.FINDINGS]),
-        "confianca_media": (total_score / len(scores)).cast(documents.SCORE_TYPE),
+        EXACT_CONFIDENCE: (total_score / len(scores)).cast(documents.SCORE_TYPE),
+        "confianca_media": (total_score / len(scores)).cast("double"),
         "confianca_minima": F.least(*scores),
         "anotacoes_llm": F.concat(*(section["anotacoes_llm"] for section in sections)),
     }

@@ -1,6 +1,7 @@
 """Columns and rows lifted out of the documents of a result table."""
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from laudaria.functions import json_values as jv
 from laudaria.plans.evaluation import compute_once
 
 PARSED = "_document"
+# The mean confidence as a decimal, for exact comparison. It always comes with `confianca_media`.
+EXACT_CONFIDENCE = "confianca_exata"
 
 
 class _Field(NamedTuple):
@@ -26,7 +29,7 @@ _FIELDS = {
     "setting": _Field(documents.setting, (documents.SETTING,)),
     "comparacao_disponivel": _Field(documents.has_prior_exam, (documents.PRIOR_EXAM,)),
     "num_achados": _Field(documents.finding_count, (documents.FINDINGS,)),
-    "confianca_media": _Field(documents.mean_confidence, None),
+    "confianca_media": _Field(lambda parsed: documents.mean_confidence(parsed, F.col(EXACT_CONFIDENCE)), None),
     "confianca_minima": _Field(documents.lowest_confidence, None),
     "anotacoes_llm": _Field(documents.notes, (*documents.SECTIONS, documents.FINDINGS)),
 }
@@ -52,6 +55,10 @@ def with_parsed(results: DataFrame, keys: Sequence[str] | None = None) -> DataFr
 def lift(parsed: DataFrame, *names: str) -> DataFrame:
     """Set the named columns of `FIELD_NAMES` from column `PARSED`; null on failed rows."""
     success, document = F.col("processamento_sucesso"), F.col(PARSED)
+    if "confianca_media" in names:
+        parsed = compute_once(
+            parsed.drop(EXACT_CONFIDENCE), {EXACT_CONFIDENCE: F.when(success, documents.exact_confidence(document))}
+        )
     return parsed.withColumns({name: F.when(success, _FIELDS[name].read(document)) for name in names})
 
 
@@ -61,7 +68,8 @@ def with_fields(results: DataFrame, *names: str) -> DataFrame:
     Tables written by this library store them, and are returned as they are. For others, each
     document is parsed once, and only as far as the missing columns need.
     """
-    missing = [name for name in names if name not in results.columns]
+    stored = set(results.columns) - (set() if EXACT_CONFIDENCE in results.columns else {"confianca_media"})
+    missing = [name for name in names if name not in stored]
     if not missing:
         return results
     needs = [_FIELDS[name].keys for name in missing]
@@ -69,6 +77,11 @@ def with_fields(results: DataFrame, *names: str) -> DataFrame:
     return lift(with_parsed(results, keys), *missing).drop(PARSED)
 
 
+def confidence_is(compare: Callable[[Column, Column], Column], threshold: Decimal) -> Column:
+    """`compare(mean confidence, threshold)`, in decimals wherever the mean fits one."""
+    return F.coalesce(*(compare(F.col(name), F.lit(threshold)) for name in (EXACT_CONFIDENCE, "confianca_media")))
+
+
 def repair_ids(results: DataFrame) -> DataFrame:
     """The successful rows with the visit's real id written into each document.
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from laudaria.functions.ratios import percent, rounded_percent
 from laudaria.functions.times import utc_day
-from laudaria.operators.fields import failed, successful, with_fields
+from laudaria.operators.fields import EXACT_CONFIDENCE, failed, successful, with_fields
 from laudaria.operators.review import needs_review, with_review_fields
 from laudaria.plans.evaluation import explode_once
-from laudaria.plans.skew import frequent_values, look_up
+from laudaria.plans.skew import frequent_values, look_up, narrow_to
+from laudaria.plans.workspace import materialize
 from laudaria.template import Template
 
 # A run meets its targets when both measures are strictly above these.
@@ -30,7 +31,8 @@ def _mean_seconds() -> Column:
 
 def _mean_confidence() -> Column:
     # Row means such as thirds are cut off after 20 places, which must not tip a comparison.
-    return F.round(F.avg("confianca_media"), 18)
+    exact = F.round(F.avg(EXACT_CONFIDENCE), 18).cast("double")
+    return F.when(F.count(EXACT_CONFIDENCE) == F.count("confianca_media"), exact).otherwise(F.avg("confianca_media"))
 
 
 def _above(measure: Column, target: int | Decimal) -> Column:
@@ -69,7 +71,7 @@ def quality_gates(results: DataFrame) -> DataFrame:
     rate_met, confidence_met = _above(rate, SUCCESS_TARGET_PCT), _above(confidence, CONFIDENCE_TARGET)
     return with_fields(results, "confianca_media").agg(
         rate.alias("taxa_sucesso_pct"),
-        confidence.cast("double").alias("confianca_media"),
+        confidence.alias("confianca_media"),
         rate_met.alias("sucesso_ok"),
         confidence_met.alias("confianca_ok"),
         (rate_met & confidence_met).alias("aprovado"),
@@ -101,7 +103,7 @@ def daily_trend(results: DataFrame) -> DataFrame:
             own("rows").alias("laudos"),
             rate.alias("taxa_sucesso_pct"),
             percent(F.sum("successes"), F.sum("rows")).alias("taxa_7_dias_pct"),
-            own("confidence").cast("double").alias("confianca_media"),
+            own("confidence").alias("confianca_media"),
             (~on_target).alias("abaixo_da_meta"),
         )
         .where(F.col("laudos").isNotNull())
@@ -138,7 +140,7 @@ def frequent_notes(results: DataFrame, min_share: float = 0.0075) -> DataFrame:
 def repeated_text_consistency(results: DataFrame) -> DataFrame:
     """Per model and text that it read for several visits: how steady its category was.
 
-    The counting runs on digests, so that a text crosses a shuffle only once.
+    The counting runs on digests, so that only the repeated texts cross a shuffle.
     """
     rows = (
         successful(results)
@@ -161,6 +163,8 @@ def repeated_text_consistency(results: DataFrame) -> DataFrame:
     )
     visits = rows.groupBy(group).agg(F.count_distinct("cd_atendimento").alias("atendimentos"))
     repeated = look_up(answers, visits.where(F.col("atendimentos") > 1), group, "inner")
-    texts = rows.groupBy("digest").agg(F.first("ds_laudo_medico").alias("ds_laudo_medico"))
+    repeated = materialize(repeated, "repeated-texts")
+    wanted = narrow_to(rows, repeated, "digest")
+    texts = wanted.groupBy("digest").agg(F.first("ds_laudo_medico").alias("ds_laudo_medico"))
     measures = ("linhas", "atendimentos", "categorias", "birads_comum", "concordancia")
     return texts.join(repeated, "digest").select("ds_laudo_medico", "modelo_llm", *measures)

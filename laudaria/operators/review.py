@@ -2,12 +2,21 @@
 
 from datetime import date
 from decimal import Decimal
+from operator import lt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laudaria.functions.documents import is_suspicious
-from laudaria.operators.fields import PARSED, lift, successful, with_fields, with_parsed
+from laudaria.operators.fields import (
+    EXACT_CONFIDENCE,
+    PARSED,
+    confidence_is,
+    lift,
+    successful,
+    with_fields,
+    with_parsed,
+)
 from laudaria.operators.validation import validate
 from laudaria.plans.skew import look_up, look_up_salted, with_total_before
 from laudaria.plans.workspace import materialize
@@ -48,7 +57,7 @@ def top_suspicious(results: DataFrame, size: int = 20) -> DataFrame:
 def low_confidence(results: DataFrame, threshold: Decimal = REVIEW_THRESHOLD) -> DataFrame:
     """The successful reports whose mean confidence is strictly below `threshold`."""
     rows = with_fields(successful(results), "birads", "confianca_media", "confianca_minima")
-    return rows.where(F.col("confianca_media") < F.lit(threshold))
+    return rows.where(confidence_is(lt, threshold))
 
 
 def with_review_fields(results: DataFrame, template: Template) -> DataFrame:
@@ -64,7 +73,7 @@ def needs_review() -> Column:
     return (
         F.col("tem_erros_validacao")
         | is_suspicious(F.col("birads"))
-        | (F.col("confianca_media") < F.lit(REVIEW_THRESHOLD))
+        | confidence_is(lt, REVIEW_THRESHOLD)
     )
 
 
@@ -74,18 +83,18 @@ def review_queue(results: DataFrame, template: Template) -> DataFrame:
     Rows that tie share their `posicao`. It is worked out once per distinct category and confidence
     and joined back, so the queue is never sorted in one place.
     """
-    columns = ["cd_atendimento", "dt_processamento", "birads", "confianca_media"]
+    columns = ["cd_atendimento", "dt_processamento", "birads", "confianca_media", "tem_erros_validacao"]
     flagged = with_review_fields(results, template).where(needs_review())
-    queue = materialize(flagged.select(*columns, "tem_erros_validacao"), "review-queue")
-    tie = ["birads", "confianca_media"]
+    queue = materialize(flagged.select(*columns, EXACT_CONFIDENCE), "review-queue")
+    tie = ["birads", "confianca_media", EXACT_CONFIDENCE]
     ranks = with_total_before(
-        queue.groupBy(tie).count().withColumn("band", F.floor(F.col("confianca_media") * 100)),
+        queue.groupBy(tie).count().withColumn("band", F.rint(F.col("confianca_media") * 100)),
         "ahead",
         F.col("count"),
         blocks={"birads": F.desc_nulls_last("birads"), "band": F.asc_nulls_first("band")},
-        order=["confianca_media"],
+        order=tie[1:],
     ).select(*tie, (F.col("ahead") + 1).alias("posicao"))
-    return look_up(queue, ranks, tie).select("posicao", *queue.columns)
+    return look_up(queue, ranks, tie).select("posicao", *columns).orderBy("posicao", *columns[:2])
 
 
 def audit_sample(results: DataFrame, size: int = 50, seed: str = "42") -> DataFrame:

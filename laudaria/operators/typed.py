@@ -2,42 +2,51 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions import json_values as jv
-from laudaria.functions.nested import constant
+from laudaria.functions.nested import constant, let, record
 from laudaria.functions.ratios import percent
 from laudaria.functions.text import sql_string
 from laudaria.operators.fields import successful
 from laudaria.plans.evaluation import compute_once
 from laudaria.template import Field, Template
 
+_READERS = {"string": jv.as_string, "boolean": jv.as_flag, "int": jv.as_integer, "float": jv.as_number}
+
 
 def typed_documents(results: DataFrame, template: Template) -> DataFrame:
     """The successful rows with a struct `documento` that SQL can query by path.
 
-    Values are cast to the template's types where they can be and are null otherwise. Keys unknown
-    to the template are left out, and absent arrays are empty.
+    A value of the wrong JSON type is null. As in the key fields, a flag may be quoted and a value
+    from a list may be an integer. Keys unknown to the template are left out, as are array elements
+    of the wrong type, and absent arrays are empty.
     """
 
-    def complete(value: str, parent: str) -> str:
-        members = (
-            f"{sql_string(field.key)}, {member(f'{value}.`{field.key}`', field)}"
-            for field in template.children(parent)
-        )
-        return f"named_struct({', '.join(members)})"
+    def members(value: Column, parent: str) -> Column:
+        return record({field.key: typed(value[field.key], field) for field in template.children(parent)})
+
+    def single(value: Column, field: Field) -> Column:
+        if not field.is_leaf:
+            return members(value, field.caminho)
+        kind = field.tipo.removesuffix("_array")
+        return (jv.as_label if kind == "string" and field.valores else _READERS[kind])(value)
+
+    def typed(value: Column, field: Field) -> Column:
+        if not field.tipo.endswith("_array"):
+            return single(value, field)
+        items = jv.as_array(value) if field.is_leaf else F.array_compact(value)
+        return F.coalesce(F.array_compact(F.transform(items, lambda item: single(item, field))), F.array())
+
+    shaped = with_template_shape(successful(results), template, "documento")
+    return shaped.withColumn("documento", let(F.col("documento"), lambda document: members(document, "")))
 
-    def member(value: str, field: Field) -> str:
-        if field.tipo == "object":
-            return complete(value, field.caminho)
-        if field.tipo == "object_array":
-            value = f"transform(array_compact({value}), item -> {complete('item', field.caminho)})"
-        return f"coalesce({value}, array())" if field.tipo.endswith("_array") else value
 
-    cast = jv.parse_as(F.col("laudo_estruturado"), template.spark_type())
-    rows = compute_once(successful(results), {"documento": cast})
-    return rows.withColumn("documento", F.expr(complete("documento", "")))
+def with_template_shape(results: DataFrame, template: Template, name: str) -> DataFrame:
+    """Add each document as a struct of the template's shape whose leaves are still variants."""
+    shaped = F.to_variant_object(jv.parse_object(F.col("laudo_estruturado")))
+    return compute_once(results, {name: shaped.try_cast(template.spark_type(leaf_type="variant"))})
 
 
 def _path_sql(item: str, scope: str, field: Field) -> str:
@@ -69,11 +78,10 @@ def field_completeness(results: DataFrame, template: Template) -> DataFrame:
         values = ", ".join(_path_sql("item", scope, leaf) for leaf in leaves)
         objects.append(f"transform({items}, item -> struct({number} AS scope, array({values}) AS leaves))")
 
-    cast = jv.parse_as(F.col("laudo_estruturado"), template.spark_type(leaf_type="variant"))
     value = F.col("value")
     filled = F.coalesce(F.array_size(jv.as_array(value)) > 0, value.try_cast("string") != "")
     counts = (
-        compute_once(successful(results), {"_values": cast})
+        with_template_shape(successful(results), template, "_values")
         .selectExpr(f"inline(concat({', '.join(objects)}))")
         .select("scope", F.posexplode_outer("leaves").alias("leaf", "value"))
         .groupBy("scope", "leaf")

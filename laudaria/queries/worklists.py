@@ -20,10 +20,6 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).spread_table("processed_reports")
 
 
-def _plain_confidence(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("confianca_media", F.col("confianca_media").cast("double"))
-
-
 def result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten results, as a quick look after a run."""
     return lookups.result_preview(_stored(spark, data_dir))
@@ -69,7 +65,7 @@ def suspicious_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_on_day(spark: SparkSession, data_dir: str, day: date = DAY) -> DataFrame:
     """The category 4 and 5 reports processed on one day, with confidence and document."""
-    rows = _plain_confidence(review.suspicious_on_day(_stored(spark, data_dir), day))
+    rows = review.suspicious_on_day(_stored(spark, data_dir), day)
     return rows.select(
         "cd_atendimento", "birads", "acr", "num_achados", "confianca_media", "laudo_estruturado"
     )
@@ -96,7 +92,7 @@ def missed_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports whose mean confidence is below the review threshold."""
-    return _plain_confidence(review.low_confidence(_results(spark, data_dir))).select(
+    return review.low_confidence(_results(spark, data_dir)).select(
         "cd_atendimento",
         "dt_processamento",
         "modelo_llm",
@@ -109,7 +105,7 @@ def low_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked queue for medical review."""
     template = DataFolder(spark, data_dir).template()
-    return _plain_confidence(review.review_queue(_results(spark, data_dir), template))
+    return review.review_queue(_results(spark, data_dir), template)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 50, seed: str = "42") -> DataFrame:

@@ -88,7 +88,7 @@ _VIOLATIONS = f"""
     aggregate(
         sequence(1, _levels),
         cast(
-            array(struct(NULL, 0, try_parse_json(if(_is_object, laudo_estruturado, '{{}}')), NULL))
+            array(struct(NULL, 0, coalesce(to_variant_object(_members), parse_json('{{}}')), NULL))
             AS array<{_NODE_TYPE}>),
         (nodes, level) -> flatten(transform(nodes, node -> CASE
             WHEN node.regra IS NOT NULL THEN array(node)
@@ -110,7 +110,7 @@ def with_template_violations(
     constants = {
         "_specs": constant(_specs(template), f"array<{_SPEC_TYPE}>"),
         "_levels": F.lit(max(map(_level, template.fields), default=1)),
-        "_is_object": F.col(document).isNotNull(),
+        "_members": F.col(document),
     }
     sound = plainly_valid(F.col("laudo_estruturado"), F.col(document), template)
     violations = F.when(sound, F.array()).otherwise(F.expr(_VIOLATIONS))

@@ -9,6 +9,7 @@ import math
 import re
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from laudaria.template import Field, Template
 
@@ -19,9 +20,12 @@ _LARGEST_LISTED_NUMBER = 100
 
 def plainly_valid(text: Column, document: Column, template: Template) -> Column:
     """True only if the JSON `text`, fully parsed as `document`, follows the template."""
-    # The pattern counts an object's members, which proves all keys present because a document
-    # that parses repeats none.
-    return document.isNotNull() & text.rlike(rf"^\s*+{_object(template, '')}\s*+\z")
+    # The pattern counts an object's members, which proves all keys present only if none is repeated.
+    # A repeat at the top shows as a missing key here, and one further down as a null member.
+    required = [field.key for field in template.checked_children() if not field.anulavel]
+    complete = F.size(F.array_except(F.lit(required).cast("array<string>"), F.map_keys(document))) == 0
+    readable = F.forall(F.map_values(document), lambda member: member.isNotNull())
+    return document.isNotNull() & complete & readable & text.rlike(rf"^\s*+{_object(template, '')}\s*+\z")
 
 
 def _object(template: Template, path: str) -> str:

@@ -3,6 +3,7 @@
 import json
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from laudaria.functions import documents, text
 from laudaria.functions.json_values import parse_object
 from laudaria.functions.ratios import rounded_percent
 from laudaria.functions.replies import json_span
+from laudaria.operators import review
+from laudaria.operators.fields import with_fields
 from laudaria.operators.typed import typed_documents
 from tests.support import plain_documents, plain_rules
 
@@ -35,6 +38,11 @@ def value():
     return F.col("value")
 
 
+def results_frame(spark, *stored):
+    rows = spark.createDataFrame(list(enumerate(stored)), "cd_atendimento string, laudo_estruturado string")
+    return rows.withColumns({"processamento_sucesso": F.lit(True), "dt_processamento": F.current_timestamp()})
+
+
 def evaluate(spark, values, column):
     rows = spark.createDataFrame(list(enumerate(values)), "place int, value string")
     return [row[1] for row in sorted(rows.select("place", column).collect())]
@@ -75,18 +83,45 @@ def test_span_runs_from_first_to_last_brace(spark):
     assert evaluate(spark, replies, json_span(value())) == ["", "", "", "", "{a} e {b}"]
 
 
-def test_repeated_keys_and_deep_nesting_fail_without_an_error(spark):
-    texts = ['{"a":1,"a":2}', '{"a":{"b":1,"b":2}}', '{"a":NaN}', '{"a":' * 5000 + "1" + "}" * 5000]
-    assert evaluate(spark, texts, parse_object(value()).isNull()) == [True] * 4
+def test_nan_and_deep_nesting_fail_without_an_error(spark):
+    texts = ['{"a":NaN}', '{"a":' * 5000 + "1" + "}" * 5000, '{"a":1,"a":2,}']
+    verdicts = F.array(parse_object(value()).isNull(), parse_object(value(), ["b"]).isNull())
+    assert evaluate(spark, texts, verdicts) == [[True, True]] * 3
+
+
+@pytest.mark.parametrize("keys", [None, ["a"], ["a", "b"]])
+def test_repeated_keys_read_alike_however_much_is_parsed(spark, keys):
+    expected = {
+        '{"a":1,"a":2}': "2",
+        '{"a":{"c":1,"c":2},"b":3}': None,
+        '{"a":{"c":"5"},"b":{"c":1,"c":2}}': '{"c":"5"}',
+        '{"a":"{\\"c\\": 5}","b":[{"c":1,"c":2}]}': '"{\\"c\\": 5}"',
+    }
+    parsed = parse_object(value(), keys)
+    found = evaluate(spark, list(expected), F.struct(parsed.isNotNull(), F.to_json(parsed["a"])))
+    assert found == [(True, member) for member in expected.values()]
+
+
+def test_a_repeated_key_elsewhere_does_not_hide_an_urgent_category(spark, template):
+    stored = f'{{"dados_pessoais":{{"peso":1,"peso":2}},"{documents.ASSESSMENT}":{{"categoria_birads":"5"}}}}'
+    results = results_frame(spark, "{}", stored)
+
+    assert [row["birads"] for row in with_fields(results, "birads").collect()] == [None, "5"]
+    assert [row["birads"] for row in review.low_confidence(results).collect()] == [None, "5"]
+    assert [row["birads"] for row in review.review_queue(results, template).collect()] == ["5", None]
 
 
-def test_mean_confidence_is_decimal(spark):
+def test_mean_confidence_is_exact_and_never_clamped(spark):
     def scored(*scores):
         return json.dumps({f"s{n}": {"confianca": score} for n, score in enumerate(scores)})
 
     texts = [scored(0.7, 0.7, 0.7, "0.1", True), scored(0.6, 0.8), scored(85, -1), scored(), None]
-    means = evaluate(spark, [*texts, scored(1e300)], documents.mean_confidence(parse_object(value())))
-    assert means == [Decimal("0.7"), Decimal("0.7"), 42, 0, 0, 10**9 - 1]
+    results = results_frame(spark, *texts, scored(5e9), scored(-1e300), scored(*[0.7] * 7, 0.6999999999999998))
+    rows = with_fields(results, "confianca_media").collect()
+
+    assert [row["confianca_media"] for row in rows] == [0.7, 0.7, 42, 0, 0, 5e9, -1e300, 0.7]
+    assert [row["confianca_exata"] for row in rows[:2]] == [Decimal("0.7")] * 2
+    assert [row["cd_atendimento"] for row in review.low_confidence(results).collect()] == list("3467")
 
 
 def test_percentages_round_half_up(spark):
@@ -108,3 +143,21 @@ def test_typed_documents_have_the_template_shape(spark, template):
     )
 
     assert sorted(typed.collect()) == [([], [], [], None), ([12.0], [[]], [], None)]
+
+
+def test_typed_documents_invent_no_value(spark, template):
+    def stored(flag, hour, side, dose):
+        finding = {"localizacao": {"coordenadas_polares_mamilo": {"posicao_horaria": hour}}}
+        technique = {"lateralidade": side, "dose_radiacao_mGy": dose, "anotacoes_llm": ["nota", side]}
+        return json.dumps(
+            {"comparacao_exames_previos": {"disponivel": flag}, "tecnica": technique, "descricao_achados": [finding]}
+        )
+
+    results = results_frame(spark, stored(0.2, 2.5, {"x": 1}, "1.5"), stored("true", 2.0, 4, 1))
+    typed = typed_documents(results, template).select(
+        "documento.comparacao_exames_previos.disponivel",
+        "documento.descricao_achados.localizacao.coordenadas_polares_mamilo.posicao_horaria",
+        *(f"documento.tecnica.{key}" for key in ("lateralidade", "dose_radiacao_mGy", "anotacoes_llm")),
+    )
+
+    assert typed.collect() == [(None, [None], None, None, ["nota"]), (True, [2], "4", 1.0, ["nota"])]

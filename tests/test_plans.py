@@ -41,6 +41,7 @@ def test_whole_documents_need_no_shuffle_and_no_python(small, vocabulary, templa
 
 
 def test_filters_do_not_parse_a_document_again(results, template, vocabulary):
+    one_parse = plan_of(with_fields(results, "birads")).count("from_json(")
     for frame in (
         review.suspicious_cases(results),
         review.low_confidence(results),
@@ -48,7 +49,7 @@ def test_filters_do_not_parse_a_document_again(results, template, vocabulary):
         safety.missed_suspicious(results, vocabulary),
     ):
         plan = plan_of(frame)
-        assert plan.count("from_json(") == 1 and "Exchange" not in plan
+        assert plan.count("from_json(") == one_parse and "Exchange" not in plan
 
 
 def test_filters_reach_the_scan(results, small, endpoint):
