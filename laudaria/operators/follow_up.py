@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laudaria.functions import documents
 from laudaria.functions import json_values as jv
+from laudaria.functions.times import utc_day
 from laudaria.operators.fields import PARSED, lift, successful, with_parsed
 from laudaria.plans.skew import first_per_key, nulls_last
 
@@ -16,7 +17,8 @@ def follow_ups_due(results: DataFrame, until: date) -> DataFrame:
 
     Categories 0, 4 and 5 are due at once, for further imaging or a biopsy. Category 3 is due after
     six months, and 1 and 2 after the stated 24 months or else 12. Between results of one run the
-    earlier return counts. A visit without an exam day is listed with no date rather than lost.
+    earlier return counts. A visit whose exam day is missing, or impossibly lies after the day of
+    its result, is listed with no date rather than lost.
     """
     category = F.col("birads")
     details = F.col(PARSED)[documents.ASSESSMENT]
@@ -27,9 +29,11 @@ def follow_ups_due(results: DataFrame, until: date) -> DataFrame:
         .when(category.isin("1", "2"), F.when(stated == "24", 24).otherwise(12))
     )
     plans = lift(with_parsed(successful(results), [documents.ASSESSMENT]), "birads")
+    exam_day = F.col("dt_procedimento_realizado")
+    possible_day = F.when(exam_day <= utc_day(F.col("dt_processamento")), exam_day)
     values = ["meses", "birads", "dt_procedimento_realizado"]
     latest = first_per_key(
-        plans.withColumn("meses", months),
+        plans.withColumns({"meses": months, "dt_procedimento_realizado": possible_day}),
         ["cd_atendimento"],
         [-F.unix_micros("dt_processamento"), *(term for name in values for term in nulls_last(name))],
         values,

@@ -11,7 +11,12 @@ FROM (
         END AS meses,
         birads,
         dt_procedimento_realizado
-    FROM lifted_results
+    FROM (
+        SELECT * REPLACE (
+            if(epoch(dt_procedimento_realizado) <= epoch(dt_processamento), dt_procedimento_realizado, NULL)
+            AS dt_procedimento_realizado)
+        FROM lifted_results
+    )
     WHERE processamento_sucesso
     QUALIFY row_number() OVER (
         PARTITION BY cd_atendimento
