@@ -112,6 +112,7 @@ def _assessment(report: Report) -> dict:
 
 def _finding(finding: Finding) -> Values:
     place, size = findings.location.read(finding), findings.size.read(finding)
+    polar = place | {"distancia_mm": place["distancia_mamilo_mm"]}
     details = {
         kind: {key: F.when(finding.kind == kind, read) for key, read in rule.read(finding).items()}
         for kind, rule in findings.DETAILS.items()
@@ -119,7 +120,7 @@ def _finding(finding: Finding) -> Values:
     return {
         "id_achado": finding.id,
         "tipo_achado": finding.kind,
-        "localizacao": place | {"coordenadas_polares_mamilo": place},
+        "localizacao": place | {"coordenadas_polares_mamilo": polar},
         "tamanho": size | {"comparacao_exame_anterior": size},
         **findings.associated_changes.read(finding),
         **details,

@@ -14,14 +14,21 @@ from laudaria.rules.vocabulary import Term, Vocabulary
 
 _TERMS_TYPE = "array<struct<id_termo: bigint, campo: string, termo: string, valor: string, nivel: int>>"
 
+# Where each text piece ends: a running sum of their lengths, in passes whose stride doubles.
+_ENDS = """
+    transform(_pieces, pieces -> aggregate(
+        sequence(0, int(log2(greatest(size(pieces) DIV 2, 1)))),
+        transform(sequence(0, size(pieces) - 1, 2), i -> length(pieces[i])),
+        (sums, pass) -> transform(sums, (own, i) -> own + coalesce(get(sums, i - shiftleft(1, pass)), 0))))"""
+
 # Each marked phrase gives its terms. It starts where the text pieces before it end.
 _CANDIDATES = """
-    transform(_pieces, (pieces, sentence) -> flatten(transform(
-        filter(pieces, (piece, i) -> i % 2 = 1),
+    transform(arrays_zip(_pieces, _ends), (cut, sentence) -> flatten(transform(
+        filter(cut._pieces, (piece, i) -> i % 2 = 1),
         (mark, n) -> transform(_terms[crc32(binary(mark)) % size(_terms)][mark], term -> named_struct(
             'nivel', term.nivel,
             'posicao', sentence + 1,
-            'inicio', aggregate(sequence(0, n), 1, (at, i) -> at + length(pieces[2 * i])),
+            'inicio', cut._ends[n] + 1,
             'id_termo', term.id_termo,
             'campo', term.campo,
             'valor', term.valor,
@@ -54,8 +61,8 @@ def with_matches(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "_terms": hashed(terms_by_mark, _TERMS_TYPE),
         "_reach": F.lit(longest * max(map(len, terms_by_mark.values()), default=0)),
     }
-    steps = {"_pieces": _pieces_sql(phrases), "_candidates": _CANDIDATES, "_found": _UNCOVERED}
-    return derive(rows.withColumns(constants), steps).drop(*constants, "_pieces", "_candidates")
+    steps = {"_pieces": _pieces_sql(phrases), "_ends": _ENDS, "_candidates": _CANDIDATES, "_found": _UNCOVERED}
+    return derive(rows.withColumns(constants), steps).drop(*constants, "_pieces", "_ends", "_candidates")
 
 
 def _pieces_sql(phrases: Mapping[str, Mapping[str, list[Term]]]) -> str:

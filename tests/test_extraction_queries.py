@@ -111,7 +111,7 @@ def test_missed_suspicious(spark, data_dir):
 
 def expected_finding(finding):
     place, size = finding.location(), finding.size()
-    clock = {"distancia_mm": None, "posicao_horaria": place.pop("posicao_horaria")}
+    clock = {"distancia_mm": place["distancia_mamilo_mm"], "posicao_horaria": place.pop("posicao_horaria")}
     details = {
         kind: {key: value if finding.kind == kind else None for key, value in read.items()}
         for part, kind in DETAILS.items()

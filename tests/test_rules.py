@@ -77,3 +77,9 @@ def test_an_oversized_vocabulary_is_refused(spark):
     columns = [f"id AS {name}" for name in Term._fields]
     with pytest.raises(ValueError, match="more than"):
         Vocabulary.from_table(spark.range(MAX_TERMS + 1).selectExpr(*columns))
+
+
+def test_matches_are_placed_throughout_a_very_long_sentence(spark, vocabulary):
+    matched = extraction.term_matches(reports_frame(spark, "nodulo " * 10_000), vocabulary)
+    starts = {row["inicio"] for row in matched.collect()}
+    assert starts == set(range(1, 70_000, 7))
