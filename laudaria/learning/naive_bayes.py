@@ -18,6 +18,8 @@ from laudaria.plans.evaluation import collect_bounded
 from laudaria.plans.workspace import materialize
 
 MAX_LABELS = 1_000
+# The size of a model: of all features counted, this many of the most telling get a weight.
+KEPT_FEATURES = 120
 _SMOOTHING = 0.3
 
 
@@ -30,7 +32,7 @@ class NaiveBayes:
     weights: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Column, label: Column, keep: int = 120) -> Self:
+    def fit(cls, examples: DataFrame, features: Column, label: Column, keep: int = KEPT_FEATURES) -> Self:
         """Learn a string `label` from an array of distinct `features`, keeping the most telling."""
         # The null feature occurs once in every example, and so counts the examples.
         each = F.explode(F.array_append(features, F.lit(None))).alias("feature")

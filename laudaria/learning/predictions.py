@@ -1,4 +1,7 @@
-"""Learn from doctors' labels and from processed reports, and score other reports."""
+"""Learn from doctors' labels and from processed reports, and score other reports.
+
+`keep` is the number of features that a model retains after all of them have been counted.
+"""
 
 from datetime import datetime
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from laudaria.functions.documents import is_suspicious
 from laudaria.functions.text import is_blank
 from laudaria.learning.features import TRAIT_FIELDS, report_words, result_traits
-from laudaria.learning.naive_bayes import NaiveBayes
+from laudaria.learning.naive_bayes import KEPT_FEATURES, NaiveBayes
 from laudaria.operators.agreement import doctor_labels, labelled_texts
 from laudaria.operators.fields import successful, with_fields
 from laudaria.operators.structuring import with_text
@@ -23,16 +26,20 @@ def _split(visits: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return saved.where(early), saved.where(~early)
 
 
-def predict_categories(results: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_categories(
+    results: DataFrame, reviews: DataFrame, cutoff: datetime, keep: int = KEPT_FEATURES
+) -> DataFrame:
     """Learn the category from the text alone; give each held-out visit's label and prediction."""
     visits = labelled_texts(results, reviews).withColumn("words", report_words())
     training, held_out = _split(visits.drop("ds_laudo_medico"), cutoff)
-    model = NaiveBayes.fit(training, F.col("words"), F.col("birads_medico"))
+    model = NaiveBayes.fit(training, F.col("words"), F.col("birads_medico"), keep)
     predicted = model.predict(F.col("words")).alias("birads_previsto")
     return held_out.select("cd_atendimento", "birads_medico", predicted)
 
 
-def predict_errors(results: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_errors(
+    results: DataFrame, reviews: DataFrame, cutoff: datetime, keep: int = KEPT_FEATURES
+) -> DataFrame:
     """Learn which results doctors overrule; give each held-out visit's outcome and its risk.
 
     A visit's result is its latest successful row. Nothing from its reviews enters the risk.
@@ -47,12 +54,12 @@ def predict_errors(results: DataFrame, reviews: DataFrame, cutoff: datetime) ->
         "cd_atendimento", "dt_revisao", wrong.alias("errado"), result_traits().alias("traits")
     )
     training, held_out = _split(examples, cutoff)
-    model = NaiveBayes.fit(training, F.col("traits"), F.col("errado").cast("string"))
+    model = NaiveBayes.fit(training, F.col("traits"), F.col("errado").cast("string"), keep)
     risk = model.probability(F.col("traits"), "true").alias("risco")
     return held_out.select("cd_atendimento", "errado", risk)
 
 
-def triage(backlog: DataFrame, results: DataFrame) -> DataFrame:
+def triage(backlog: DataFrame, results: DataFrame, keep: int = KEPT_FEATURES) -> DataFrame:
     """Add `prioridade` to unread reports: how likely a model will find them suspicious.
 
     It is learned from the texts of `results`, and is null for blank reports.
@@ -61,6 +68,6 @@ def triage(backlog: DataFrame, results: DataFrame) -> DataFrame:
         F.col("birads").isin(*"0123456")
     )
     words = report_words()
-    model = NaiveBayes.fit(examples, words, is_suspicious(F.col("birads")).cast("string"))
+    model = NaiveBayes.fit(examples, words, is_suspicious(F.col("birads")).cast("string"), keep)
     stated = ~is_blank(F.col("ds_laudo_medico"))
     return backlog.withColumn("prioridade", F.when(stated, model.probability(words, "true")))

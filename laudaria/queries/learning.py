@@ -1,33 +1,36 @@
-"""The learned jobs."""
+"""The learned jobs. `keep` is the number of features that a model retains."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laudaria.learning import predictions
+from laudaria.learning.naive_bayes import KEPT_FEATURES
 from laudaria.queries.folder import DataFolder
 
 # Visits labelled before this instant train; the later ones are held out.
 CUTOFF = datetime(2025, 5, 15, tzinfo=UTC)
 
 
-def birads_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def birads_classifier(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, keep: int = KEPT_FEATURES
+) -> DataFrame:
     """The doctor's category and the one predicted from the text, for each held-out visit."""
     data = DataFolder(spark, data_dir)
     results, reviews = data.table("processed_reports"), data.table("doctor_reviews")
-    return predictions.predict_categories(results, reviews, cutoff)
+    return predictions.predict_categories(results, reviews, cutoff, keep)
 
 
 def extraction_error_risk(
-    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, keep: int = KEPT_FEATURES
 ) -> DataFrame:
     """Whether a doctor overruled the result, and the predicted risk, for each held-out visit."""
     data = DataFolder(spark, data_dir)
     results, reviews = data.spread_table("processed_reports"), data.table("doctor_reviews")
-    return predictions.predict_errors(results, reviews, cutoff)
+    return predictions.predict_errors(results, reviews, cutoff, keep)
 
 
-def backlog_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_triage(spark: SparkSession, data_dir: str, keep: int = KEPT_FEATURES) -> DataFrame:
     """A priority for each backlog report, higher for those likely to be suspicious."""
     tables = map(DataFolder(spark, data_dir).spread_table, ("report_backlog", "processed_reports"))
-    return predictions.triage(*tables).select("cd_atendimento", "prioridade")
+    return predictions.triage(*tables, keep).select("cd_atendimento", "prioridade")
