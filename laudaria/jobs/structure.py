@@ -82,6 +82,7 @@ def append_run(
     template: Template | None = None,
 ) -> DataFrame:
     """Structure more reports and add them to the result table, leaving its rows as they are."""
+    result_table.prepare_append(reports.sparkSession, table, validated=template is not None)
     results = structure_reports(reports, model, endpoint, run_time=run_time, template=template)
     result_table.append_results(results, table)
     return reports.sparkSession.table(table)
@@ -101,7 +102,7 @@ def reprocess_failures(
 
     Successful rows cause no call and are not rewritten. A stop at any point loses no row.
     """
-    result_table.finish_replacement(spark, table)
+    result_table.prepare_append(spark, table, validated=template is not None)
     stored = spark.table(table)
     chosen = F.lit(True) if day is None else result_table.processed_on(stored, day)
     outcomes = structure_reports(

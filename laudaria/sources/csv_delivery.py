@@ -1,0 +1,42 @@
+"""Lay stored exports and reports down as the CSV files that a hospital would deliver."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from laudaria.plans.workspace import locate
+
+_COPY_BUFFER_BYTES = 1 << 20
+
+
+def write_files(files: DataFrame, folder: str, compression: str = "none") -> None:
+    """Add each `conteudo` to a folder as a UTF-8 file, under `id_arquivo=<id>`."""
+    writer = files.select("id_arquivo", "conteudo").write.mode("append").partitionBy("id_arquivo")
+    writer.text(folder, compression=compression)
+
+
+def write_single_export(reports: DataFrame, folder: str) -> str:
+    """Write the rows, in their order, as one CSV file in a new folder, and return its path.
+
+    All tasks format their parts. A file takes one writer, so the parts' bytes are then streamed
+    into it, one after another, through a small buffer.
+    """
+    spark = reports.sparkSession
+    quote = F.lit('"')
+    values = (F.replace(F.col(name).cast("string"), quote, F.lit('""')) for name in reports.columns)
+    line = F.concat_ws(",", *(F.concat_ws("", quote, value, quote) for value in values))
+    reports.select(line).write.text(f"{folder}/parts")
+
+    files, export = locate(spark, f"{folder}/export.csv")
+    parts = [status.getPath() for status in files.globStatus(locate(spark, f"{folder}/parts/part-*")[1])]
+    output = files.create(export, False)
+    try:
+        output.write(f"{','.join(reports.columns)}\n".encode())
+        for part in sorted(parts, key=lambda path: (int(path.getName().split("-")[1]), path.getName())):
+            source = files.open(part)
+            try:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
+            finally:
+                source.close()
+    finally:
+        output.close()
+    return f"{folder}/export.csv"

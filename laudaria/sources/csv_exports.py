@@ -9,29 +9,28 @@ from pyspark.sql import functions as F
 
 from laudaria.functions.text import is_blank
 from laudaria.functions.times import iso_date
-from laudaria.plans.evaluation import compute_once
-from laudaria.sources.csv_records import WHOLE_FILE_BYTES, cut_records, read_records, record_values
+from laudaria.plans.evaluation import collect_bounded, compute_once
+from laudaria.sources.csv_records import cut_records, read_records, record_values
+from laudaria.sources.result_table import RESULT_COLUMNS
 from laudaria.sources.tables import EXPORT_COLUMNS
 
 REQUIRED_COLUMNS = ("cd_atendimento", "ds_laudo_medico")
-MAX_EXTRA_COLUMNS = 100
+# More distinct names than this stop the job: they mean broken headers, and no table could hold them.
+MAX_EXTRA_COLUMNS = 10_000
 
+_ORIGIN_COLUMNS = ("id_arquivo", "arquivo", "numero", "registro", "lote", "colunas_extras")
+# The library's working columns start with an underscore, and renamed ones end in two and a number.
+_RESERVED_FORM = r"\A_|__\d+\z|\A\z"
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Lay each `conteudo` down as a UTF-8 file, under `id_arquivo=<id>` in a new folder."""
-    files.select("id_arquivo", "conteudo").write.partitionBy("id_arquivo").text(folder)
 
-
-def read_exports(
-    spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every record of the CSV files at `path`, typed, and one row for each rejected file.
 
     Besides the export columns a row has its file (`arquivo`, and `id_arquivo` if the path names
     one), its place in it (`numero`) and the file's further columns as JSON (`colunas_extras`).
     A rejected row has the reason in `motivo` and the record as it was written in `registro`.
     """
-    return _typed_rows(read_records(spark, path, whole_file_bytes))
+    return _typed_rows(read_records(spark, path))
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -40,17 +39,22 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 
 def with_extra_columns(reports: DataFrame) -> DataFrame:
-    """Make the commonest of the files' further columns text columns of their own.
+    """Make each of the files' further columns a text column of its own, null where a file lacks it.
 
-    `colunas_extras` keeps them all, including those whose name is taken or is no plain word.
+    Names are in lower case and keep their accents and spaces. One that is empty, repeated or the
+    library's own gets `__` and the number of its occurrence in the header, as in `birads__1`.
     """
-    name = F.col("name")
-    names = reports.select(F.explode(F.json_object_keys("colunas_extras")).alias("name"))
-    free = names.where(name.rlike(r"^[a-z]\w*\z") & ~name.isin(reports.columns))
-    common = free.groupBy(name).count().orderBy(F.desc("count"), name).limit(MAX_EXTRA_COLUMNS)
-    return reports.withColumns(
-        {key: F.get_json_object("colunas_extras", f"$.{key}") for key, _ in common.collect()}
-    )
+    names = reports.select(F.explode(F.json_object_keys("colunas_extras"))).distinct()
+    found = sorted(name for (name,) in collect_bounded(names, MAX_EXTRA_COLUMNS, "The list of further columns"))
+    if not found:
+        return reports
+    parsed = compute_once(reports, {"_extras": F.from_json("colunas_extras", "map<string, string>")})
+    return parsed.select("*", *(F.col("_extras")[name].alias(name) for name in found)).drop("_extras")
+
+
+def extra_columns(results: DataFrame) -> list[str]:
+    """The columns of a result table that came from the files' further columns."""
+    return [name for name in results.columns if name not in (*EXPORT_COLUMNS, *_ORIGIN_COLUMNS, *RESULT_COLUMNS)]
 
 
 def rejected(rows: DataFrame) -> DataFrame:
@@ -103,16 +107,25 @@ def _parse(records: DataFrame) -> DataFrame:
 
     reason = (
         F.when(F.size(missing) > 0, F.concat(F.lit("Arquivo sem "), F.array_join(missing, " e ")))
+        .when(~F.col("_whole"), "Aspas sem fechamento ou registro longo demais")
         .when(F.size(values) != F.size(header), "Número de valores diferente do cabeçalho")
         .when(value("cd_atendimento").isNull(), "Atendimento vazio")
     )
-    extra = F.array_except(header, F.lit(list(EXPORT_COLUMNS)))
-    extra_values = F.map_from_arrays(extra, F.transform(extra, value))
+
+    def as_extra(name: Column, place: Column) -> Column:
+        before = F.slice(header, 1, place)
+        occurrence = place + 1 - F.size(F.array_remove(before, name))
+        clashes = (occurrence > 1) | name.isin(*_ORIGIN_COLUMNS, *RESULT_COLUMNS) | name.rlike(_RESERVED_FORM)
+        free_name = F.when(clashes, F.concat_ws("__", name, occurrence)).otherwise(name)
+        is_further = ~name.isin(*EXPORT_COLUMNS) | F.array_contains(before, name)
+        return F.when(is_further, F.struct(free_name, F.get(values, place)))
+
+    extras = F.to_json(F.map_from_entries(F.array_compact(F.transform(header, as_extra))))
     relevant = records.where((F.size(missing) == 0) | (F.col("numero") == 0))
     return compute_once(relevant, {"_values": record_values(F.col("registro"))}).withColumns(
         {
             **{name: _typed(value(name), kind) for name, kind in EXPORT_COLUMNS.items()},
-            "colunas_extras": F.when(F.size(extra) > 0, F.to_json(extra_values)),
+            "colunas_extras": F.nullif(extras, F.lit("{}")),
             "colunas_ausentes": missing,
             "motivo": reason,
         }

@@ -3,61 +3,67 @@
 Spark's CSV reader lays one schema over all files by position, cannot tell a missing value from an
 empty one, and reads a file whose values span lines in a single task. Hence these expressions.
 
-A record is a row of its text (`registro`), its place in the file (`numero`) and the file's column
-names in lower case (`_header`). The header is record 0 and is there even for an empty file.
+There is one grammar. A quote opens a value only at the start of a field; inside, a doubled quote is
+a quote and a single one closes it. Any other quote is an ordinary character.
+
+A record is a row of its text (`registro`), its place in the file (`numero`), whether it is complete
+(`_whole`) and the file's column names in lower case (`_header`). The header is record 0 and is there
+even for an empty file.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from laudaria.plans.evaluation import compute_once
-from laudaria.plans.skew import look_up_salted, with_total_before
+from laudaria.plans.skew import look_up, look_up_salted
 from laudaria.plans.workspace import materialize
 from laudaria.session import unless_set
 
-# A file up to this size is cut up by one task; a larger one is shared among many.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A quote that is never closed would gather the rest of its file. A record that runs beyond this
+# size therefore comes in pieces that are marked as incomplete.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# A value in quotes, inside which a quote is doubled; or else anything up to a comma or line end.
-_VALUE = r'(?>"(?>[^"]*)(?:""(?>[^"]*))*+"(?=[,\n]|\z)|[^,\n]*)'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_CLOSED_VALUE = rf'(?>"{_IN_QUOTES}"|(?!"))[^,\n]*+'
+_VALUE = rf'(?>{_CLOSED_VALUE}|"{_IN_QUOTES})'
 _RECORD = rf"(?=[^\n]){_VALUE}(?:,{_VALUE})*+"
+_ENDS_IN_QUOTES = rf'\A(?:{_CLOSED_VALUE},)*+"{_IN_QUOTES}\z'
+
+_SPLIT = ("arquivo", "split")
 
 
-def read_records(spark: SparkSession, path: str | list[str], whole_file_bytes: int) -> DataFrame:
-    """The records of all files at a path, each with its file's address in `arquivo`."""
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The records of all files at a path, each with its file's address in `arquivo`.
+
+    Plain files are read in splits. Compressed ones, known by their extension, are unpacked.
+    """
     # By default Spark lists each subfolder in a task of its own.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with unless_set(spark, {_LISTING_TASKS: listing_tasks}):
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    readable, largest = files.agg(F.count("*"), F.max("length")).first()
-    named = files.withColumn("arquivo", F.col("_metadata.file_path"))
-
-    small = named.where(F.col("length") <= whole_file_bytes)
-    contents = small.select("arquivo", F.col("content").cast("string").alias("conteudo"))
-    if len(listed := files.inputFiles()) > readable:
-        # Scans skip files of no bytes, which must be reported all the same.
-        paths = pa.table({"arquivo": [uri.replace(":///", ":/", 1) for uri in listed]})
-        empty = spark.createDataFrame(paths).join(named, "arquivo", "anti")
-        contents = contents.union(empty.withColumn("conteudo", F.lit("")))
-    records = cut_records(contents)
-    if readable and largest > whole_file_bytes:
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
-        records = records.unionByName(_cut_by_lines(large))
-    return records
+    with unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = materialize(_follow_both_states(scan), "csv-lines")
+    records = materialize(_join_lines(look_up(lines, _split_origins(lines), _SPLIT, "inner")), "csv-records")
+
+    first = records.where((F.col("numero") == 0) & (F.col("piece") == 0))
+    headers = first.select("arquivo", _column_names(F.col("registro")).alias("_header"))
+    empty = _listed_files(scan).join(first, "arquivo", "anti").withColumns(
+        {"numero": F.lit(0), "_header": _column_names(F.lit(None))}
+    )
+    headed = look_up_salted(records.drop("piece"), headers, ["arquivo"])
+    return headed.unionByName(empty, allowMissingColumns=True)
 
 
 def cut_records(files: DataFrame) -> DataFrame:
     """From rows that hold a whole file in `conteudo` to records, keeping the other columns."""
-    text = F.replace(_without_mark(F.col("conteudo")), F.lit("\r\n"), F.lit("\n"))
+    content = F.regexp_replace("conteudo", "\\A\N{BYTE ORDER MARK}", "")
+    text = F.replace(content, F.lit("\r\n"), F.lit("\n"))
     cut = compute_once(files, {"_records": F.regexp_extract_all(text, F.lit(_RECORD), 0)})
     headed = compute_once(cut, {"_header": _column_names(F.get("_records", 0))})
     return (
         headed.select("*", F.posexplode_outer("_records").alias("numero", "registro"))
         .withColumn("numero", F.coalesce(F.col("numero").cast("bigint"), F.lit(0)))
+        .withColumn("_whole", ~F.col("registro").rlike(_ENDS_IN_QUOTES))
         .drop("conteudo", "_records")
     )
 
@@ -66,51 +72,111 @@ def record_values(record: Column) -> Column:
     """A record's values without their quoting; empty ones are null."""
 
     def unquote(value: Column) -> Column:
-        inner = F.replace(value.substr(F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
-        quoted = value.startswith('"') & value.endswith('"') & (value != '"')
-        return F.when(~value.isin("", '""'), F.when(quoted, inner).otherwise(value))
+        inner, rest = (F.regexp_extract(value, rf'(?s)\A"({_IN_QUOTES})"?(.*)', part) for part in (1, 2))
+        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        return F.when(~value.isin("", '""'), F.when(value.startswith('"'), unquoted).otherwise(value))
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_VALUE})")), unquote)
 
 
-def _cut_by_lines(lines: DataFrame) -> DataFrame:
-    """Like `cut_records` for files read line by line in many splits.
+def _follow_both_states(scan: DataFrame) -> DataFrame:
+    """Each line with two readings of its split: as starting `outside` quotes, and `inside` them.
 
-    A line starts a record if an even number of quotes precedes it in its file.
+    A reading says whether the line ends in quotes (`open`), how many records the split has `started`
+    so far, and after how many of the split's bytes the last of them started (`since`).
     """
     line = F.col("line")
-    placed = lines.select(
+    so_far = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
+    lines = scan.select(
         F.col("_metadata.file_path").alias("arquivo"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
+    ).withColumns(
+        {"outside": line.rlike(_ENDS_IN_QUOTES), "inside": F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)}
     )
+    starts_open = {"outside": False, "inside": True}
+    states = {
+        name: _state_after(F.col("outside"), F.col("inside"), start, so_far) for name, start in starts_open.items()
+    }
+    size = F.octet_length(line) + 1
+
+    def reading(name: str) -> Column:
+        begins = ~F.lag(name, default=starts_open[name]).over(in_split) & (line != "")
+        return F.struct(
+            F.col(name).alias("open"),
+            F.count_if(begins).over(so_far).alias("started"),
+            F.max(F.when(begins, F.col("bytes") - size)).over(so_far).alias("since"),
+        )
+
+    followed = lines.withColumns(states | {"bytes": F.sum(size).over(so_far)})
+    is_last = F.lead("place").over(in_split).isNull()
+    return followed.withColumns({name: reading(name) for name in starts_open} | {"is_last": is_last})
+
+
+def _state_after(if_outside: Column, if_inside: Column, starts_open: bool, steps: WindowSpec) -> Column:
+    """Whether quotes are open after the `steps`, given what each step makes of either state.
+
+    A step keeps the state, flips it, or sets it whatever it was. So the result is the last state
+    that was set, flipped as often as has happened since.
+    """
+    flips = F.count_if(if_outside & ~if_inside).over(steps)
+    setting = F.when(if_outside == if_inside, if_outside.cast("int") + flips)
+    return (F.coalesce(F.last(setting, ignorenulls=True).over(steps), F.lit(int(starts_open))) + flips) % 2 == 1
+
+
+def _true_reading() -> Column:
+    return F.when(F.col("starts_open"), F.col("inside")).otherwise(F.col("outside"))
 
-    def so_far(rows: DataFrame, name: str, weight: Column) -> DataFrame:
-        blocks = {"split": F.asc("split")}
-        saved = materialize(rows, "csv-lines")
-        return with_total_before(saved, name, weight, keys=["arquivo"], blocks=blocks, order=["place"])
-
-    outside = F.col("quotes") % 2 == 0
-    quoted = so_far(placed, "quotes", F.length(line) - F.length(F.replace(line, F.lit('"'))))
-    filled = quoted.where(~outside | (_without_mark(line) != ""))
-    numbered = so_far(filled, "starts", outside.cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
-    records = materialize(
-        numbered.groupBy("arquivo", (F.col("starts") - (~outside).cast("int")).alias("numero")).agg(
-            F.array_join(in_order["line"], "\n").alias("registro")
-        ),
-        "csv-records",
+
+def _split_origins(lines: DataFrame) -> DataFrame:
+    """Per split, what the earlier splits of its file leave to it. Only their last lines meet here."""
+    earlier = Window.partitionBy("arquivo").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    reading = _true_reading()
+    return (
+        lines.where("is_last")
+        .withColumn("starts_open", _state_after(F.col("outside.open"), F.col("inside.open"), False, earlier))
+        .withColumn("bytes_before", F.zeroifnull(F.sum("bytes").over(earlier)))
+        .select(
+            *_SPLIT,
+            "starts_open",
+            "bytes_before",
+            F.zeroifnull(F.sum(reading["started"]).over(earlier)).alias("started_before"),
+            F.max(F.col("bytes_before") + reading["since"]).over(earlier).alias("since_before"),
+        )
     )
-    headers = records.where(F.col("numero") == 0).select(
-        "arquivo", _column_names(_without_mark(F.col("registro"))).alias("_header")
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The records, or `piece`s of overlong ones, of lines that know their split's origin."""
+    reading, before = _true_reading(), F.col("bytes_before")
+    end = before + F.col("bytes")
+    record_bytes = end - F.coalesce(before + reading["since"], "since_before")
+    parts = F.sort_array(F.collect_list(F.struct(end, "line", reading["open"].alias("open"))))
+    return (
+        lines.where(reading["open"] | (F.col("line") != ""))
+        .groupBy(
+            "arquivo",
+            (F.col("started_before") + reading["started"] - 1).alias("numero"),
+            F.floor(record_bytes / MAX_RECORD_BYTES).alias("piece"),
+        )
+        .agg(
+            F.array_join(parts["line"], "\n").alias("registro"),
+            (~F.element_at(parts["open"], -1) & (F.max(record_bytes) < MAX_RECORD_BYTES)).alias("_whole"),
+        )
     )
-    return look_up_salted(records, headers, ["arquivo"])
 
 
-def _without_mark(text: Column) -> Column:
-    """The text without a leading byte order mark."""
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The `arquivo` of every file under a scan, also of the empty ones, which give it no row.
+
+    The listing goes from Spark's file index straight into a table, without passing through Python.
+    """
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("arquivo"))
 
 
 def _column_names(header: Column) -> Column:

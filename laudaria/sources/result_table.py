@@ -12,15 +12,29 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laudaria.functions.text import sql_name, sql_string
 from laudaria.functions.times import utc_day, within_day
-from laudaria.plans.workspace import materialize, new_folder
+from laudaria.plans.workspace import new_folder
 from laudaria.session import unless_set
 
 OUTCOME = "processamento_sucesso"
 DAY = "dia_processamento"
-PENDING_SUFFIX = "__laudaria_pendente"
 _VALIDATED = "tem_erros_validacao"
 
+# The columns that structuring adds to those of the reports.
+RESULT_COLUMNS = (
+    *("dt_processamento", DAY, OUTCOME, "laudo_estruturado", "modelo_llm", "erro_processamento"),
+    *("tempo_processamento_s", "tamanho_resposta", "resposta_bruta", "tentativas"),
+    *("birads", "acr", "lateralidade", "setting", "comparacao_disponivel", "num_achados"),
+    *("confianca_media", "confianca_exata", "confianca_minima", "anotacoes_llm", "erros_validacao", _VALIDATED),
+)
+
+# Rows that cost model calls are saved and registered beside the table before it is touched. The
+# suffix says what they are for: in place of failed rows, in place of all rows, or as further rows.
+PENDING_SUFFIX = "__laudaria_pendente"
+_SUCCESSOR_SUFFIX = "__laudaria_nova"
+_ADDITION_SUFFIX = "__laudaria_lote"
+
 
 def processed_on(results: DataFrame, day: date) -> Column:
     """True for rows processed on a UTC day. Prunes partitions where the table has daily ones."""
@@ -38,31 +52,40 @@ def save_results(
 ) -> None:
     """Create the table or replace its rows and columns.
 
-    An existing table stays until all new rows have been computed, which may take hours of model
-    calls. Turn `by_day` off where a day holds too few rows to deserve files of its own.
+    An existing table stays until all new rows are saved and registered, which may take hours of
+    model calls. After a stop from then on, `finish_pending` completes the change without a call.
+    Turn `by_day` off where a day holds too few rows to deserve files of its own.
     """
     spark = results.sparkSession
+    layout = {"format": table_format, "partitionBy": [OUTCOME, DAY] if by_day else [OUTCOME]}
+    rows = _with_day(results) if by_day else results
+    finish_pending(spark, table)
     if spark.catalog.tableExists(table):
-        results = materialize(results, "results")
-    _forget_pending(spark, table)
-    partitions = [OUTCOME, DAY] if by_day else [OUTCOME]
-    (_with_day(results) if by_day else results).write.saveAsTable(
-        table,
-        format=table_format,
-        mode="overwrite",
-        partitionBy=partitions,
-        overwriteSchema="true",
-        partitionOverwriteMode="static",
-    )
-
-
-def append_results(results: DataFrame, table: str) -> None:
-    """Add rows under the table's own columns, matched by name; a missing table is created."""
-    spark = results.sparkSession
-    if not spark.catalog.tableExists(table):
-        save_results(results.limit(0), table)
-    finish_replacement(spark, table)
-    _append(_in_table_shape(results, table), table)
+        _register(rows.withMetadata(OUTCOME, layout), table + _SUCCESSOR_SUFFIX)
+        _succeed(spark, table)
+    else:
+        _overwrite(rows, table, layout)
+
+
+def prepare_append(spark: SparkSession, table: str, *, validated: bool) -> None:
+    """Before any call is paid for: complete stopped changes, and check that the table takes the rows."""
+    finish_pending(spark, table)
+    if not validated and spark.catalog.tableExists(table) and _VALIDATED in spark.table(table).columns:
+        raise ValueError(f"{table} holds validated results; structure new ones with a template")
+
+
+def append_results(results: DataFrame, table: str, *, widen: bool = False) -> None:
+    """Add rows under the table's own columns, matched by name; a missing table is created.
+
+    With `widen` the table first gains the input columns that it lacks, null on its earlier rows.
+    """
+    _append(_ready_to_append(results, table, widen), table)
+
+
+def append_whole(results: DataFrame, table: str) -> None:
+    """`append_results`, widening, for the rows of one run: after a stop, all or none of them count."""
+    _register(_ready_to_append(results, table, widen=True), table + _ADDITION_SUFFIX)
+    _add(results.sparkSession, table, resumed=False)
 
 
 def not_yet_stored(rows: DataFrame, table: str) -> DataFrame:
@@ -73,9 +96,11 @@ def not_yet_stored(rows: DataFrame, table: str) -> DataFrame:
     with suppress(AnalysisException):
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
-    run_time = rows.agg(F.max("dt_processamento")).scalar()
-    stored = spark.table(table).where(F.col("dt_processamento") == run_time)
-    return rows if stored.isEmpty() else rows.exceptAll(stored.select(rows.columns))
+    (micros,) = rows.agg(F.unix_micros(F.max("dt_processamento"))).first()
+    run_time, stored = F.timestamp_micros(F.lit(micros).cast("long")), spark.table(table)
+    on_day = stored.where(F.col(DAY) == utc_day(run_time)) if DAY in stored.columns else stored
+    same_run = on_day.where(F.col("dt_processamento") == run_time)
+    return rows if same_run.isEmpty() else rows.exceptAll(same_run.select(*map(sql_name, rows.columns)))
 
 
 def replace_failures(outcomes: DataFrame, table: str, replaced: Column) -> None:
@@ -91,16 +116,57 @@ def replace_failures(outcomes: DataFrame, table: str, replaced: Column) -> None:
     if partitions[:1] == [OUTCOME]:
         kept = kept.where(~success)
     pending = _in_table_shape(outcomes, table).unionByName(kept)
-    pending.write.saveAsTable(_pending(table), format="parquet", path=new_folder(spark, "pending"))
+    _register(pending, _pending(table))
     _publish(spark, table, partitions, resumed=False)
 
 
-def finish_replacement(spark: SparkSession, table: str) -> None:
-    """Complete a `replace_failures` that was stopped while writing, if there is one."""
+def finish_pending(spark: SparkSession, table: str) -> None:
+    """Complete any change to the table that was stopped after its rows had been registered."""
+    if spark.catalog.tableExists(table + _SUCCESSOR_SUFFIX):
+        _succeed(spark, table)
+    if spark.catalog.tableExists(table + _ADDITION_SUFFIX):
+        _add(spark, table, resumed=True)
     if spark.catalog.tableExists(_pending(table)):
         _publish(spark, table, _partition_columns(spark, table), resumed=True)
 
 
+def _register(rows: DataFrame, name: str) -> None:
+    rows.write.saveAsTable(name, format="parquet", path=new_folder(rows.sparkSession, "pending"))
+
+
+def _succeed(spark: SparkSession, table: str) -> None:
+    successor = spark.table(table + _SUCCESSOR_SUFFIX)
+    rows = successor.withMetadata(OUTCOME, {})
+    # Created empty first: a stop while filling then leaves a table, which the next attempt can replace.
+    _overwrite(rows.limit(0), table, successor.schema[OUTCOME].metadata)
+    _append(rows.to(spark.table(table).schema), table)
+    _forget(spark, table + _SUCCESSOR_SUFFIX)
+
+
+def _overwrite(rows: DataFrame, table: str, layout: dict) -> None:
+    rows.write.saveAsTable(table, mode="overwrite", overwriteSchema="true", partitionOverwriteMode="static", **layout)
+
+
+def _add(spark: SparkSession, table: str, *, resumed: bool) -> None:
+    addition = spark.table(table + _ADDITION_SUFFIX)
+    _append(not_yet_stored(addition, table) if resumed else addition, table)
+    _forget(spark, table + _ADDITION_SUFFIX)
+
+
+def _ready_to_append(results: DataFrame, table: str, widen: bool) -> DataFrame:
+    spark = results.sparkSession
+    prepare_append(spark, table, validated=_VALIDATED in results.columns)
+    if not spark.catalog.tableExists(table):
+        save_results(results.limit(0), table)
+    known = {*RESULT_COLUMNS, *map(str.lower, spark.table(table).columns)}
+    new = [f"{sql_name(name)} {kind}" for name, kind in results.dtypes if name.lower() not in known]
+    if widen and new:
+        # The names come from the data, so nothing in them may be taken for a variable.
+        with unless_set(spark, {"spark.sql.variable.substitute": "false"}):
+            spark.sql(f"ALTER TABLE IDENTIFIER({sql_string(table)}) ADD COLUMNS ({', '.join(new)})")
+    return _in_table_shape(results, table)
+
+
 def _publish(spark: SparkSession, table: str, partitions: list[str], *, resumed: bool) -> None:
     pending = spark.table(_pending(table))
     if partitions[:1] == [OUTCOME]:
@@ -114,7 +180,7 @@ def _publish(spark: SparkSession, table: str, partitions: list[str], *, resumed:
         )
     else:
         pending.write.insertInto(table, overwrite=True)
-    _forget_pending(spark, table)
+    _forget(spark, _pending(table))
 
 
 def _append(rows: DataFrame, table: str) -> None:
@@ -128,9 +194,9 @@ def _pending(table: str) -> str:
     return table + PENDING_SUFFIX
 
 
-def _forget_pending(spark: SparkSession, table: str) -> None:
-    """The pending table is external, so this removes its catalog entry and no file."""
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:pending)", args={"pending": _pending(table)})
+def _forget(spark: SparkSession, registered: str) -> None:
+    """Registered rows are an external table, so this removes their catalog entry and no file."""
+    spark.sql("DROP TABLE IDENTIFIER(:registered)", args={"registered": registered})
 
 
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:
@@ -143,7 +209,4 @@ def _with_day(results: DataFrame) -> DataFrame:
 
 def _in_table_shape(results: DataFrame, table: str) -> DataFrame:
     """The table's columns in its order and types, null where `results` lacks one."""
-    schema = results.sparkSession.table(table).schema
-    if _VALIDATED in schema.names and _VALIDATED not in results.columns:
-        raise ValueError(f"{table} holds validated results; structure new ones with a template")
-    return _with_day(results).to(schema)
+    return _with_day(results).to(results.sparkSession.table(table).schema)

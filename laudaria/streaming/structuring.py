@@ -10,7 +10,7 @@ from laudaria.models.requests import Endpoint, Model
 from laudaria.operators.structuring import structure_reports
 from laudaria.plans.workspace import materialize
 from laudaria.sources import csv_exports
-from laudaria.sources.result_table import append_results, not_yet_stored
+from laudaria.sources.result_table import append_results, not_yet_stored, prepare_append
 from laudaria.sources.tables import list_arrivals
 from laudaria.streaming.runner import run_batches, write_batch
 from laudaria.template import Template
@@ -50,9 +50,10 @@ def structure_csv_arrivals(
     model: Model,
     endpoint: Endpoint,
     template: Template | None = None,
-) -> DataFrame | None:
-    """`structure_arrivals` for a folder of CSV exports; None as long as no file has ever come.
+) -> DataFrame:
+    """`structure_arrivals` for a folder of CSV exports.
 
+    Files may be plain or compressed. The table gains a column for each one that is new in a file.
     `folder` keeps the job's progress and, in `rejeitados`, the files and records set aside.
     """
     save = _batch_saver(spark, table, model, endpoint, template)
@@ -64,13 +65,15 @@ def structure_csv_arrivals(
             rows = materialize(csv_exports.read_exports(batch.sparkSession, paths), "csv-records")
             write_batch(csv_exports.rejected(rows), f"{folder}/rejeitados", number)
             batch_time = F.timestamp_micros(F.lit(files[0]["micros"]))
-            save(csv_exports.accepted(rows).withColumn("dt_processamento", batch_time))
+            reports = csv_exports.with_extra_columns(csv_exports.accepted(rows))
+            save(reports.withColumn("dt_processamento", batch_time))
 
     arrivals = list_arrivals(spark, csv_folder, files_per_batch)
     stamped = arrivals.withColumn("micros", F.unix_micros(F.current_timestamp()))
     run_batches(stamped, read_and_save, f"{folder}/checkpoint")
     if not spark.catalog.tableExists(table):
-        return None
+        nothing = csv_exports.accepted(csv_exports.read_exports(spark, csv_folder)).limit(0)
+        save(nothing.withColumn("dt_processamento", F.current_timestamp()))
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -79,6 +82,7 @@ def _batch_saver(
     spark: SparkSession, table: str, model: Model, endpoint: Endpoint, template: Template | None
 ) -> Callable[[DataFrame], None]:
     """A function that structures and appends batches. Only the first after a start can be a repeat."""
+    prepare_append(spark, table, validated=template is not None)
     may_be_repeat = spark.catalog.tableExists(table)
 
     def save(batch: DataFrame) -> None:
@@ -86,6 +90,7 @@ def _batch_saver(
         if may_be_repeat:
             batch, may_be_repeat = not_yet_stored(batch, table), False
         run_time = F.col("dt_processamento")
-        append_results(structure_reports(batch, model, endpoint, run_time=run_time, template=template), table)
+        results = structure_reports(batch, model, endpoint, run_time=run_time, template=template)
+        append_results(results, table, widen=True)
 
     return save

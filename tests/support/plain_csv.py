@@ -31,7 +31,11 @@ TYPES = {
 }
 
 
-def read_export(content):
+def _extras(row):
+    return sorted(f"{name}={value}" for name, value in row.items() if value and name not in TYPES)
+
+
+def read_export(content, with_extras=False):
     """The required columns that a file lacks, its accepted records, and how many were rejected."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     text = content.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n")
@@ -42,15 +46,16 @@ def read_export(content):
     named = [dict(zip(names, values)) for values in records if len(values) == len(names)]
     accepted = [
         {name: convert(row[name]) if row.get(name) else None for name, convert in TYPES.items()}
+        | ({"extras": _extras(row)} if with_extras else {})
         for row in named
         if row["cd_atendimento"]
     ]
     return [], accepted, len(records) - len(accepted)
 
 
-def accepted_records(files):
+def accepted_records(files, with_extras=False):
     return [
         {"id_arquivo": file["id_arquivo"], **record}
         for file in files
-        for record in read_export(file["conteudo"])[1]
+        for record in read_export(file["conteudo"], with_extras)[1]
     ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from laudaria.jobs.deliver import closing_report, export_for_review, export_pairs
 from laudaria.jobs.structure import append_run, reprocess_failures, structure_to_table
 from laudaria.operators.lookups import failures_on_day
+from laudaria.operators.structuring import structure_reports
 from laudaria.sources import result_table
 from tests.support.fakes import reports_frame
 
@@ -62,6 +63,29 @@ def test_a_failed_run_leaves_the_old_table(spark, history):
     assert spark.table(history).count() == 5
 
 
+def test_a_stop_during_the_overwrite_is_completed_without_a_call(spark, service, endpoint, history, monkeypatch):
+    def drop_and_stop(_, table, layout):
+        spark.sql(f"DROP TABLE {table}")
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(result_table, "_overwrite", drop_and_stop)
+        structure_to_table(reports_frame(spark, "3", "4"), history, service.model(), endpoint)
+    calls = service.texts()
+
+    result_table.finish_pending(spark, history)
+
+    assert sorted(row["birads"] for row in spark.table(history).collect()) == ["3", "4"]
+    assert all("dia_processamento=" in file for file in spark.table(history).inputFiles())
+    assert service.texts() == calls
+
+
+def test_the_reserved_names_are_those_that_structuring_adds(spark, small, endpoint, template):
+    reports = reports_frame(spark, "1")
+    added = set(structure_reports(reports, small.recorded_model(), endpoint, template=template).columns)
+    assert added - set(reports.columns) | {result_table.DAY, "tentativas"} == set(result_table.RESULT_COLUMNS)
+
+
 def test_appending_matches_columns_by_name(spark, service, endpoint, table):
     schema = "birads string, setor string, CD_ATENDIMENTO string"
     spark.createDataFrame([("2", "mama", "antigo")], schema).write.saveAsTable(table)
