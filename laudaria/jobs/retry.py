@@ -4,23 +4,18 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions import documents
-from laudaria.functions.nested import constant
-from laudaria.functions.times import utc_hour
+from laudaria.functions.text import is_blank, sql_name
 from laudaria.models.recorded import NO_CALL_MESSAGE, NO_CALL_TYPE
 from laudaria.models.requests import Endpoint, Model
 from laudaria.operators.calls import judge_calls
 from laudaria.operators.structuring import structure_reports, with_text
-from laudaria.plans.skew import first_per_key, with_total_before
+from laudaria.plans.skew import look_up, look_up_salted, narrow_to
 from laudaria.plans.workspace import materialize
-
-# A replay makes this many attempts one per pass. Each later pass covers `_GROWTH` times as many as
-# the one before, so that a visit with a million logged calls cannot cause a million passes.
-SINGLE_ATTEMPTS = 8
-_GROWTH = 16
+from laudaria.template import Template
 
 
 def settle(pending: DataFrame, attempt: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
@@ -33,86 +28,87 @@ def settle(pending: DataFrame, attempt: Callable[[DataFrame, int], DataFrame]) -
     for number in count(1):
         outcomes = materialize(attempt(pending, number), "retry")
         settled.append(outcomes.where(~F.col("_again")).drop("_again"))
-        pending = outcomes.where("_again").select(pending.columns)
+        pending = outcomes.where("_again").select(*map(sql_name, pending.columns))
         if pending.isEmpty():
             break
     return reduce(DataFrame.unionByName, settled)
 
 
 def retry_with_fallback(
-    reports: DataFrame, model: Model, endpoints: Sequence[Endpoint], attempts_each: int = 2
+    reports: DataFrame,
+    model: Model,
+    endpoints: Sequence[Endpoint],
+    attempts_each: int = 2,
+    template: Template | None = None,
 ) -> DataFrame:
-    """Structure the non-blank reports, giving each endpoint in turn `attempts_each` tries.
+    """Structure the reports, giving each endpoint in turn `attempts_each` tries at those that fail.
 
-    Returns each report's last result row and its number of `tentativas`.
+    Returns each report's last result row and its number of `tentativas`, which is 0 for a blank one.
     """
     schedule = [endpoint for endpoint in endpoints for _ in range(attempts_each)]
     if not schedule:
         raise ValueError("At least one endpoint and one attempt are needed")
+    asked = ~is_blank(F.col("ds_laudo_medico"))
 
     def attempt(pending: DataFrame, number: int) -> DataFrame:
-        again = ~F.col("processamento_sucesso") & F.lit(number < len(schedule))
-        results = structure_reports(pending, model, schedule[number - 1])
-        return results.withColumns({"tentativas": F.lit(number), "_again": again})
+        again = asked & ~F.col("processamento_sucesso") & F.lit(number < len(schedule))
+        results = structure_reports(pending, model, schedule[number - 1], template=template)
+        return results.withColumns({"tentativas": F.when(asked, number).otherwise(0), "_again": again})
 
-    return settle(with_text(reports), attempt)
+    return settle(reports, attempt)
 
 
 def replay_retries(reports: DataFrame, calls: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     """Settle each visit that has text, taking its attempts from a call log.
 
     A visit's attempts are its calls to the models of `endpoints`, by `prioridade` and then in time
-    order. Gives the attempts made up to the first success, and the last one's outcome.
+    order. Gives the attempts made up to the first success, and the last one's outcome. There is one
+    pass per priority, however many calls a visit has, and it reads only the replies of failing visits.
     """
-    attempts = materialize(_numbered_attempts(calls, endpoints), "attempts")
-    available = attempts.groupBy("cd_atendimento").agg(F.count("*").alias("_available"))
-    visits = with_text(reports).select("cd_atendimento").distinct()
-    number, success = F.col("tentativas"), F.col("sucesso")
-
-    def attempt(pending: DataFrame, this_pass: int) -> DataFrame:
-        due = attempts.where(F.col("_pass") == this_pass)
-        first_success_or_last = [~success, F.when(success, number).otherwise(-number)]
-        outcome = ["tentativas", "sucesso", "modelo", "erro", "birads"]
-        made = first_per_key(due, ["cd_atendimento"], first_success_or_last, outcome)
-        never_called = F.when(number.isNull(), f"{NO_CALL_TYPE}: {NO_CALL_MESSAGE}")
-        return (
-            pending.join(made, "cd_atendimento", "left")
-            .withColumn("erro", never_called.otherwise(F.col("erro")))
-            .fillna({"tentativas": 0, "sucesso": False, "_available": 0})
-            .withColumn("_again", ~success & (number < F.col("_available")))
+    priorities = sorted({endpoint.prioridade for endpoint in endpoints})
+    no_text = F.lit(None).cast("string")
+    untried = {
+        "sucesso": F.lit(False),
+        "modelo": no_text,
+        "erro": F.lit(f"{NO_CALL_TYPE}: {NO_CALL_MESSAGE}"),
+        "birads": no_text,
+    }
+    visits = with_text(reports).select("cd_atendimento").distinct().withColumns({"tentativas": F.lit(0)} | untried)
+
+    def attempt(pending: DataFrame, number: int) -> DataFrame:
+        models = [each.modelo for each in endpoints if each.prioridade == priorities[number - 1]]
+        made = _attempts_made(_calls_of(pending, calls.where(F.col("modelo").isin(models))), list(untried))
+        last = F.coalesce("last", F.struct(*untried))
+        return pending.join(made, "cd_atendimento", "left").select(
+            "cd_atendimento",
+            (F.col("tentativas") + F.zeroifnull("made")).cast("int").alias("tentativas"),
+            *(last[name].alias(name) for name in untried),
+            (~last["sucesso"] & F.lit(number < len(priorities))).alias("_again"),
         )
 
-    return settle(visits.join(available, "cd_atendimento", "left"), attempt).drop("_available")
-
-
-def _numbered_attempts(calls: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """Each distinct call's outcome, its number among the visit's attempts, and its pass."""
-    priorities = {endpoint.modelo: endpoint.prioridade for endpoint in endpoints}
-    known = calls.where(F.col("modelo").isin(list(priorities)))
-    outcomes = judge_calls(known, [documents.ASSESSMENT]).select(
-        "cd_atendimento",
-        constant(priorities, "map<string, int>")[F.col("modelo")].alias("prioridade"),
-        utc_hour(F.col("dt_chamada")).alias("hour"),
-        "dt_chamada",
-        "id_chamada",
-        "sucesso",
-        "modelo",
-        "erro",
-        documents.birads(F.col("documento")).alias("birads"),
-    )
-    numbered = with_total_before(
-        materialize(outcomes.distinct(), "outcomes"),
-        "earlier",
-        F.lit(1),
-        keys=["cd_atendimento"],
-        blocks={"prioridade": F.asc("prioridade"), "hour": F.asc("hour")},
-        order=["dt_chamada", "id_chamada"],
-    )
-    number = (F.col("earlier") + 1).cast("int")
-    return numbered.withColumns({"tentativas": number, "_pass": _pass_of(number)})
+    return settle(visits, attempt) if priorities else visits
 
 
-def _pass_of(attempt: Column) -> Column:
-    """Beyond the single attempts, one more pass for each digit of the excess in base `_GROWTH`."""
-    later_passes = F.length(F.conv((attempt - SINGLE_ATTEMPTS).cast("string"), 10, _GROWTH))
-    return F.when(attempt <= SINGLE_ATTEMPTS, attempt).otherwise(SINGLE_ATTEMPTS + later_passes)
+def _calls_of(visits: DataFrame, calls: DataFrame) -> DataFrame:
+    """The calls of these visits, with those of a busy one spread over the tasks."""
+    narrowed = narrow_to(calls, visits, "cd_atendimento")
+    if narrowed is not calls:
+        return narrowed
+    return look_up_salted(calls, visits.select("cd_atendimento"), ["cd_atendimento"], "semi")
+
+
+def _attempts_made(calls: DataFrame, outcome: Sequence[str]) -> DataFrame:
+    """Per visit: how many distinct calls were `made` up to the first success, and the `last` one's outcome."""
+    turn = F.col("turn")
+    judged = judge_calls(calls, [documents.ASSESSMENT]).withColumn("birads", documents.birads(F.col("documento")))
+    saved = materialize(
+        judged.select("cd_atendimento", F.struct("dt_chamada", "id_chamada").alias("turn"), *outcome), "attempts"
+    )
+    successes = saved.where("sucesso").groupBy("cd_atendimento").agg(F.min(turn).alias("settled"))
+    return (
+        look_up(saved, successes, ["cd_atendimento"])
+        .where(F.col("settled").isNull() | (turn <= F.col("settled")))
+        .distinct()
+        .groupBy("cd_atendimento")
+        .agg(F.count("*").alias("made"), F.max_by(F.struct(*outcome), turn).alias("last"))
+    )

@@ -31,12 +31,17 @@ def standard_variants(endpoints: Iterable[Endpoint]) -> dict[str, Endpoint]:
 
 
 def run_trial(
-    reports: DataFrame, reviews: DataFrame, model: Model, variants: Mapping[str, Endpoint]
+    reports: DataFrame, reviews: DataFrame, model: Model, variants: Mapping[str, Endpoint], replayed: bool = False
 ) -> DataFrame:
     """Send each reviewed report under every variant, and score the variants, best first.
 
-    An unreadable reply counts as a wrong category. A call that raised says nothing about the
-    setup, so it counts among the `laudos` sent but not among the scored `pares`.
+    An unreadable reply counts as a wrong category. A call that raised says nothing about the setup.
+    So that raising on hard reports gains nothing, the scored `pares` are only the reports that all
+    variants answered; a variant that answered none is left unscored. `cobertura` is the share of the
+    `laudos` that a variant answered, and breaks ties.
+
+    `replayed` answers come from runs that gave each model other reports. Each variant is then
+    scored on its own, which is a weaker comparison, and the rows are marked `reproduzido`.
     """
     variant, text = F.col("variante"), F.col("ds_laudo_medico")
     cases = materialize(with_text(labelled_texts(reports, reviews)), "trial-cases")
@@ -47,6 +52,7 @@ def run_trial(
     answered = model.answer(cases.withColumn("variante", F.explode(F.lit(list(variants)))), request)
     outcomes = unpack_once(answered, read_reply(F.col("_call"), [documents.ASSESSMENT])).select(
         "variante",
+        "cd_atendimento",
         "birads_medico",
         documents.birads(F.col("documento")).alias("birads"),
         "sucesso",
@@ -56,8 +62,17 @@ def run_trial(
     saved = materialize(outcomes, "trial")
     volumes = saved.groupBy("variante").agg(
         F.count("*").alias("laudos"),
+        F.avg(F.col("replied").cast("int")).alias("cobertura"),
         F.count_if("sucesso").alias("sucessos"),
         F.avg("tempo_s").alias("tempo_medio_s"),
     )
-    scores = agreement_scores(saved.where("replied"), "variante")
-    return volumes.join(scores, "variante", "left").orderBy(F.desc_nulls_last("kappa"), "variante")
+    pairs = saved.where("replied")
+    if not replayed:
+        contenders = pairs.select("variante").distinct().count()
+        by_all = pairs.groupBy("cd_atendimento").count().where(F.col("count") == contenders)
+        pairs = pairs.join(by_all, "cd_atendimento", "semi")
+    return (
+        volumes.join(agreement_scores(pairs, "variante"), "variante", "left")
+        .withColumn("reproduzido", F.lit(replayed))
+        .orderBy(F.desc_nulls_last("kappa"), F.desc("cobertura"), "variante")
+    )

@@ -5,6 +5,7 @@ import os
 import time
 import urllib.request
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
 from http import HTTPStatus
 from urllib.error import HTTPError
 
@@ -13,27 +14,31 @@ TOKEN_VARIABLE = "LAUDARIA_MODEL_TOKEN"
 _BUSY = (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
 
 
+class ServiceBusy(Exception):
+    """The service turned a request away for now, perhaps saying how many seconds to wait."""
+
+    def __init__(self, message: str, retry_after: float | None = None):
+        super().__init__(message)
+        self.retry_after = retry_after
+
+
 @dataclass(frozen=True)
 class ChatClient:
-    """Posts a request to `url` and returns the text of the first choice.
+    """Posts a request to `url`, once, and returns the text of the first choice.
 
     A bearer token is read from the executor's environment, so it never enters a plan or a log.
-    When the service says it is busy, the call is repeated after each of the `pauses`, in seconds.
     """
 
     url: str
     timeout: float = 120.0
-    pauses: tuple[float, ...] = (1.0, 4.0, 16.0)
 
     def __call__(self, **request: object) -> str | None:
-        for pause in self.pauses:
-            try:
-                return self._post(request)
-            except HTTPError as error:
-                if error.code not in _BUSY:
-                    raise
-            time.sleep(pause)
-        return self._post(request)
+        try:
+            return self._post(request)
+        except HTTPError as error:
+            if error.code in _BUSY:
+                raise ServiceBusy(str(error), _seconds_until(error.headers.get("Retry-After", ""))) from error
+            raise
 
     def _post(self, request: dict) -> str | None:
         post = urllib.request.Request(
@@ -43,3 +48,11 @@ class ChatClient:
             post.add_unredirected_header("Authorization", f"Bearer {token}")
         with urllib.request.urlopen(post, timeout=self.timeout) as response:
             return json.load(response)["choices"][0]["message"]["content"]
+
+
+def _seconds_until(retry_after: str) -> float | None:
+    """A Retry-After header, which holds seconds or a date, as seconds from now."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    moment = parsedate_tz(retry_after)
+    return moment and max(mktime_tz(moment) - time.time(), 0.0)

@@ -1,5 +1,6 @@
 """A model behind a service, called from the executors within the service's rate limit."""
 
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -11,12 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laudaria.models.chat_client import ChatClient
+from laudaria.models.chat_client import ChatClient, ServiceBusy
 from laudaria.models.requests import CALL_TYPE
+from laudaria.plans.evaluation import spread
+from laudaria.plans.shipping import ship_library
+from laudaria.plans.workspace import new_folder
 
 # Takes the keywords `messages`, `model`, `temperature` and `max_tokens`, and returns the reply.
 Client = Callable[..., str | None]
 
+# A row fails, to be reprocessed later, if the service asks for a longer wait than this.
+_LONGEST_WAIT_SECONDS = 600
+
 _CALL_ARROW_TYPE = pa.struct(
     {
         "resposta": pa.string(),
@@ -31,36 +38,54 @@ _CALL_ARROW_TYPE = pa.struct(
 class HostedModel:
     """Sends each request through a client that `connect` makes once per task.
 
-    Calls wait on the network, not on bytes, so the rows are dealt out evenly to `tasks` tasks of
-    `threads` threads each. Every task keeps to its share of `requests_per_minute`, so together they
-    keep to the limit without talking to each other. A retried task calls again: calls are made at
-    least once, results are kept exactly once. Leave speculative execution off.
+    Calls wait on the network, not on bytes, so the rows go through in waves of `tasks` tasks with
+    `threads` threads and about `calls_per_task` rows each. Every task keeps to its share of
+    `requests_per_minute`, so together they keep to the limit without talking to each other. A request
+    that a busy service turns away is repeated after each of the `pauses`, in seconds, or when the
+    service says; repeats count against the limit.
+
+    Each wave's raw replies are saved, so a lost task repeats only its own calls, and reading the
+    replies is not tied to `tasks`. Calls are made at least once and results are kept exactly once.
+    Leave speculative execution off.
     """
 
     connect: Callable[[], Client]
     requests_per_minute: float | None = None
     tasks: int = 8
     threads: int = 4
+    calls_per_task: int = 2_000
+    pauses: tuple[float, ...] = (1.0, 4.0, 16.0)
 
     def __post_init__(self) -> None:
         limit = self.requests_per_minute
-        if self.tasks < 1 or self.threads < 1 or (limit is not None and limit <= 0):
-            raise ValueError("tasks, threads and requests_per_minute must be positive")
+        if min(self.tasks, self.threads, self.calls_per_task) < 1 or (limit is not None and limit <= 0):
+            raise ValueError("tasks, threads, calls_per_task and requests_per_minute must be positive")
 
     def answer(self, rows: DataFrame, request: Column) -> DataFrame:
-        """See `Model.answer`."""
+        """See `Model.answer`. All calls are made before this returns."""
 
         @F.arrow_udf(CALL_TYPE)
         def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            limit = self.requests_per_minute
-            caller = _Caller(self.connect(), 60 * self.tasks / limit if limit else 0.0)
+            caller = Caller(self)
             with ThreadPoolExecutor(self.threads) as pool:
                 for requests in batches:
                     yield pa.array(list(pool.map(caller, requests.to_pylist())), _CALL_ARROW_TYPE)
-
+            # The next wave must not start inside this task's last slot.
+            caller.wait_for_turn()
+
+        spark = rows.sparkSession
+        ship_library(spark)
+        folder = new_folder(spark, "calls")
+        waves = max(math.ceil(rows.count() / (self.tasks * self.calls_per_task)), 1)
+        dealt = rows.repartition(waves).withColumn("_wave", F.spark_partition_id())
+        dealt.write.parquet(f"{folder}/asked", partitionBy="_wave")
+        asked = spark.read.schema(dealt.schema).parquet(f"{folder}/asked")
         # Spark may evaluate a deterministic function more than once, and each call is paid for.
         call_once = call_model.asNondeterministic()
-        return rows.repartition(self.tasks).withColumn("_call", call_once(request))
+        for wave in range(waves):
+            own = asked.where(F.col("_wave") == wave).drop("_wave").repartition(self.tasks)
+            own.withColumn("_call", call_once(request)).write.parquet(f"{folder}/answered/_wave={wave}")
+        return spread(spark.read.parquet(f"{folder}/answered").drop("_wave"))
 
 
 def configured_service(spark: SparkSession) -> HostedModel | None:
@@ -77,44 +102,63 @@ def configured_service(spark: SparkSession) -> HostedModel | None:
         float(limit) if limit else None,
         int(setting("tasks") or HostedModel.tasks),
         int(setting("threads") or HostedModel.threads),
+        int(setting("callsPerTask") or HostedModel.calls_per_task),
     )
 
 
-class _Caller:
-    """Makes one task's calls, from any number of threads, at least `interval` seconds apart."""
+class Caller:
+    """Makes one task's calls, from any number of threads, within the task's share of the limit."""
 
-    def __init__(self, client: Client, interval: float) -> None:
-        self._client = client
-        self._interval = interval
+    def __init__(self, model: HostedModel) -> None:
+        limit = model.requests_per_minute
+        self._model, self._client = model, None
+        self._interval = 60 * model.tasks / limit if limit else 0.0
         self._next_start = time.monotonic()
         self._lock = threading.Lock()
 
     def __call__(self, request: dict) -> dict:
         if request["mensagem_usuario"] is None:
             return {}
-        self._wait_for_turn()
+        self.wait_for_turn()
         started = time.monotonic()
         try:
-            reply = self._client(
-                messages=[
-                    {"role": "system", "content": request["mensagem_sistema"]},
-                    {"role": "user", "content": request["mensagem_usuario"]},
-                ],
-                model=request["modelo"],
-                temperature=request["temperatura"],
-                max_tokens=request["max_tokens"],
-            )
+            reply = self._ask_patiently(request)
             outcome = {"resposta": None if reply is None else _storable(reply)}
         except Exception as error:
             outcome = {"erro_tipo": type(error).__name__, "erro_mensagem": _storable(str(error))}
         return outcome | {"tempo_s": time.monotonic() - started}
 
-    def _wait_for_turn(self) -> None:
+    def wait_for_turn(self, at_least: float = 0.0) -> None:
+        """Take the next free slot that is `at_least` seconds away; later requests queue behind it."""
         with self._lock:
-            start = max(self._next_start, time.monotonic())
+            start = max(self._next_start, time.monotonic() + at_least)
             self._next_start = start + self._interval
         time.sleep(max(0.0, start - time.monotonic()))
 
+    def _ask_patiently(self, request: dict) -> str | None:
+        for pause in self._model.pauses:
+            try:
+                return self._ask(request)
+            except ServiceBusy as busy:
+                if (busy.retry_after or 0) > _LONGEST_WAIT_SECONDS:
+                    raise
+                self.wait_for_turn(pause if busy.retry_after is None else busy.retry_after)
+        return self._ask(request)
+
+    def _ask(self, request: dict) -> str | None:
+        # Connecting is part of the call, so that its failure is a row's and the next row tries again.
+        with self._lock:
+            self._client = self._client or self._model.connect()
+        return self._client(
+            messages=[
+                {"role": "system", "content": request["mensagem_sistema"]},
+                {"role": "user", "content": request["mensagem_usuario"]},
+            ],
+            model=request["modelo"],
+            temperature=request["temperatura"],
+            max_tokens=request["max_tokens"],
+        )
+
 
 def _storable(text: str) -> str:
     """Text that UTF-8 can hold; a reply cut off at the token limit may end in half an emoji."""

@@ -6,10 +6,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laudaria.functions.replies import INVALID_JSON, NO_JSON
 from laudaria.models.requests import CALL_TYPE
-from laudaria.plans.skew import first_per_key, look_up_salted, narrow_to
+from laudaria.plans.skew import first_per_key, look_up_salted, narrow_to, profile_keys
 
 NO_CALL_TYPE, NO_CALL_MESSAGE = "LookupError", "sem resposta"
+_UNKNOWN_ERROR = "Exception"
 
 
 def logged_call() -> Column:
@@ -30,7 +32,14 @@ class RecordedModel:
 
     @classmethod
     def from_results(cls, results: DataFrame) -> Self:
-        """Replay the documents of a result table, for runs whose raw replies were not kept."""
+        """Replay the documents of a result table, for runs whose raw replies were not kept.
+
+        A failure replays as an empty reply if its message says the reply was unreadable, and else
+        as the exception that the message names.
+        """
+        error = F.coalesce("erro_processamento", F.lit(_UNKNOWN_ERROR))
+        unreadable = (error == NO_JSON) | error.startswith(INVALID_JSON.partition(":")[0])
+        raised = F.when(~F.col("processamento_sucesso") & ~unreadable, F.split(error, ": ", 2))
         return cls(
             results.select(
                 F.xxhash64("laudo_estruturado", "tempo_processamento_s").alias("id_chamada"),
@@ -39,18 +48,20 @@ class RecordedModel:
                 F.col("dt_processamento").alias("dt_chamada"),
                 F.col("tempo_processamento_s").alias("tempo_s"),
                 F.when(F.col("processamento_sucesso"), F.col("laudo_estruturado")).alias("resposta"),
-                F.lit(None).cast("string").alias("erro_tipo"),
-                F.lit(None).cast("string").alias("erro_mensagem"),
+                F.get(raised, 0).alias("erro_tipo"),
+                F.get(raised, 1).alias("erro_mensagem"),
             )
         )
 
     def answer(self, rows: DataFrame, request: Column) -> DataFrame:
         """See `Model.answer`; `rows` must have `cd_atendimento`."""
         keys = ["cd_atendimento", "_model"]
-        calls = narrow_to(self.calls, rows, "cd_atendimento")
+        visits = profile_keys(rows, "cd_atendimento")
+        calls = narrow_to(self.calls, rows, "cd_atendimento", visits)
         log = calls.withColumns({"_model": F.col("modelo"), "_call": logged_call()})
         first_calls = first_per_key(log, keys, ["dt_chamada", "id_chamada"], ["_call"])
         no_call = F.struct(*map(F.lit, (None, NO_CALL_TYPE, NO_CALL_MESSAGE, None))).cast(CALL_TYPE)
         outcome = F.when(request["mensagem_usuario"].isNotNull(), F.coalesce("_call", no_call))
         asked = rows.withColumn("_model", request["modelo"])
-        return look_up_salted(asked, first_calls, keys).withColumn("_call", outcome).drop("_model")
+        found = look_up_salted(asked, first_calls, keys, profile=visits)
+        return found.withColumn("_call", outcome).drop("_model")

@@ -1,28 +1,49 @@
 """One model call for all rows that make the same request."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laudaria.functions.replies import read_reply
 from laudaria.models.requests import Model
-from laudaria.plans.skew import first_per_key, look_up_salted
+from laudaria.plans.skew import first_per_key, look_up, look_up_salted
 from laudaria.plans.workspace import materialize
 
+_ASKER = ("_request", "cd_atendimento")
+
 
 @dataclass(frozen=True)
 class SharedCalls:
-    """Asks `model` once per distinct request and gives all its rows that outcome.
+    """Asks `model` once per distinct request and gives all its rows the document.
 
     Clinics dictate normal exams from a stock text, so this saves calls and keeps equal reports from
-    getting different documents. The answers are saved at once, so no later failure repeats a call.
+    getting different documents. A failure is not shared. The request is asked again through its
+    next visit, and after `lone_askers` failures through all its remaining visits at once. The
+    answers are saved as they come, so no later failure repeats a call.
     """
 
     model: Model
+    lone_askers: int = 2
 
     def answer(self, rows: DataFrame, request: Column) -> DataFrame:
-        """See `Model.answer`; the row with the lowest `cd_atendimento` asks for the others."""
+        """See `Model.answer`. A row gets the success of its request's lowest visit, else its own failure."""
         keyed = rows.withColumn("_request", F.unhex(F.sha2(F.to_json(request), 256)))
-        askers = first_per_key(keyed, ["_request"], ["cd_atendimento"], rows.columns)
-        answers = self.model.answer(materialize(askers, "askers"), request).select("_request", "_call")
-        return look_up_salted(keyed, materialize(answers, "answers"), ["_request"]).drop("_request")
+        pending, answers = keyed.select(*_ASKER, F.struct("*").alias("_row")), []
+        shareable = request["mensagem_usuario"].isNull() | read_reply(F.col("_call"), [])["sucesso"]
+        for one_per in [["_request"]] * self.lone_askers + [_ASKER]:
+            askers = first_per_key(pending, one_per, ["cd_atendimento"], ["_row"]).select("_row.*")
+            askers = materialize(askers, "askers")
+            if answers and askers.isEmpty():
+                break
+            answered = self.model.answer(askers, request).select(*_ASKER, "_call", shareable.alias("_shared"))
+            answers.append(materialize(answered, "answers"))
+            unsettled = look_up(pending, answers[-1].where("_shared").select("_request"), ["_request"], "anti")
+            pending = look_up(unsettled, answers[-1].where("NOT _shared").select(*_ASKER), _ASKER, "anti")
+
+        every = reduce(DataFrame.union, answers)
+        shared = first_per_key(every.where("_shared"), ["_request"], ["cd_atendimento"], ["_call"])
+        failures = every.where("NOT _shared").select(*_ASKER, F.col("_call").alias("_failure"))
+        found = look_up(look_up_salted(keyed, shared, ["_request"]), failures, _ASKER)
+        return found.withColumn("_call", F.coalesce("_call", "_failure")).drop("_request", "_failure")

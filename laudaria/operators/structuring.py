@@ -38,7 +38,7 @@ def structure_reports(
     """One result row per report: its columns, its document or error, and the document's fields.
 
     Blank reports, exceptions and unreadable replies become failed rows. With a `template` the
-    documents are validated too. Every action on the result asks the model again, so save it first
+    documents are validated too. Every action on the result reads the replies again, so save it first
     and work from the saved table.
     """
     text = F.col("ds_laudo_medico")

@@ -140,11 +140,16 @@ def test_trial_without_a_service_scores_each_model_on_its_first_answers(spark, d
             if row["modelo_llm"] == score["variante"] and (visit := row["cd_atendimento"]) in cases:
                 document = plain_documents.document_of(row) if row["processamento_sucesso"] else {}
                 agrees = plain_documents.birads(document) == labels[visit]["birads_medico"]
-                runs[visit][row["dt_processamento"]].add(agrees)
+                unreadable = (row["erro_processamento"] or "").startswith(("JSON não", "JSONDecodeError"))
+                replied = row["processamento_sucesso"] or unreadable
+                runs[visit][row["dt_processamento"]].add((replied, agrees))
         # Any of a visit's rows in its first run may be taken for the first answer.
         first = [by_time[min(by_time)] for by_time in runs.values()]
-        assert (score["laudos"], score["pares"]) == (len(cases), len(first))
-        assert fmean(map(min, first)) <= score["acuracia"] <= fmean(map(max, first))
+        fewest, most = ([sum(flags) for flags in zip(*map(pick, first))] for pick in (min, max))
+        assert (score["laudos"], score["reproduzido"]) == (len(cases), True)
+        assert score["cobertura"] == pytest.approx(score["pares"] / len(cases))
+        assert fewest[0] <= score["pares"] <= most[0]
+        assert fewest[1] <= round(score["acuracia"] * score["pares"]) <= most[1]
 
 
 def test_trial_sends_reviewed_reports_under_every_variant(spark, service, small):
@@ -161,6 +166,7 @@ def test_trial_sends_reviewed_reports_under_every_variant(spark, service, small)
     requests = service.requests()
     assert len({(r["model"], r["temperature"], str(r["messages"])) for r in requests}) == 18
     assert len(requests) == 18
-    summary = {row["variante"]: (row["laudos"], row["pares"], row["acuracia"]) for row in scores}
-    assert summary["modelo-grande, temperatura 0"] == (3, 3, pytest.approx(2 / 3))
-    assert summary[scores[0]["variante"]] == summary["modelo-rapido"] == (3, 2, 1.0)
+    # The model that raised on the hard report gains nothing by it, and ranks below the one that tried.
+    assert {(row["laudos"], row["pares"], row["acuracia"]) for row in scores} == {(3, 2, 1.0)}
+    ranking = [(row["variante"].partition(",")[0], row["cobertura"]) for row in scores]
+    assert ranking == [("modelo-grande", 1)] * 3 + [("modelo-rapido", pytest.approx(2 / 3))] * 3

@@ -4,16 +4,19 @@ import io
 import itertools
 import json
 import os
+import time
+from collections import Counter
 from unittest import mock
 from urllib.error import HTTPError
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from laudaria.jobs import retry
 from laudaria.jobs.structure import structure_to_table
 from laudaria.models.chat_client import TOKEN_VARIABLE, ChatClient
-from laudaria.models.hosted import HostedModel, configured_service
+from laudaria.models.hosted import Caller, HostedModel, configured_service
 from laudaria.models.instructions import endpoint_for, template_notation
 from laudaria.models.sharing import SharedCalls
 from laudaria.operators.quality import run_stats
@@ -92,6 +95,36 @@ def test_unusable_replies_fail_their_row_only(spark, endpoint):
     assert succeeded == {text: text == "fine" for text in replies}
 
 
+def test_a_failing_connection_fails_rows_and_is_tried_again(spark, endpoint):
+    attempts = []
+
+    def connect():
+        attempts.append(1)
+        if len(attempts) <= 2:
+            raise ConnectionError("sem rede")
+        return lambda **_: "{}"
+
+    results = structure_reports(reports_frame(spark, *"xyz"), HostedModel(connect, tasks=1, threads=1), endpoint)
+
+    assert Counter(row["erro_processamento"] for row in results.collect()) == {"ConnectionError: sem rede": 2, None: 1}
+
+
+def test_a_lost_task_repeats_only_its_share_of_one_wave(spark, service, endpoint):
+    client = service.model().connect()
+
+    def fragile(**request):
+        reply = client(**request)
+        if "\n\n7\n\n" in request["messages"][1]["content"] and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return reply
+
+    model = HostedModel(lambda: fragile, tasks=2, threads=1, calls_per_task=5)
+    results = structure_reports(reports_frame(spark, *map(str, range(40))).coalesce(1), model, endpoint)
+
+    assert results.where("processamento_sucesso").count() == results.count() == 40
+    assert 40 < len(service.requests()) <= 45
+
+
 def test_equal_texts_can_share_a_call(spark, service, endpoint):
     reports = reports_frame(spark, "1", "1", "1", "5", "")
 
@@ -103,6 +136,22 @@ def test_equal_texts_can_share_a_call(spark, service, endpoint):
     assert service.texts() == ["1", "5"]
 
 
+def test_one_failed_call_does_not_fail_the_rows_that_share_it(spark, service, endpoint):
+    client, log = service.model().connect(), service.log
+
+    def fails_once(**request):
+        reply = client(**request)
+        if len(list(log.iterdir())) == 1:
+            raise TimeoutError
+        return reply
+
+    model = SharedCalls(HostedModel(lambda: fails_once, tasks=1))
+    results = structure_reports(reports_frame(spark, *"1" * 20), model, endpoint)
+
+    assert [row["birads"] for row in results.collect()] == ["1"] * 20
+    assert service.texts() == ["1", "1"]
+
+
 def test_retries_ask_only_for_what_still_fails(spark, service, small):
     reports = reports_frame(spark, "3", "falha em modelo-grande", "falha", None)
     endpoints = list(small.endpoints().values())
@@ -114,28 +163,31 @@ def test_retries_ask_only_for_what_still_fails(spark, service, small):
         (1, True, "modelo-grande"),
         (3, True, "modelo-rapido"),
         (4, False, "modelo-rapido"),
+        (0, False, "modelo-grande"),
     ]
     assert service.texts() == ["3", *["falha"] * 4, *["falha em modelo-grande"] * 3]
 
 
-def test_thousands_of_logged_attempts_take_few_passes(spark, endpoint, monkeypatch):
-    calls = spark.range(1, 3001).selectExpr(
+def test_a_burst_is_read_in_one_pass_by_many_tasks_and_later_replies_not_at_all(spark, small, monkeypatch):
+    calls = spark.range(1, 6001, numPartitions=8).selectExpr(
         "id AS id_chamada",
-        "'000' AS cd_atendimento",
-        "'modelo-grande' AS modelo",
-        "timestamp_seconds(id * 60) AS dt_chamada",
+        "if(id = 6000, '001', '000') AS cd_atendimento",
+        "if(id % 2 = 1, 'modelo-grande', 'modelo-rapido') AS modelo",
+        "timestamp_millis(id) AS dt_chamada",
         "1d AS tempo_s",
-        "if(id >= 2500, '{}', 'nada') AS resposta",
+        "if(id >= 4999, '{}', 'nada') AS resposta",
         "string(NULL) AS erro_tipo",
         "string(NULL) AS erro_mensagem",
     )
-    saved = mock.Mock(wraps=retry.materialize)
-    monkeypatch.setattr(retry, "materialize", saved)
+    judge = mock.Mock(wraps=retry.judge_calls)
+    monkeypatch.setattr(retry, "judge_calls", judge)
 
-    settled = retry.replay_retries(reports_frame(spark, "x"), calls, [endpoint])
+    settled = retry.replay_retries(reports_frame(spark, "x", "y"), calls, list(small.endpoints().values()))
 
-    assert settled.select("tentativas", "sucesso").collect() == [(2500, True)]
-    assert [call.args[1] for call in saved.call_args_list].count("retry") == retry.SINGLE_ATTEMPTS + 3
+    assert sorted(settled.select("tentativas", "sucesso").collect()) == [(1, True), (2500, True)]
+    first, second = (call.args[0] for call in judge.call_args_list)
+    assert first.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 3000 / 4
+    assert second.select("cd_atendimento").collect() == [("001",)]
 
 
 def test_the_session_names_the_service(spark):
@@ -151,35 +203,53 @@ def test_limits_must_be_positive():
         HostedModel(dict, requests_per_minute=0)
 
 
-def answer_with(monkeypatch, *statuses):
+REQUEST = {"mensagem_sistema": "s", "mensagem_usuario": "u", "modelo": "m", "temperatura": 0.1, "max_tokens": 5}
+
+
+def answer_with(monkeypatch, *statuses, headers=None):
     posts = []
 
     def urlopen(post, timeout):
         posts.append(post)
+        post.sent = time.monotonic()
         if (status := statuses[len(posts) - 1]) != 200:
-            raise HTTPError(post.full_url, status, "no", {}, None)
+            raise HTTPError(post.full_url, status, "no", headers or {}, None)
         return io.BytesIO(b'{"choices": [{"message": {"content": "{}"}}]}')
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
     return posts
 
 
-def test_chat_client_waits_out_a_busy_service(monkeypatch):
+def caller(**options):
+    return Caller(HostedModel(lambda: ChatClient("https://model.invalid/chat"), tasks=1, **options))
+
+
+def test_a_busy_service_is_waited_out_within_the_rate_limit(monkeypatch):
     posts = answer_with(monkeypatch, 429, 503, 200)
     monkeypatch.setenv(TOKEN_VARIABLE, "made-up")
+    started = time.monotonic()
 
-    reply = ChatClient("https://model.invalid/chat", pauses=(0, 0))(model="m", max_tokens=5)
+    outcome = caller(pauses=(0, 0), requests_per_minute=300)(REQUEST)
 
-    assert reply == "{}"
-    assert json.loads(posts[2].data) == {"model": "m", "max_tokens": 5}
+    assert outcome["resposta"] == "{}"
+    assert posts[1].sent - started >= 0.2 and posts[2].sent - started >= 0.4
+    assert json.loads(posts[2].data).items() >= {"model": "m", "max_tokens": 5}.items()
     assert posts[2].get_header("Authorization") == "Bearer made-up"
 
 
-@pytest.mark.parametrize("statuses", [(401,), (429, 429)])
-def test_chat_client_gives_up(monkeypatch, statuses):
+def test_the_service_may_say_how_long_to_wait(monkeypatch):
+    posts = answer_with(monkeypatch, 429, 200, headers={"Retry-After": "1"})
+    caller(pauses=(0,))(REQUEST)
+    assert posts[1].sent - posts[0].sent >= 1
+
+    answer_with(monkeypatch, 429, headers={"Retry-After": "Fri, 01 Jan 2100 00:00:00 GMT"})
+    assert caller()(REQUEST)["erro_tipo"] == "ServiceBusy"
+
+
+@pytest.mark.parametrize(("statuses", "error"), [((401,), "HTTPError"), ((429, 429), "ServiceBusy")])
+def test_a_caller_gives_up(monkeypatch, statuses, error):
     posts = answer_with(monkeypatch, *statuses)
-    with pytest.raises(HTTPError):
-        ChatClient("https://model.invalid/chat", pauses=(0,))(model="m")
+    assert caller(pauses=(0,))(REQUEST)["erro_tipo"] == error
     assert len(posts) == len(statuses)
 
 
