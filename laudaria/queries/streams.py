@@ -11,9 +11,11 @@ from laudaria.streaming import intake, monitoring
 from laudaria.streaming.runner import backfill
 from laudaria.streaming.structuring import structure_arrivals
 
+REPORTS_PER_BATCH = 2_000
 
-def chunked_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result table made from the waiting reports batch by batch."""
+
+def chunked_run(spark: SparkSession, data_dir: str, batch_rows: int = REPORTS_PER_BATCH) -> DataFrame:
+    """The result table made from the waiting reports, in saved batches of at most `batch_rows`."""
     data = DataFolder(spark, data_dir)
     job = partial(
         structure_arrivals,
@@ -21,7 +23,7 @@ def chunked_run(spark: SparkSession, data_dir: str) -> DataFrame:
         model=data.recorded_model(),
         endpoint=data.endpoint(),
     )
-    return backfill(job, data.table("reports")).select(
+    return backfill(job, data.table("reports"), batch_rows=batch_rows).select(
         "cd_atendimento",
         "dt_recebimento",
         "dt_processamento",

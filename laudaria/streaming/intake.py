@@ -1,94 +1,124 @@
 """Follow arriving reports: the current version of each, and how long it waits for a model."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laudaria.functions.text import is_blank
-from laudaria.functions.times import SECONDS_PER_HOUR, utc_day, utc_hour
+from laudaria.functions.times import SECONDS_PER_HOUR, utc_hour
 from laudaria.operators.structuring import with_text
-from laudaria.plans.skew import greatest_per_key
-from laudaria.streaming.merging import PART, PARTS, merge_batch
-from laudaria.streaming.runner import read_written, run_batches
+from laudaria.plans.skew import greatest_per_key, look_up
+from laudaria.streaming.merging import MergedTable
+from laudaria.streaming.runner import run_batches
 
 _MICROS = 1_000_000
+_HOUR = SECONDS_PER_HOUR * _MICROS
 
-# Visits whose ids differ only in this many final characters share a partition.
-_NEIGHBOUR_DIGITS = 6
+# A visit's arrivals of one clock hour, with the calls of that hour and the next.
+_GROUP = ("cd_atendimento", "hora")
 
 
 def keep_current_reports(reports: DataFrame, folder: str) -> DataFrame:
-    """Keep one row per visit in `<folder>/laudos`: its latest report, preferring one with text.
-
-    Ids are issued in sequence, so partitioning by their leading characters lets a batch rewrite
-    only the few partitions of recent visits. Other ids give the same table with more rewriting.
-    """
-    visit, text = F.col("cd_atendimento"), F.col("ds_laudo_medico")
-    part = F.pmod(F.hash(F.left(visit, F.length(visit) - _NEIGHBOUR_DIGITS)), F.lit(PARTS))
+    """Keep one row per visit in the `MergedTable` `<folder>/laudos`: its latest report, preferring
+    one with text. What a batch writes does not grow with the table."""
     # The remaining columns break ties, so that the order of arrival never matters.
     deciding = ["dt_recebimento", "ds_laudo_medico"]
     order = deciding + [name for name in reports.columns if name not in ("cd_atendimento", *deciding)]
-    table = f"{folder}/laudos"
 
     def current(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumn("_has_text", ~is_blank(text))
-        return greatest_per_key(marked, [PART, "cd_atendimento"], ["_has_text", *order]).drop("_has_text")
+        marked = rows.withColumn("_has_text", ~is_blank(F.col("ds_laudo_medico")))
+        return greatest_per_key(marked, ["cd_atendimento"], ["_has_text", *order]).select(reports.columns)
 
-    run_batches(
-        reports.withColumn(PART, part),
-        lambda batch, number: merge_batch(batch, number, table, current),
-        f"{folder}/checkpoint",
-    )
-    return read_written(reports.sparkSession, table, reports.schema)
+    table = MergedTable(reports.sparkSession, f"{folder}/laudos", reports.schema, current)
+    run_batches(reports, table.add, f"{folder}/checkpoint")
+    return table.read()
 
 
 def track_reply_waits(reports: DataFrame, calls: DataFrame, folder: str) -> DataFrame:
     """Per arrival with text: its visit's calls in the following hour, and the wait for the first.
 
-    Arrivals and calls are kept together in `<folder>/eventos`, partitioned by day, and each batch
-    works out the waits of the days it touches again. A stream-stream join would need a watermark
-    to report unanswered arrivals, and would pair every arrival of a busy visit with every call.
+    Each batch adds its arrivals and calls to `<folder>/eventos`, works out the waits of the visits
+    and hours that it touches, and adds those to `<folder>/esperas`. A stream-stream join would need a
+    watermark to report unanswered arrivals, and would pair every arrival of a busy visit with every call.
     """
     arrivals = with_text(reports).select(
         "cd_atendimento",
-        F.col("dt_recebimento").alias("instante"),
+        F.unix_micros("dt_recebimento").alias("instante"),
         F.lit(None).cast("bigint").alias("id_chamada"),
-        utc_hour(F.col("dt_recebimento")).alias("hora"),
-    )
-    # A call can answer the arrivals of its own clock hour and of the one before.
-    own_hour = utc_hour(F.col("dt_chamada"))
-    hours = F.array(own_hour, F.timestamp_seconds(F.unix_seconds(own_hour) - SECONDS_PER_HOUR))
-    answers = calls.select("cd_atendimento", "dt_chamada", "id_chamada", F.explode(hours))
-    part = F.pmod(F.unix_date(utc_day(F.col("hora"))), F.lit(PARTS))
-    events, table = arrivals.union(answers).withColumn(PART, part), f"{folder}/eventos"
-    run_batches(
-        events,
-        lambda batch, number: merge_batch(batch, number, table, _with_waits),
-        f"{folder}/checkpoint",
-    )
-    return (
-        read_written(reports.sparkSession, table, _with_waits(events).schema)
-        .where(F.col("id_chamada").isNull())
-        .select("cd_atendimento", F.col("instante").alias("dt_recebimento"), "chamadas", "espera_s")
+        F.unix_micros(utc_hour(F.col("dt_recebimento"))).alias("hora"),
     )
+    own_hour = F.unix_micros(utc_hour(F.col("dt_chamada")))
+    hours = F.explode(F.array(own_hour, own_hour - _HOUR))
+    stream = arrivals.union(calls.select("cd_atendimento", F.unix_micros("dt_chamada"), "id_chamada", hours))
+
+    spark = reports.sparkSession
+    events = MergedTable(spark, f"{folder}/eventos", stream.schema, lambda rows: rows.distinct())
+    waits = MergedTable(spark, f"{folder}/esperas", reply_waits(events.changes()).schema, _latest_waits)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        events.add(batch, number)
+        touched = batch.select(*_GROUP)
+        # The range lets the scan skip the files of all other hours.
+        nearby = events.changes().where(F.col("hora").between(*touched.agg(F.min("hora"), F.max("hora")).first()))
+        waits.add(reply_waits(look_up(nearby, touched.distinct(), _GROUP, "semi")), number)
 
+    run_batches(stream, handle, f"{folder}/checkpoint")
+    return waits.read()
 
-def _with_waits(events: DataFrame) -> DataFrame:
-    """The distinct events, with `chamadas` and `espera_s` worked out for the arrivals.
+
+def reply_waits(events: DataFrame) -> DataFrame:
+    """The waits of the arrivals among events that comprise whole groups.
 
     The hour after an arrival is the rest of its clock hour plus the next one up to the same minute
     and second. Both parts are running totals over the time past the hour, so no pairs are formed.
+    They are taken within each second and then across seconds, so a burst spreads over many tasks.
     """
     instant, is_call = F.col("instante"), F.col("id_chamada").isNotNull()
-    in_next_hour = utc_hour(instant) > F.col("hora")
-    past_the_hour = F.pmod(F.unix_micros(instant), F.lit(SECONDS_PER_HOUR * _MICROS))
-    same_hour = Window.partitionBy("cd_atendimento", "hora")
-    stretches = [
-        (F.when(is_call & ~in_next_hour, instant), same_hour.orderBy(past_the_hour.desc())),
-        (F.when(is_call & in_next_hour, instant), same_hour.orderBy(past_the_hour)),
-    ]
-    calls = sum(F.count(called).over(window) for called, window in stretches)
-    earliest = F.coalesce(*(F.min(called).over(window) for called, window in stretches))
-    wait = (F.unix_micros(earliest) - F.unix_micros(instant)) / _MICROS
-    return events.distinct().withColumns(
-        {"chamadas": F.when(~is_call, calls), "espera_s": F.when(~is_call, wait)}
+    in_own_hour = instant < F.col("hora") + _HOUR
+    sides = {"own": is_call & in_own_hour, "next": is_call & ~in_own_hour}
+    block = [*_GROUP, "second"]
+    moments = (
+        events.distinct()
+        .groupBy(*_GROUP, F.pmod(instant, F.lit(_HOUR)).alias("past"))
+        .agg(
+            F.bool_or(~is_call).alias("arrived"),
+            *(F.count_if(calls).alias(side) for side, calls in sides.items()),
+            *(F.min(F.when(calls, instant)).alias(f"first_{side}") for side, calls in sides.items()),
+        )
+        .withColumn("second", F.floor(F.col("past") / _MICROS))
+    )
+    seconds = moments.groupBy(block).agg(
+        *(F.sum(side).alias(side) for side in sides), *(F.min(f"first_{side}").alias(f"first_{side}") for side in sides)
     )
+    near = moments.select(*block, "past", "arrived", _within_reach(block, "past", itself=True).alias("near"))
+    far = seconds.select(*block, _within_reach(_GROUP, "second", itself=False).alias("far"))
+    arrival = F.col("hora") + F.col("past")
+    return (
+        near.where("arrived")
+        .join(far, block)
+        .select(
+            "cd_atendimento",
+            F.timestamp_micros(arrival).alias("dt_recebimento"),
+            (F.col("near.calls") + F.col("far.calls")).alias("chamadas"),
+            ((F.least("near.first", "far.first") - arrival) / _MICROS).alias("espera_s"),
+        )
+    )
+
+
+def _within_reach(group: Sequence[str], time: str, *, itself: bool) -> Column:
+    """The number and the first of the own hour's later calls and the next hour's earlier ones."""
+    stretches = {
+        side: Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
+        for side, order in {"own": F.desc(time), "next": F.asc(time)}.items()
+    }
+    return F.struct(
+        sum(F.zeroifnull(F.sum(side).over(rows)) for side, rows in stretches.items()).alias("calls"),
+        F.least(*(F.min(f"first_{side}").over(rows) for side, rows in stretches.items())).alias("first"),
+    )
+
+
+def _latest_waits(waits: DataFrame) -> DataFrame:
+    """Further calls can only raise an arrival's count and shorten its wait."""
+    latest = F.max("chamadas").alias("chamadas"), F.min("espera_s").alias("espera_s")
+    return waits.groupBy("cd_atendimento", "dt_recebimento").agg(*latest)

@@ -1,37 +1,81 @@
-"""Merge a batch into a partitioned Parquet table."""
+"""A table that takes each batch as a segment of its own, and merges the segments when it is read."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from laudaria.plans.workspace import path_exists
-from laudaria.streaming.runner import read_written
+from laudaria.plans.workspace import locate
 
-# The partition column of a merged table: a number below `PARTS`.
-PART = "parte"
-PARTS = 1024
+# The fewest segments that are worth compacting into one.
+FAN_IN = 8
 
 
-def merge_batch(
-    changes: DataFrame, number: int, table: str, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Rewrite the partitions that `changes` touches as `merge(their stored rows and the changes)`.
+class _Segment(NamedTuple):
+    first: int
+    last: int
+    size: int
 
-    The new content is complete in a staging folder before the table is touched, so a batch that is
-    stopped halfway is finished from there. `merge` must not mind seeing the same change twice.
+
+class MergedTable:
+    """Parquet folders named `lotes-<first>-<last>` by the batches whose changes they hold.
+
+    `merge` reduces any set of changes to the rows that stand. It must give the same whether applied
+    at once or to merged parts. A batch writes only its own changes. The newest segments are
+    compacted, in parallel by key, once together they outweigh the oldest of them, so a row is
+    rewritten a logarithmic number of times. A segment counts only when complete and never changes:
+    a stop loses nothing and readers are never disturbed. Segments whose batches a wider one covers
+    are no longer read and may be expired. A table must have one writer at a time.
     """
-    spark = changes.sparkSession
-    staging = f"{table}-staging"
-    staged = f"{staging}/lote={number}"
-    if not (path_exists(spark, staged) and path_exists(spark, f"{staging}/_SUCCESS")):
-        # At most `PARTS` numbers.
-        touched = [row[PART] for row in changes.select(PART).distinct().collect()]
-        if not touched:
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]
+    ):
+        self._spark, self._folder, self._schema, self._merge = spark, folder, schema, merge
+        self._segments = self._live_segments()
+
+    def changes(self) -> DataFrame:
+        """The rows of all segments, not yet merged with each other."""
+        return self._rows(self._segments)
+
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        return self._merge(self.changes())
+
+    def add(self, changes: DataFrame, number: int) -> None:
+        """Store the changes of batch `number`, unless that was done before a stop."""
+        if self._segments and number <= self._segments[-1].last:
             return
-        stored = read_written(spark, table, changes.schema).where(F.col(PART).isin(touched))
-        merged = merge(stored.unionByName(changes)).withColumn("lote", F.lit(number))
-        writer = merged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(staging, mode="overwrite", partitionBy="lote")
-    writer = spark.read.parquet(staged).hint("rebalance", PART).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", PART)
+        self._segments.append(self._write(changes, number, number))
+        for start in range(len(self._segments) - FAN_IN + 1):
+            oldest, *newer = self._segments[start:]
+            if oldest.size <= sum(segment.size for segment in newer):
+                self._segments[start:] = [self._write(self._rows([oldest, *newer]), oldest.first, number)]
+                break
+
+    def _path(self, first: int | str, last: int | str) -> str:
+        return f"{self._folder}/lotes-{first}-{last}"
+
+    def _rows(self, segments: list[_Segment]) -> DataFrame:
+        if not segments:
+            return self._spark.range(0).select().to(self._schema.toNullable())
+        return self._spark.read.schema(self._schema).parquet(*(self._path(*each[:2]) for each in segments))
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Segment:
+        self._merge(rows).write.parquet(self._path(first, last), mode="overwrite")
+        return self._segment(first, last)
+
+    def _segment(self, first: int, last: int) -> _Segment:
+        files, location = locate(self._spark, self._path(first, last))
+        return _Segment(first, last, files.getContentSummary(location).getLength())
+
+    def _live_segments(self) -> list[_Segment]:
+        files, pattern = locate(self._spark, f"{self._path('*', '*')}/_SUCCESS")
+        names = (status.getPath().getParent().getName() for status in files.globStatus(pattern) or [])
+        spans = [tuple(map(int, name.split("-")[1:])) for name in names]
+        live = []
+        for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if not live or first > live[-1].last:
+                live.append(self._segment(first, last))
+        return live

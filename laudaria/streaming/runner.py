@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laudaria.plans.evaluation import spread
 from laudaria.plans.workspace import new_folder, path_exists
 from laudaria.session import unless_set
 from laudaria.sources.tables import read_arrivals
 
+BATCH_ROWS = 10_000_000
+
 # State that never expires belongs on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,26 +74,25 @@ def read_written(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(folder).select(schema.names)
 
 
-def backfill(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+def backfill(job: Callable[..., DataFrame], *tables: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Feed stored tables to `job(*streams, folder)` and return the job's final result.
 
-    The rows arrive unchanged but out of order, in three deliveries. The job ends after the first
-    and is started again for the other two, as it would be from one scheduled run to the next.
+    The rows arrive unchanged but out of order, in two deliveries. The job ends after the first and
+    is started again for the second, as it would be from one scheduled run to the next. A batch
+    takes at most `batch_rows` rows of each table, in a file for each core.
     """
+    if batch_rows < 1:
+        raise ValueError("batch_rows must be positive")
     spark = tables[0].sparkSession
     folder = new_folder(spark, "stream")
-    inboxes = [new_folder(spark, "inbox") for _ in tables]
-    streams = []
-    for table, inbox in zip(tables, inboxes):
-        _delivery(table, 0).write.parquet(inbox)
-        files = spark.read.schema(table.schema).parquet(inbox).inputFiles()
-        streams.append(read_arrivals(spark, inbox, table.schema, files_per_batch=len(files)))
-    job(*streams, folder)
-    for table, inbox in zip(tables, inboxes):
-        _delivery(table, 1).union(_delivery(table, 2)).write.parquet(inbox, mode="append")
-    return job(*streams, folder)
-
-
-def _delivery(table: DataFrame, number: int) -> DataFrame:
-    """One of three parts that together are the table, however it is split when each is read."""
-    return spread(table.where(F.pmod(F.xxhash64(*table.columns), F.lit(3)) == number))
+    inboxes = {new_folder(spark, "inbox"): table for table in tables}
+    files = min(spark.sparkContext.defaultParallelism, batch_rows)
+    # Even a table that would fit one batch is cut finely enough to keep most cores busy.
+    file_rows = {inbox: max(min(batch_rows, table.count()) // files, 1) for inbox, table in inboxes.items()}
+    for is_early in (True, False):
+        for inbox, table in inboxes.items():
+            # The two parts together are the table, however it is split when each is read.
+            delivery = table.where((F.pmod(F.xxhash64(*table.columns), F.lit(3)) == 0) == is_early)
+            delivery.write.option("maxRecordsPerFile", file_rows[inbox]).parquet(inbox, mode="append")
+        result = job(*(read_arrivals(spark, inbox, table.schema, files) for inbox, table in inboxes.items()), folder)
+    return result

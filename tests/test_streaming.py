@@ -1,13 +1,20 @@
 """Stops in the middle of a batch, and late rows. All rows here are made up for the tests."""
 
+from collections import Counter
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from laudaria.queries import streams
+from laudaria.session import unless_set
 from laudaria.sources.tables import SCHEMAS, read_arrivals
-from laudaria.streaming import intake, monitoring, structuring
+from laudaria.streaming import intake, merging, monitoring, structuring
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.fakes import document
 
 NOON = datetime(2025, 7, 1, 12, tzinfo=UTC)
@@ -93,29 +100,87 @@ def test_a_call_counts_once_across_batches_and_stops(spark, tmp_path, monkeypatc
     assert [row[2:] for row in job().orderBy("hora").collect()] == [(2, 1, 0, 2, 2), (1, 1, 0, 2, 2)]
 
 
-@pytest.mark.parametrize("last_write", ["laudos-staging", "laudos"])
-def test_an_interrupted_merge_loses_no_update(spark, tmp_path, monkeypatch, last_write):
+@pytest.mark.parametrize("completed", [True, False])
+def test_an_interrupted_merge_loses_no_update(spark, tmp_path, monkeypatch, completed):
     inbox, folder = Inbox(spark, tmp_path / "in", REPORTS), tmp_path / "job"
     later, earlier = NOON + timedelta(hours=1), NOON - timedelta(hours=1)
 
     def job():
         return intake.keep_current_reports(inbox.stream, str(folder))
 
+    def write_half_a_file(_, path, **options):
+        Path(path).mkdir()
+        Path(path, "part-0.parquet").write_text("cut off")
+
     inbox.deliver(*((visit, "original", NOON) for visit in "abcd"))
     job()
     inbox.deliver(("a", "novo", later), ("b", " ", later), ("c", "velho", earlier), ("e", "", NOON))
-    stop_after(
-        monkeypatch, DataFrameWriter, "parquet", job, when=lambda *given: given[1].endswith(last_write)
-    )
-    if last_write == "laudos-staging":
-        # The stop came after the partition's old files had gone and before the new ones were in.
-        (partition,) = (folder / "laudos").glob("parte=*")
-        spark.createDataFrame([], REPORTS).write.parquet(str(partition), "overwrite")
+    with monkeypatch.context() as patch:
+        if not completed:
+            patch.setattr(DataFrameWriter, "parquet", write_half_a_file)
+        stop_after(monkeypatch, DataFrameWriter, "parquet", job)
 
     texts = [row["ds_laudo_medico"] for row in job().orderBy("cd_atendimento").collect()]
     assert texts == ["novo", "original", "original", "original", ""]
 
 
+def test_a_one_row_batch_writes_little_however_large_the_tables_are(spark, tmp_path):
+    reports = Inbox(spark, tmp_path / "reports", REPORTS)
+    calls = Inbox(spark, tmp_path / "calls", SCHEMAS["model_replies"])
+
+    def run():
+        current = intake.keep_current_reports(reports.stream, str(tmp_path / "jobs/current"))
+        waits = intake.track_reply_waits(reports.stream, calls.stream, str(tmp_path / "jobs/waits"))
+        written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("jobs/*/*/lotes-*/*.parquet"))
+        return current.count(), waits.count(), written
+
+    reports.deliver(*((str(visit), "x", NOON) for visit in range(5000)))
+    assert run() == (5000, 5000, 3 * 5000)
+    reports.deliver(("novo", "x", NOON))
+    assert run() == (5001, 5001, 3 * 5001)
+
+
+def test_small_segments_are_compacted_without_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "FAN_IN", 3)
+
+    def opened():
+        return merging.MergedTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct())
+
+    opened().add(spark.range(50_000), 0)
+    for number in [1, 2, 3, 3, 4]:
+        opened().add(spark.range(-number, 1), number)
+
+    assert {Path(file).parent.name for file in opened().changes().inputFiles()} == {
+        "lotes-0-0",
+        "lotes-1-3",
+        "lotes-4-4",
+    }
+    assert opened().read().count() == 50_004
+
+
+def test_a_burst_of_one_visit_in_one_hour_spreads_over_the_tasks(spark):
+    events = spark.range(7200).selectExpr(
+        "'a' AS cd_atendimento", "id * 500000 AS instante", "if(id % 2 = 1, id, NULL) AS id_chamada", "0L AS hora"
+    )
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with unless_set(spark, as_if_large):
+        waits = intake.reply_waits(events).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted((row["chamadas"], row["espera_s"]) for row in waits) == [(n, 0.5) for n in range(1, 3601)]
+    assert max(Counter(row["task"] for row in waits).values()) < len(waits) / 3
+
+
+def test_the_batch_size_changes_only_the_number_of_batches(spark, small):
+    small_batches, large_batches = (streams.chunked_run(spark, small.path, size) for size in (12, 1000))
+
+    sizes = [
+        [count for _, count in run.groupBy("dt_processamento").count().collect()]
+        for run in (small_batches, large_batches)
+    ]
+    assert max(sizes[0]) <= 12 < max(sizes[1]) and len(sizes[0]) > len(sizes[1])
+    assert_same_rows(*(rows_of(run.drop("dt_processamento")) for run in (small_batches, large_batches)))
+
+
 def test_waits_cross_midnight_and_include_both_ends(spark, tmp_path):
     reports = Inbox(spark, tmp_path / "reports", REPORTS)
     calls = Inbox(spark, tmp_path / "calls", SCHEMAS["model_replies"])
