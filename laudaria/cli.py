@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from laudaria.jobs import deliver, structure
+from laudaria.jobs import batches, curate, deliver, retry, structure
 from laudaria.models.hosted import configured_service
 from laudaria.models.instructions import endpoint_for
 from laudaria.models.requests import Endpoint
@@ -18,6 +18,7 @@ from laudaria.queries.catalog import all_queries
 from laudaria.queries.folder import DEFAULT_MODEL, DataFolder
 from laudaria.session import start_session
 from laudaria.sources.csv_exports import with_extra_columns
+from laudaria.sources.result_table import finish_pending, save_results
 from laudaria.streaming.structuring import structure_csv_arrivals
 from laudaria.template import Template
 
@@ -35,6 +36,12 @@ _OPTIONS = {
     "--share-calls": {"action": "store_true", "help": "make one call per distinct text"},
     "--day": {"type": date.fromisoformat, "help": "only the failures of this UTC day"},
     "--files-per-batch": {"type": int, "default": 100, "help": "files in each saved batch"},
+    "--batch-size": {"type": int, "default": batches.BATCH_SIZE, "help": "records in each batch"},
+    "--batches-at-once": {"type": int, "default": batches.BATCHES_AT_ONCE, "help": "batches saved together"},
+    "--max-batches": {"type": int, "help": "end after this many batches; the next start goes on"},
+    "--fallback": {"action": "append", "default": [], "help": "a model to try next; may be repeated"},
+    "--attempts": {"type": int, "default": 2, "help": "tries with each model"},
+    "--into": {"required": True, "help": "the table to replace with the outcome"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 _MODEL_OPTIONS = ("--table", "--data", "--template", "--instructions", "--model", "--replay", "--share-calls")
@@ -52,8 +59,7 @@ def _template(options: Options) -> Template:
     return _data(options).template()
 
 
-def _endpoint(options: Options, template: Template) -> Endpoint:
-    name = options.model
+def _endpoint(options: Options, name: str, template: Template) -> Endpoint:
     endpoint = _data(options).endpoint(name) if options.data else endpoint_for(name, template)
     if options.instructions:
         return endpoint._replace(instrucoes=options.instructions.read_text("utf-8"))
@@ -68,7 +74,7 @@ def _model_arguments(options: Options) -> dict:
     return {
         "table": options.table,
         "model": SharedCalls(model) if options.share_calls else model,
-        "endpoint": _endpoint(options, template),
+        "endpoint": _endpoint(options, options.model, template),
         "template": template,
     }
 
@@ -94,9 +100,41 @@ def _structure_offline(options: Options) -> None:
 def _structure_new(options: Options) -> None:
     """Structure the CSV exports that no earlier run has seen, and append to the result table."""
     source = (options.spark, options.csv, options.folder, options.files_per_batch)
-    results = structure_csv_arrivals(*source, **_model_arguments(options))
-    if results is not None:
-        _show_totals(results)
+    _show_totals(structure_csv_arrivals(*source, **_model_arguments(options)))
+
+
+def _structure_large(options: Options) -> None:
+    """Structure one large CSV export in saved batches, going on where an earlier run stopped."""
+    sizes = {name: getattr(options, name) for name in ("batch_size", "batches_at_once", "max_batches")}
+    _show_totals(batches.structure_in_batches(options.spark, options.csv, **_model_arguments(options), **sizes))
+
+
+def _structure_retrying(options: Options) -> None:
+    """Structure CSV exports, retrying failures and falling back to other models; replace the table."""
+    arguments = _model_arguments(options)
+    model, template = arguments["model"], arguments["template"]
+    endpoints = [_endpoint(options, name, template) for name in (options.model, *options.fallback)]
+    reports = with_extra_columns(structure.ingest_csv(options.spark, options.csv, f"{options.table}_rejeitados"))
+    save_results(retry.retry_with_fallback(reports, model, endpoints, options.attempts, template), options.table)
+    _show_totals(options.spark.table(options.table))
+
+
+def _recover(options: Options) -> None:
+    """Complete a change to the result table that was stopped while writing, without a model call."""
+    finish_pending(options.spark, options.table)
+    _show_totals(options.spark.table(options.table))
+
+
+def _mend(options: Options) -> None:
+    """Repair the result table's documents where that is safe, and set the others aside."""
+    valid, invalid = curate.save_mended(options.spark.table(options.table), options.into, _template(options))
+    print(f"{valid.count()} valid, {invalid.count()} set aside")
+
+
+def _close_review(options: Options) -> None:
+    """Merge the doctors' reviews into one final row per visit."""
+    results, reviews = options.spark.table(options.table), _data(options).table("doctor_reviews")
+    curate.save_reviewed(results, reviews, options.into, _template(options)).groupBy("situacao").count().show()
 
 
 def _reprocess(options: Options) -> None:
@@ -150,6 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     command(
         "structure-new", _structure_new, "--csv", "--folder", "--files-per-batch", *_MODEL_OPTIONS
     )
+    sizes = ("--batch-size", "--batches-at-once", "--max-batches")
+    command("structure-large", _structure_large, "--csv", *sizes, *_MODEL_OPTIONS)
+    command("structure-retrying", _structure_retrying, "--csv", "--fallback", "--attempts", *_MODEL_OPTIONS)
+    command("recover", _recover, "--table")
+    command("mend", _mend, "--table", "--into", "--data", "--template")
+    command("close-review", _close_review, "--table", "--into", "--data", "--template")
     command("reprocess", _reprocess, "--day", *_MODEL_OPTIONS)
     command("report", _report, "--table")
     command("check", _check, "--table")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.operators.fields import failed, with_fields
@@ -55,17 +55,21 @@ def failure_sample(results: DataFrame, size: int = 10) -> DataFrame:
     return preview(failed(results).select(columns), columns, size)
 
 
-def current_results(results: DataFrame) -> DataFrame:
-    """One row per visit: its latest success, or else its latest failure, and its number of runs."""
-    order = [
+def current_first() -> list[Column]:
+    """The order of a visit's rows that puts its current result first."""
+    return [
         ~F.col("processamento_sucesso"),
         -F.unix_micros("dt_processamento"),
         *nulls_last("modelo_llm"),
         *nulls_last("laudo_estruturado"),
         *nulls_last("erro_processamento"),
     ]
+
+
+def current_results(results: DataFrame) -> DataFrame:
+    """One row per visit: its latest success, or else its latest failure, and its number of runs."""
     kept = ["dt_processamento", "processamento_sucesso", "modelo_llm", "erro_processamento", "birads"]
-    current = first_per_key(with_fields(results, "birads"), ["cd_atendimento"], order, kept)
+    current = first_per_key(with_fields(results, "birads"), ["cd_atendimento"], current_first(), kept)
     runs = results.groupBy("cd_atendimento").agg(
         F.count_distinct("dt_processamento").alias("execucoes")
     )

@@ -1,9 +1,8 @@
 """The stored documents: their fields, their findings and their violations of the template."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from laudaria.operators import fields, typed, validation
+from laudaria.operators import fields, grounding, typed, validation
 from laudaria.queries.folder import DataFolder
 
 _ROW = ("cd_atendimento", "dt_processamento")
@@ -23,7 +22,7 @@ def key_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def confidence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's mean and lowest section confidence."""
     lifted = fields.with_fields(_results(spark, data_dir), "confianca_media", "confianca_minima")
-    return lifted.select(*_ROW, F.col("confianca_media").cast("double"), "confianca_minima")
+    return lifted.select(*_ROW, "confianca_media", "confianca_minima")
 
 
 def model_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +78,10 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each model gets wrong, and how often."""
     template = DataFolder(spark, data_dir).template()
     return validation.validation_summary(_results(spark, data_dir), template)
+
+
+def unstated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number in a stored document that its report does not state."""
+    template = DataFolder(spark, data_dir).template()
+    found = grounding.unstated_measurements(_results(spark, data_dir), template)
+    return found.select(*_ROW, "modelo_llm", "caminho", "valor")

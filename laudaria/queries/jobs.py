@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laudaria.jobs import deliver, retry, structure, trial
+from laudaria.functions.text import sql_name
+from laudaria.jobs import batches, curate, deliver, retry, structure, trial
 from laudaria.models.hosted import configured_service
 from laudaria.models.recorded import RecordedModel
 from laudaria.models.sharing import SharedCalls
@@ -16,17 +17,22 @@ from laudaria.operators.fields import with_fields
 from laudaria.operators.review import REVIEW_REASONS
 from laudaria.plans.workspace import new_database, new_folder
 from laudaria.queries.folder import DataFolder
-from laudaria.sources.csv_exports import write_files
+from laudaria.sources.csv_delivery import write_files, write_single_export
+from laudaria.sources.csv_exports import extra_columns
 from laudaria.sources.result_table import query_results, save_results
 from laudaria.sources.tables import EXPORT_COLUMNS
+from laudaria.streaming.structuring import structure_csv_arrivals
 
 APPEND_TIME = datetime(2025, 7, 15, tzinfo=UTC)
 REPROCESS_TIME = datetime(2025, 7, 1, 6, tzinfo=UTC)
+SECOND_DELIVERY = datetime(2025, 7, 17, tzinfo=UTC)
+FILES_PER_BATCH = 1_000
 
 _STATUS = ("dt_processamento", "processamento_sucesso")
 _OUTCOME = (*_STATUS, "laudo_estruturado", "modelo_llm", "erro_processamento")
 _HISTORY = ("cd_atendimento", *_STATUS, "modelo_llm", "erro_processamento")
 _KEY_FIELDS = ("birads", "acr", "lateralidade", "comparacao_disponivel", "num_achados")
+_VERDICT = ("processamento_sucesso", "erro_processamento", "birads", "acr", "num_achados")
 
 _CATEGORY_BY_DENSITY = """
     SELECT birads, acr, count(*) AS quantidade, count_if(num_achados > 0) AS com_achados
@@ -74,6 +80,32 @@ def structure_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("id_arquivo", "cd_atendimento", *_OUTCOME, *_KEY_FIELDS)
 
 
+def structure_large_csv(spark: SparkSession, data_dir: str, batch_size: int = batches.BATCH_SIZE) -> DataFrame:
+    """The result table made in batches from the waiting reports as one CSV file, with a restart."""
+    data, table = DataFolder(spark, data_dir), _new_table(spark)
+    in_order = data.table("reports").orderBy("dt_recebimento", "cd_atendimento", "ds_laudo_medico")
+    export = write_single_export(in_order.select(*EXPORT_COLUMNS), new_folder(spark, "export"))
+    job = (spark, export, table, data.recorded_model(), data.endpoint())
+    batches.structure_in_batches(*job, batch_size=batch_size, max_batches=1)
+    saved = batches.structure_in_batches(*job, batch_size=batch_size)
+    return saved.select("registro", "lote", "cd_atendimento", "ds_laudo_medico", "dt_processamento", *_VERDICT)
+
+
+def structure_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result table after two runs over the exports as they arrive, half of them compressed."""
+    data, table = DataFolder(spark, data_dir), _new_table(spark)
+    inbox, progress = new_folder(spark, "exports"), new_folder(spark, "progress")
+    files, is_early = data.spread_table("report_files"), F.col("dt_recebimento") < F.lit(SECOND_DELIVERY)
+    job = {"table": table, "model": data.recorded_model(), "endpoint": data.endpoint()}
+    for delivery in (files.where(is_early), files.where(~is_early)):
+        write_files(delivery.where("id_arquivo % 2 = 0"), inbox)
+        write_files(delivery.where("id_arquivo % 2 != 0"), inbox, "gzip")
+        saved = structure_csv_arrivals(spark, inbox, progress, FILES_PER_BATCH, **job)
+    named = F.array(*(F.concat(F.lit(f"{name}="), sql_name(name)) for name in extra_columns(saved)))
+    extras = F.sort_array(F.array_compact(named.cast("array<string>")))
+    return saved.select("id_arquivo", "cd_atendimento", extras.alias("extras"), *_VERDICT)
+
+
 def structure_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table made from the waiting reports."""
     saved = spark.table(_structured_table(DataFolder(spark, data_dir)))
@@ -94,18 +126,18 @@ def live_model_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting reports as a hosted model reads them, validated against the template.
 
     `spark.laudaria.model.url` names the service and `spark.laudaria.model.requestsPerMinute` its
-    limit. Without a service this is a dry run on the call log.
+    limit. Without a service this is a dry run on the call log, marked `reproduzido`.
     """
-    data = DataFolder(spark, data_dir)
+    data, service = DataFolder(spark, data_dir), configured_service(spark)
     saved = structure.structure_to_table(
         data.spread_table("reports"),
         _new_table(spark),
-        configured_service(spark) or data.recorded_model(),
+        service or data.recorded_model(),
         data.endpoint(),
         template=data.template(),
     )
-    confidence = F.col("confianca_media").cast("double")
-    return saved.select("cd_atendimento", *_OUTCOME, *_KEY_FIELDS, confidence, "tem_erros_validacao")
+    replayed = F.lit(service is None).alias("reproduzido")
+    return saved.select("cd_atendimento", *_OUTCOME, *_KEY_FIELDS, "confianca_media", "tem_erros_validacao", replayed)
 
 
 def structure_reports_offline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +146,7 @@ def structure_reports_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = structure.structure_offline(
         data.spread_table("report_backlog"), _new_table(spark), data.vocabulary(), data.template()
     )
-    confidence = F.col("confianca_media").cast("double")
-    return saved.select("cd_atendimento", *_OUTCOME, *_KEY_FIELDS, "setting", confidence)
+    return saved.select("cd_atendimento", *_OUTCOME, *_KEY_FIELDS, "setting", "confianca_media")
 
 
 def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +198,22 @@ def medical_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.groupBy("cd_atendimento", *REVIEW_REASONS).agg(F.count("*").alias("linhas"))
 
 
+def mend_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents after the safe repairs, with what was mended and what is still wrong."""
+    data = DataFolder(spark, data_dir)
+    valid, invalid = curate.save_mended(data.spread_table("processed_reports"), _new_table(spark), data.template())
+    columns = ("cd_atendimento", "dt_processamento", "laudo_estruturado", "corrigidos", "restantes", "valido")
+    return valid.union(invalid).select(*columns)
+
+
+def reviewed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's final category and density after the doctors' reviews, and the state of its review."""
+    data = DataFolder(spark, data_dir)
+    results, reviews = data.table("processed_reports"), data.table("doctor_reviews")
+    saved = curate.save_reviewed(results, reviews, _new_table(spark), data.template())
+    return saved.select("cd_atendimento", "birads", "acr", "birads_modelo", "acr_modelo", "situacao", "revisoes")
+
+
 def retry_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each waiting visit ends when failures are retried across all models."""
     data = DataFolder(spark, data_dir)
@@ -185,4 +232,4 @@ def prompt_variant_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     endpoints = data.endpoints()
     if service := configured_service(spark):
         return trial.run_trial(results, reviews, service, trial.standard_variants(endpoints.values()))
-    return trial.run_trial(results, reviews, RecordedModel.from_results(results), endpoints)
+    return trial.run_trial(results, reviews, RecordedModel.from_results(results), endpoints, replayed=True)

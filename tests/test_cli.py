@@ -1,5 +1,7 @@
 """The command line. The export here is made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from laudaria.cli import main
@@ -55,3 +57,22 @@ def test_query_writes_its_result(spark, small, tmp_path):
     main(["query", "run_stats", "--data", small.path, "--output", str(tmp_path / "out")])
     total = spark.read.parquet(str(tmp_path / "out")).first()["total_laudos"]
     assert total == small.table("processed_reports").count()
+
+
+def test_retrying_falls_back_to_the_next_model(spark, job, table, service, monkeypatch):
+    monkeypatch.setattr("laudaria.cli.configured_service", lambda _: service.model())
+    Path(job[1], "a.csv").write_text("cd_atendimento,ds_laudo_medico\n1,falha em modelo-grande\n")
+
+    main(["structure-retrying", *job, "--attempts", "1", "--fallback", "modelo-rapido"])
+
+    assert spark.table(table).select("tentativas", "modelo_llm", "birads").collect() == [(2, "modelo-rapido", "2")]
+
+
+def test_from_one_large_file_to_the_final_table(spark, job, table, capsys):
+    main(["structure-large", *job, "--replay", "--batch-size", "1", "--max-batches", "1"])
+    main(["recover", "--table", table])
+    main(["mend", *job[2:], "--into", f"{table}_corrigidos"])
+    main(["close-review", *job[2:], "--into", f"{table}_final"])
+
+    assert "0 valid, 0 set aside" in capsys.readouterr().out
+    assert spark.table(f"{table}_final").select("cd_atendimento", "situacao").collect() == [("007", "pendente")]

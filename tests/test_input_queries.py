@@ -40,6 +40,30 @@ def test_structure_csv_files(spark, data_dir):
     assert_same_rows(without_run_time(jobs.structure_csv_files(spark, data_dir)), expected)
 
 
+def test_structure_deliveries(spark, data_dir):
+    records = plain_csv.accepted_records(stored(data_dir, "report_files"), with_extras=True)
+    outcomes = plain_documents.outcomes(records, stored(data_dir, "model_replies"))
+    result = jobs.structure_deliveries(spark, data_dir)
+    expected = [{name: (row | outcome)[name] for name in result.columns} for row, outcome in zip(records, outcomes)]
+    assert_same_rows(rows_of(result), expected)
+
+
+def test_structure_large_csv(spark, data_dir):
+    def place(report):
+        return report["dt_recebimento"], report["cd_atendimento"], report["ds_laudo_medico"] or ""
+
+    in_order = filter(lambda row: row[1], sorted(map(place, stored(data_dir, "reports"))))
+    records = [
+        {"registro": n + 1, "lote": n // 100 + 1, "cd_atendimento": visit, "ds_laudo_medico": text or None}
+        for n, (_, visit, written) in enumerate(in_order)
+        for text in [written.replace("\r\n", "\n")]
+    ]
+    outcomes = plain_documents.outcomes(records, stored(data_dir, "model_replies"))
+    result = jobs.structure_large_csv(spark, data_dir).drop("dt_processamento")
+    expected = [{name: (row | outcome)[name] for name in result.columns} for row, outcome in zip(records, outcomes)]
+    assert_same_rows(rows_of(result), expected)
+
+
 def test_structure_reports(spark, data_dir):
     reports = stored(data_dir, "reports")
     outcomes = plain_documents.outcomes(reports, stored(data_dir, "model_replies"))
@@ -65,16 +89,15 @@ def test_chunked_run(spark, data_dir):
 
 def test_structure_distinct_texts(spark, data_dir):
     reports = stored(data_dir, "reports")
-    by_falling_id = sorted(reports, key=lambda report: report["cd_atendimento"], reverse=True)
-    askers = {report["ds_laudo_medico"]: report for report in by_falling_id}
-    answers = plain_documents.outcomes(askers.values(), stored(data_dir, "model_replies"))
-    outcomes = dict(zip(askers, answers))
+    own = list(zip(reports, plain_documents.outcomes(reports, stored(data_dir, "model_replies"))))
+    by_falling_id = sorted(own, key=lambda pair: pair[0]["cd_atendimento"], reverse=True)
+    shared = {report["ds_laudo_medico"]: each for report, each in by_falling_id if each["processamento_sucesso"]}
     expected = []
-    for report in reports:
+    for report, outcome in own:
         text, visit = report["ds_laudo_medico"], {"cd_atendimento": report["cd_atendimento"]}
-        shared = outcomes[text]["laudo_estruturado"]
-        own = {"ds_laudo_medico": text, "laudo_estruturado": shared and shared | visit}
-        expected.append(outcomes[text] | visit | own)
+        outcome = shared.get(text, outcome)
+        document = outcome["laudo_estruturado"]
+        expected.append(outcome | visit | {"ds_laudo_medico": text, "laudo_estruturado": document and document | visit})
     assert_same_rows(without_run_time(jobs.structure_distinct_texts(spark, data_dir)), expected)
 
 
@@ -87,7 +110,7 @@ def test_extraction_without_a_service_validates_the_logged_answers(spark, data_d
             mean = float(plain_documents.mean_confidence(document))
             checks = (plain_documents.template_violations, plain_documents.inconsistencies)
             invalid = any(check(document, fields) for check in checks)
-        expected.append(outcome | {"confianca_media": mean, "tem_erros_validacao": invalid})
+        expected.append(outcome | {"confianca_media": mean, "tem_erros_validacao": invalid, "reproduzido": True})
     assert_same_rows(without_run_time(jobs.live_model_extraction(spark, data_dir)), expected)
 
 
