@@ -1,7 +1,8 @@
 """Train a Kneser-Ney trigram model and score documents with it, by sharded count joins.
 
-The counts grow with the trusted text and are never collected or broadcast. They lie in shards by
-word pair, and each document's trigrams travel to the shards that own them; partial sums travel back.
+The counts grow with the trusted text and are never collected or broadcast. They lie in the shared
+folder in shards by word pair. Each document's trigrams travel to the tasks that own their shards, and
+partial sums travel back; the counts themselves are never shuffled again.
 A pair has at most one trigram per vocabulary word, so no shard of the model is hot. Requests are
 summed within their chunk first, and a shard's requests are salted over as many tasks as they need.
 `trigrams` has the formulas.
@@ -15,8 +16,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,8 +48,9 @@ from laudaria.llm.quality.trigrams import (
     words_of,
 )
 from laudaria.llm.support.arrays import begins_run, sort_order
-from laudaria.llm.support.rows import save
-from laudaria.llm.support.tasks import map_batches, text_chunks
+from laudaria.llm.support.rows import releasing_shuffles, save
+from laudaria.llm.support.tasks import full_uri, map_batches, open_uri, text_chunks
+from laudaria.plans.workspace import new_folder
 
 VOCABULARY_WORDS = 250_000
 SHARD_TRIGRAMS = 800_000
@@ -62,11 +66,11 @@ _TRIGRAMS, _CONTEXTS, _DOCUMENTS, _PARTIAL = range(4)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` holds the sharded blocks in the shared folder; the two broadcasts are vocabulary-sized."""
+    """`counts` is the folder of the shards; the two broadcasts are vocabulary-sized."""
 
     vocabulary: Broadcast
     words: Broadcast
-    counts: DataFrame
+    counts: str
     shards: int
 
 
@@ -80,12 +84,17 @@ def train_language_model(
     """
     if not 0 < vocabulary_words < (1 << ID_BITS) - FIRST_WORD:
         raise ValueError(f"vocabulary_words must be positive and fit in {ID_BITS} bits")
-    context, texts = trusted.sparkSession.sparkContext, trusted.select("text")
+    spark, texts = trusted.sparkSession, trusted.select("text")
+    context = spark.sparkContext
     known, unknown_types, total_words = _choose_vocabulary(texts, vocabulary_words)
     vocabulary = context.broadcast(known)
     shards = max(math.ceil(total_words / shard_trigrams), context.defaultParallelism)
-    counts = save(_count_trigrams(texts, vocabulary, shards), "trigram-counts")
-    words = WordStatistics.from_summary(_summary(counts, FIRST_WORD + len(known), shards), unknown_types)
+    folder = new_folder(spark, "trigram-counts")
+    with releasing_shuffles(spark):
+        by_shard = _count_trigrams(texts, vocabulary, shards).repartition("shard")
+        by_shard.write.parquet(folder, partitionBy="shard", compression="none")
+    counts = full_uri(spark, folder)
+    words = WordStatistics.from_summary(_summary(spark, counts, FIRST_WORD + len(known), shards), unknown_types)
     return LanguageModel(vocabulary, context.broadcast(words), counts, shards)
 
 
@@ -148,23 +157,42 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, shards: int) -> Dat
         yield from _dealt(_CONTEXTS, contexts, join_ids(contexts[:2]), shards)
         yield from _dealt(_TRIGRAMS, np.vstack([u, v, w, counts, followers[:, context]]), join_ids([v, w]), shards)
 
-    return reduce_blocks(map_batches(texts, count_chunks, BLOCKS), describe_contexts)
+    # Every shard starts with empty tables, so that a missing one is an error and never an empty model.
+    empty = [(kind, pack(np.zeros((lines, 0), int))) for kind, lines in ((_TRIGRAMS, 7), (_CONTEXTS, 6))]
+    starts = as_batches(Block(shard, 0, kind, 0, payload) for shard in range(shards) for kind, payload in empty)
+    counted = reduce_blocks(map_batches(texts, count_chunks, BLOCKS), describe_contexts)
+    return counted.union(texts.sparkSession.createDataFrame(pa.Table.from_batches(starts)))
 
 
-def _summary(counts: DataFrame, size: int, shards: int) -> np.ndarray:
+def _read_shard(counts: str, shard: int) -> list[np.ndarray]:
+    """Inside a task: the trigrams and the contexts of a shard, as `CountShard` takes them."""
+    files, folder = open_uri(counts)
+    blocks = []
+    for file in files.get_file_info(FileSelector(f"{folder}/shard={shard}")):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=files) as content:
+                blocks += content.read(["kind", "payload"], use_threads=False).to_pylist()
+    return [
+        np.hstack([unpack(block["payload"]) for block in blocks if block["kind"] == kind])
+        for kind in (_TRIGRAMS, _CONTEXTS)
+    ]
+
+
+def _summary(spark: SparkSession, counts: str, size: int, shards: int) -> np.ndarray:
     """The sum of the shards' summaries: a few numbers for each of the `size` ids."""
 
-    def of_shard(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        part = summarize(np.hstack([unpack(block.payload)[:4].copy() for block in blocks]), size)
-        ids = np.flatnonzero(part.any(axis=0))
-        return _dealt(_PARTIAL, np.vstack([ids, part[:, ids]]), ids, math.isqrt(shards))
+    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (number for batch in batches for number in batch["id"].to_pylist()):
+            part = summarize(_read_shard(counts, shard)[0], size)
+            ids = np.flatnonzero(part.any(axis=0))
+            yield from _dealt(_PARTIAL, np.vstack([ids, part[:, ids]]), ids, math.isqrt(shards))
 
     def add_up(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         tables = (unpack(block.payload) for block in blocks)
         total = np.vstack(merge_counts((table[0], table[1:]) for table in tables))
         yield pa.record_batch({"payload": [pack(total)]})
 
-    parts = reduce_blocks(counts.where(F.col("kind") == _TRIGRAMS), of_shard)
+    parts = map_batches(spark.range(shards, numPartitions=shards), of_shards, BLOCKS)
     summary = np.zeros((1 + 2 * SPECTRUM, size), np.int64)
     for (payload,) in reduce_blocks(parts, add_up, "payload binary").collect():
         table = unpack(bytes(payload))
@@ -173,36 +201,28 @@ def _summary(counts: DataFrame, size: int, shards: int) -> np.ndarray:
 
 
 def _score(rows: DataFrame, model: LanguageModel, salts: int) -> DataFrame:
-    vocabulary, words, shards = model.vocabulary, model.words, model.shards
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for number, chunk in enumerate(text_chunks(batches)):
             origin, salt = task << 32 | number, (task + number) % salts
-            documents, requests = _requests(chunk, vocabulary.value)
+            documents, requests = _requests(chunk, model.vocabulary.value)
             # The chunk's own rows wait in a shard that is theirs alone, and meet the answers later.
             yield from as_batches([Block(-1 - origin, 0, _DOCUMENTS, origin, _serialize(documents))])
-            yield from _dealt(_PARTIAL, requests, join_ids(requests[1:3]), shards, salt, origin)
+            yield from _dealt(_PARTIAL, requests, join_ids(requests[1:3]), model.shards, salt, origin)
 
     def answer(blocks: Iterator[Block]) -> Iterator[Block]:
-        tables, shard = {_TRIGRAMS: [np.zeros((7, 0), int)], _CONTEXTS: [np.zeros((6, 0), int)]}, None
+        shard = None
         for block in blocks:
-            if block.kind in (_TRIGRAMS, _CONTEXTS):
-                tables[block.kind].append(unpack(block.payload))
-            elif block.kind == _DOCUMENTS:
+            if block.kind == _DOCUMENTS:
                 yield block._replace(shard=block.origin)
-            else:
-                if shard is None:
-                    trigrams, contexts = (np.hstack(tables.pop(kind)) for kind in (_TRIGRAMS, _CONTEXTS))
-                    shard = CountShard(trigrams, contexts, words.value)
-                yield Block(block.origin, 0, _PARTIAL, block.origin, pack(_answers(unpack(block.payload), shard)))
+                continue
+            shard = shard or CountShard(*_read_shard(model.counts, block.shard), model.words.value)
+            yield Block(block.origin, 0, _PARTIAL, block.origin, pack(_answers(unpack(block.payload), shard)))
 
     carried = rows.drop("text").schema
     # A repeated task must cut the same chunks, since its answers may meet those of the first attempt.
     ordered = rows.sortWithinPartitions(F.xxhash64("text"), *carried.names)
-    copies = model.counts.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1))))
-    asked = copies.union(map_batches(ordered, ask, BLOCKS))
-    answered = reduce_blocks(asked, lambda blocks: as_batches(answer(blocks)))
+    answered = reduce_blocks(map_batches(ordered, ask, BLOCKS), lambda blocks: as_batches(answer(blocks)))
     schema = StructType(list(carried)).add("n_words", "long").add("perplexity", "double")
     return reduce_blocks(answered, _finish_chunk, schema)
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from laudaria.llm.support.arrays import Words, begins_run, joined_bytes, sort_order, split_words
+from laudaria.llm.support.arrays import Words, joined_bytes, sort_order, split_words
 
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 ID_BITS = 21

@@ -1,8 +1,9 @@
 """Save intermediate tables, and apply per-document verdicts without moving the documents."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.plans.workspace import materialize
@@ -11,12 +12,15 @@ from laudaria.session import unless_set
 # Tables of a few numbers per row are broadcast up to this many rows, about 30 MB.
 BROADCAST_ROWS = 500_000
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block whose writes free their shuffle files at once, rather than at some later garbage collection."""
+    return unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def save(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` into the shared folder, and free the shuffle files that this took."""
-    with unless_set(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
 
 
