@@ -4,7 +4,7 @@ Thresholds are quantiles of trusted documents that the model has not seen, langu
 quantile of the corpus would reject a fixed share of it, however clean it is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.llm.quality.kneser_ney import VOCABULARY_WORDS, WAVES, score_perplexity, train_language_model
@@ -63,17 +63,11 @@ def filter_by_perplexity(docs: DataFrame, trusted: DataFrame, **settings) -> Dat
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Per lang, the number of `texts` with a perplexity and their `quantile`, rounded up by 0.1% at most.
 
-    Counting into narrow bins first keeps the dominant language out of any single task.
+    Each task counts into narrow bins, so only a few thousand counts per language are ever merged.
     """
-    step = F.ceil(F.log("perplexity") * _BINS_PER_NAT).alias("step")
-    language = Window.partitionBy("lang")
-    running = {"below": F.sum("count").over(language.orderBy("step")), "texts": F.sum("count").over(language)}
+    step = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY ceil(ln(perplexity) * {_BINS_PER_NAT}))")
     return (
         scored.where(F.col("perplexity").isNotNull())
-        .groupBy("lang", step)
-        .count()
-        .withColumns(running)
-        .where(F.col("below") >= quantile * F.col("texts"))
-        .groupBy("lang", "texts")
-        .agg(F.exp(F.min("step") / _BINS_PER_NAT).alias("quantile"))
+        .groupBy("lang")
+        .agg(F.count("*").alias("texts"), F.exp(step / _BINS_PER_NAT).alias("quantile"))
     )
