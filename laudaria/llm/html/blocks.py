@@ -53,8 +53,7 @@ class _Element:
     named_content: bool = False
     content: bool = False  # it or an element around it is named so
     words: int = 0  # unlinked words in and below it
-    prose: int = 0  # the same, outside furniture
-    paragraphs: int = 0  # the same, only in the blocks that it holds directly
+    paragraphs: int = 0  # the same, outside furniture and only in the blocks that it holds directly
     has_headline: bool = False
     in_lead: bool = False
     in_story: bool = False
@@ -88,10 +87,9 @@ class Features(NamedTuple):
     marked_content: float
     # Whether it lies in the element that directly holds the most prose.
     in_lead: float
-    # Whether it lies in the nearest element around that one which is marked as content or has the headline.
+    # Whether it lies in the nearest element around that one which is marked as content or has the headline,
+    # and there in no furniture unless it is that headline.
     in_story: float
-    # Its container's share of the page's prose.
-    container_share: float
 
 
 def text_blocks(page: str | None) -> list[tuple[str, Features]]:
@@ -115,8 +113,7 @@ def text_blocks(page: str | None) -> list[tuple[str, Features]]:
                 block.element.furniture,
                 (1 if block.element.content else -1) * marks_content,
                 block.element.in_lead,
-                block.element.in_story,
-                block.element.container.prose / max(elements[0].prose, 1),
+                block.element.in_story and (block.element.name == "h1" or not block.element.furniture),
             ),
         )
         for block, before, own, after in zip(blocks, shallow, shallow[1:], shallow[2:])
@@ -215,11 +212,7 @@ def _settle_roles(elements: list[_Element], blocks: list[_Text]) -> None:
         element.content = element.parent.content or (element.named_content and not element.furniture)
 
     for block in blocks:
-        prose = 0 if block.element.furniture else block.words - block.linked
-        block.element.prose += prose
-        block.element.container.paragraphs += prose
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
+        block.element.container.paragraphs += 0 if block.element.furniture else block.words - block.linked
     lead = max(elements, key=lambda each: each.paragraphs * (1 + 2 * each.has_headline) * (1 + 2 * each.content))
     story = lead
     while story and not (story.has_headline or story.named_content):

@@ -27,17 +27,25 @@ class DecisionTree:
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> DecisionTree:
-    """Fit boolean labels. The order of the rows does not matter, and a tied leaf says true."""
+    """Fit boolean labels. The order of the rows does not matter, and a tied leaf says true.
+
+    A branch is pruned unless it saves at least `min_leaf` errors for each leaf that it adds.
+    """
     nodes = []
 
-    def grow(members: np.ndarray, depth: int) -> int:
+    def grow(members: np.ndarray, depth: int) -> tuple[int, int]:
+        """The new node's number, and its errors plus the price of its leaves."""
         number, majority = len(nodes), 2 * labels[members].sum() >= len(members)
+        cost = (labels[members] != majority).sum() + min_leaf
         nodes.append((_LEAF, 0.0, (0, 0), majority))
         if depth < max_depth and (split := _best_split(rows[members], labels[members], min_leaf)):
             above = rows[members, split[0]] > split[1]
-            children = grow(members[~above], depth + 1), grow(members[above], depth + 1)
-            nodes[number] = (*split, children, majority)
-        return number
+            children, costs = zip(grow(members[~above], depth + 1), grow(members[above], depth + 1))
+            if sum(costs) <= cost:
+                nodes[number] = (*split, children, majority)
+                return number, sum(costs)
+            del nodes[number + 1 :]
+        return number, cost
 
     grow(np.arange(len(rows)), 0)
     return DecisionTree(*map(np.array, zip(*nodes)))

@@ -56,9 +56,12 @@ class _Composer:
         if self._sometimes(0.08):
             return article
         before = [self._part("menu", self._menu())]
-        after = [self._part("footer", f"<p>{self._words(_OTHER, 1, 3)} {self._links(' | ')}</p>")]
-        if self._style != "flat":
-            after = [self._part("footer", self._prose(3, 30) + self._links(" ") * self._sometimes(0.5))]
+        after = [self._part("footer", self._prose(3, 30) + self._links(" ") * self._sometimes(0.5))]
+        if self._style == "flat":
+            # Nothing but their length and their neighbours tells these lines from the article.
+            before.insert(0, self._label() + self._menu() + self._label())
+            after = [self._menu(), self._label(), self._menu(), self._label()]
+        else:
             for part, content in self._extras():
                 side = before if part == "header" or (part != "comments" and self._sometimes(0.4)) else after
                 side.insert(0, self._part(part, content))
@@ -111,6 +114,7 @@ class _Composer:
             f"<blockquote><p>{words(5, 40)}</p></blockquote>": 1,
             f"<table><tr><td>{words(1, 4)}<td>{words(1, 4)}</table>": 1,
             f'<div class="ad">{self._words(_OTHER, 2, 25)}</div>': 1,
+            f"<aside>{self._prose(1, 30)}{self._menu() * self._sometimes(0.5)}</aside>": 1,
             self._menu(): 1,
         }
         return self._random.choices(list(choices), list(choices.values()))[0]
@@ -118,6 +122,9 @@ class _Composer:
     def _menu(self) -> str:
         return self._random.choice([f"<ul><li>{self._links('<li>')}</ul>", f"<p>{self._links(' | ')}</p>"])
 
+    def _label(self) -> str:
+        return f"<p>{self._words(_OTHER, 1, 9)}</p>"
+
     def _part(self, part: str, content: str) -> str:
         tag = self._tags.get(part)
         return f"<{tag}>{content}</{tag.split()[0]}>" if tag else content

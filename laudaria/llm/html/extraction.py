@@ -11,8 +11,8 @@ from laudaria.llm.html.examples import example_pages
 from laudaria.llm.support.tasks import add_from_text
 
 TRAINING_BLOCKS = 100_000
-MAX_DEPTH = 6
-MIN_LEAF = 20
+MAX_DEPTH = 8
+MIN_LEAF = 5
 
 
 def label_blocks(pages: DataFrame) -> DataFrame:

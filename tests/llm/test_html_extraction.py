@@ -38,7 +38,8 @@ LAYOUTS = [
     f"<table><tr><td>{MENU}<td>{STORY}<td>{CHATTER}<tr><td>All rights reserved</table>",
     f"<form id=page><div>{MENU}</div><div>{STORY}</div><form><label>{CHATTER}</label></form></form>",
     f"<p>{MENU}</p>{STORY}<p>{MENU}</p>",
-    f"<div>{MENU}</div><div id=content><div>{STORY}</div><div><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div></div>",
+    f"<div>{MENU}</div><div id=content><div>{STORY}</div>"
+    f"<div><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div></div>",
 ]
 
 
