@@ -4,7 +4,7 @@ Each task indexes its documents a shard at a time and searches every benchmark w
 corpus is read once and never shuffled, and copies or common passages make no hot key.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions.nested import let
-from laudaria.llm.decontamination.shard import FINDINGS, WORD_PATTERN, Shard
+from laudaria.llm.decontamination.shard import FINDINGS, REMAINS, WORD_PATTERN, Shard, Windows, cut_passages
 from laudaria.llm.support.tasks import CHUNK_BYTES, add_from_text, full_uri, open_uri
 from laudaria.llm.support.text import ascii_lower, matches
 from laudaria.plans.workspace import new_folder
@@ -22,8 +22,6 @@ BROADCAST_BYTES = 64 << 20
 
 _WINDOWS_PER_BATCH = 100_000
 
-Windows = Callable[[], Iterable[pa.RecordBatch]]
-
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(item_id, words) for every `window` consecutive words of an item, or all of a shorter one."""
@@ -51,7 +49,8 @@ def find_passages(
     listed. Repeated documents are reported each. A text longer than a shard is a shard by itself.
     """
     windows = _share(benchmark_windows(benchmark, window))
-    return _search(docs.select("doc_id", "text"), windows, shard_bytes).drop("text")
+    rows = docs.select("doc_id", "text")
+    return add_from_text(rows, "text", lambda texts: Shard(texts).find(windows()), FINDINGS, shard_bytes).drop("text")
 
 
 def remove_passages(
@@ -60,31 +59,17 @@ def remove_passages(
     """The documents, with all their columns, after cutting out the spans of `find_passages`.
 
     Clean documents, null and empty ones among them, stay as they are. A cut document gets its new
-    length in `n_chars`, if there is such a column. It is dropped if no word is left, or if the words
-    on both sides of a cut now form a benchmark window themselves.
+    length in `n_chars`, if there is such a column, and is dropped if no word is left. Where the words
+    on both sides of a cut form a benchmark window themselves, that goes too.
     """
     windows = _share(benchmark_windows(benchmark, window))
-    found = _search(docs.select(F.struct("*").alias("row"), "text"), windows, shard_bytes)
-    cut = found.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words"))).select(
-        "row", F.when(F.col("n_hit") > 0, without_spans(F.col("text"), F.col("spans"))).alias("text")
-    )
+    rows = docs.select(F.struct("*").alias("row"))
+    cut = add_from_text(rows, "row.text", lambda texts: cut_passages(texts, windows), REMAINS, shard_bytes)
     row = F.col("row")
-    for name, value in {"text": F.col("text"), "n_chars": F.length("text")}.items():
+    for name, value in {"text": F.col("rest"), "n_chars": F.length("rest")}.items():
         if name in docs.columns:
             row = row.withField(name, F.coalesce(value.cast(docs.schema[name].dataType), F.col("row")[name]))
-    clean = _search(cut, windows, shard_bytes).where(F.col("n_hit") == 0)
-    return clean.select(row.alias("row")).select("row.*")
-
-
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text outside sorted, disjoint spans."""
-    starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
-    ends = F.array_append(spans["start"], F.length(text).cast("long"))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start)), "")
-
-
-def _search(rows: DataFrame, windows: Windows, shard_bytes: int) -> DataFrame:
-    return add_from_text(rows, "text", lambda texts: Shard(texts).find(windows()), FINDINGS, shard_bytes)
+    return cut.where(~F.col("emptied")).select(row.alias("row")).select("row.*")
 
 
 def _share(windows: DataFrame) -> Windows:

@@ -1,6 +1,6 @@
 """Search one shard of documents for benchmark windows."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,10 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 FINDINGS = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"
+REMAINS = "rest string, emptied boolean"
+
+# Gives the benchmark as batches of (item_id, words), anew at each call.
+Windows = Callable[[], Iterable[pa.RecordBatch]]
 
 
 class Shard:
@@ -79,3 +83,19 @@ class Shard:
         )
         spans = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
         return list_array(documents, spans, self._size)
+
+
+def cut_passages(texts: pa.Array, windows: Windows) -> dict:
+    """The `REMAINS` of each text: its `rest` if anything was cut, and whether that has no word left."""
+    rest, emptied = [None] * len(texts), np.zeros(len(texts), bool)
+    rows = np.arange(len(texts))
+    while len(rows):
+        found = Shard(texts).find(windows())
+        dirty = np.flatnonzero(found["n_hit"])
+        rows = rows[dirty]
+        emptied[rows] = found["n_hit"][dirty] == found["n_words"][dirty]
+        for row, text, spans in zip(rows, texts.take(dirty).to_pylist(), found["spans"].take(dirty).to_pylist()):
+            edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+            rest[row] = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        texts = pa.array([rest[row] for row in rows], pa.string())
+    return {"rest": pa.array(rest, pa.string()), "emptied": emptied}
