@@ -12,14 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.llm.support.rows import broadcast_if_small
+from laudaria.plans.workspace import locate
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+_SMALL_FILE_BYTES = 128 << 20
+_BYTES_WORTH_A_TASK = 1 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with whatever columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of the data folder, with whatever columns it has.
+
+    A lone small file would be one task's work, so its rows are dealt out among the cores.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.parquet(path)
+    files, location = locate(spark, path)
+    status = files.getFileStatus(location)
+    tasks = min(status.getLen() // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return table.repartition(tasks) if status.isFile() and tasks > 1 and status.getLen() <= _SMALL_FILE_BYTES else table
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
