@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from laudaria.functions import json_values as jv
 from laudaria.functions.nested import constant, let, record
 from laudaria.functions.ratios import percent
-from laudaria.functions.text import sql_string
 from laudaria.operators.fields import successful
 from laudaria.plans.evaluation import compute_once
 from laudaria.template import Field, Template

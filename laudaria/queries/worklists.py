@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laudaria.operators import follow_up, lookups, review, safety
 from laudaria.queries.folder import DataFolder

@@ -162,7 +162,10 @@ def test_a_burst_of_one_visit_in_one_hour_spreads_over_the_tasks(spark):
     events = spark.range(7200).selectExpr(
         "'a' AS cd_atendimento", "id * 500000 AS instante", "if(id % 2 = 1, id, NULL) AS id_chamada", "0L AS hora"
     )
-    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with unless_set(spark, as_if_large):
         waits = intake.reply_waits(events).withColumn("task", F.spark_partition_id()).collect()
 
