@@ -45,19 +45,27 @@ class TokenCounter:
         self._merge = tokenizer.model.tokenize
         self._whole = whole
         self._cutter = Cutter(definition)
-        self._memo = Memo(lambda fragments: pa.array(map(self._count_one, fragments), pa.list_(pa.int32())))
-
-    def _count_one(self, fragment: str) -> list[int]:
+        self._memo = Memo(self._count_fragments)
+
+    def _count_fragments(self, fragments: list[str]) -> pa.ListArray:
+        counts = map(self._count_one, fragments, self._cutter.plain_pre_tokens(fragments))
+        return pa.array(list(counts), pa.list_(pa.int32()))
+
+    def _count_one(self, fragment: str, word: str) -> list[int]:
+        pre_tokens, tokens = ([word], 0) if word else self._split(fragment)
+        merged = 0
+        for pre_token in pre_tokens:
+            if pre_token in self._whole:
+                tokens += 1
+            else:
+                tokens += len(self._merge(pre_token))
+                merged += 1
+        return [tokens, len(pre_tokens) - merged, merged]
+
+    def _split(self, fragment: str) -> tuple[list[str], int]:
+        """The fragment's pre-tokens, and the number of added tokens between them."""
         parts = self._added.split(fragment)
-        tokens, whole, merged = len(parts) - 1, 0, 0
-        for part in parts:
-            for pre_token, _ in self._pre_tokenize(self._normalize(part)):
-                if pre_token in self._whole:
-                    whole += 1
-                else:
-                    merged += 1
-                    tokens += len(self._merge(pre_token))
-        return [tokens + whole, whole, merged]
+        return [found for part in parts for found, _ in self._pre_tokenize(self._normalize(part))], len(parts) - 1
 
     def count(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: its tokens, the pre-tokens that took the shortcut, and those that were merged."""

@@ -46,9 +46,12 @@ class Encoder:
         self._memo = Memo(self._encode_fragments)
 
     def _encode_fragments(self, fragments: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoding.word_ids, np.int64)
-        return list_array(owners, pa.array(encoding.ids, pa.int32()), len(fragments))
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [
+            [token.id for token in merge(word)] if word else encode(fragment, add_special_tokens=False).ids
+            for fragment, word in zip(fragments, self._cutter.plain_pre_tokens(fragments))
+        ]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds of each text among them."""

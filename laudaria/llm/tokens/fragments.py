@@ -6,6 +6,7 @@ tokenizer gets whole texts.
 """
 
 import json
+import re
 import string
 from collections.abc import Callable
 
@@ -32,6 +33,11 @@ _GRAPHIC = bytes(range(0x21, 0x7F))
 # First bytes of characters that cannot be white space; C2 and E1 to E3 start some that are.
 _NEVER_SPACE = _GRAPHIC + bytes(range(0xC3, 0xE1)) + bytes(range(0xE4, 0xF5))
 
+# A word of Latin or Cyrillic letters that stay single letters when composed or put in lower case.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]+")
+# Byte-level vocabularies show a printable Latin-1 byte as itself, and the others in order from U+0100.
+_BYTE_LEVEL = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 _REMEMBERED_FRAGMENTS = 1_000_000
 _LONGEST_REMEMBERED = 48
 _FRAGMENTS_PER_CALL = 2_000
@@ -57,6 +63,9 @@ class Cutter:
             for side in (0, 1)
         )
         self._is_safe = _is_known(layout) and not any(b" " in token or self._cuts(token).any() for token in added)
+        self._reads_words = self._is_safe and not any(_PLAIN_WORD.fullmatch(token.decode()) for token in added)
+        self._drops_spaces = _WORD_SPLIT in _steps(layout["pre_tokenizer"])
+        self._lowers = {"type": "Lowercase"} in _steps(layout["normalizer"])
 
     def _cuts(self, data: bytes) -> np.ndarray:
         left, right = (np.frombuffer(data.translate(side), np.uint8) for side in (self._left, self._right))
@@ -74,16 +83,27 @@ class Cutter:
         places = np.flatnonzero(cuts)
         return binary_array(data, places), np.searchsorted(places, offsets)
 
+    def plain_pre_tokens(self, fragments: list[str]) -> list[str]:
+        """The one pre-token of each fragment that is a plain word, and "" for any other.
+
+        That spares most fragments the library's normalizer and splitter, which cost more than merging.
+        """
+        words = "\0".join(each if self._reads_words and _PLAIN_WORD.fullmatch(each) else "" for each in fragments)
+        words = words.replace(" ", "") if self._drops_spaces else words
+        words = words.lower() if self._lowers else words
+        return words.encode().decode("latin-1").translate(_BYTE_LEVEL).split(chr(_BYTE_LEVEL[0]))
 
-def _is_known(layout: dict) -> bool:
-    def steps(part: str, key: str) -> list[dict]:
-        return layout[part].get(key, [layout[part]]) if layout[part] else []
 
+def _steps(part: dict | None) -> list[dict]:
+    return part.get("normalizers", part.get("pretokenizers", [part])) if part else []
+
+
+def _is_known(layout: dict) -> bool:
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     if any(token[flag] for token in layout["added_tokens"] for flag in flags):
         return False
-    normalizers = steps("normalizer", "normalizers")
-    match steps("pre_tokenizer", "pretokenizers"):
+    normalizers = _steps(layout["normalizer"])
+    match _steps(layout["pre_tokenizer"]):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
             return not normalizers
         case [split, {"type": "ByteLevel", "add_prefix_space": False}]:

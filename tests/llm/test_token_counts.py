@@ -87,3 +87,10 @@ def test_query_on_the_sample(spark, sample_dir, sample_rows):
     lengths = [(key, len(library_ids(WORD_TOKENIZER, text))) for key, text in sample_rows]
     found = tuples(queries.token_counts(spark, sample_dir), "doc_id", "n_tokens", "over_limit")
     assert found == in_order((key, length, length > 2048) for key, length in lengths)
+
+
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_every_european_letter_is_read_like_the_library(name):
+    texts = [f"{letter} a{letter}b {letter}{letter}" for letter in map(chr, range(0x41, 0x500))]
+    ids, _ = tools(name)[1].encode(pa.array(texts), end_id=0)
+    assert ids.tolist() == [each for text in texts for each in (*library_ids(name, text), 0)]
