@@ -14,6 +14,7 @@ height. A gap that holds the longest waiting piece several times over enters as
 which keeps the rounds few however short the pieces are.
 """
 
+from bisect import bisect_left
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -25,12 +26,15 @@ from laudaria.llm.support.rows import save
 
 SEQUENCE_TOKENS = 2048
 
+_ROWS_PER_RANGE = 2_000_000
+
 
 class _Demand(NamedTuple):
     shortest: int
     longest: int
     new_sequences: int
     slots_per_gap: int
+    rows: int
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -82,7 +86,7 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
         new = pieces.sparkSession.range(opened, opened + demand.new_sequences)
         opened += demand.new_sequences
         gaps = gaps.union(new.select(2 * F.col("id") + 1, F.lit(capacity)))
-        outcome = save(_sweep(waiting, _slots(gaps, demand)), "placements")
+        outcome = _sweep(waiting, _slots(gaps, demand), demand.rows)
         offered = outcome.where(F.col("sequence_id").isNotNull())
         placed.append(offered.where(F.col("piece").isNotNull()).drop("room"))
         room_left = F.max("room") - F.coalesce(F.sum("size"), F.lit(0))
@@ -100,12 +104,29 @@ def _demand(waiting: DataFrame, gaps: DataFrame, capacity: int) -> _Demand | Non
     lengths = [size for size, pieces, _ in counts if pieces]
     if not lengths:
         return None
-    # Pieces of some size or more fit only gaps of that size or more; the excess needs new sequences.
+    new_sequences = _sequences_lacking(counts, capacity)
+    roomy = [(capacity, new_sequences), *((size, free) for size, _, free in counts)]
+
+    def slots(most: int) -> int:
+        return sum(free * min(room // lengths[0], most) for room, free in roomy)
+
+    slots_per_gap = bisect_left(range(capacity), sum(pieces for _, pieces, _ in counts), key=slots)
+    rows = sum(2 * pieces + free for size, pieces, free in counts if size >= lengths[-1])
+    return _Demand(lengths[-1], lengths[0], new_sequences, slots_per_gap, rows)
+
+
+def _sequences_lacking(counts: list[tuple[int, int, int]], capacity: int) -> int:
+    """A lower bound on the new sequences needed, from (size, pieces, gaps) by falling size.
+
+    Pieces of some size or more fit only gaps of that size or more, which bounds them by volume. And
+    only so many pieces above a third, a quarter or a fifth of the capacity fit anywhere.
+    """
     excess = max(accumulate((size * (pieces - free) for size, pieces, free in counts), initial=0))
-    new_sequences = -(-excess // capacity)
-    roomy_gaps = new_sequences + sum(free for size, _, free in counts if size >= lengths[0])
-    slots_per_gap = -(-sum(pieces for _, pieces, _ in counts) // roomy_gaps)
-    return _Demand(lengths[-1], lengths[0], new_sequences, slots_per_gap)
+    bounds = [-(-excess // capacity)]
+    for least in (capacity // parts + 1 for parts in (3, 4, 5)):
+        surplus = sum(pieces - free * (size // least) for size, pieces, free in counts if size >= least)
+        bounds.append(-(-surplus // (capacity // least)))
+    return max(bounds)
 
 
 def _slots(gaps: DataFrame, demand: _Demand) -> DataFrame:
@@ -116,17 +137,26 @@ def _slots(gaps: DataFrame, demand: _Demand) -> DataFrame:
     return gaps.where(F.col("room") >= demand.shortest).withColumn("size", F.explode(slots))
 
 
-def _sweep(waiting: DataFrame, slots: DataFrame) -> DataFrame:
-    """Every slot with the piece that takes it, if any, and every piece that takes none."""
+def _sweep(waiting: DataFrame, slots: DataFrame, rows: int) -> DataFrame:
+    """Every slot with the piece that takes it, if any, and every piece that takes none; saved."""
+    ranges = max(waiting.sparkSession.sparkContext.defaultParallelism, rows // _ROWS_PER_RANGE)
     order = [F.desc("size"), F.desc("step"), F.desc("room"), "sequence_id", "piece"]
-    ranked = save(
+    # Caching fixes the ranges' bounds. The order is total, so a lost range is rebuilt with the same ranks.
+    ranked = (
         slots.withColumn("step", F.lit(1))
         .unionByName(waiting.withColumn("step", F.lit(-1)), allowMissingColumns=True)
-        .repartitionByRange(*order)
+        .repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
-        .withColumns({"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}),
-        "sweep",
+        .withColumns({"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
+        .persist()
     )
+    try:
+        return save(_match_by_height(ranked).coalesce(ranges), "placements")
+    finally:
+        ranked.unpersist()
+
+
+def _match_by_height(ranked: DataFrame) -> DataFrame:
     # A run is a size's slots or pieces within one range: at most two per size and one more per range.
     run = ["range", "size", "step"]
     height_before = F.sum("rise").over(Window.orderBy("first")) - F.col("rise")
