@@ -79,7 +79,7 @@ def backfill(job: Callable[..., DataFrame], *tables: DataFrame, batch_rows: int
 
     The rows arrive unchanged but out of order, in two deliveries. The job ends after the first and
     is started again for the second, as it would be from one scheduled run to the next. A batch
-    takes at most `batch_rows` rows of each table, in a file for each core.
+    takes at most `batch_rows` rows of each table, and at most half of it, in a file for each core.
     """
     if batch_rows < 1:
         raise ValueError("batch_rows must be positive")
@@ -87,8 +87,7 @@ def backfill(job: Callable[..., DataFrame], *tables: DataFrame, batch_rows: int
     folder = new_folder(spark, "stream")
     inboxes = {new_folder(spark, "inbox"): table for table in tables}
     files = min(spark.sparkContext.defaultParallelism, batch_rows)
-    # Even a table that would fit one batch is cut finely enough to keep most cores busy.
-    file_rows = {inbox: max(min(batch_rows, table.count()) // files, 1) for inbox, table in inboxes.items()}
+    file_rows = {inbox: max(min(batch_rows, table.count() // 2) // files, 1) for inbox, table in inboxes.items()}
     for is_early in (True, False):
         for inbox, table in inboxes.items():
             # The two parts together are the table, however it is split when each is read.
