@@ -8,8 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laudaria.functions.text import sql_name
-from laudaria.jobs import batches, curate, deliver, retry, structure, trial
+from laudaria.jobs import curate, deliver, retry, structure, trial
 from laudaria.models.hosted import configured_service
 from laudaria.models.recorded import RecordedModel
 from laudaria.models.sharing import SharedCalls
@@ -17,22 +16,17 @@ from laudaria.operators.fields import with_fields
 from laudaria.operators.review import REVIEW_REASONS
 from laudaria.plans.workspace import new_database, new_folder
 from laudaria.queries.folder import DataFolder
-from laudaria.sources.csv_delivery import write_files, write_single_export
-from laudaria.sources.csv_exports import extra_columns
+from laudaria.sources.csv_exports import write_files
 from laudaria.sources.result_table import query_results, save_results
 from laudaria.sources.tables import EXPORT_COLUMNS
-from laudaria.streaming.structuring import structure_csv_arrivals
 
 APPEND_TIME = datetime(2025, 7, 15, tzinfo=UTC)
 REPROCESS_TIME = datetime(2025, 7, 1, 6, tzinfo=UTC)
-SECOND_DELIVERY = datetime(2025, 7, 17, tzinfo=UTC)
-FILES_PER_BATCH = 1_000
 
 _STATUS = ("dt_processamento", "processamento_sucesso")
 _OUTCOME = (*_STATUS, "laudo_estruturado", "modelo_llm", "erro_processamento")
 _HISTORY = ("cd_atendimento", *_STATUS, "modelo_llm", "erro_processamento")
 _KEY_FIELDS = ("birads", "acr", "lateralidade", "comparacao_disponivel", "num_achados")
-_VERDICT = ("processamento_sucesso", "erro_processamento", "birads", "acr", "num_achados")
 
 _CATEGORY_BY_DENSITY = """
     SELECT birads, acr, count(*) AS quantidade, count_if(num_achados > 0) AS com_achados
@@ -80,32 +74,6 @@ def structure_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("id_arquivo", "cd_atendimento", *_OUTCOME, *_KEY_FIELDS)
 
 
-def structure_large_csv(spark: SparkSession, data_dir: str, batch_size: int = batches.BATCH_SIZE) -> DataFrame:
-    """The result table made in batches from the waiting reports as one CSV file, with a restart."""
-    data, table = DataFolder(spark, data_dir), _new_table(spark)
-    in_order = data.table("reports").orderBy("dt_recebimento", "cd_atendimento", "ds_laudo_medico")
-    export = write_single_export(in_order.select(*EXPORT_COLUMNS), new_folder(spark, "export"))
-    job = (spark, export, table, data.recorded_model(), data.endpoint())
-    batches.structure_in_batches(*job, batch_size=batch_size, max_batches=1)
-    saved = batches.structure_in_batches(*job, batch_size=batch_size)
-    return saved.select("registro", "lote", "cd_atendimento", "ds_laudo_medico", "dt_processamento", *_VERDICT)
-
-
-def structure_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result table after two runs over the exports as they arrive, half of them compressed."""
-    data, table = DataFolder(spark, data_dir), _new_table(spark)
-    inbox, progress = new_folder(spark, "exports"), new_folder(spark, "progress")
-    files, is_early = data.spread_table("report_files"), F.col("dt_recebimento") < F.lit(SECOND_DELIVERY)
-    job = {"table": table, "model": data.recorded_model(), "endpoint": data.endpoint()}
-    for delivery in (files.where(is_early), files.where(~is_early)):
-        write_files(delivery.where("id_arquivo % 2 = 0"), inbox)
-        write_files(delivery.where("id_arquivo % 2 != 0"), inbox, "gzip")
-        saved = structure_csv_arrivals(spark, inbox, progress, FILES_PER_BATCH, **job)
-    named = F.array(*(F.concat(F.lit(f"{name}="), sql_name(name)) for name in extra_columns(saved)))
-    extras = F.sort_array(F.array_compact(named.cast("array<string>")))
-    return saved.select("id_arquivo", "cd_atendimento", extras.alias("extras"), *_VERDICT)
-
-
 def structure_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table made from the waiting reports."""
     saved = spark.table(_structured_table(DataFolder(spark, data_dir)))

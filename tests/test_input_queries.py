@@ -40,30 +40,6 @@ def test_structure_csv_files(spark, data_dir):
     assert_same_rows(without_run_time(jobs.structure_csv_files(spark, data_dir)), expected)
 
 
-def test_structure_deliveries(spark, data_dir):
-    records = plain_csv.accepted_records(stored(data_dir, "report_files"), with_extras=True)
-    outcomes = plain_documents.outcomes(records, stored(data_dir, "model_replies"))
-    result = jobs.structure_deliveries(spark, data_dir)
-    expected = [{name: (row | outcome)[name] for name in result.columns} for row, outcome in zip(records, outcomes)]
-    assert_same_rows(rows_of(result), expected)
-
-
-def test_structure_large_csv(spark, data_dir):
-    def place(report):
-        return report["dt_recebimento"], report["cd_atendimento"], report["ds_laudo_medico"] or ""
-
-    in_order = filter(lambda row: row[1], sorted(map(place, stored(data_dir, "reports"))))
-    records = [
-        {"registro": n + 1, "lote": n // 100 + 1, "cd_atendimento": visit, "ds_laudo_medico": text or None}
-        for n, (_, visit, written) in enumerate(in_order)
-        for text in [written.replace("\r\n", "\n")]
-    ]
-    outcomes = plain_documents.outcomes(records, stored(data_dir, "model_replies"))
-    result = jobs.structure_large_csv(spark, data_dir).drop("dt_processamento")
-    expected = [{name: (row | outcome)[name] for name in result.columns} for row, outcome in zip(records, outcomes)]
-    assert_same_rows(rows_of(result), expected)
-
-
 def test_structure_reports(spark, data_dir):
     reports = stored(data_dir, "reports")
     outcomes = plain_documents.outcomes(reports, stored(data_dir, "model_replies"))
