@@ -84,6 +84,8 @@ def merge_counts(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.nda
 
 def deal(table: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
     """The packed rows of each shard that gets any, by a hash of their keys. Rows keep their order."""
+    # Taking columns from a table in any other layout would copy all of it for every shard.
+    table = np.ascontiguousarray(table)
     mixed = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> 32
     homes = ((mixed * shards) >> 32).view(np.int64)
     order = sort_order(homes)
