@@ -206,8 +206,9 @@ def _score(rows: DataFrame, model: LanguageModel, salts: int) -> DataFrame:
         for number, chunk in enumerate(text_chunks(batches)):
             origin, salt = task << 32 | number, (task + number) % salts
             documents, requests = _requests(chunk, model.vocabulary.value)
-            # The chunk's own rows wait in a shard that is theirs alone, and meet the answers later.
-            yield from as_batches([Block(-1 - origin, 0, _DOCUMENTS, origin, _serialize(documents))])
+            # The chunk's own rows ride along to any one shard, and meet the answers later.
+            host = (task + number) % model.shards
+            yield from as_batches([Block(host, salt, _DOCUMENTS, origin, _serialize(documents))])
             yield from _dealt(_PARTIAL, requests, join_ids(requests[1:3]), model.shards, salt, origin)
 
     def answer(blocks: Iterator[Block]) -> Iterator[Block]:
