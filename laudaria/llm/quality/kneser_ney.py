@@ -215,7 +215,7 @@ def _score(rows: DataFrame, model: LanguageModel, salts: int) -> DataFrame:
         shard = None
         for block in blocks:
             if block.kind == _DOCUMENTS:
-                yield block._replace(shard=block.origin)
+                yield block._replace(shard=block.origin, salt=0)
                 continue
             shard = shard or CountShard(*_read_shard(model.counts, block.shard), model.words.value)
             yield Block(block.origin, 0, _PARTIAL, block.origin, pack(_answers(unpack(block.payload), shard)))
