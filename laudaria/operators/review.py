@@ -18,7 +18,7 @@ from laudaria.operators.fields import (
     with_parsed,
 )
 from laudaria.operators.validation import validate
-from laudaria.plans.skew import look_up, look_up_salted, with_total_before
+from laudaria.plans.skew import look_up, with_total_before
 from laudaria.plans.workspace import materialize
 from laudaria.sources.result_table import processed_on
 from laudaria.template import Template
@@ -99,35 +99,30 @@ def review_queue(results: DataFrame, template: Template) -> DataFrame:
 
 def audit_sample(results: DataFrame, size: int = 50, seed: str = "42") -> DataFrame:
     """A repeatable sample of structured visits, in which repeated rows raise no visit's chance."""
-    return (
-        successful(results)
-        .groupBy("cd_atendimento")
-        .agg(F.max("dt_processamento").alias("dt_processamento"))
-        .select(
-            "cd_atendimento",
-            F.md5(F.concat(F.lit(seed), "cd_atendimento")).alias("sorteio"),
-            "dt_processamento",
-        )
-        .orderBy("sorteio", "cd_atendimento")
-        .limit(size)
-    )
+    visits = successful(results).groupBy("cd_atendimento").agg(F.max("dt_processamento").alias("dt_processamento"))
+    return _draw(visits, size, seed).select("cd_atendimento", "sorteio", "dt_processamento")
 
 
 def rows_to_review(results: DataFrame, sample_size: int = 50, seed: str = "42") -> DataFrame:
-    """Every row of each visit that is suspicious, ever failed or was sampled, with the reasons."""
-    suspicious = F.coalesce(is_suspicious(F.col("birads")), F.lit(False))
-    flagged = (
-        with_fields(results, "birads")
-        .select("cd_atendimento", suspicious, ~F.col("processamento_sucesso"), F.lit(False))
-        .toDF("cd_atendimento", *REVIEW_REASONS)
-        .where("suspeito OR com_erro")
-    )
-    sampled = audit_sample(results, sample_size, seed).select(
-        "cd_atendimento", F.lit(False), F.lit(False), F.lit(True)
-    )
+    """Every row of each visit that is suspicious, ever failed or is in `audit_sample`, with the reasons.
+
+    The results are read twice: for a saved table of flags per visit, and for the chosen visits' rows.
+    """
+    visit, success = "cd_atendimento", F.col("processamento_sucesso")
+    flags = {"suspeito": is_suspicious(F.col("birads")), "com_erro": ~success, "estruturado": success}
+    ever = (F.bool_or(flag.eqNullSafe(True)).alias(name) for name, flag in flags.items())
+    visits = materialize(with_fields(results, "birads").groupBy(visit).agg(*ever), "visit-flags")
+    sampled = _draw(visits.where("estruturado").select(visit), sample_size, seed)
     reasons = (
-        flagged.union(sampled)
-        .groupBy("cd_atendimento")
-        .agg(*(F.bool_or(reason).alias(reason) for reason in REVIEW_REASONS))
+        visits.join(sampled, visit, "left")
+        .withColumn("amostra", F.col("sorteio").isNotNull())
+        .where(" OR ".join(REVIEW_REASONS))
+        .select(visit, *REVIEW_REASONS)
     )
-    return look_up_salted(results, reasons, ["cd_atendimento"], "inner")
+    return look_up(results, reasons, [visit], "inner")
+
+
+def _draw(visits: DataFrame, size: int, seed: str) -> DataFrame:
+    """The `size` visits with the lowest `sorteio`, a hash of the seed and the visit's id."""
+    lot = F.md5(F.concat(F.lit(seed), "cd_atendimento"))
+    return visits.withColumn("sorteio", lot).orderBy("sorteio", "cd_atendimento").limit(size)
