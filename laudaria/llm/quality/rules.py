@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from laudaria.functions.nested import record
 from laudaria.llm.quality.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from laudaria.llm.quality.signals import text_signals
-from laudaria.llm.support.rows import match_rows, row_hash, save
+from laudaria.llm.support.rows import save
 from laudaria.plans.evaluation import collect_bounded, unpack_once
 
 MIN_WORDS = 50
@@ -56,9 +56,8 @@ RULES = (
 
 
 def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """doc_id, `row_hash`, the `text_signals`, and `votes`: per rule 1 (good), -1 (bad) or 0."""
-    signals = unpack_once(docs.select("doc_id", row_hash(), "text"), text_signals(F.col("text")))
-    return signals.drop("text").withColumn("votes", record({rule.name: rule.vote() for rule in rules}))
+    """doc_id, the `text_signals`, and `votes`: per rule 1 (good), -1 (bad) or 0."""
+    return _with_votes(docs.select("doc_id", "text"), rules)
 
 
 def fit_votes(voted: DataFrame) -> LabelModel:
@@ -74,15 +73,29 @@ def judge_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabili
     A document fails the base test if it has fewer than 50 words, as null and empty ones do, or if
     more than half of them lie in repeated windows. Any other is kept if the probability that it is
     good reaches `min_probability`; a tie is kept. Repeated rows are each counted and judged alike.
+    A text of any length is read whole, further columns are ignored, and an empty table gives no row.
     """
-    voted = save(cast_votes(docs, rules), "votes")
+    return _with_verdicts(cast_votes(docs, rules), rules, min_probability)
+
+
+def filter_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
+    """The rows that `judge_by_rules` keeps, unchanged and with all their columns, whatever their names.
+
+    Each row is saved beside its votes, so the verdicts need no join, however many rows they reject.
+    """
+    voted = _with_votes(docs.select(F.struct("*").alias("row"), "text"), rules)
+    return _with_verdicts(voted, rules, min_probability).where("kept").select("row.*")
+
+
+def _with_votes(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    signals = unpack_once(rows, text_signals(F.col("text")))
+    return signals.drop("text").withColumn("votes", record({rule.name: rule.vote() for rule in rules}))
+
+
+def _with_verdicts(voted: DataFrame, rules: Sequence[Rule], min_probability: float) -> DataFrame:
+    voted = save(voted, "votes")
     probability = fit_votes(voted).posterior([F.col("votes")[rule.name] for rule in rules])
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
     judged = voted.withColumns({"base_failed": failed, "quality_probability": probability})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
-
-
-def filter_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """The rows that `judge_by_rules` keeps, unchanged and with all their columns."""
-    return match_rows(docs, judge_by_rules(docs, rules, min_probability).where(~F.col("kept")), "anti")

@@ -75,6 +75,11 @@ def test_votes_need_neither_python_nor_a_shuffle(spark, sample_dir, capsys):
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
 
 
+def test_filtering_joins_nothing(spark, sample_dir, capsys):
+    filter_by_rules(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+
+
 def test_empty_table(spark):
     assert filter_by_rules(documents(spark, [])).collect() == []
 
