@@ -47,6 +47,8 @@ def find_passages(
 
     A null or empty text has no words, in either table. An item without an id hits words but is not
     listed. Repeated documents are reported each. A text longer than a shard is a shard by itself.
+    Further columns are ignored, whatever their names, and an empty table gives no row.
+    An empty benchmark hits nothing.
     """
     windows = _share(benchmark_windows(benchmark, window))
     rows = docs.select("doc_id", "text")

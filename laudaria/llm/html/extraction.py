@@ -55,6 +55,7 @@ def extract_main_text(pages: DataFrame, classifier: DecisionTree) -> DataFrame:
     Returns page_id, url, `text` (the kept blocks in page order, joined by a space), `n_blocks` and
     `n_kept`. A null or empty page, or one with no kept block, has an empty text. Broken markup is
     read as far as it goes, and repeated rows are extracted each.
+    Further columns are ignored, whatever their names, and an empty table gives no row.
     """
 
     def extract(texts: pa.Array) -> dict:

@@ -135,6 +135,8 @@ def identify_languages(docs: DataFrame, model: LanguageCentroids) -> DataFrame:
     Returns doc_id, `nearest_lang`, `score` (the cosine, 0 to 1), `rejected`, and `lang`: the nearest
     language, or `und` if rejected. A text that is null or has no letter is rejected with score 0, and
     its nearest language is `und` too. A tie goes to the language that sorts first.
+    Further columns are ignored, whatever their names, and an empty table gives no row.
+    Repeated rows are classified each.
     """
     accepted = F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest_lang"))
     classified = _classified(docs.select("doc_id", "text"), model)

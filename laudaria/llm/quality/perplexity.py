@@ -37,6 +37,7 @@ def judge_by_perplexity(
     A null or empty text has no perplexity and is not kept. A null language, or one with under 30
     held-out texts, gets the most lenient threshold of all. A language with none cannot be judged: it
     has no threshold and is kept, as everything is without trusted text. Repeated rows are judged each.
+    Further columns are ignored, whatever their names, and an empty table gives no row.
     """
     held_out = F.pmod(F.hash("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
     model = train_language_model(trusted.where(~held_out), vocabulary_words)

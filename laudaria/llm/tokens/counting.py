@@ -94,7 +94,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Returns doc_id, `n_bytes` (UTF-8), `n_tokens`, and how many pre-tokens were counted directly
     (`n_whole`) or had to be merged (`n_merged`). No begin or end token is added; a special token's
     string inside a text is one token. A null or empty text counts zero throughout, and repeated
-    rows are counted each.
+    rows are counted each. Further columns are ignored, and an empty table gives no row.
     """
     spark = docs.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer_path)

@@ -22,6 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laudaria.functions.text import sql_name
 from laudaria.llm.support.rows import save
 
 SEQUENCE_TOKENS = 2048
@@ -43,13 +44,14 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFra
     All other columns are kept, but those two are replaced. Only serial numbers and lengths go
     through the rounds. Repeated rows are placed each, and pieces of one length are interchangeable.
     A row whose length is null or not between 1 and `capacity` is kept with null in both columns.
+    An empty table gives no row.
     """
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     numbered = save(
         pieces.select(
             F.monotonically_increasing_id().alias("piece"),
             F.col("length").cast("long").alias("size"),
-            F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row"),
+            F.struct(*map(sql_name, kept)).alias("row"),
         ),
         "pieces",
     )

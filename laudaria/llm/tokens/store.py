@@ -34,6 +34,7 @@ def write_token_store(
     A task starts another file once one holds `file_tokens`. A null or empty text is just the end id.
     Null doc_ids come first. Rows that share a doc_id are all written, in the order of their texts'
     hashes. An empty table gives an empty manifest, and an existing store is refused.
+    A document of any length lies whole in one file. Further columns are ignored.
     """
     spark = docs.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer_path)

@@ -40,6 +40,7 @@ def judge_urls(
     Returns page_id, url, `host`, `path`, `canonical_url`, `rule` (host and path, or null), `listed` and
     `verdict`. A null URL, or one without `://`, has an empty host and path and is allowed. Entries
     without a host or with another verdict are ignored. Repeated rows are judged each.
+    Further columns are ignored, whatever their names, and an empty table gives no row.
     """
     entries = save(_entries(rules, blocked), "url-list")
     bloom = BlockedBloomFilter(entries, F.xxhash64("is_rule", "key"), filter_bytes)
