@@ -4,18 +4,23 @@ An n-gram costs about four bytes this way, against some thirty as a Spark row. A
 with one line per column.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from laudaria.llm.support.arrays import begins_run, sort_order
-from laudaria.llm.support.tasks import map_batches
+from laudaria.llm.support.rows import releasing_shuffles
+from laudaria.llm.support.tasks import full_uri, map_batches, open_uri
+from laudaria.plans.workspace import new_folder
 
 BLOCKS = "shard long, salt long, kind long, origin long, payload binary"
 
@@ -59,39 +64,72 @@ def unpack(payload: bytes) -> np.ndarray:
     return table
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and for each the sum of every line of `values`."""
-    order = sort_order(keys)
-    keys = keys[order]
-    first = np.flatnonzero(begins_run(keys))
-    return keys[first], np.add.reduceat(values.take(order, axis=1), first, axis=1)
+def pack_rows(batch: pa.RecordBatch) -> bytes:
+    """Rows of any types as a payload."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
-def merge_counts(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """`sum_by_key` over a stream of (keys, values), holding little more than the distinct keys."""
+def unpack_rows(payload: bytes) -> pa.RecordBatch:
+    """The rows that `pack_rows` was given."""
+    return pa.ipc.open_stream(payload).read_next_batch()
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        return sum_by_key(*(np.concatenate(each, axis=-1) for each in zip(*held)))
 
+def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The stable order of rows of non-negative 64-bit columns. Each pass sorts by as many as fit in a key."""
+    room = 63 - len(columns[0]).bit_length()
+    keys, used = [], 0
+    for column in reversed(columns):
+        width = int(column.max(initial=0)).bit_length()
+        if keys and used + width <= room:
+            keys[-1], used = column << used | keys[-1], used + width
+        else:
+            keys, used = [*keys, column], width
+    order = sort_order(keys[0])
+    for key in keys[1:]:
+        order = order[sort_order(key[order])]
+    return order
+
+
+def sum_by_key(table: np.ndarray, key_lines: int) -> np.ndarray:
+    """The distinct keys, which are the first `key_lines`, in order, and for each the sum of every other line."""
+    table = table.take(row_order(table[:key_lines]), axis=1)
+    first = np.flatnonzero(begins_run(*table[:key_lines]))
+    return np.vstack([table[:key_lines].take(first, axis=1), np.add.reduceat(table[key_lines:], first, axis=1)])
+
+
+def merge_counts(tables: Iterable[np.ndarray], key_lines: int) -> np.ndarray:
+    """`sum_by_key` over a stream of tables, holding little more than the distinct keys."""
     held, fresh = [], 0
-    for part in parts:
-        held.append(part)
-        fresh += len(part[0])
+    for table in tables:
+        held.append(table)
+        fresh += table.shape[1]
         if fresh > _ROWS_BETWEEN_MERGES:
-            held, fresh = [merged()], 0
-    return merged()
+            held, fresh = [sum_by_key(np.hstack(held), key_lines)], 0
+    return sum_by_key(np.hstack(held), key_lines)
 
 
-def deal(table: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
-    """The packed rows of each shard that gets any, by a hash of their keys. Rows keep their order."""
-    # Taking columns from a table in any other layout would copy all of it for every shard.
-    table = np.ascontiguousarray(table)
+def homes_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each 64-bit key, by its hash."""
     mixed = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> 32
-    homes = ((mixed * shards) >> 32).view(np.int64)
+    return ((mixed * shards) >> 32).view(np.int64)
+
+
+def rows_by_home(homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that is among `homes`, and its places there in order."""
     order = sort_order(homes)
     first = np.flatnonzero(begins_run(homes[order]))
-    for start, rows in zip(first, np.split(order, first[1:])):
-        yield int(homes[order[start]]), pack(table.take(rows, axis=1))
+    return zip(homes[order[first]].tolist(), np.split(order, first[1:]))
+
+
+def deal(table: np.ndarray, homes: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """The packed rows of each shard that is the home of any. Rows keep their order."""
+    # Taking columns from a table in any other layout would copy all of it for every shard.
+    table = np.ascontiguousarray(table)
+    for shard, rows in rows_by_home(homes):
+        yield shard, pack(table.take(rows, axis=1))
 
 
 def as_batches(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
@@ -114,3 +152,29 @@ def reduce_blocks(
 
     owned = blocks.repartition("shard", "salt").sortWithinPartitions("shard", "salt", "kind")
     return map_batches(owned, by_owner, schema)
+
+
+def write_shards(blocks: DataFrame, purpose: str, shards: int, empty: Mapping[int, bytes]) -> str:
+    """Save the blocks by shard in a new shared folder, and return its `full_uri`.
+
+    Every shard gets the `empty` payload of each kind, so that a missing one is an error and never an empty table.
+    """
+    spark = blocks.sparkSession
+    starts = as_batches(Block(shard, 0, kind, 0, empty[kind]) for shard in range(shards) for kind in empty)
+    folder = new_folder(spark, purpose)
+    with releasing_shuffles(spark):
+        by_shard = blocks.union(spark.createDataFrame(pa.Table.from_batches(starts))).repartition("shard")
+        by_shard.write.parquet(folder, partitionBy="shard", compression="none")
+    return full_uri(spark, folder)
+
+
+def read_shard(uri: str, shard: int) -> dict[int, list[bytes]]:
+    """Inside a task: by kind, the payloads that `write_shards` saved for a shard."""
+    files, folder = open_uri(uri)
+    payloads = defaultdict(list)
+    for file in files.get_file_info(FileSelector(f"{folder}/shard={shard}")):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=files) as content:
+                for block in content.read(["kind", "payload"], use_threads=False).to_pylist():
+                    payloads[block["kind"]].append(block["payload"])
+    return dict(payloads)

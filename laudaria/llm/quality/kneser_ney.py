@@ -1,8 +1,9 @@
 """Train a Kneser-Ney trigram model and score documents with it, by sharded count joins.
 
-The counts grow with the trusted text and are never collected or broadcast. They lie in the shared
-folder in shards by word pair. Each document's trigrams travel to the tasks that own their shards, and
-partial sums travel back; the counts themselves are never shuffled again.
+The vocabulary and the counts grow with the trusted text and are never collected or broadcast. They lie
+in the shared folder in shards, by word and by word pair. Each document's words, and then its trigrams,
+travel to the tasks that own their shards, and ids and partial sums travel back; the counts themselves
+are never shuffled again.
 A pair has at most one trigram per vocabulary word, so no shard of the model is hot. Requests are
 summed within their chunk first, and a shard's requests are salted over as many tasks as they need.
 `trigrams` has the formulas.
@@ -15,10 +16,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,74 +25,73 @@ from laudaria.llm.quality.count_blocks import (
     Block,
     as_batches,
     deal,
+    homes_of,
     merge_counts,
     pack,
+    pack_rows,
+    read_shard,
     reduce_blocks,
+    row_order,
+    sum_by_key,
     unpack,
+    unpack_rows,
+    write_shards,
 )
 from laudaria.llm.quality.trigrams import (
     BOUNDARY,
     FIRST_WORD,
-    ID_BITS,
-    SPECTRUM,
+    SUMMARY_LINES,
+    UNKNOWN,
     CountShard,
-    WordStatistics,
+    Lookup,
+    Smoothing,
     join_ids,
     spectrum,
-    split_ids,
     summarize,
+    tally,
     trigrams_of,
-    words_of,
 )
-from laudaria.llm.support.arrays import begins_run, sort_order
-from laudaria.llm.support.rows import releasing_shuffles, save
-from laudaria.llm.support.tasks import full_uri, map_batches, open_uri, text_chunks
-from laudaria.plans.workspace import new_folder
+from laudaria.llm.quality.vocabulary import Chunk, Vocabulary, build_vocabulary, host_of, map_chunks
+from laudaria.llm.support.arrays import begins_run, offsets_of
+from laudaria.llm.support.rows import save
+from laudaria.llm.support.tasks import map_batches
 
-VOCABULARY_WORDS = 250_000
 SHARD_TRIGRAMS = 800_000
 WAVES = 2
 
-_LONGEST_WORD_BYTES = 64
 _REQUESTS_PER_TASK = 4_000_000
 # Costs are summed as whole multiples of this, so that the order of the sums does not matter.
 _COST_UNIT = 2.0**-16
 
-_TRIGRAMS, _CONTEXTS, _DOCUMENTS, _PARTIAL = range(4)
+_TRIGRAMS, _CONTEXTS, _OWN_WORDS, _PAIR_WORDS, _DOCUMENTS, _WORD_COSTS, _PARTIAL = range(7)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` is the folder of the shards; the two broadcasts are vocabulary-sized."""
+    """`counts` and `summaries` are the folders of the shards' trigrams and of what those say about each word."""
 
-    vocabulary: Broadcast
-    words: Broadcast
+    vocabulary: Vocabulary
     counts: str
-    shards: int
+    summaries: str
+    smoothing: Smoothing
 
+    @property
+    def shards(self) -> int:
+        return self.vocabulary.shards
 
-def train_language_model(
-    trusted: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, shard_trigrams: int = SHARD_TRIGRAMS
-) -> LanguageModel:
+
+def train_language_model(trusted: DataFrame, shard_trigrams: int = SHARD_TRIGRAMS) -> LanguageModel:
     """Count every trigram of every `text`. Null and empty texts add nothing; repeated rows count each.
 
-    The vocabulary has up to `vocabulary_words` of the commonest words that occur twice or more and
-    have at most 64 bytes. All others are counted as one unknown word.
+    The vocabulary has every word that occurs twice or more. The others are counted as one unknown word.
     """
-    if not 0 < vocabulary_words < (1 << ID_BITS) - FIRST_WORD:
-        raise ValueError(f"vocabulary_words must be positive and fit in {ID_BITS} bits")
     spark, texts = trusted.sparkSession, trusted.select("text")
-    context = spark.sparkContext
-    known, unknown_types, total_words = _choose_vocabulary(texts, vocabulary_words)
-    vocabulary = context.broadcast(known)
-    shards = max(math.ceil(total_words / shard_trigrams), context.defaultParallelism)
-    folder = new_folder(spark, "trigram-counts")
-    with releasing_shuffles(spark):
-        by_shard = _count_trigrams(texts, vocabulary, shards).repartition("shard")
-        by_shard.write.parquet(folder, partitionBy="shard", compression="none")
-    counts = full_uri(spark, folder)
-    words = WordStatistics.from_summary(_summary(spark, counts, FIRST_WORD + len(known), shards), unknown_types)
-    return LanguageModel(vocabulary, context.broadcast(words), counts, shards)
+    vocabulary = build_vocabulary(texts, shard_trigrams)
+    counts = _count_trigrams(texts, vocabulary)
+    summaries = _summarize_words(spark, counts, vocabulary.shards)
+    total = _tally_words(spark, summaries, vocabulary.shards)
+    smoothing = Smoothing.from_tally(total, vocabulary.size, vocabulary.unknown_types)
+    return LanguageModel(vocabulary, counts, summaries, smoothing)
 
 
 def score_perplexity(rows: DataFrame, model: LanguageModel, waves: int = WAVES) -> DataFrame:
@@ -113,147 +109,122 @@ def score_perplexity(rows: DataFrame, model: LanguageModel, waves: int = WAVES)
     return reduce(DataFrame.union, scored)
 
 
-def _choose_vocabulary(texts: DataFrame, most: int) -> tuple[pa.Array, int, int]:
-    """The vocabulary by falling count, the number of words left out, and the length of all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = words_of(chunk["text"])
-            yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
-
-    partial = map_batches(texts, count, "word binary, count long")
-    counted = save(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    # There are fewer distinct counts than the square root of twice the number of words.
-    tiers = sorted(counted.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-    taken, rarest = 0, 2
-    for frequency, types in tiers:
-        taken += types
-        if taken > most:
-            rarest = max(frequency + 1, rarest)
-            break
-    chosen = counted.where((F.col("count") >= rarest) & (F.length("word") <= _LONGEST_WORD_BYTES)).toArrow()
-    vocabulary = chosen.sort_by([("count", "descending"), ("word", "ascending")])["word"].combine_chunks()
-    all_types = sum(types for _, types in tiers)
-    return vocabulary.cast(pa.binary()), all_types - len(vocabulary), sum(n * types for n, types in tiers)
+def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> str:
+    """Sum the counts by the first two words, then save them in the shard of the last two."""
+    shards = vocabulary.shards
 
-
-def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, shards: int) -> DataFrame:
-    """Sum the counts by the first two words, then pass them on to the shard of the last two."""
-
-    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            keys = join_ids(trigrams_of(chunk["text"], vocabulary.value)[0])
-            keys, counts = np.unique(keys[keys != BOUNDARY], return_counts=True)
-            yield from _dealt(_PARTIAL, np.vstack([*split_ids(keys, 3), counts]), keys >> ID_BITS, shards)
+    def count_chunk(chunk: Chunk) -> Iterator[pa.RecordBatch]:
+        u, v, w = trigrams_of(chunk.answers[0][chunk.codes], chunk.sizes)
+        copies = np.repeat(np.bincount(chunk.rows["text"].to_numpy()), chunk.sizes + 2)
+        table = sum_by_key(np.vstack([u, v, w, copies]).compress((v != BOUNDARY) | (w != BOUNDARY), axis=1), 3)
+        return _dealt(_PARTIAL, table, _pair_homes(table[:2], shards))
 
     def describe_contexts(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        tables = (unpack(block.payload) for block in blocks)
-        keys, (counts,) = merge_counts((join_ids(table[:3]), table[3:].copy()) for table in tables)
-        u, v, w = split_ids(keys, 3)
+        u, v, w, counts = merge_counts((unpack(block.payload) for block in blocks), 3)
         begins = begins_run(u, v)
         first, context = np.flatnonzero(begins), np.cumsum(begins) - 1
         followers = spectrum(context, counts, len(first), levels=3)
         contexts = np.vstack([u[first], v[first], np.add.reduceat(counts, first), followers])
-        yield from _dealt(_CONTEXTS, contexts, join_ids(contexts[:2]), shards)
-        yield from _dealt(_TRIGRAMS, np.vstack([u, v, w, counts, followers[:, context]]), join_ids([v, w]), shards)
+        trigrams = np.vstack([u, v, w, counts, followers[:, context]])
+        yield from _dealt(_CONTEXTS, contexts, _pair_homes(contexts[:2], shards))
+        yield from _dealt(_TRIGRAMS, trigrams, _pair_homes(trigrams[1:3], shards))
 
-    # Every shard starts with empty tables, so that a missing one is an error and never an empty model.
-    empty = [(kind, pack(np.zeros((lines, 0), int))) for kind, lines in ((_TRIGRAMS, 7), (_CONTEXTS, 6))]
-    starts = as_batches(Block(shard, 0, kind, 0, payload) for shard in range(shards) for kind, payload in empty)
-    counted = reduce_blocks(map_batches(texts, count_chunks, BLOCKS), describe_contexts)
-    return counted.union(texts.sparkSession.createDataFrame(pa.Table.from_batches(starts)))
+    counted = reduce_blocks(map_chunks(texts, vocabulary, count_chunk), describe_contexts)
+    return _write_tables(counted, "trigram-counts", shards, {_TRIGRAMS: 7, _CONTEXTS: 6})
 
 
-def _read_shard(counts: str, shard: int) -> list[np.ndarray]:
-    """Inside a task: the trigrams and the contexts of a shard, as `CountShard` takes them."""
-    files, folder = open_uri(counts)
-    blocks = []
-    for file in files.get_file_info(FileSelector(f"{folder}/shard={shard}")):
-        if file.extension == "parquet":
-            with pq.ParquetFile(file.path, filesystem=files) as content:
-                blocks += content.read(["kind", "payload"], use_threads=False).to_pylist()
-    return [
-        np.hstack([unpack(block["payload"]) for block in blocks if block["kind"] == kind])
-        for kind in (_TRIGRAMS, _CONTEXTS)
-    ]
+def _summarize_words(spark: SparkSession, counts: str, shards: int) -> str:
+    """Sum each word's summaries in its own shard. Save the sum there, and in the shards that have it in a pair."""
 
+    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _numbers(batches):
+            part = summarize(*_read_tables(counts, shard, _TRIGRAMS))
+            yield from _dealt(_PARTIAL, part, part[0] % shards, origin=shard)
+
+    def add_up(blocks: Iterator[Block]) -> Iterator[Block]:
+        blocks = list(blocks)
+        total = merge_counts((unpack(block.payload) for block in blocks), 1)
+        yield Block(blocks[0].shard, 0, _OWN_WORDS, 0, pack(total))
+        for block in blocks:
+            asked = np.searchsorted(total[0], unpack(block.payload)[0])
+            yield Block(block.origin, 0, _PAIR_WORDS, 0, pack(total.take(asked, axis=1)))
 
-def _summary(spark: SparkSession, counts: str, size: int, shards: int) -> np.ndarray:
-    """The sum of the shards' summaries: a few numbers for each of the `size` ids."""
+    parts = map_batches(spark.range(shards, numPartitions=shards), of_shards, BLOCKS)
+    sums = reduce_blocks(parts, lambda blocks: as_batches(add_up(blocks)))
+    return _write_tables(sums, "word-summaries", shards, {_OWN_WORDS: SUMMARY_LINES, _PAIR_WORDS: SUMMARY_LINES})
 
-    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (number for batch in batches for number in batch["id"].to_pylist()):
-            part = summarize(_read_shard(counts, shard)[0], size)
-            ids = np.flatnonzero(part.any(axis=0))
-            yield from _dealt(_PARTIAL, np.vstack([ids, part[:, ids]]), ids, math.isqrt(shards))
 
-    def add_up(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        tables = (unpack(block.payload) for block in blocks)
-        total = np.vstack(merge_counts((table[0], table[1:]) for table in tables))
-        yield pa.record_batch({"payload": [pack(total)]})
+def _tally_words(spark: SparkSession, summaries: str, shards: int) -> np.ndarray:
+    """The `tally` of all words, from a few dozen numbers per shard."""
 
-    parts = map_batches(spark.range(shards, numPartitions=shards), of_shards, BLOCKS)
-    summary = np.zeros((1 + 2 * SPECTRUM, size), np.int64)
-    for (payload,) in reduce_blocks(parts, add_up, "payload binary").collect():
-        table = unpack(bytes(payload))
-        summary[:, table[0]] = table[1:]
-    return summary
+    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _numbers(batches):
+            yield pa.record_batch({"tally": [tally(*_read_tables(summaries, shard, _OWN_WORDS))]})
+
+    tallies = map_batches(spark.range(shards), of_shards, "tally array<long>").collect()
+    return np.sum([row.tally for row in tallies], axis=0)
 
 
 def _score(rows: DataFrame, model: LanguageModel, salts: int) -> DataFrame:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for number, chunk in enumerate(text_chunks(batches)):
-            origin, salt = task << 32 | number, (task + number) % salts
-            documents, requests = _requests(chunk, model.vocabulary.value)
-            # The chunk's own rows ride along to any one shard, and meet the answers later.
-            host = (task + number) % model.shards
-            yield from as_batches([Block(host, salt, _DOCUMENTS, origin, _serialize(documents))])
-            yield from _dealt(_PARTIAL, requests, join_ids(requests[1:3]), model.shards, salt, origin)
+    smoothing = model.smoothing
+    special = _in_units(smoothing.word_costs(smoothing.special))
+
+    def prices_of(shard: int) -> Lookup:
+        (summary,) = _read_tables(model.summaries, shard, _OWN_WORDS)
+        known = summary[:, summary[0] >= FIRST_WORD]
+        return Lookup(np.append(known[0], UNKNOWN), np.append(_in_units(smoothing.word_costs(known)), special[UNKNOWN]))
+
+    def ask(chunk: Chunk) -> Iterator[pa.RecordBatch]:
+        ids, prices = chunk.answers.take(chunk.codes, axis=1)
+        # A text's start and end together cost as much as one word.
+        costs = np.diff(offsets_of(prices)[offsets_of(chunk.sizes)]) + special[BOUNDARY]
+        documents = chunk.rows.append_column("n_words", pa.array(chunk.sizes).take(chunk.rows["text"]))
+        own = {_DOCUMENTS: pack_rows(documents), _WORD_COSTS: pack(np.vstack([np.arange(len(costs)), costs]))}
+        host, salt = host_of(chunk.origin, model.shards, salts)
+        yield from as_batches(Block(host, salt, kind, chunk.origin, payload) for kind, payload in own.items())
+        requests = _requests(ids, chunk.sizes)
+        yield from _dealt(_PARTIAL, requests, _pair_homes(requests[1:3], model.shards), salt, chunk.origin)
 
     def answer(blocks: Iterator[Block]) -> Iterator[Block]:
         shard = None
         for block in blocks:
-            if block.kind == _DOCUMENTS:
+            if block.kind != _PARTIAL:
                 yield block._replace(shard=block.origin, salt=0)
                 continue
-            shard = shard or CountShard(*_read_shard(model.counts, block.shard), model.words.value)
+            shard = shard or _count_shard(model, block.shard)
             yield Block(block.origin, 0, _PARTIAL, block.origin, pack(_answers(unpack(block.payload), shard)))
 
-    carried = rows.drop("text").schema
-    # A repeated task must cut the same chunks, since its answers may meet those of the first attempt.
-    ordered = rows.sortWithinPartitions(F.xxhash64("text"), *carried.names)
-    answered = reduce_blocks(map_batches(ordered, ask, BLOCKS), lambda blocks: as_batches(answer(blocks)))
-    schema = StructType(list(carried)).add("n_words", "long").add("perplexity", "double")
+    asked = map_chunks(rows, model.vocabulary, ask, salts, prices_of)
+    answered = reduce_blocks(asked, lambda blocks: as_batches(answer(blocks)))
+    schema = StructType(list(rows.drop("text").schema)).add("n_words", "long").add("perplexity", "double")
     return reduce_blocks(answered, _finish_chunk, schema)
 
 
-def _requests(chunk: pa.RecordBatch, vocabulary: pa.Array) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The chunk with its distinct texts as numbers, and the table u, v, w, text number, occurrences."""
-    texts = pc.fill_null(chunk["text"], "").dictionary_encode()
-    (u, v, w), sizes = trigrams_of(texts.dictionary, vocabulary)
-    keys = join_ids([v, w, u])
-    order = sort_order(keys)
-    keys, owners = keys[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 2)[order]
-    first = np.flatnonzero(begins_run(keys, owners))
-    v, w, u = split_ids(keys[first], 3)
-    documents = chunk.drop_columns("text").append_column("text", texts.indices)
-    return (
-        documents.append_column("n_words", pa.array(sizes).take(texts.indices)),
-        np.vstack([u, v, w, owners[first], np.diff(first, append=len(keys))]),
-    )
+def _count_shard(model: LanguageModel, shard: int) -> CountShard:
+    (summary,) = _read_tables(model.summaries, shard, _PAIR_WORDS)
+    by_id = summary.take(row_order(summary[:1]), axis=1)
+    return CountShard(*_read_tables(model.counts, shard, _TRIGRAMS, _CONTEXTS), by_id, model.smoothing)
+
+
+def _requests(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The table u, v, w, text number, occurrences."""
+    u, v, w = trigrams_of(ids, sizes)
+    order = row_order([v, w, u])
+    lines = [line[order] for line in (u, v, w, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 2))]
+    first = np.flatnonzero(begins_run(*lines))
+    return np.vstack([*(line[first] for line in lines), np.diff(first, append=len(order))])
 
 
 def _answers(requests: np.ndarray, shard: CountShard) -> np.ndarray:
     """The table of text numbers and the costs that their requests to this shard add up to."""
     u, v, w, owners, occurrences = requests
-    totals = np.bincount(owners, np.rint(shard.costs(u, v, w) / _COST_UNIT) * occurrences).astype(np.int64)
+    totals = np.bincount(owners, _in_units(shard.costs(u, v, w)) * occurrences).astype(np.int64)
     charged = np.flatnonzero(totals)
     return np.vstack([charged, totals[charged]])
 
 
 def _finish_chunk(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-    documents = pa.ipc.open_stream(next(blocks).payload).read_next_batch()
+    documents = unpack_rows(next(blocks).payload)
     totals = np.zeros(len(documents), np.int64)
     for block in blocks:
         owners, costs = unpack(block.payload)
@@ -263,14 +234,27 @@ def _finish_chunk(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
     yield documents.drop_columns("text").append_column("perplexity", pa.array(perplexity, mask=sizes == 0))
 
 
-def _dealt(
-    kind: int, table: np.ndarray, keys: np.ndarray, shards: int, salt: int = 0, origin: int = 0
-) -> Iterator[pa.RecordBatch]:
-    return as_batches(Block(shard, salt, kind, origin, payload) for shard, payload in deal(table, keys, shards))
+def _in_units(costs: np.ndarray) -> np.ndarray:
+    return np.rint(costs / _COST_UNIT).astype(np.int64)
+
+
+def _pair_homes(pairs: np.ndarray, shards: int) -> np.ndarray:
+    return homes_of(join_ids(*pairs), shards)
+
+
+def _dealt(kind: int, table: np.ndarray, homes: np.ndarray, salt: int = 0, origin: int = 0) -> Iterator[pa.RecordBatch]:
+    return as_batches(Block(shard, salt, kind, origin, payload) for shard, payload in deal(table, homes))
+
+
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+    return (number for batch in batches for number in batch["id"].to_pylist())
+
+
+def _write_tables(blocks: DataFrame, purpose: str, shards: int, lines: dict[int, int]) -> str:
+    """`write_shards` for tables, which have so many `lines` by kind."""
+    return write_shards(blocks, purpose, shards, {kind: pack(np.zeros((lines[kind], 0), int)) for kind in lines})
 
 
-def _serialize(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as stream:
-        stream.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def _read_tables(folder: str, shard: int, *kinds: int) -> list[np.ndarray]:
+    payloads = read_shard(folder, shard)
+    return [np.hstack([unpack(payload) for payload in payloads[kind]]) for kind in kinds]

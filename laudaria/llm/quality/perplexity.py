@@ -7,7 +7,7 @@ quantile of the corpus would reject a fixed share of it, however clean it is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laudaria.llm.quality.kneser_ney import VOCABULARY_WORDS, WAVES, score_perplexity, train_language_model
+from laudaria.llm.quality.kneser_ney import WAVES, score_perplexity, train_language_model
 from laudaria.llm.support.rows import match_rows, row_hash, save
 from laudaria.plans.skew import look_up
 
@@ -26,7 +26,6 @@ def judge_by_perplexity(
     trusted: DataFrame,
     quantile: float = QUANTILE,
     margin: float = MARGIN,
-    vocabulary_words: int = VOCABULARY_WORDS,
     waves: int = WAVES,
 ) -> DataFrame:
     """Score every whole document under a trigram model of the `trusted` (text, lang).
@@ -40,7 +39,7 @@ def judge_by_perplexity(
     Further columns are ignored, whatever their names, and an empty table gives no row.
     """
     held_out = F.pmod(F.hash("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    model = train_language_model(trusted.where(~held_out), vocabulary_words)
+    model = train_language_model(trusted.where(~held_out))
     judged = docs.select("doc_id", row_hash(_VERDICT_RESTS_ON), "lang", "text", F.lit(False).alias("held_out"))
     calibration = trusted.where(held_out).select("lang", "text", F.lit(True).alias("held_out"))
     scored = score_perplexity(judged.unionByName(calibration, allowMissingColumns=True), model, waves)

@@ -9,26 +9,29 @@ For a word w after the words u and v, with discounts D that depend on whether a
 c counts occurrences, n counts distinct predecessors, and freed sums a context's discounts. The first
 line is the backoff weight of uv times ((c(uvw) - D) / freed(uv) + P(w | v)). That weight is charged
 one position earlier, where uv are the last two words. Everything a position needs is then keyed by
-its last two words or by single words, so it takes one lookup in one shard.
+its last two words or by single words. The price of an unseen pair, freed(v) / n(.v.) * P(w), has a
+factor for each word, which is charged where that word is looked up. What a seen pair gains over
+that price takes one lookup in one shard.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from laudaria.llm.support.arrays import Words, joined_bytes, sort_order, split_words
+from laudaria.llm.support.arrays import Words, joined_bytes, offsets_of, sort_order, split_words
 
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
-ID_BITS = 21
+ID_BITS = 31
 # Counts are told apart up to this one, which stands for all larger ones.
 SPECTRUM = 5
+SUMMARY_LINES = 2 + 2 * SPECTRUM
 
 # White space and sentence punctuation part words. Other symbols stay in them and make them unknown.
 _SEPARATORS = b' \t\n\x0b\x0c\r.,;:"()'
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+_DISCOUNT_OF_LEVEL = np.minimum(np.arange(1, SPECTRUM + 1), 3)
+_ID, _PREDECESSORS, _BIGRAMS, _TRIGRAMS = 0, 1, slice(2, 2 + SPECTRUM), slice(2 + SPECTRUM, SUMMARY_LINES)
 
 
 def words_of(texts: pa.Array) -> Words:
@@ -36,35 +39,25 @@ def words_of(texts: pa.Array) -> Words:
     return split_words(*joined_bytes(texts), _SEPARATORS)
 
 
-def join_ids(ids: Sequence[np.ndarray]) -> np.ndarray:
-    """One key from up to three word ids, which sorts as they do."""
-    keys = ids[0].astype(np.int64)
-    for more in ids[1:]:
-        keys <<= ID_BITS
-        keys |= more
-    return keys
+def join_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key from two ids, which sorts as they do."""
+    return first << ID_BITS | second
 
 
-def split_ids(keys: np.ndarray, count: int) -> list[np.ndarray]:
+def split_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `join_ids`."""
-    return [(keys >> ID_BITS * place) & ((1 << ID_BITS) - 1) for place in reversed(range(count))]
+    return keys >> ID_BITS, keys & ((1 << ID_BITS) - 1)
 
 
-def trigrams_of(texts: pa.Array, vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """The ids (u, v, w) at the positions of all texts, and each text's number of words.
+def trigrams_of(ids: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The ids (u, v, w) at the positions of texts of `sizes` words, whose `ids` lie end to end.
 
     A text has two positions more than words. The first, of three boundaries, predicts nothing and
     only carries the backoff weight of the opening context; the last predicts the end of the text.
     """
-    words = words_of(texts)
-    found_at = pc.fill_null(pc.index_in(vocabulary, words.vocabulary), -1).to_numpy()
-    known = np.flatnonzero(found_at >= 0)
-    ids = np.full(len(words.vocabulary), UNKNOWN, np.int32)
-    ids[found_at[known]] = FIRST_WORD + known
-    sizes = np.diff(words.bounds)
-    w = np.insert(ids[words.codes], np.repeat(words.bounds, 2)[1:-1], BOUNDARY)
+    w = np.insert(ids, np.repeat(offsets_of(sizes), 2)[1:-1], BOUNDARY)
     v = np.roll(w, 1)
-    return [np.roll(w, 2) * (v != BOUNDARY), v, w], sizes
+    return [np.roll(w, 2) * (v != BOUNDARY), v, w]
 
 
 def spectrum(groups: np.ndarray, counts: np.ndarray, size: int, levels: int = SPECTRUM) -> np.ndarray:
@@ -88,84 +81,106 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts - discounts[np.minimum(counts, 3)]
 
 
+def summarize(trigrams: np.ndarray) -> np.ndarray:
+    """What a shard's trigrams say about each word of its pairs: its id, its distinct predecessors, then
+    the `spectrum` of the bigrams that it begins and of the trigrams that have it in the middle."""
+    _, v, w, counts = trigrams[:4]
+    pairs, pair, continuations = np.unique(join_ids(v, w), return_inverse=True, return_counts=True)
+    ids, places = np.unique(np.concatenate(split_ids(pairs)), return_inverse=True)
+    (first, second), size = np.split(places, 2), len(ids)
+    spectra = spectrum(first, continuations, size), spectrum(first[pair], counts, size)
+    return np.vstack([ids, np.bincount(second, minlength=size), *spectra])
+
+
+def tally(summary: np.ndarray) -> np.ndarray:
+    """What `Smoothing` needs of some words' complete summaries. The tallies of different words add up."""
+    ids, predecessors = summary[_ID], summary[_PREDECESSORS]
+    sums = [part.sum(axis=1) for part in (summary[:, ids == BOUNDARY], summary[:, ids == UNKNOWN], summary)]
+    return np.concatenate([*sums, np.bincount(np.minimum(predecessors, SPECTRUM), minlength=SPECTRUM + 1)[1:]])
+
+
 @dataclass(frozen=True)
-class WordStatistics:
-    """The part of the model that is keyed by single words, and so is bounded by the vocabulary."""
+class Smoothing:
+    """The few numbers that hold for the whole model. Its methods take complete summaries of any words."""
 
-    unigram: np.ndarray
-    bigram_total: np.ndarray
-    bigram_backoff: np.ndarray
+    word_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
+    pairs: int
+    uniform: float
     unknown_cost: float
+    special: np.ndarray  # the summaries of BOUNDARY and UNKNOWN
 
     @classmethod
-    def from_summary(cls, summary: np.ndarray, unknown_types: int) -> "WordStatistics":
-        """From the sum of all shards' `summarize`, with an entry for every id.
+    def from_tally(cls, total: np.ndarray, known_types: int, unknown_types: int) -> "Smoothing":
+        """From the `tally` of all words.
 
         An unknown word gets an equal share of the probability of all `unknown_types` words left out.
         """
-        predecessors, bigrams, trigrams = summary[0], summary[1 : 1 + SPECTRUM], summary[1 + SPECTRUM :]
-        word_discounts = discounts_for(np.bincount(np.minimum(predecessors, SPECTRUM), minlength=SPECTRUM)[1:])
-        own = _discounted(predecessors, word_discounts) / max(predecessors.sum(), 1)
-        bigram_discounts = discounts_for(bigrams.sum(axis=1))
-        freed = bigram_discounts[np.minimum(np.arange(1, SPECTRUM + 1), 3)] @ bigrams
-        total = trigrams.sum(axis=0)
+        sums, words = total[:-SPECTRUM].reshape(3, SUMMARY_LINES), total[-SPECTRUM:]
+        word_discounts, pairs = discounts_for(words), int(sums[2, _PREDECESSORS])
+        freed = word_discounts[_DISCOUNT_OF_LEVEL] @ words / pairs if pairs else 1.0
         return cls(
-            unigram=own + (1 - own.sum()) / len(own),
-            bigram_total=total,
-            bigram_backoff=np.where(total > 0, freed / np.maximum(total, 1), 1.0),
-            bigram_discounts=bigram_discounts,
-            trigram_discounts=discounts_for(trigrams.sum(axis=1)),
+            word_discounts=word_discounts,
+            bigram_discounts=discounts_for(sums[2, _BIGRAMS]),
+            trigram_discounts=discounts_for(sums[2, _TRIGRAMS]),
+            pairs=pairs,
+            uniform=freed / (FIRST_WORD + known_types),
             unknown_cost=float(np.log(max(unknown_types, 1))),
+            special=sums[:2].T,
         )
 
+    def unigram(self, summary: np.ndarray) -> np.ndarray:
+        """P(w)."""
+        return _discounted(summary[_PREDECESSORS], self.word_discounts) / max(self.pairs, 1) + self.uniform
 
-def summarize(trigrams: np.ndarray, size: int) -> np.ndarray:
-    """What a shard's trigrams say about each of `size` ids: its distinct predecessors, then the
-    `spectrum` of the bigrams that it begins and of the trigrams that have it in the middle."""
-    _, v, w, counts = trigrams[:4]
-    pairs, continuations = np.unique(join_ids([v, w]), return_counts=True)
-    first, second = split_ids(pairs, 2)
-    return np.vstack(
-        [np.bincount(second, minlength=size), spectrum(first, continuations, size), spectrum(v, counts, size)]
-    )
+    def bigram_backoff(self, summary: np.ndarray) -> np.ndarray:
+        """freed(v) / n(.v.)."""
+        freed, total = self.bigram_discounts[_DISCOUNT_OF_LEVEL] @ summary[_BIGRAMS], summary[_TRIGRAMS].sum(axis=0)
+        return np.where(total > 0, freed / np.maximum(total, 1), 1.0)
+
+    def word_costs(self, summary: np.ndarray) -> np.ndarray:
+        """What each occurrence of a word costs, in nats, as the end of one unseen pair and the start of the next."""
+        own = np.log(self.unigram(summary) * self.bigram_backoff(summary))
+        return self.unknown_cost * (summary[_ID] == UNKNOWN) - own
 
 
 class CountShard:
     """The counts of the word pairs that one shard owns, ready to be joined with positions.
 
     `trigrams` has the lines u, v, w, count and the three-level spectrum of uv, for the owned pairs
-    vw. `contexts` has u, v, total count and that spectrum, for the owned pairs uv.
+    vw. `contexts` has u, v, total count and that spectrum, for the owned pairs uv. `summary` is the
+    complete one of the words in the owned pairs, in order of id.
     """
 
-    def __init__(self, trigrams: np.ndarray, contexts: np.ndarray, words: WordStatistics):
-        discounts = words.trigram_discounts
+    def __init__(self, trigrams: np.ndarray, contexts: np.ndarray, summary: np.ndarray, smoothing: Smoothing):
+        discounts = smoothing.trigram_discounts
         u, v, w, counts = trigrams[:4]
-        keys = join_ids([v, w, u])
-        self._words = words
-        self._trigrams = _Lookup(keys, _discounted(counts, discounts) / (discounts[1:] @ trigrams[4:]))
-        pairs, continuations = np.unique(keys >> ID_BITS, return_counts=True)
-        own = _discounted(continuations, words.bigram_discounts) / words.bigram_total[pairs >> ID_BITS]
-        self._bigrams = _Lookup(pairs, own)
-        self._backoffs = _Lookup(join_ids(contexts[:2]), np.log(discounts[1:] @ contexts[3:] / contexts[2]))
+        pairs, pair, continuations = np.unique(join_ids(v, w), return_inverse=True, return_counts=True)
+        first, second = (np.searchsorted(summary[_ID], ids) for ids in split_ids(pairs))
+        unseen = smoothing.bigram_backoff(summary)[first] * smoothing.unigram(summary)[second]
+        bigram = _discounted(continuations, smoothing.bigram_discounts) / summary[_TRIGRAMS].sum(axis=0)[first]
+        trigram = _discounted(counts, discounts) / (discounts[1:] @ trigrams[4:])
+        # Pairs are numbered from one, which leaves zero for the unseen ones.
+        self._pairs = Lookup(pairs, np.arange(1, len(pairs) + 1))
+        self._bigrams = np.append(0.0, bigram / unseen)
+        self._trigrams = Lookup(join_ids(pair + 1, u), trigram / unseen[pair])
+        self._backoffs = Lookup(join_ids(*contexts[:2]), np.log(discounts[1:] @ contexts[3:] / contexts[2]))
 
     def costs(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        """Each position's share, in nats, of the negative log probability of its text."""
-        words, pairs = self._words, join_ids([v, w])
-        lower = self._bigrams(pairs) + words.bigram_backoff[v] * words.unigram[w]
-        keys = pairs << ID_BITS | u
-        predicted = np.log(self._trigrams(keys) + lower) * (keys != BOUNDARY)
-        return words.unknown_cost * (w == UNKNOWN) - predicted - self._backoffs(pairs)
+        """Each position's share, in nats, of the negative log probability of its text, beyond `word_costs`."""
+        pairs = join_ids(v, w)
+        pair = self._pairs(pairs)
+        return -np.log1p(self._trigrams(join_ids(pair, u)) + self._bigrams[pair]) - self._backoffs(pairs)
 
 
-class _Lookup:
+class Lookup:
     """Values by key, and zero for the keys that it lacks."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = sort_order(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._values = np.append(values[order], 0.0)
+        self._values = np.append(values[order], 0)
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self._keys, wanted)

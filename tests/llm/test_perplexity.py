@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from laudaria.llm import queries
 from laudaria.llm.quality import kneser_ney
-from laudaria.llm.quality.count_blocks import pack, unpack
+from laudaria.llm.quality.count_blocks import pack, sum_by_key, unpack
 from laudaria.llm.quality.kneser_ney import score_perplexity, train_language_model
 from laudaria.llm.quality.perplexity import filter_by_perplexity, judge_by_perplexity, language_quantiles
 from tests.llm.corpus import documents, odd_rows, prose, tuples
@@ -66,6 +66,12 @@ def test_blocks_round_trip(rows):
     assert unpack(pack(table)).tolist() == table.tolist()
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**21, 2**31 - 1])] * 3), max_size=50))
+def test_trigrams_of_wide_ids_stay_apart(rows):
+    table = np.array([(*row, 1) for row in rows], np.int64).reshape(-1, 4).T
+    assert sum_by_key(table, 3).T.tolist() == [[*row, count] for row, count in sorted(Counter(rows).items())]
+
+
 def test_sharded_scores_are_the_textbook_ones(spark, sample_rows, monkeypatch):
     trusted = [*sample_rows[:150], (1, None), (2, "")]
     textbook = TextbookModel([text for _, text in trusted])
@@ -83,6 +89,18 @@ def test_sharded_scores_are_the_textbook_ones(spark, sample_rows, monkeypatch):
     assert [row.perplexity for row in scored] == expected
 
 
+def test_every_repeated_word_is_known_however_many_and_long(spark):
+    # The words are made up for the test.
+    texts = [" ".join(f"w{start + n}" for n in range(1000)) for start in range(0, 300_000, 1000)] + ["x" * 100]
+    model = train_language_model(documents(spark, list(enumerate([*texts, *texts, "once"]))))
+    probes = [texts[-2], texts[-2].replace("w", "z"), "x" * 100, "y" * 100]
+    scored = score_perplexity(documents(spark, list(enumerate(probes))), model, waves=1)
+    seen, unseen, long_seen, long_unseen = (row.perplexity for row in scored.orderBy("doc_id").collect())
+    assert seen < 2 and unseen > 1000
+    assert long_seen < long_unseen
+    assert (model.vocabulary.size, model.vocabulary.unknown_types) == (300_001, 1)
+
+
 def test_quantiles_are_per_language(spark):
     rows = [(lang, float(scale * n)) for lang, scale in (("a", 1), (None, 9)) for n in range(1, 101)]
     scored = spark.createDataFrame([*rows, ("a", None), ("b", 5.0), ("b", 5.0)], "lang string, perplexity double")
