@@ -11,6 +11,7 @@ summed within their chunk first, and a shard's requests are salted over as many
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -54,7 +55,7 @@ from laudaria.llm.quality.trigrams import (
 from laudaria.llm.quality.vocabulary import Chunk, Vocabulary, build_vocabulary, host_of, map_chunks
 from laudaria.llm.support.arrays import begins_run, offsets_of
 from laudaria.llm.support.rows import save
-from laudaria.llm.support.tasks import map_batches
+from laudaria.llm.support.tasks import map_batches, open_uri
 
 SHARD_TRIGRAMS = 800_000
 WAVES = 2
@@ -94,11 +95,24 @@ def train_language_model(trusted: DataFrame, shard_trigrams: int = SHARD_TRIGRAM
     return LanguageModel(vocabulary, counts, summaries, smoothing)
 
 
+@contextmanager
+def temporary_model(trusted: DataFrame) -> Iterator[LanguageModel]:
+    """Train a model for the duration of a block, then remove the three folders that this training made."""
+    model = train_language_model(trusted)
+    try:
+        yield model
+    finally:
+        for uri in (model.vocabulary.folder, model.counts, model.summaries):
+            files, folder = open_uri(uri)
+            files.delete_dir(folder)
+
+
 def score_perplexity(rows: DataFrame, model: LanguageModel, waves: int = WAVES) -> DataFrame:
     """Replace `text` by its `n_words` and its `perplexity`, which is null if it has no word.
 
     The other columns are carried along, so keep them few. All rows are scored, but in `waves` one
     after another: only one wave's shuffle is on disk at a time, and a lost task repeats only that.
+    The scores are saved, so they outlast the model.
     """
     rows = rows.drop("n_words", "perplexity")
     (text_bytes,) = rows.agg(F.sum(F.octet_length("text"))).first()

@@ -2,21 +2,25 @@
 
 Thresholds are quantiles of trusted documents that the model has not seen, language by language. A
 quantile of the corpus would reject a fixed share of it, however clean it is.
+
+Texts fall into folds by their hash, and each fold is scored by a model of the other folds' trusted
+texts. So every trusted text counts towards its language's quantile, and no model scores a text it has seen.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laudaria.llm.quality.kneser_ney import WAVES, score_perplexity, train_language_model
+from laudaria.llm.quality.kneser_ney import WAVES, score_perplexity, temporary_model
 from laudaria.llm.support.rows import match_rows, row_hash, save
 from laudaria.plans.skew import look_up
 
 QUANTILE = 0.99
 MARGIN = 2.0
 
-# One trusted text in this many sets thresholds instead of being counted. Copies stay on one side.
-_HELD_OUT_ONE_IN = 5
-_ENOUGH_FOR_A_QUANTILE = 30
+_FOLDS = 5
 _BINS_PER_NAT = 1000
 _VERDICT_RESTS_ON = ("text", "lang")
 
@@ -31,23 +35,21 @@ def judge_by_perplexity(
     """Score every whole document under a trigram model of the `trusted` (text, lang).
 
     Returns doc_id, `row_hash`, lang, `n_words`, `perplexity`, `threshold` and `kept`. The threshold is
-    `margin` times the `quantile` of the language's held-out perplexities; a tie with it is kept.
+    `margin` times the `quantile` of the perplexities of all the language's trusted texts; a tie with it is kept. With
+    only n of them, expect one clean document in n + 1 to lie above even the highest.
 
-    A null or empty text has no perplexity and is not kept. A null language, or one with under 30
-    held-out texts, gets the most lenient threshold of all. A language with none cannot be judged: it
-    has no threshold and is kept, as everything is without trusted text. Repeated rows are judged each.
+    A null or empty text has no perplexity and is not kept. A null language gets the most lenient
+    threshold of all. A language without trusted text cannot be judged: it has no threshold and is
+    kept, as everything is without trusted text. Repeated rows are judged each.
     Further columns are ignored, whatever their names, and an empty table gives no row.
     """
-    held_out = F.pmod(F.hash("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    model = train_language_model(trusted.where(~held_out))
     judged = docs.select("doc_id", row_hash(_VERDICT_RESTS_ON), "lang", "text", F.lit(False).alias("held_out"))
-    calibration = trusted.where(held_out).select("lang", "text", F.lit(True).alias("held_out"))
-    scored = score_perplexity(judged.unionByName(calibration, allowMissingColumns=True), model, waves)
+    calibration = save(trusted.select("lang", "text", F.lit(True).alias("held_out")), "trusted-texts")
+    scored = _score_out_of_fold(judged.unionByName(calibration, allowMissingColumns=True), calibration, waves)
 
     quantiles = save(language_quantiles(scored.where("held_out"), quantile), "perplexity-quantiles")
     (highest,) = quantiles.agg(F.max("quantile")).first()
-    own = F.col("lang").isNotNull() & F.coalesce(F.col("texts") >= _ENOUGH_FOR_A_QUANTILE, F.lit(True))
-    threshold = margin * F.when(own, F.col("quantile")).otherwise(highest)
+    threshold = margin * F.when(F.col("lang").isNotNull(), F.col("quantile")).otherwise(highest)
     kept = F.coalesce(F.col("perplexity") <= threshold, F.col("perplexity").isNotNull())
     return look_up(scored.where(~F.col("held_out")), quantiles, ["lang"]).select(
         "doc_id", "row_hash", "lang", "n_words", "perplexity", threshold.alias("threshold"), kept.alias("kept")
@@ -71,3 +73,12 @@ def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
         .groupBy("lang")
         .agg(F.count("*").alias("texts"), F.exp(step / _BINS_PER_NAT).alias("quantile"))
     )
+
+
+def _score_out_of_fold(rows: DataFrame, trusted: DataFrame, waves: int) -> DataFrame:
+    """Score each fold under a model of the others, in `waves` or more in all. Copies share a fold."""
+    fold, scored = F.pmod(F.hash("text"), F.lit(_FOLDS)), []
+    for number in range(_FOLDS):
+        with temporary_model(trusted.where(fold != number)) as model:
+            scored.append(score_perplexity(rows.where(fold == number), model, math.ceil(waves / _FOLDS)))
+    return reduce(DataFrame.union, scored)

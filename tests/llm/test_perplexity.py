@@ -118,6 +118,19 @@ def test_odd_rows_get_their_stated_verdicts(spark):
     assert tuples(kept, "*") == tuples(documents(spark, stay), "*")
 
 
+def test_small_languages_get_their_own_thresholds(spark):
+    random = Random(4)
+    # The languages are made up for the test.
+    languages = {"en": (200, "ka lo mi ren"), "aa": (12, "pu ve do xi na"), "bb": (1, "gor ith ul em")}
+    rows = [(0, prose(random, 100, parts), lang) for lang, (texts, parts) in languages.items() for _ in range(texts)]
+    trusted = documents(spark, rows)
+    judged = judge_by_perplexity(trusted, trusted, margin=1.0).collect()
+    for lang in languages:
+        own = [row for row in judged if row.lang == lang]
+        expected = np.quantile([row.perplexity for row in own], 0.99, method="inverted_cdf")
+        assert [row.threshold for row in own] == pytest.approx([expected] * len(own), rel=1.1e-3)
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert filter_by_perplexity(nothing, nothing).collect() == []
