@@ -1,4 +1,4 @@
-"""Reject documents that surprise a model of trusted text far more than trusted text itself does.
+"""Reject documents that surprise a model of trusted text more than trusted text itself does.
 
 Thresholds are quantiles of trusted documents that the model has not seen, language by language. A
 quantile of the corpus would reject a fixed share of it, however clean it is.
@@ -18,7 +18,6 @@ from laudaria.llm.support.rows import match_rows, row_hash, save
 from laudaria.plans.skew import look_up
 
 QUANTILE = 0.99
-MARGIN = 2.0
 
 _FOLDS = 5
 _BINS_PER_NAT = 1000
@@ -29,13 +28,12 @@ def judge_by_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
     quantile: float = QUANTILE,
-    margin: float = MARGIN,
     waves: int = WAVES,
 ) -> DataFrame:
     """Score every whole document under a trigram model of the `trusted` (text, lang).
 
     Returns doc_id, `row_hash`, lang, `n_words`, `perplexity`, `threshold` and `kept`. The threshold is
-    `margin` times the `quantile` of the perplexities of all the language's trusted texts; a tie with it is kept. With
+    the `quantile` of the perplexities of all the language's trusted texts; a tie with it is kept. With
     only n of them, expect one clean document in n + 1 to lie above even the highest.
 
     A null or empty text has no perplexity and is not kept. A null language gets the most lenient
@@ -49,7 +47,7 @@ def judge_by_perplexity(
 
     quantiles = save(language_quantiles(scored.where("held_out"), quantile), "perplexity-quantiles")
     (highest,) = quantiles.agg(F.max("quantile")).first()
-    threshold = margin * F.when(F.col("lang").isNotNull(), F.col("quantile")).otherwise(highest)
+    threshold = F.when(F.col("lang").isNotNull(), F.col("quantile")).otherwise(highest)
     kept = F.coalesce(F.col("perplexity") <= threshold, F.col("perplexity").isNotNull())
     return look_up(scored.where(~F.col("held_out")), quantiles, ["lang"]).select(
         "doc_id", "row_hash", "lang", "n_words", "perplexity", threshold.alias("threshold"), kept.alias("kept")

@@ -108,6 +108,17 @@ def test_quantiles_are_per_language(spark):
     assert found == pytest.approx({"a": 90, None: 810, "b": 5}, rel=1.1e-3)
 
 
+def test_text_a_little_above_the_quantile_is_rejected(spark):
+    random = Random(5)
+    trusted = documents(spark, [(number, f"{prose(random, 200)} rare{number}") for number in range(300)])
+    # Made up for the test: clean prose, and the same with a few words of noise.
+    clean = prose(random, 200)
+    spoiled = clean + "".join(f" zq{number}" for number in range(12))
+    good, bad = judge_by_perplexity(documents(spark, [(1, clean), (2, spoiled)]), trusted).orderBy("doc_id").collect()
+    assert bad.perplexity < 2 * good.perplexity
+    assert good.kept and not bad.kept
+
+
 def test_odd_rows_get_their_stated_verdicts(spark):
     random = Random(8)
     trusted = documents(spark, [(number, f"{prose(random, 200)} rare{number}") for number in range(300)])
@@ -124,7 +135,7 @@ def test_small_languages_get_their_own_thresholds(spark):
     languages = {"en": (200, "ka lo mi ren"), "aa": (12, "pu ve do xi na"), "bb": (1, "gor ith ul em")}
     rows = [(0, prose(random, 100, parts), lang) for lang, (texts, parts) in languages.items() for _ in range(texts)]
     trusted = documents(spark, rows)
-    judged = judge_by_perplexity(trusted, trusted, margin=1.0).collect()
+    judged = judge_by_perplexity(trusted, trusted).collect()
     for lang in languages:
         own = [row for row in judged if row.lang == lang]
         expected = np.quantile([row.perplexity for row in own], 0.99, method="inverted_cdf")
