@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions.replies import INVALID_JSON, NO_JSON
-from laudaria.models.requests import CALL_TYPE
+from laudaria.models.requests import CALL_TYPE, Model
 from laudaria.plans.skew import first_per_key, look_up_salted, narrow_to, profile_keys
 
 NO_CALL_TYPE, NO_CALL_MESSAGE = "LookupError", "sem resposta"
 _UNKNOWN_ERROR = "Exception"
+_ATTACHED = "_logged_call"
 
 
 def logged_call() -> Column:
@@ -65,3 +66,17 @@ class RecordedModel:
         asked = rows.withColumn("_model", request["modelo"])
         found = look_up_salted(asked, first_calls, keys, profile=visits)
         return found.withColumn("_call", outcome).drop("_model")
+
+    def look_ahead(self, rows: DataFrame, request: Column) -> tuple[DataFrame, Model]:
+        """`rows` with their logged calls attached, and a model that answers `request` for any of them.
+
+        Each `answer` passes over the whole log. Once these rows are saved, their batches need no further pass.
+        """
+        return self.answer(rows, request).withColumnRenamed("_call", _ATTACHED), _AttachedCalls()
+
+
+class _AttachedCalls:
+    """Replays the calls that `RecordedModel.look_ahead` attached to the rows."""
+
+    def answer(self, rows: DataFrame, request: Column) -> DataFrame:
+        return rows.withColumnRenamed(_ATTACHED, "_call")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -54,12 +55,15 @@ def with_parsed(results: DataFrame, keys: Sequence[str] | None = None) -> DataFr
 
 def lift(parsed: DataFrame, *names: str) -> DataFrame:
     """Set the named columns of `FIELD_NAMES` from column `PARSED`; null on failed rows."""
-    success, document = F.col("processamento_sucesso"), F.col(PARSED)
     if "confianca_media" in names:
-        parsed = compute_once(
-            parsed.drop(EXACT_CONFIDENCE), {EXACT_CONFIDENCE: F.when(success, documents.exact_confidence(document))}
-        )
-    return parsed.withColumns({name: F.when(success, _FIELDS[name].read(document)) for name in names})
+        parsed = compute_once(parsed.drop(EXACT_CONFIDENCE), {EXACT_CONFIDENCE: _lifted(documents.exact_confidence)})
+    return parsed.withColumns({name: _lifted(_FIELDS[name].read) for name in names})
+
+
+@cache
+def _lifted(read: Callable[[Column], Column]) -> Column:
+    """Kept, since building these expressions takes longer than a small batch takes to evaluate them."""
+    return F.when(F.col("processamento_sucesso"), read(F.col(PARSED)))
 
 
 def with_fields(results: DataFrame, *names: str) -> DataFrame:

@@ -6,6 +6,7 @@ DataFrames still read from it: expire the folder's content with the storage's ow
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_parts(rows: DataFrame, part: str, file_rows: int, purpose: str) -> Callable[[int], DataFrame]:
+    """`materialize` by the integer column `part`. Returns a reader of one part, which lists no other's files."""
+    folder, schema = new_folder(rows.sparkSession, purpose), rows.drop(part).schema
+    # Unlike a repartition, this splits a large part among tasks.
+    rows.hint("rebalance", part).write.option("maxRecordsPerFile", file_rows).parquet(folder, partitionBy=part)
+    return lambda number: rows.sparkSession.read.schema(schema).parquet(f"{folder}/{part}={number}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that Spark would use for a path, and the path qualified by it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

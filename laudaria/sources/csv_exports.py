@@ -4,12 +4,20 @@ Exports differ in their columns and hold broken records. Each file is read by it
 whatever is not usable is kept with the reason.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import gzip
+import uuid
+from collections import Counter
+from collections.abc import Iterable
+from pathlib import Path
+
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from laudaria.functions.text import is_blank
 from laudaria.functions.times import iso_date
 from laudaria.plans.evaluation import collect_bounded, compute_once
+from laudaria.plans.workspace import locate
 from laudaria.sources.csv_records import cut_records, read_records, record_values
 from laudaria.sources.result_table import RESULT_COLUMNS
 from laudaria.sources.tables import EXPORT_COLUMNS
@@ -21,12 +29,33 @@ MAX_EXTRA_COLUMNS = 10_000
 _ORIGIN_COLUMNS = ("id_arquivo", "arquivo", "numero", "registro", "lote", "colunas_extras")
 # The library's working columns start with an underscore, and renamed ones end in two and a number.
 _RESERVED_FORM = r"\A_|__\d+\z|\A\z"
+_EXTENSIONS = {"none": "csv", "gzip": "csv.gz"}
 
 
 def write_files(files: DataFrame, folder: str, compression: str = "none") -> None:
-    """Add each `conteudo` to a folder as a UTF-8 file, under `id_arquivo=<id>`."""
-    writer = files.select("id_arquivo", "conteudo").write.mode("append").partitionBy("id_arquivo")
-    writer.text(folder, compression=compression)
+    """Add each `conteudo` and a line end to a folder as a UTF-8 file, under `id_arquivo=<id>`.
+
+    In a mounted folder the tasks write by themselves, because Hadoop starts several processes for each file there.
+    """
+    contents, location = files.select("id_arquivo", "conteudo"), locate(files.sparkSession, folder)[1].toUri()
+    if location.getScheme() != "file" or compression not in _EXTENSIONS:
+        contents.write.mode("append").partitionBy("id_arquivo").text(folder, compression=compression)
+        return
+    root, ending = Path(location.getPath()), f"{uuid.uuid4().hex}.{_EXTENSIONS[compression]}"
+    root.mkdir(parents=True, exist_ok=True)
+
+    def write(rows: Iterable[Row]) -> None:
+        task, copies = TaskContext.get(), Counter()
+        for file_id, content in rows:
+            copies[file_id] += 1
+            # A repeated task arrives at the same names, and readers see a file only once it is whole.
+            target = root / f"id_arquivo={file_id}" / f"part-{task.partitionId()}-{copies[file_id]}-{ending}"
+            hidden, data = target.with_name(f".{task.taskAttemptId()}-{ending}"), (content or b"") + b"\n"
+            target.parent.mkdir(exist_ok=True)
+            hidden.write_bytes(gzip.compress(data, 6) if compression == "gzip" else data)
+            hidden.replace(target)
+
+    contents.withColumn("conteudo", F.col("conteudo").cast("binary")).foreachPartition(write)
 
 
 def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -11,6 +11,8 @@ A record is a row of its text (`registro`), its place in the file (`numero`), wh
 even for an empty file.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from laudaria.session import unless_set
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _CLOSED_VALUE = rf'(?>"{_IN_QUOTES}"|(?!"))[^,\n]*+'
@@ -34,15 +37,22 @@ _ENDS_IN_QUOTES = rf'\A(?:{_CLOSED_VALUE},)*+"{_IN_QUOTES}\z'
 _SPLIT = ("arquivo", "split")
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """A block in which a task lists, and reads, many files.
+
+    By default Spark lists each subfolder in a task of its own, and counts even the smallest file as 4 MB.
+    """
+    return unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism), _OPEN_COST: "128k"})
+
+
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The records of all files at a path, each with its file's address in `arquivo`.
 
     Plain files are read in splits. Compressed ones, known by their extension, are unpacked.
     """
-    # By default Spark lists each subfolder in a task of its own.
-    with unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    with many_small_files(spark):
         scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(_follow_both_states(scan), "csv-lines")
+        lines = materialize(_follow_both_states(scan), "csv-lines")
     records = materialize(_join_lines(look_up(lines, _split_origins(lines), _SPLIT, "inner")), "csv-records")
 
     first = records.where((F.col("numero") == 0) & (F.col("piece") == 0))

@@ -90,17 +90,22 @@ def append_whole(results: DataFrame, table: str) -> None:
 
 def not_yet_stored(rows: DataFrame, table: str) -> DataFrame:
     """Of the rows of one run, those that a stopped write did not store; equal rows count singly."""
+    (micros,) = rows.agg(F.unix_micros(F.max("dt_processamento"))).first()
+    return not_stored_since(rows, table, F.timestamp_micros(F.lit(micros).cast("long")))
+
+
+def not_stored_since(rows: DataFrame, table: str, start: Column) -> DataFrame:
+    """The rows that the table has not gained from the instant `start` on; equal rows count singly."""
     spark = rows.sparkSession
     # The stop may have come between moving the files and registering their partition. Tables
     # without partitions, or with transactions of their own, refuse this step and do not need it.
     with suppress(AnalysisException):
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
-    (micros,) = rows.agg(F.unix_micros(F.max("dt_processamento"))).first()
-    run_time, stored = F.timestamp_micros(F.lit(micros).cast("long")), spark.table(table)
-    on_day = stored.where(F.col(DAY) == utc_day(run_time)) if DAY in stored.columns else stored
-    same_run = on_day.where(F.col("dt_processamento") == run_time)
-    return rows if same_run.isEmpty() else rows.exceptAll(same_run.select(*map(sql_name, rows.columns)))
+    stored = spark.table(table)
+    from_day = stored.where(F.col(DAY) >= utc_day(start)) if DAY in stored.columns else stored
+    gained = from_day.where(F.col("dt_processamento") >= start)
+    return rows if gained.isEmpty() else rows.exceptAll(gained.to(rows.schema.toNullable()))
 
 
 def replace_failures(outcomes: DataFrame, table: str, replaced: Column) -> None:

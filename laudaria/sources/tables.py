@@ -59,16 +59,19 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that arrive in a folder as a stream, however old they are."""
-    return _arrivals(spark, files_per_batch).load(folder, "parquet", schema)
+    return _arrivals(spark).load(folder, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 
 
-def list_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The `path` of each file that arrives in or below a folder as a stream; no file is read."""
+def list_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that arrive in or below a folder as a stream; no file is read.
+
+    A row has the file's `path`, the same as an address (`arquivo`), and its `modificationTime`.
+    """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = _arrivals(spark, files_per_batch).load(folder, "binaryFile", schema, recursiveFileLookup=True)
-    return files.select("path")
+    files = _arrivals(spark).load(folder, "binaryFile", schema, recursiveFileLookup=True)
+    return files.selectExpr("path", "_metadata.file_path AS arquivo", "modificationTime")
 
 
-def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def _arrivals(spark: SparkSession) -> DataStreamReader:
     # A file stream skips files a week older than its newest unless it is given another limit.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxFileAge="36500d")

@@ -2,19 +2,27 @@
 
 import re
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laudaria.jobs.batching import BATCH, structure_batches
 from laudaria.models.requests import Endpoint, Model
 from laudaria.operators.structuring import structure_reports
+from laudaria.plans.skew import look_up
 from laudaria.plans.workspace import materialize
 from laudaria.sources import csv_exports
-from laudaria.sources.result_table import append_results, not_yet_stored, prepare_append
+from laudaria.sources.csv_records import many_small_files
+from laudaria.sources.result_table import append_results, not_stored_since, not_yet_stored, prepare_append
 from laudaria.sources.tables import list_arrivals
 from laudaria.streaming.runner import run_batches, write_batch
 from laudaria.template import Template
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
 
 def structure_arrivals(
     reports: DataFrame,
@@ -54,23 +62,28 @@ def structure_csv_arrivals(
     """`structure_arrivals` for a folder of CSV exports.
 
     Files may be plain or compressed. The table gains a column for each one that is new in a file.
+    All new files are read together. Their records are then structured and saved `files_per_batch`
+    files at a time, oldest first.
     `folder` keeps the job's progress and, in `rejeitados`, the files and records set aside.
     """
+    if files_per_batch < 1:
+        raise ValueError("files_per_batch must be positive")
     save = _batch_saver(spark, table, model, endpoint, template)
 
-    def read_and_save(batch: DataFrame, number: int) -> None:
-        if files := batch.collect():
+    def read_and_save(listed: DataFrame, number: int) -> None:
+        if files := sorted(listed.select(F.unix_micros("modificationTime"), "path", "arquivo", "micros").collect()):
             # Spark takes a path for a glob pattern.
             paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file["path"]) for file in files]
-            rows = materialize(csv_exports.read_exports(batch.sparkSession, paths), "csv-records")
+            rows = materialize(csv_exports.read_exports(listed.sparkSession, paths), "csv-records")
             write_batch(csv_exports.rejected(rows), f"{folder}/rejeitados", number)
-            batch_time = F.timestamp_micros(F.lit(files[0]["micros"]))
+            taken = F.timestamp_micros(F.lit(files[0]["micros"]))
             reports = csv_exports.with_extra_columns(csv_exports.accepted(rows))
-            save(reports.withColumn("dt_processamento", batch_time))
+            cut = partial(_cut_by_files, [file["arquivo"] for file in files], files_per_batch)
+            save(reports.withColumn("dt_processamento", taken), cut if len(files) > files_per_batch else None)
 
-    arrivals = list_arrivals(spark, csv_folder, files_per_batch)
-    stamped = arrivals.withColumn("micros", F.unix_micros(F.current_timestamp()))
-    run_batches(stamped, read_and_save, f"{folder}/checkpoint")
+    with many_small_files(spark):
+        stamped = list_arrivals(spark, csv_folder).withColumn("micros", F.unix_micros(F.current_timestamp()))
+        run_batches(stamped, read_and_save, f"{folder}/checkpoint")
     if not spark.catalog.tableExists(table):
         nothing = csv_exports.accepted(csv_exports.read_exports(spark, csv_folder)).limit(0)
         save(nothing.withColumn("dt_processamento", F.current_timestamp()))
@@ -78,19 +91,36 @@ def structure_csv_arrivals(
     return spark.table(table)
 
 
+def _cut_by_files(files: list[str], files_per_batch: int, reports: DataFrame) -> DataFrame:
+    numbers = pa.table({"arquivo": files, BATCH: [place // files_per_batch for place in range(len(files))]})
+    return materialize(look_up(reports, reports.sparkSession.createDataFrame(numbers), ["arquivo"]), "arrivals")
+
+
 def _batch_saver(
     spark: SparkSession, table: str, model: Model, endpoint: Endpoint, template: Template | None
-) -> Callable[[DataFrame], None]:
-    """A function that structures and appends batches. Only the first after a start can be a repeat."""
+) -> Callable[..., None]:
+    """A function that structures and appends the rows that a stream took at their `dt_processamento`.
+
+    They are one batch, unless it is given a `cut` that adds their `BATCH` numbers. Only the first rows
+    after a start can be a repeat.
+    """
     prepare_append(spark, table, validated=template is not None)
     may_be_repeat = spark.catalog.tableExists(table)
 
-    def save(batch: DataFrame) -> None:
-        nonlocal may_be_repeat
-        if may_be_repeat:
-            batch, may_be_repeat = not_yet_stored(batch, table), False
-        run_time = F.col("dt_processamento")
-        results = structure_reports(batch, model, endpoint, run_time=run_time, template=template)
+    def append(results: DataFrame) -> None:
         append_results(results, table, widen=True)
 
+    def save(rows: DataFrame, cut: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        nonlocal may_be_repeat
+        if cut and (first := rows.select(F.unix_micros("dt_processamento")).first()):
+            reports, taken = rows.drop("dt_processamento"), _EPOCH + timedelta(microseconds=first[0])
+            waiting = not_stored_since(reports, table, F.lit(taken)) if may_be_repeat else reports
+            structure_batches(
+                cut(waiting), model, endpoint, append, not_before=taken, overlap_replays=True, template=template
+            )
+        else:
+            waiting = not_yet_stored(rows, table) if may_be_repeat else rows
+            append(structure_reports(waiting, model, endpoint, run_time=F.col("dt_processamento"), template=template))
+        may_be_repeat = False
+
     return save

@@ -8,6 +8,8 @@ from functools import partial
 from pathlib import Path
 
 from laudaria.models.hosted import HostedModel
+from laudaria.models.recorded import RecordedModel
+from laudaria.sources.tables import SCHEMAS
 
 
 def reports_frame(spark, *texts):
@@ -20,6 +22,23 @@ def document(category):
     return json.dumps({"categorias_diagnosticas_conclusao_laudo": assessment, "nota": "avaliação"})
 
 
+def counted_replay(spark, endpoint, categories):
+    """A replay of each visit's category, and an accumulator of the rows that are read from its log."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [
+        (number, visit, endpoint.modelo, None, 1.0, document(category), None, None)
+        for number, (visit, category) in enumerate(categories.items())
+    ]
+    calls = spark.createDataFrame(rows, SCHEMAS["model_replies"])
+    return RecordedModel(calls.mapInArrow(count, calls.schema)), read
+
+
 def _answer(log, outage, **request):
     """A digit gets a document of that category and "prosa" prose. Other texts name who fails."""
     text = request["messages"][1]["content"].split("\n\n")[-3]
