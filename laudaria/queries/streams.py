@@ -22,8 +22,9 @@ def chunked_run(spark: SparkSession, data_dir: str, batch_rows: int = REPORTS_PE
         table=f"{new_database(spark)}.resultados",
         model=data.recorded_model(),
         endpoint=data.endpoint(),
+        batch_rows=batch_rows,
     )
-    return backfill(job, data.table("reports"), batch_rows=batch_rows).select(
+    return backfill(job, data.table("reports")).select(
         "cd_atendimento",
         "dt_recebimento",
         "dt_processamento",

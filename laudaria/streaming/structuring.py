@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from laudaria.jobs.batching import BATCH, structure_batches
 from laudaria.models.requests import Endpoint, Model
 from laudaria.operators.structuring import structure_reports
-from laudaria.plans.skew import look_up
+from laudaria.plans.skew import look_up, with_total_before
 from laudaria.plans.workspace import materialize
 from laudaria.sources import csv_exports
 from laudaria.sources.csv_records import many_small_files
@@ -32,16 +32,26 @@ def structure_arrivals(
     model: Model,
     endpoint: Endpoint,
     template: Template | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Structure a stream of reports and append each batch to the result table, exactly once.
 
     A batch's time is its rows' `dt_processamento` and stays the same when the batch comes again
     after a stop. The rows already stored under that time are then skipped, calls and all.
+
+    If the stream hands over more than `batch_rows` at once, they are cut into batches of that size,
+    each saved under its own time. After a stop, only the rows that were not saved are structured.
     """
+    if batch_rows is not None and batch_rows < 1:
+        raise ValueError("batch_rows must be positive")
     spark = reports.sparkSession
     save = _batch_saver(spark, table, model, endpoint, template)
+
+    def cut_and_save(arrived: DataFrame, _: int) -> None:
+        save(arrived, partial(_cut_by_rows, batch_rows) if batch_rows and arrived.count() > batch_rows else None)
+
     stamped = reports.withColumn("dt_processamento", F.current_timestamp())
-    run_batches(stamped, lambda batch, _: save(batch), checkpoint)
+    run_batches(stamped, cut_and_save, checkpoint)
     if not spark.catalog.tableExists(table):
         save(spark.createDataFrame([], stamped.schema))
     spark.catalog.refreshTable(table)
@@ -91,6 +101,13 @@ def structure_csv_arrivals(
     return spark.table(table)
 
 
+def _cut_by_rows(batch_rows: int, reports: DataFrame) -> DataFrame:
+    origin = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(reports.withColumns(origin), "arrivals")
+    counted = with_total_before(placed, BATCH, F.lit(1), blocks={"_task": F.asc("_task")}, order=["_place"])
+    return materialize(counted.withColumn(BATCH, F.floor(F.col(BATCH) / batch_rows)).drop(*origin), "arrivals")
+
+
 def _cut_by_files(files: list[str], files_per_batch: int, reports: DataFrame) -> DataFrame:
     numbers = pa.table({"arquivo": files, BATCH: [place // files_per_batch for place in range(len(files))]})
     return materialize(look_up(reports, reports.sparkSession.createDataFrame(numbers), ["arquivo"]), "arrivals")

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from laudaria.queries import streams
+from laudaria.queries.folder import DataFolder
 from laudaria.session import unless_set
 from laudaria.sources.tables import SCHEMAS, read_arrivals
 from laudaria.streaming import intake, merging, monitoring, structuring
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.fakes import document
+from tests.support.fakes import counted_replay, document
 
 NOON = datetime(2025, 7, 1, 12, tzinfo=UTC)
 REPORTS = "cd_atendimento string, ds_laudo_medico string, dt_recebimento timestamp"
@@ -184,6 +185,39 @@ def test_the_batch_size_changes_only_the_number_of_batches(spark, small):
     assert_same_rows(*(rows_of(run.drop("dt_processamento")) for run in (small_batches, large_batches)))
 
 
+def test_smaller_batches_cause_no_further_pass_over_the_call_log(spark, endpoint, tmp_path, monkeypatch):
+    categories = {f"{visit:03}": str(visit % 6) for visit in range(24)}
+    reports = spark.createDataFrame([(visit, "laudo", NOON) for visit in categories], REPORTS)
+    reports.coalesce(1).write.parquet(str(tmp_path / "reports.parquet"))
+    monkeypatch.setattr(DataFolder, "endpoint", lambda _: endpoint)
+
+    def log_rows_read(batch_rows):
+        model, read = counted_replay(spark, endpoint, categories)
+        monkeypatch.setattr(DataFolder, "recorded_model", lambda _: model)
+        saved = streams.chunked_run(spark, str(tmp_path), batch_rows)
+        assert sorted(saved.select("cd_atendimento", "birads").collect()) == list(categories.items())
+        return read.value
+
+    assert log_rows_read(2) == log_rows_read(1000)
+
+
+def test_a_stop_inside_one_arrival_repeats_no_saved_call(spark, service, endpoint, table, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "in", REPORTS)
+    inbox.deliver(*[("a", "1", NOON)] * 3, ("b", "2", None), ("c", "3", NOON))
+
+    def job():
+        settings = {"table": table, "model": service.model(), "endpoint": endpoint, "batch_rows": 2}
+        return structuring.structure_arrivals(inbox.stream, str(tmp_path / "job"), **settings)
+
+    stop_after(monkeypatch, structuring, "append_results", job)
+    assert service.texts() == list("11")
+    saved = job()
+
+    assert sorted(row["cd_atendimento"] for row in saved.collect()) == list("aaabc")
+    assert [count for _, count in sorted(saved.groupBy("dt_processamento").count().collect())] == [2, 2, 1]
+    assert service.texts() == list("11123")
+
+
 def test_waits_cross_midnight_and_include_both_ends(spark, tmp_path):
     reports = Inbox(spark, tmp_path / "reports", REPORTS)
     calls = Inbox(spark, tmp_path / "calls", SCHEMAS["model_replies"])
