@@ -1,13 +1,15 @@
 """Work through one large CSV export in small saved batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laudaria.jobs.batching import BATCH, structure_batches
 from laudaria.jobs.structure import ingest_csv
 from laudaria.models.requests import Endpoint, Model
-from laudaria.operators.structuring import structure_reports
 from laudaria.plans.skew import with_total_before
-from laudaria.plans.workspace import materialize
+from laudaria.plans.workspace import new_folder
 from laudaria.sources import result_table
 from laudaria.sources.csv_exports import with_extra_columns
 from laudaria.template import Template
@@ -16,6 +18,8 @@ BATCH_SIZE = 100
 BATCHES_AT_ONCE = 100
 
 _RECORDS_PER_BLOCK = 100_000
+# The records of an unfinished file are registered beside the table under this suffix.
+_RECORDS_SUFFIX = "__laudaria_registros"
 
 
 def structure_in_batches(
@@ -40,7 +44,7 @@ def structure_in_batches(
     if batch_size < 1 or batches_at_once < 1:
         raise ValueError("batch_size and batches_at_once must be positive")
     number = F.col("registro")
-    records = _numbered(with_extra_columns(ingest_csv(spark, csv_file, f"{table}_rejeitados")))
+    records = with_extra_columns(_numbered_records(spark, csv_file, table))
     total, file, last_file = records.agg(F.count("*"), F.min("arquivo"), F.max("arquivo")).first()
     if file != last_file:
         raise ValueError(f"{csv_file} is more than one file")
@@ -48,18 +52,45 @@ def structure_in_batches(
     result_table.prepare_append(spark, table, validated=template is not None)
     done = _last_saved(spark, table, file)
     stop = total if max_batches is None else min(total, done + max_batches * batch_size)
-    while done < stop or not spark.catalog.tableExists(table):
-        first, done = done + 1, min(stop, done + batches_at_once * batch_size)
-        batches = records.where(number.between(first, done)).withColumn("lote", F.ceil(number / batch_size))
-        result_table.append_whole(structure_reports(batches, model, endpoint, template=template), table)
+    if done < stop or not spark.catalog.tableExists(table):
+        together = F.ceil((number - done) / (batches_at_once * batch_size))
+        waiting = records.where(number.between(done + 1, stop))
+        batches = waiting.withColumns({"lote": F.ceil(number / batch_size), BATCH: together})
+        structure_batches(batches, model, endpoint, partial(result_table.append_whole, table=table), template=template)
+    if stop == total:
+        _forget_records(spark, table)
     return spark.table(table)
 
 
+def _numbered_records(spark: SparkSession, csv_file: str, table: str) -> DataFrame:
+    """The accepted records with `registro`: an earlier start's if the file is unchanged and all are still there."""
+    kept, version = table + _RECORDS_SUFFIX, _version(spark, csv_file)
+    if spark.catalog.tableExists(kept):
+        spark.catalog.refreshTable(kept)
+        if spark.catalog.getTable(kept).description == f"{version} {spark.table(kept).count()}":
+            return spark.table(kept)
+        _forget_records(spark, table)
+    numbered, folder = _numbered(ingest_csv(spark, csv_file, f"{table}_rejeitados")), new_folder(spark, "records")
+    numbered.write.parquet(folder)
+    saved = spark.read.schema(numbered.schema).parquet(folder)
+    return spark.catalog.createTable(kept, folder, "parquet", saved.schema, description=f"{version} {saved.count()}")
+
+
+def _version(spark: SparkSession, csv_file: str) -> int | None:
+    """A hash of the file's path, size and time of change."""
+    listed = spark.read.load(csv_file, "binaryFile", recursiveFileLookup=True)
+    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _forget_records(spark: SparkSession, table: str) -> None:
+    """They are an external table, so this removes their catalog entry and no file."""
+    spark.sql("DROP TABLE IDENTIFIER(:kept)", args={"kept": table + _RECORDS_SUFFIX})
+
+
 def _numbered(records: DataFrame) -> DataFrame:
-    """The records with `registro`, saved in runs of it so that a batch reads only its own row groups."""
     blocked = records.withColumn("_block", F.floor(F.col("numero") / _RECORDS_PER_BLOCK))
     counted = with_total_before(blocked, "registro", F.lit(1), blocks={"_block": F.asc("_block")}, order=["numero"])
-    return materialize(counted.withColumn("registro", F.col("registro") + 1).drop("_block"), "numbered-records")
+    return counted.withColumn("registro", F.col("registro") + 1).drop("_block")
 
 
 def _last_saved(spark: SparkSession, table: str, file: str | None) -> int:
