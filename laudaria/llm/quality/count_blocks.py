@@ -40,13 +40,29 @@ class Block(NamedTuple):
 
 def pack(table: np.ndarray) -> bytes:
     """Compress a table byte plane by byte plane, since low and high bytes follow different laws."""
+    return _compress(*_byte_planes(table))
+
+
+def _byte_planes(table: np.ndarray, order: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's lowest value and width, and the byte planes of all lines with their rows in `order`."""
     lowest = table.min(axis=1, initial=0)
-    widths = [(int(span).bit_length() + 7) // 8 for span in table.max(axis=1, initial=0) - lowest]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * table.shape[1])
-    parts = [np.array([*table.shape, *lowest, *widths], "<i8").tobytes()]
-    for column, base, width in zip(table, lowest, widths):
-        for plane in (column - base).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    spans = (table.max(axis=1, initial=0) - lowest).tolist()
+    widths = [(span.bit_length() + 7) // 8 for span in spans]
+    planes = np.empty((sum(widths), table.shape[1]), np.uint8)
+    unfilled = iter(planes)
+    for column, base, span, width in zip(table, lowest, spans, widths):
+        # Narrowed first, a line is reordered within the processor's cache.
+        narrow = (column - base if base else column).astype(np.min_scalar_type(span))[order]
+        for byte in range(width):
+            next(unfilled)[:] = narrow >> 8 * byte
+    return np.array([lowest, widths], "<i8"), planes
+
+
+def _compress(layout: np.ndarray, planes: np.ndarray) -> bytes:
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    parts = [np.array([layout.shape[1], planes.shape[1]], "<i8").tobytes(), layout.tobytes()]
+    for plane in planes:
+        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
@@ -60,8 +76,7 @@ def unpack(payload: bytes) -> np.ndarray:
     for column, width in zip(table, widths):
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
             plane[:] = next(planes)
-    table += lowest[:, None]
-    return table
+    return table + lowest[:, None] if lowest.any() else table
 
 
 def pack_rows(batch: pa.RecordBatch) -> bytes:
@@ -93,6 +108,16 @@ def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     return order
 
 
+def distinct_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The distinct rows in order, each row's number among them, and how often each of them occurs."""
+    order = row_order(columns)
+    ordered = [column[order] for column in columns]
+    begins = begins_run(*ordered)
+    first, numbers = np.flatnonzero(begins), np.empty_like(order)
+    numbers[order] = np.cumsum(begins) - 1
+    return [column[first] for column in ordered], numbers, np.diff(first, append=len(order))
+
+
 def sum_by_key(table: np.ndarray, key_lines: int) -> np.ndarray:
     """The distinct keys, which are the first `key_lines`, in order, and for each the sum of every other line."""
     table = table.take(row_order(table[:key_lines]), axis=1)
@@ -126,10 +151,11 @@ def rows_by_home(homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def deal(table: np.ndarray, homes: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The packed rows of each shard that is the home of any. Rows keep their order."""
-    # Taking columns from a table in any other layout would copy all of it for every shard.
-    table = np.ascontiguousarray(table)
-    for shard, rows in rows_by_home(homes):
-        yield shard, pack(table.take(rows, axis=1))
+    order = sort_order(homes)
+    ordered, (layout, planes) = homes[order], _byte_planes(table, order)
+    first = np.flatnonzero(begins_run(ordered))
+    for shard, own in zip(ordered[first].tolist(), np.hsplit(planes, first[1:])):
+        yield shard, _compress(layout, own)
 
 
 def as_batches(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +196,17 @@ def write_shards(blocks: DataFrame, purpose: str, shards: int, empty: Mapping[in
 
 def read_shard(uri: str, shard: int) -> dict[int, list[bytes]]:
     """Inside a task: by kind, the payloads that `write_shards` saved for a shard."""
-    files, folder = open_uri(uri)
     payloads = defaultdict(list)
+    for kind, payload in stream_shard(uri, shard):
+        payloads[kind].append(payload)
+    return dict(payloads)
+
+
+def stream_shard(uri: str, shard: int) -> Iterator[tuple[int, bytes]]:
+    """The kinds and payloads of `read_shard`, of which only a few are held at a time."""
+    files, folder = open_uri(uri)
     for file in files.get_file_info(FileSelector(f"{folder}/shard={shard}")):
         if file.extension == "parquet":
             with pq.ParquetFile(file.path, filesystem=files) as content:
-                for block in content.read(["kind", "payload"], use_threads=False).to_pylist():
-                    payloads[block["kind"]].append(block["payload"])
-    return dict(payloads)
+                for batch in content.iter_batches(_BLOCKS_PER_BATCH, columns=["kind", "payload"], use_threads=False):
+                    yield from zip(batch["kind"].to_pylist(), batch["payload"].to_pylist())

@@ -33,6 +33,7 @@ from laudaria.llm.quality.count_blocks import (
     read_shard,
     reduce_blocks,
     row_order,
+    stream_shard,
     sum_by_key,
     unpack,
     unpack_rows,
@@ -52,7 +53,7 @@ from laudaria.llm.quality.trigrams import (
     tally,
     trigrams_of,
 )
-from laudaria.llm.quality.vocabulary import Chunk, Vocabulary, build_vocabulary, host_of, map_chunks
+from laudaria.llm.quality.vocabulary import Chunk, Vocabulary, build_vocabulary, count_words, host_of, map_chunks
 from laudaria.llm.support.arrays import begins_run, offsets_of
 from laudaria.llm.support.rows import save
 from laudaria.llm.support.tasks import map_batches, open_uri
@@ -81,13 +82,18 @@ class LanguageModel:
         return self.vocabulary.shards
 
 
-def train_language_model(trusted: DataFrame, shard_trigrams: int = SHARD_TRIGRAMS) -> LanguageModel:
+def train_language_model(
+    trusted: DataFrame, shard_trigrams: int = SHARD_TRIGRAMS, word_counts: DataFrame | None = None
+) -> LanguageModel:
     """Count every trigram of every `text`. Null and empty texts add nothing; repeated rows count each.
 
     The vocabulary has every word that occurs twice or more. The others are counted as one unknown word.
+    A caller that has saved these texts' `word_counts` (word, count) can spare a pass over them.
     """
     spark, texts = trusted.sparkSession, trusted.select("text")
-    vocabulary = build_vocabulary(texts, shard_trigrams)
+    if word_counts is None:
+        word_counts = save(count_words(texts).groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    vocabulary = build_vocabulary(word_counts, shard_trigrams)
     counts = _count_trigrams(texts, vocabulary)
     summaries = _summarize_words(spark, counts, vocabulary.shards)
     total = _tally_words(spark, summaries, vocabulary.shards)
@@ -96,9 +102,9 @@ def train_language_model(trusted: DataFrame, shard_trigrams: int = SHARD_TRIGRAM
 
 
 @contextmanager
-def temporary_model(trusted: DataFrame) -> Iterator[LanguageModel]:
+def temporary_model(trusted: DataFrame, word_counts: DataFrame | None = None) -> Iterator[LanguageModel]:
     """Train a model for the duration of a block, then remove the three folders that this training made."""
-    model = train_language_model(trusted)
+    model = train_language_model(trusted, word_counts=word_counts)
     try:
         yield model
     finally:
@@ -107,15 +113,18 @@ def temporary_model(trusted: DataFrame) -> Iterator[LanguageModel]:
             files.delete_dir(folder)
 
 
-def score_perplexity(rows: DataFrame, model: LanguageModel, waves: int = WAVES) -> DataFrame:
+def score_perplexity(
+    rows: DataFrame, model: LanguageModel, waves: int = WAVES, text_bytes: int | None = None
+) -> DataFrame:
     """Replace `text` by its `n_words` and its `perplexity`, which is null if it has no word.
 
     The other columns are carried along, so keep them few. All rows are scored, but in `waves` one
     after another: only one wave's shuffle is on disk at a time, and a lost task repeats only that.
-    The scores are saved, so they outlast the model.
+    The scores are saved, so they outlast the model. An estimate of all `text_bytes` spares a pass over them.
     """
     rows = rows.drop("n_words", "perplexity")
-    (text_bytes,) = rows.agg(F.sum(F.octet_length("text"))).first()
+    if text_bytes is None:
+        (text_bytes,) = rows.agg(F.sum(F.octet_length("text"))).first()
     # About six bytes to a word. The estimate only decides into how many tasks a shard is split.
     salts = math.ceil((text_bytes or 1) / 6 / (waves * model.shards * _REQUESTS_PER_TASK))
     wave = F.pmod(F.xxhash64("text"), F.lit(waves))
@@ -124,7 +133,10 @@ def score_perplexity(rows: DataFrame, model: LanguageModel, waves: int = WAVES)
 
 
 def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> str:
-    """Sum the counts by the first two words, then save them in the shard of the last two."""
+    """Sum the counts by the first two words, then save them in the shard of the last two.
+
+    The chunks' counts are saved in between, which frees their shuffles before the largest one is written.
+    """
     shards = vocabulary.shards
 
     def count_chunk(chunk: Chunk) -> Iterator[pa.RecordBatch]:
@@ -133,8 +145,8 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> str:
         table = sum_by_key(np.vstack([u, v, w, copies]).compress((v != BOUNDARY) | (w != BOUNDARY), axis=1), 3)
         return _dealt(_PARTIAL, table, _pair_homes(table[:2], shards))
 
-    def describe_contexts(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        u, v, w, counts = merge_counts((unpack(block.payload) for block in blocks), 3)
+    def describe_contexts(shard: int) -> Iterator[pa.RecordBatch]:
+        u, v, w, counts = merge_counts((unpack(payload) for _, payload in stream_shard(partial, shard)), 3)
         begins = begins_run(u, v)
         first, context = np.flatnonzero(begins), np.cumsum(begins) - 1
         followers = spectrum(context, counts, len(first), levels=3)
@@ -143,8 +155,17 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> str:
         yield from _dealt(_CONTEXTS, contexts, _pair_homes(contexts[:2], shards))
         yield from _dealt(_TRIGRAMS, trigrams, _pair_homes(trigrams[1:3], shards))
 
-    counted = reduce_blocks(map_chunks(texts, vocabulary, count_chunk), describe_contexts)
-    return _write_tables(counted, "trigram-counts", shards, {_TRIGRAMS: 7, _CONTEXTS: 6})
+    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _numbers(batches):
+            yield from describe_contexts(shard)
+
+    partial = _write_tables(map_chunks(texts, vocabulary, count_chunk), "chunk-counts", shards, {_PARTIAL: 4})
+    try:
+        counted = map_batches(texts.sparkSession.range(shards, numPartitions=math.ceil(shards / 2)), of_shards, BLOCKS)
+        return _write_tables(counted, "trigram-counts", shards, {_TRIGRAMS: 7, _CONTEXTS: 6})
+    finally:
+        files, folder = open_uri(partial)
+        files.delete_dir(folder)
 
 
 def _summarize_words(spark: SparkSession, counts: str, shards: int) -> str:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from laudaria.llm.quality.count_blocks import distinct_rows
 from laudaria.llm.support.arrays import Words, joined_bytes, offsets_of, sort_order, split_words
 
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
@@ -44,11 +45,6 @@ def join_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first << ID_BITS | second
 
 
-def split_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of `join_ids`."""
-    return keys >> ID_BITS, keys & ((1 << ID_BITS) - 1)
-
-
 def trigrams_of(ids: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     """The ids (u, v, w) at the positions of texts of `sizes` words, whose `ids` lie end to end.
 
@@ -85,8 +81,8 @@ def summarize(trigrams: np.ndarray) -> np.ndarray:
     """What a shard's trigrams say about each word of its pairs: its id, its distinct predecessors, then
     the `spectrum` of the bigrams that it begins and of the trigrams that have it in the middle."""
     _, v, w, counts = trigrams[:4]
-    pairs, pair, continuations = np.unique(join_ids(v, w), return_inverse=True, return_counts=True)
-    ids, places = np.unique(np.concatenate(split_ids(pairs)), return_inverse=True)
+    pairs, pair, continuations = distinct_rows(v, w)
+    (ids,), places, _ = distinct_rows(np.concatenate(pairs))
     (first, second), size = np.split(places, 2), len(ids)
     spectra = spectrum(first, continuations, size), spectrum(first[pair], counts, size)
     return np.vstack([ids, np.bincount(second, minlength=size), *spectra])
@@ -156,8 +152,9 @@ class CountShard:
     def __init__(self, trigrams: np.ndarray, contexts: np.ndarray, summary: np.ndarray, smoothing: Smoothing):
         discounts = smoothing.trigram_discounts
         u, v, w, counts = trigrams[:4]
-        pairs, pair, continuations = np.unique(join_ids(v, w), return_inverse=True, return_counts=True)
-        first, second = (np.searchsorted(summary[_ID], ids) for ids in split_ids(pairs))
+        words, pair, continuations = distinct_rows(v, w)
+        pairs, first = join_ids(*words), np.searchsorted(summary[_ID], words[0])
+        second = Lookup(summary[_ID], np.arange(summary.shape[1]))(words[1])
         unseen = smoothing.bigram_backoff(summary)[first] * smoothing.unigram(summary)[second]
         bigram = _discounted(continuations, smoothing.bigram_discounts) / summary[_TRIGRAMS].sum(axis=0)[first]
         trigram = _discounted(counts, discounts) / (discounts[1:] @ trigrams[4:])
@@ -175,13 +172,31 @@ class CountShard:
 
 
 class Lookup:
-    """Values by key, and zero for the keys that it lacks."""
+    """Values by distinct non-negative key, and zero for the keys that it lacks.
+
+    The keys lie in small buckets by their hash, since a binary search would miss the cache at most of its steps.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = sort_order(keys)
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._values = np.append(values[order], 0)
+        self._bits = len(keys).bit_length() + 1
+        buckets = self._buckets(keys)
+        order = sort_order(buckets)
+        self._starts = offsets_of(np.bincount(buckets[order], minlength=1 << self._bits))
+        self._keys, self._values = np.append(keys[order], -1), np.append(values[order], 0)
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._keys, wanted)
-        return self._values[places] * (self._keys[places] == wanted)
+        buckets = self._buckets(wanted)
+        places = self._starts[buckets]
+        missed = np.flatnonzero(self._keys[places] != wanted)
+        while len(missed):
+            following = places[missed] + 1
+            inside = following < self._starts[buckets[missed] + 1]
+            places[missed] = np.where(inside, following, -1)
+            missed = missed[inside]
+            missed = missed[self._keys[places[missed]] != wanted[missed]]
+        return self._values[places]
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        # Not the hash that chooses a shard, in which all keys of one shard are alike.
+        mixed = (keys ^ keys >> 29).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed >> 64 - self._bits).view(np.int64)

@@ -33,7 +33,6 @@ from laudaria.llm.quality.count_blocks import (
 )
 from laudaria.llm.quality.trigrams import FIRST_WORD, ID_BITS, UNKNOWN, words_of
 from laudaria.llm.support.arrays import binary_array, expand_ranges, joined_bytes, offsets_of, sort_order
-from laudaria.llm.support.rows import save
 from laudaria.llm.support.tasks import map_batches, text_chunks
 
 MIN_COUNT = 2
@@ -63,19 +62,22 @@ class Chunk(NamedTuple):
     answers: np.ndarray  # the ids of the distinct words, and below them their prices if asked for
 
 
-def build_vocabulary(texts: DataFrame, words_per_shard: int) -> Vocabulary:
-    """Every word that occurs `MIN_COUNT` times or more, with a shard per `words_per_shard` of running text."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """Each chunk's `count` of each `word` of `text`, still to be summed by word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = words_of(chunk["text"])
             yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
-    partial = map_batches(texts, count, "word binary, count long")
-    counted = save(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    return map_batches(texts.select("text"), count, "word binary, count long")
+
+
+def build_vocabulary(counted: DataFrame, words_per_shard: int) -> Vocabulary:
+    """Every `word` whose total `count` is `MIN_COUNT` or more, with a shard per `words_per_shard` of running text."""
     is_known = F.col("count") >= MIN_COUNT
     types, size, total = counted.agg(F.count("*"), F.count_if(is_known), F.sum("count")).first()
-    shards = max(math.ceil((total or 0) / words_per_shard), texts.sparkSession.sparkContext.defaultParallelism)
+    shards = max(math.ceil((total or 0) / words_per_shard), counted.sparkSession.sparkContext.defaultParallelism)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

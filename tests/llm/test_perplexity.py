@@ -9,10 +9,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from laudaria.llm import queries
-from laudaria.llm.quality import kneser_ney
-from laudaria.llm.quality.count_blocks import pack, sum_by_key, unpack
+from laudaria.llm.quality import kneser_ney, perplexity
+from laudaria.llm.quality.count_blocks import deal, pack, sum_by_key, unpack
 from laudaria.llm.quality.kneser_ney import score_perplexity, train_language_model
 from laudaria.llm.quality.perplexity import filter_by_perplexity, judge_by_perplexity, language_quantiles
+from laudaria.llm.quality.trigrams import Lookup
 from tests.llm.corpus import documents, odd_rows, prose, tuples
 
 EDGE, UNKNOWN = "(edge)", "(unknown)"
@@ -72,6 +73,19 @@ def test_trigrams_of_wide_ids_stay_apart(rows):
     assert sum_by_key(table, 3).T.tolist() == [[*row, count] for row, count in sorted(Counter(rows).items())]
 
 
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**40), 2**62), st.integers(0, 70_000)), max_size=50))
+def test_dealt_rows_reach_their_homes_in_order(rows):
+    table = np.array(rows, np.int64).reshape(-1, 3).T
+    dealt = {home: unpack(payload).T.tolist() for home, payload in deal(table, table[0])}
+    assert dealt == {home: [list(row) for row in rows if row[0] == home] for home, *_ in rows}
+
+
+@given(st.dictionaries(st.integers(0, 2**62), st.integers(1, 99)), st.lists(st.integers(0, 2**62)))
+def test_a_lookup_finds_its_keys_and_no_others(known, others):
+    keys, values, wanted = (np.array(list(line), np.int64) for line in (known, known.values(), [*others, *known]))
+    assert Lookup(keys, values)(wanted).tolist() == [known.get(key, 0) for key in wanted.tolist()]
+
+
 def test_sharded_scores_are_the_textbook_ones(spark, sample_rows, monkeypatch):
     trusted = [*sample_rows[:150], (1, None), (2, "")]
     textbook = TextbookModel([text for _, text in trusted])
@@ -142,6 +156,22 @@ def test_small_languages_get_their_own_thresholds(spark):
         assert [row.threshold for row in own] == pytest.approx([expected] * len(own), rel=1.1e-3)
 
 
+def test_a_trusted_document_is_scored_once_and_still_sets_the_threshold(spark, monkeypatch):
+    random, scored = Random(6), []
+    rows = [(number, prose(random, 60)) for number in range(12)]
+
+    def score_and_keep(*given):
+        scored.append(score_perplexity(*given))
+        return scored[-1]
+
+    monkeypatch.setattr(perplexity, "score_perplexity", score_and_keep)
+    judged = judge_by_perplexity(documents(spark, rows[:8]), documents(spark, rows), quantile=0.5).collect()
+
+    scores = sorted(row.perplexity for fold in scored for row in fold.collect())
+    assert len(scores) == 12
+    assert [row.threshold for row in judged] == pytest.approx([scores[5]] * 8, rel=1.1e-3)
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert filter_by_perplexity(nothing, nothing).collect() == []
