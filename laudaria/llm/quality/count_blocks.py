@@ -1,7 +1,7 @@
 """Tables of small integers that cross a shuffle as compressed blocks instead of as rows.
 
-An n-gram costs about four bytes this way, against some thirty as a Spark row. A table is a 2-D array
-with one line per column.
+An n-gram costs about four bytes this way, against some thirty as a Spark row. A table has one line
+per column: it is a 2-D array, or a list of lines where joining them would only cost a copy.
 """
 
 from collections import defaultdict
@@ -24,6 +24,8 @@ from laudaria.plans.workspace import new_folder
 
 BLOCKS = "shard long, salt long, kind long, origin long, payload binary"
 
+Table = np.ndarray | Sequence[np.ndarray]
+
 _BLOCKS_PER_BATCH = 256
 _ROWS_BETWEEN_MERGES = 2_000_000
 
@@ -38,17 +40,17 @@ class Block(NamedTuple):
     payload: bytes
 
 
-def pack(table: np.ndarray) -> bytes:
+def pack(table: Table) -> bytes:
     """Compress a table byte plane by byte plane, since low and high bytes follow different laws."""
     return _compress(*_byte_planes(table))
 
 
-def _byte_planes(table: np.ndarray, order: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+def _byte_planes(table: Table, order: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
     """Each line's lowest value and width, and the byte planes of all lines with their rows in `order`."""
-    lowest = table.min(axis=1, initial=0)
-    spans = (table.max(axis=1, initial=0) - lowest).tolist()
+    lowest = [int(column.min(initial=0)) for column in table]
+    spans = [int(column.max(initial=0)) - base for column, base in zip(table, lowest)]
     widths = [(span.bit_length() + 7) // 8 for span in spans]
-    planes = np.empty((sum(widths), table.shape[1]), np.uint8)
+    planes = np.empty((sum(widths), len(table[0])), np.uint8)
     unfilled = iter(planes)
     for column, base, span, width in zip(table, lowest, spans, widths):
         # Narrowed first, a line is reordered within the processor's cache.
@@ -66,17 +68,23 @@ def _compress(layout: np.ndarray, planes: np.ndarray) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
-def unpack(payload: bytes) -> np.ndarray:
-    """The table that `pack` was given."""
-    columns, rows = np.frombuffer(payload, "<i8", 2).tolist()
-    lowest, widths = np.frombuffer(payload, "<i8", 2 * columns, 16).reshape(2, columns)
-    content = zstandard.decompress(payload[16 * (columns + 1) :])
-    planes = iter(np.frombuffer(content, np.uint8).reshape(widths.sum(), rows))
-    table = np.zeros((columns, rows), "<i8")
-    for column, width in zip(table, widths):
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            plane[:] = next(planes)
-    return table + lowest[:, None] if lowest.any() else table
+def unpack(*payloads: bytes) -> np.ndarray:
+    """The table that `pack` was given, or the rows of several such tables one after another."""
+    shapes = [np.frombuffer(payload, "<i8", 2).tolist() for payload in payloads]
+    table, start = np.empty((shapes[0][0], sum(rows for _, rows in shapes)), np.int64), 0
+    for payload, (columns, rows) in zip(payloads, shapes):
+        lowest, widths = np.frombuffer(payload, "<i8", 2 * columns, 16).reshape(2, columns).tolist()
+        content = zstandard.decompress(payload[16 * (columns + 1) :])
+        planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), rows))
+        for column, base, width in zip(table[:, start : start + rows], lowest, widths):
+            narrow = next(planes) if width else 0
+            for byte in range(1, width):
+                narrow = next(planes).astype(np.min_scalar_type(255 << 8 * byte)) << 8 * byte | narrow
+            column[:] = narrow
+            if base:
+                column += base
+        start += rows
+    return table
 
 
 def pack_rows(batch: pa.RecordBatch) -> bytes:
@@ -118,11 +126,34 @@ def distinct_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, n
     return [column[first] for column in ordered], numbers, np.diff(first, append=len(order))
 
 
-def sum_by_key(table: np.ndarray, key_lines: int) -> np.ndarray:
-    """The distinct keys, which are the first `key_lines`, in order, and for each the sum of every other line."""
-    table = table.take(row_order(table[:key_lines]), axis=1)
-    first = np.flatnonzero(begins_run(*table[:key_lines]))
-    return np.vstack([table[:key_lines].take(first, axis=1), np.add.reduceat(table[key_lines:], first, axis=1)])
+def sorted_rows(table: Table, key_lines: int) -> list[np.ndarray]:
+    """The lines of a table of non-negative 64-bit numbers, with its rows in order of the first `key_lines`.
+
+    Rows that fit in one number are sorted as such, which takes a single pass and no scattered reads.
+    """
+    widths = [int(line.max(initial=0)).bit_length() for line in table]
+    if sum(widths) > 63:
+        order = row_order(table[:key_lines])
+        return [line[order] for line in table]
+    rows, lines = table[0].copy(), []
+    for line, width in zip(table[1:], widths[1:]):
+        rows <<= width
+        rows |= line
+    rows.sort()
+    for width in reversed(widths[1:]):
+        lines.append(rows & ((1 << width) - 1))
+        rows >>= width
+    return [rows, *reversed(lines)]
+
+
+def sum_by_key(table: Table, key_lines: int) -> np.ndarray:
+    """The distinct keys, which are the first `key_lines`, in order, and for each the sum of every line of counts."""
+    lines = sorted_rows(table, key_lines)
+    first = np.flatnonzero(begins_run(*lines[:key_lines]))
+    sums = np.empty((len(lines), len(first)), np.int64)
+    for number, line in enumerate(lines):
+        sums[number] = line[first] if number < key_lines else np.add.reduceat(line, first)
+    return sums
 
 
 def merge_counts(tables: Iterable[np.ndarray], key_lines: int) -> np.ndarray:
@@ -149,7 +180,7 @@ def rows_by_home(homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(homes[order[first]].tolist(), np.split(order, first[1:]))
 
 
-def deal(table: np.ndarray, homes: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def deal(table: Table, homes: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The packed rows of each shard that is the home of any. Rows keep their order."""
     order = sort_order(homes)
     ordered, (layout, planes) = homes[order], _byte_planes(table, order)
@@ -164,6 +195,11 @@ def as_batches(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(column) for column in zip(*some)], names=list(Block._fields))
 
 
+def row_values(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    """The values of one row at a time, so that only its payloads are copied."""
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
 def reduce_blocks(
     blocks: DataFrame,
     receive: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]],
@@ -172,7 +208,7 @@ def reduce_blocks(
     """Shuffle the blocks, and stream those of each (shard, salt) through `receive` in order of kind."""
 
     def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (Block(*(value.as_py() for value in row)) for batch in batches for row in zip(*batch.columns))
+        rows = map(Block._make, row_values(batches))
         for _, group in groupby(rows, lambda block: (block.shard, block.salt)):
             yield from receive(group)
 

@@ -24,15 +24,17 @@ from pyspark.sql.types import StructType
 from laudaria.llm.quality.count_blocks import (
     BLOCKS,
     Block,
+    Table,
     as_batches,
     deal,
+    distinct_rows,
     homes_of,
     merge_counts,
     pack,
     pack_rows,
     read_shard,
     reduce_blocks,
-    row_order,
+    sorted_rows,
     stream_shard,
     sum_by_key,
     unpack,
@@ -53,9 +55,19 @@ from laudaria.llm.quality.trigrams import (
     tally,
     trigrams_of,
 )
-from laudaria.llm.quality.vocabulary import Chunk, Vocabulary, build_vocabulary, count_words, host_of, map_chunks
+from laudaria.llm.quality.vocabulary import (
+    Chunk,
+    Vocabulary,
+    ask_for_chunks,
+    ask_for_texts,
+    build_vocabulary,
+    count_words,
+    host_of,
+    map_chunks,
+    split_texts,
+)
 from laudaria.llm.support.arrays import begins_run, offsets_of
-from laudaria.llm.support.rows import save
+from laudaria.llm.support.rows import save, temporary_copy
 from laudaria.llm.support.tasks import map_batches, open_uri
 
 SHARD_TRIGRAMS = 800_000
@@ -88,23 +100,21 @@ def train_language_model(
     """Count every trigram of every `text`. Null and empty texts add nothing; repeated rows count each.
 
     The vocabulary has every word that occurs twice or more. The others are counted as one unknown word.
-    A caller that has saved these texts' `word_counts` (word, count) can spare a pass over them.
+    A caller that has saved these texts' `word_counts` (word, count) can spare their summing.
     """
-    spark, texts = trusted.sparkSession, trusted.select("text")
-    if word_counts is None:
-        word_counts = save(count_words(texts).groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    vocabulary = build_vocabulary(word_counts, shard_trigrams)
-    counts = _count_trigrams(texts, vocabulary)
-    summaries = _summarize_words(spark, counts, vocabulary.shards)
-    total = _tally_words(spark, summaries, vocabulary.shards)
-    smoothing = Smoothing.from_tally(total, vocabulary.size, vocabulary.unknown_types)
-    return LanguageModel(vocabulary, counts, summaries, smoothing)
+    with temporary_copy(split_texts(trusted, F.lit(0)), "trusted-words") as chunks:
+        if word_counts is None:
+            word_counts = save(count_words(chunks).groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+        return _train(chunks, word_counts, shard_trigrams)
 
 
 @contextmanager
-def temporary_model(trusted: DataFrame, word_counts: DataFrame | None = None) -> Iterator[LanguageModel]:
-    """Train a model for the duration of a block, then remove the three folders that this training made."""
-    model = train_language_model(trusted, word_counts=word_counts)
+def temporary_model(chunks: DataFrame, word_counts: DataFrame) -> Iterator[LanguageModel]:
+    """Train a model for the duration of a block, then remove the three folders that this training made.
+
+    It learns from saved chunks of `split_texts` and their `word_counts`, which several models can share.
+    """
+    model = _train(chunks, word_counts, SHARD_TRIGRAMS)
     try:
         yield model
     finally:
@@ -132,17 +142,28 @@ def score_perplexity(
     return reduce(DataFrame.union, scored)
 
 
-def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> str:
+def _train(chunks: DataFrame, word_counts: DataFrame, shard_trigrams: int) -> LanguageModel:
+    spark, vocabulary = chunks.sparkSession, build_vocabulary(word_counts, shard_trigrams)
+    counts = _count_trigrams(chunks, vocabulary)
+    summaries = _summarize_words(spark, counts, vocabulary.shards)
+    total = _tally_words(spark, summaries, vocabulary.shards)
+    smoothing = Smoothing.from_tally(total, vocabulary.size, vocabulary.unknown_types)
+    return LanguageModel(vocabulary, counts, summaries, smoothing)
+
+
+def _count_trigrams(chunks: DataFrame, vocabulary: Vocabulary) -> str:
     """Sum the counts by the first two words, then save them in the shard of the last two.
 
     The chunks' counts are saved in between, which frees their shuffles before the largest one is written.
     """
-    shards = vocabulary.shards
+    spark, shards = chunks.sparkSession, vocabulary.shards
 
     def count_chunk(chunk: Chunk) -> Iterator[pa.RecordBatch]:
-        u, v, w = trigrams_of(chunk.answers[0][chunk.codes], chunk.sizes)
+        ids, trigrams = _ranked_trigrams(chunk)
         copies = np.repeat(np.bincount(chunk.rows["text"].to_numpy()), chunk.sizes + 2)
-        table = sum_by_key(np.vstack([u, v, w, copies]).compress((v != BOUNDARY) | (w != BOUNDARY), axis=1), 3)
+        # The first row is that of three boundaries, which opens every text and predicts nothing.
+        u, v, w, counts = sum_by_key([*trigrams, copies], 3)[:, 1:]
+        table = [ids[u], ids[v], ids[w], counts]
         return _dealt(_PARTIAL, table, _pair_homes(table[:2], shards))
 
     def describe_contexts(shard: int) -> Iterator[pa.RecordBatch]:
@@ -150,8 +171,8 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> str:
         begins = begins_run(u, v)
         first, context = np.flatnonzero(begins), np.cumsum(begins) - 1
         followers = spectrum(context, counts, len(first), levels=3)
-        contexts = np.vstack([u[first], v[first], np.add.reduceat(counts, first), followers])
-        trigrams = np.vstack([u, v, w, counts, followers[:, context]])
+        contexts = [u[first], v[first], np.add.reduceat(counts, first), *followers]
+        trigrams = [u, v, w, counts, *(line[context] for line in followers)]
         yield from _dealt(_CONTEXTS, contexts, _pair_homes(contexts[:2], shards))
         yield from _dealt(_TRIGRAMS, trigrams, _pair_homes(trigrams[1:3], shards))
 
@@ -159,9 +180,10 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> str:
         for shard in _numbers(batches):
             yield from describe_contexts(shard)
 
-    partial = _write_tables(map_chunks(texts, vocabulary, count_chunk), "chunk-counts", shards, {_PARTIAL: 4})
+    by_chunk = map_chunks(ask_for_chunks(chunks, shards), vocabulary, count_chunk)
+    partial = _write_tables(by_chunk, "chunk-counts", shards, {_PARTIAL: 4})
     try:
-        counted = map_batches(texts.sparkSession.range(shards, numPartitions=math.ceil(shards / 2)), of_shards, BLOCKS)
+        counted = map_batches(spark.range(shards, numPartitions=math.ceil(shards / 2)), of_shards, BLOCKS)
         return _write_tables(counted, "trigram-counts", shards, {_TRIGRAMS: 7, _CONTEXTS: 6})
     finally:
         files, folder = open_uri(partial)
@@ -210,14 +232,14 @@ def _score(rows: DataFrame, model: LanguageModel, salts: int) -> DataFrame:
         return Lookup(np.append(known[0], UNKNOWN), np.append(_in_units(smoothing.word_costs(known)), special[UNKNOWN]))
 
     def ask(chunk: Chunk) -> Iterator[pa.RecordBatch]:
-        ids, prices = chunk.answers.take(chunk.codes, axis=1)
+        prices = chunk.answers[1][chunk.codes]
         # A text's start and end together cost as much as one word.
         costs = np.diff(offsets_of(prices)[offsets_of(chunk.sizes)]) + special[BOUNDARY]
         documents = chunk.rows.append_column("n_words", pa.array(chunk.sizes).take(chunk.rows["text"]))
         own = {_DOCUMENTS: pack_rows(documents), _WORD_COSTS: pack(np.vstack([np.arange(len(costs)), costs]))}
         host, salt = host_of(chunk.origin, model.shards, salts)
         yield from as_batches(Block(host, salt, kind, chunk.origin, payload) for kind, payload in own.items())
-        requests = _requests(ids, chunk.sizes)
+        requests = _requests(chunk)
         yield from _dealt(_PARTIAL, requests, _pair_homes(requests[1:3], model.shards), salt, chunk.origin)
 
     def answer(blocks: Iterator[Block]) -> Iterator[Block]:
@@ -229,7 +251,7 @@ def _score(rows: DataFrame, model: LanguageModel, salts: int) -> DataFrame:
             shard = shard or _count_shard(model, block.shard)
             yield Block(block.origin, 0, _PARTIAL, block.origin, pack(_answers(unpack(block.payload), shard)))
 
-    asked = map_chunks(rows, model.vocabulary, ask, salts, prices_of)
+    asked = map_chunks(ask_for_texts(rows, model.shards, salts), model.vocabulary, ask, prices_of)
     answered = reduce_blocks(asked, lambda blocks: as_batches(answer(blocks)))
     schema = StructType(list(rows.drop("text").schema)).add("n_words", "long").add("perplexity", "double")
     return reduce_blocks(answered, _finish_chunk, schema)
@@ -237,17 +259,24 @@ def _score(rows: DataFrame, model: LanguageModel, salts: int) -> DataFrame:
 
 def _count_shard(model: LanguageModel, shard: int) -> CountShard:
     (summary,) = _read_tables(model.summaries, shard, _PAIR_WORDS)
-    by_id = summary.take(row_order(summary[:1]), axis=1)
-    return CountShard(*_read_tables(model.counts, shard, _TRIGRAMS, _CONTEXTS), by_id, model.smoothing)
+    return CountShard(*_read_tables(model.counts, shard, _TRIGRAMS, _CONTEXTS), summary, model.smoothing)
+
+
+def _ranked_trigrams(chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The chunk's distinct ids in order, and `trigrams_of` its words' ranks among them.
+
+    Ranks sort as the ids do, but stay narrow however large the vocabulary is. BOUNDARY is its own rank.
+    """
+    (ids,), ranks, _ = distinct_rows(np.append(chunk.answers[0], BOUNDARY))
+    return ids, trigrams_of(ranks[chunk.codes], chunk.sizes)
 
 
-def _requests(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _requests(chunk: Chunk) -> Table:
     """The table u, v, w, text number, occurrences."""
-    u, v, w = trigrams_of(ids, sizes)
-    order = row_order([v, w, u])
-    lines = [line[order] for line in (u, v, w, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 2))]
-    first = np.flatnonzero(begins_run(*lines))
-    return np.vstack([*(line[first] for line in lines), np.diff(first, append=len(order))])
+    ids, (u, v, w) = _ranked_trigrams(chunk)
+    v, w, u, owners = sorted_rows([v, w, u, np.repeat(np.arange(len(chunk.sizes)), chunk.sizes + 2)], 3)
+    first = np.flatnonzero(begins_run(u, v, w, owners))
+    return [*(ids[line[first]] for line in (u, v, w)), owners[first], np.diff(first, append=len(owners))]
 
 
 def _answers(requests: np.ndarray, shard: CountShard) -> np.ndarray:
@@ -273,11 +302,11 @@ def _in_units(costs: np.ndarray) -> np.ndarray:
     return np.rint(costs / _COST_UNIT).astype(np.int64)
 
 
-def _pair_homes(pairs: np.ndarray, shards: int) -> np.ndarray:
+def _pair_homes(pairs: Table, shards: int) -> np.ndarray:
     return homes_of(join_ids(*pairs), shards)
 
 
-def _dealt(kind: int, table: np.ndarray, homes: np.ndarray, salt: int = 0, origin: int = 0) -> Iterator[pa.RecordBatch]:
+def _dealt(kind: int, table: Table, homes: np.ndarray, salt: int = 0, origin: int = 0) -> Iterator[pa.RecordBatch]:
     return as_batches(Block(shard, salt, kind, origin, payload) for shard, payload in deal(table, homes))
 
 
@@ -292,4 +321,4 @@ def _write_tables(blocks: DataFrame, purpose: str, shards: int, lines: dict[int,
 
 def _read_tables(folder: str, shard: int, *kinds: int) -> list[np.ndarray]:
     payloads = read_shard(folder, shard)
-    return [np.hstack([unpack(payload) for payload in payloads[kind]]) for kind in kinds]
+    return [unpack(*payloads[kind]) for kind in kinds]

@@ -19,8 +19,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from laudaria.llm.quality.count_blocks import distinct_rows
-from laudaria.llm.support.arrays import Words, joined_bytes, offsets_of, sort_order, split_words
+from laudaria.llm.quality.count_blocks import distinct_rows, sorted_rows
+from laudaria.llm.support.arrays import Words, begins_run, joined_bytes, offsets_of, split_words
 
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 ID_BITS = 31
@@ -80,12 +80,15 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 def summarize(trigrams: np.ndarray) -> np.ndarray:
     """What a shard's trigrams say about each word of its pairs: its id, its distinct predecessors, then
     the `spectrum` of the bigrams that it begins and of the trigrams that have it in the middle."""
-    _, v, w, counts = trigrams[:4]
-    pairs, pair, continuations = distinct_rows(v, w)
-    (ids,), places, _ = distinct_rows(np.concatenate(pairs))
-    (first, second), size = np.split(places, 2), len(ids)
-    spectra = spectrum(first, continuations, size), spectrum(first[pair], counts, size)
-    return np.vstack([ids, np.bincount(second, minlength=size), *spectra])
+    v, w, counts = sorted_rows([*trigrams[1:3], np.minimum(trigrams[3], SPECTRUM)], 2)
+    middles, pairs = np.flatnonzero(begins_run(v)), np.flatnonzero(begins_run(v, w))
+    ends, seen_after = np.unique(w[pairs].astype(np.int32), return_counts=True)
+    (ids,), places, _ = distinct_rows(np.append(v[middles], ends))
+    middle, size = np.repeat(places[: len(middles)], np.diff(middles, append=len(v))), len(ids)
+    predecessors = np.zeros(size, np.int64)
+    predecessors[places[len(middles) :]] = seen_after
+    spectra = spectrum(middle[pairs], np.diff(pairs, append=len(v)), size), spectrum(middle, counts, size)
+    return np.vstack([ids, predecessors, *spectra])
 
 
 def tally(summary: np.ndarray) -> np.ndarray:
@@ -146,22 +149,24 @@ class CountShard:
 
     `trigrams` has the lines u, v, w, count and the three-level spectrum of uv, for the owned pairs
     vw. `contexts` has u, v, total count and that spectrum, for the owned pairs uv. `summary` is the
-    complete one of the words in the owned pairs, in order of id.
+    complete one of the words in the owned pairs.
     """
 
     def __init__(self, trigrams: np.ndarray, contexts: np.ndarray, summary: np.ndarray, smoothing: Smoothing):
         discounts = smoothing.trigram_discounts
         u, v, w, counts = trigrams[:4]
-        words, pair, continuations = distinct_rows(v, w)
-        pairs, first = join_ids(*words), np.searchsorted(summary[_ID], words[0])
-        second = Lookup(summary[_ID], np.arange(summary.shape[1]))(words[1])
-        unseen = smoothing.bigram_backoff(summary)[first] * smoothing.unigram(summary)[second]
-        bigram = _discounted(continuations, smoothing.bigram_discounts) / summary[_TRIGRAMS].sum(axis=0)[first]
+        # A pair has the number of one of its trigrams, counted from one, which leaves zero for the unseen ones.
+        self._pairs = Numbering(join_ids(v, w))
+        pair, place_of = self._pairs.numbers, Lookup(summary[_ID], np.arange(summary.shape[1]))
+        continuations = np.bincount(pair, minlength=1)
+        seen, unseen = np.flatnonzero(continuations > 0), np.ones(len(continuations))
+        first, second = place_of(v[seen - 1]), place_of(w[seen - 1])
+        unseen[seen] = smoothing.bigram_backoff(summary)[first] * smoothing.unigram(summary)[second]
+        bigram = _discounted(continuations[seen], smoothing.bigram_discounts) / summary[_TRIGRAMS].sum(axis=0)[first]
         trigram = _discounted(counts, discounts) / (discounts[1:] @ trigrams[4:])
-        # Pairs are numbered from one, which leaves zero for the unseen ones.
-        self._pairs = Lookup(pairs, np.arange(1, len(pairs) + 1))
-        self._bigrams = np.append(0.0, bigram / unseen)
-        self._trigrams = Lookup(join_ids(pair + 1, u), trigram / unseen[pair])
+        self._bigrams = np.zeros(len(continuations))
+        self._bigrams[seen] = bigram / unseen[seen]
+        self._trigrams = Lookup(join_ids(pair, u), trigram / unseen[pair])
         self._backoffs = Lookup(join_ids(*contexts[:2]), np.log(discounts[1:] @ contexts[3:] / contexts[2]))
 
     def costs(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -171,32 +176,52 @@ class CountShard:
         return -np.log1p(self._trigrams(join_ids(pair, u)) + self._bigrams[pair]) - self._backoffs(pairs)
 
 
-class Lookup:
-    """Values by distinct non-negative key, and zero for the keys that it lacks.
+class Numbering:
+    """A number for each non-negative key: one of its places among `keys`, counted from one, or zero if it has none.
 
-    The keys lie in small buckets by their hash, since a binary search would miss the cache at most of its steps.
+    `numbers` are those of the `keys` themselves. Keys are found by their hash, since a binary search would miss
+    the cache at most of its steps. A key whose slot is taken tries further ones, in ever longer steps.
     """
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self._bits = len(keys).bit_length() + 1
-        buckets = self._buckets(keys)
-        order = sort_order(buckets)
-        self._starts = offsets_of(np.bincount(buckets[order], minlength=1 << self._bits))
-        self._keys, self._values = np.append(keys[order], -1), np.append(values[order], 0)
+    def __init__(self, keys: np.ndarray):
+        self._bits, self._keys = len(keys).bit_length() + 2, np.append(-1, keys)
+        self._holders = np.zeros(1 << self._bits, np.min_scalar_type(len(keys)))
+        slots, step = self._first_slots(keys), 0
+        self._holders[slots] = np.arange(1, len(keys) + 1, dtype=self._holders.dtype)
+        self.numbers = self._holders[slots].astype(np.int64)
+        waiting = np.flatnonzero(self._keys[self.numbers] != keys)
+        while len(waiting):
+            step += 1
+            slots[waiting] = tried = (slots[waiting] + step) & (len(self._holders) - 1)
+            free = self._holders[tried] == 0
+            self._holders[tried[free]] = waiting[free] + 1
+            self.numbers[waiting] = holders = self._holders[tried]
+            waiting = waiting[self._keys[holders] != keys[waiting]]
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
-        buckets = self._buckets(wanted)
-        places = self._starts[buckets]
-        missed = np.flatnonzero(self._keys[places] != wanted)
-        while len(missed):
-            following = places[missed] + 1
-            inside = following < self._starts[buckets[missed] + 1]
-            places[missed] = np.where(inside, following, -1)
-            missed = missed[inside]
-            missed = missed[self._keys[places[missed]] != wanted[missed]]
-        return self._values[places]
-
-    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        slots, step = self._first_slots(wanted), 0
+        numbers = self._holders[slots].astype(np.int64)
+        waiting = np.flatnonzero((self._keys[numbers] != wanted) & (numbers > 0))
+        while len(waiting):
+            step += 1
+            slots[waiting] = tried = (slots[waiting] + step) & (len(self._holders) - 1)
+            numbers[waiting] = holders = self._holders[tried]
+            waiting = waiting[(self._keys[holders] != wanted[waiting]) & (holders > 0)]
+        return numbers
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
         # Not the hash that chooses a shard, in which all keys of one shard are alike.
-        mixed = (keys ^ keys >> 29).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        return (mixed >> 64 - self._bits).view(np.int64)
+        mixed = (keys >> 29 ^ keys).view(np.uint64)
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        mixed >>= 64 - self._bits
+        return mixed.view(np.int64)
+
+
+class Lookup:
+    """Values by distinct non-negative key, and zero for the keys that it lacks."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._number_of, self._values = Numbering(keys), np.append(0, values)
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        return self._values[self._number_of(wanted)]

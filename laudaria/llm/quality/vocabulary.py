@@ -7,15 +7,16 @@ it, and the ids travel back. Words are compared whole; their hash only chooses t
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from laudaria.llm.quality.count_blocks import (
     BLOCKS,
@@ -26,18 +27,20 @@ from laudaria.llm.quality.count_blocks import (
     pack_rows,
     read_shard,
     reduce_blocks,
+    row_values,
     rows_by_home,
     unpack,
     unpack_rows,
     write_shards,
 )
 from laudaria.llm.quality.trigrams import FIRST_WORD, ID_BITS, UNKNOWN, words_of
-from laudaria.llm.support.arrays import binary_array, expand_ranges, joined_bytes, offsets_of, sort_order
+from laudaria.llm.support.arrays import begins_run, binary_array, expand_ranges, joined_bytes, offsets_of, sort_order
 from laudaria.llm.support.tasks import map_batches, text_chunks
 
 MIN_COUNT = 2
 
 _BLOCKS_PER_LOOKUP = 256
+_SPLIT = "fold long, origin long, rows binary, sizes binary, codes binary, words binary, counts binary"
 
 _ROWS, _SIZES, _CODES, _HOMES, _WORDS = range(5)
 
@@ -62,15 +65,36 @@ class Chunk(NamedTuple):
     answers: np.ndarray  # the ids of the distinct words, and below them their prices if asked for
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Each chunk's `count` of each `word` of `text`, still to be summed by word."""
+def split_texts(texts: DataFrame, fold: Column) -> DataFrame:
+    """A row per chunk of texts of one `fold`, with their words packed. Once saved, it serves any vocabulary."""
+    names = StructType.fromDDL(_SPLIT).names
+
+    def by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = np.flatnonzero(begins_run(batch["fold"].to_numpy())).tolist()
+            yield from (batch[start:stop] for start, stop in pairwise([*first, len(batch)]))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for origin, chunk in _numbered_chunks(by_fold(batches)):
+            rows, sizes, codes, words = _split(chunk.select(["text"]))
+            counts = np.bincount(codes, np.repeat(np.bincount(rows["text"].to_numpy()), sizes)).astype(np.int64)
+            packed = pack_rows(rows), pack([sizes]), pack([codes]), _pack_words(words), pack([counts])
+            yield pa.record_batch([[value] for value in (chunk["fold"][0].as_py(), origin, *packed)], names=names)
+
+    # Copies of a text come to lie in one chunk, where they are split once.
+    ordered = texts.select(fold.alias("fold"), "text").sortWithinPartitions("fold", F.xxhash64("text"))
+    return map_batches(ordered, split, _SPLIT)
+
+
+def count_words(chunks: DataFrame) -> DataFrame:
+    """The `fold` and the `count` of each `word` in each chunk of `split_texts`, still to be summed by word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = words_of(chunk["text"])
-            yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
+        for fold, words, counts in row_values(batches):
+            (counts,) = unpack(counts)
+            yield pa.record_batch({"fold": np.full(len(counts), fold), "word": _unpack_words(words), "count": counts})
 
-    return map_batches(texts.select("text"), count, "word binary, count long")
+    return map_batches(chunks.select("fold", "words", "counts"), count, "fold long, word binary, count long")
 
 
 def build_vocabulary(counted: DataFrame, words_per_shard: int) -> Vocabulary:
@@ -98,23 +122,41 @@ def build_vocabulary(counted: DataFrame, words_per_shard: int) -> Vocabulary:
     return Vocabulary(folder, shards, size, types - size)
 
 
+def ask_for_texts(rows: DataFrame, shards: int, salts: int) -> DataFrame:
+    """The blocks that ask for the ids of the words of `text`. A shard's words are looked up by `salts` tasks."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for origin, chunk in _numbered_chunks(batches):
+            own, sizes, codes, words = _split(chunk)
+            packed = pack_rows(own), pack([sizes]), pack([codes])
+            yield from as_batches(_questions(origin, packed, words, shards, salts))
+
+    # A repeated task must cut the same chunks, since its answers may meet those of the first attempt.
+    ordered = rows.sortWithinPartitions(F.xxhash64("text"), *rows.drop("text").columns)
+    return map_batches(ordered, ask, BLOCKS)
+
+
+def ask_for_chunks(chunks: DataFrame, shards: int) -> DataFrame:
+    """The blocks that ask for the ids of the words in saved chunks of `split_texts`."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for origin, *packed, words in row_values(batches):
+            yield from as_batches(_questions(origin, packed, _unpack_words(words), shards, 1))
+
+    return map_batches(chunks.select("origin", "rows", "sizes", "codes", "words"), ask, BLOCKS)
+
+
 def map_chunks(
-    rows: DataFrame,
+    questions: DataFrame,
     vocabulary: Vocabulary,
     receive: Callable[[Chunk], Iterable[pa.RecordBatch]],
-    salts: int = 1,
     prices_of: Callable[[int], Callable[[np.ndarray], np.ndarray]] | None = None,
 ) -> DataFrame:
-    """The blocks that `receive` makes of each chunk of `rows`, once the words of `text` have their ids.
+    """The blocks that `receive` makes of each chunk that put `questions`, once its words have their ids.
 
-    A shard's words are looked up by `salts` tasks. `prices_of` gives a shard's function from ids to integers.
+    `prices_of` gives a shard's function from ids to integers.
     """
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for number, chunk in enumerate(text_chunks(batches)):
-            yield from as_batches(_questions(chunk, task << 32 | number, vocabulary.shards, salts))
-
     def answer(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         for (shard, kind), alike in groupby(blocks, lambda block: (block.shard, block.kind)):
             if kind == _WORDS:
@@ -123,10 +165,7 @@ def map_chunks(
             for block in alike:
                 yield from as_batches([block._replace(shard=block.origin, salt=0)])
 
-    # A repeated task must cut the same chunks, since its answers may meet those of the first attempt.
-    ordered = rows.sortWithinPartitions(F.xxhash64("text"), *rows.drop("text").columns)
-    answered = reduce_blocks(map_batches(ordered, ask, BLOCKS), answer)
-    return reduce_blocks(answered, lambda blocks: receive(_assemble(blocks)))
+    return reduce_blocks(reduce_blocks(questions, answer), lambda blocks: receive(_assemble(blocks)))
 
 
 def host_of(origin: int, shards: int, salts: int) -> tuple[int, int]:
@@ -135,16 +174,25 @@ def host_of(origin: int, shards: int, salts: int) -> tuple[int, int]:
     return turn % shards, turn % salts
 
 
-def _questions(chunk: pa.RecordBatch, origin: int, shards: int, salts: int) -> Iterator[Block]:
+def _numbered_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The `text_chunks`, each with an origin that no other task of the stage gives out."""
+    return enumerate(text_chunks(batches), TaskContext.get().partitionId() << 32)
+
+
+def _split(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array]:
+    """The `rows`, `sizes` and `codes` of a `Chunk`, and its distinct words."""
     texts = pc.fill_null(chunk["text"], "").dictionary_encode()
-    words = words_of(texts.dictionary)
-    homes = _word_homes(words.vocabulary, shards)
+    words, rows = words_of(texts.dictionary), chunk.drop_columns("text").append_column("text", texts.indices)
+    return rows, np.diff(words.bounds), words.codes, words.vocabulary
+
+
+def _questions(origin: int, packed: Iterable[bytes], words: pa.Array, shards: int, salts: int) -> Iterator[Block]:
+    homes = _word_homes(words, shards)
     host, salt = host_of(origin, shards, salts)
-    yield Block(host, salt, _ROWS, origin, pack_rows(chunk.drop_columns("text").append_column("text", texts.indices)))
-    for kind, line in ((_SIZES, np.diff(words.bounds)), (_CODES, words.codes), (_HOMES, homes)):
-        yield Block(host, salt, kind, origin, pack(line[None]))
+    for kind, payload in zip((_ROWS, _SIZES, _CODES, _HOMES), (*packed, pack([homes]))):
+        yield Block(host, salt, kind, origin, payload)
     for shard, asked in rows_by_home(homes):
-        yield Block(shard, salt, _WORDS, origin, _pack_words(words.vocabulary.take(asked)))
+        yield Block(shard, salt, _WORDS, origin, _pack_words(words.take(asked)))
 
 
 def _answers(blocks: Iterator[Block], vocabulary: Vocabulary, shard: int, price: Callable | None) -> Iterator[Block]:
@@ -161,8 +209,8 @@ def _answers(blocks: Iterator[Block], vocabulary: Vocabulary, shard: int, price:
 def _assemble(blocks: Iterator[Block]) -> Chunk:
     rows, sizes, codes, homes, *answered = blocks
     sizes, codes, homes = (unpack(block.payload)[0] for block in (sizes, codes, homes))
-    tables = [unpack(block.payload) for block in sorted(answered, key=lambda block: block.origin)]
-    by_shard = np.hstack(tables) if tables else np.zeros((2, 0), np.int64)
+    payloads = [block.payload for block in sorted(answered, key=lambda block: block.origin)]
+    by_shard = unpack(*payloads) if payloads else np.zeros((2, 0), np.int64)
     answers = np.empty_like(by_shard)
     answers[:, sort_order(homes)] = by_shard
     return Chunk(rows.origin, unpack_rows(rows.payload), sizes, codes, answers)

@@ -37,8 +37,12 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     """The stable order of non-negative 64-bit keys.
 
     Sorting values is several times faster than `argsort`, so each key's position rides in its low
-    bits. Keys too wide for that take a second pass over their high bits.
+    bits. Keys too wide for that take a second pass over their high bits. Keys of two bytes or fewer
+    are faster still by `argsort`, which counts them instead of comparing.
     """
+    highest = int(keys.max(initial=0))
+    if highest < 1 << 16:
+        return np.argsort(keys.astype(np.min_scalar_type(highest)), kind="stable")
     positions = np.arange(len(keys))
     position_bits = len(keys).bit_length()
     digit_bits = 63 - position_bits
@@ -48,7 +52,7 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
         tagged.sort()
         return tagged & ((1 << position_bits) - 1)
 
-    if int(keys.max(initial=0)).bit_length() <= digit_bits:
+    if highest.bit_length() <= digit_bits:
         return order_by(keys)
     order = order_by(keys & ((1 << digit_bits) - 1))
     return order[order_by(keys[order] >> digit_bits)]

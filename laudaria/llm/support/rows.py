@@ -1,12 +1,12 @@
 """Save intermediate tables, and apply per-document verdicts without moving the documents."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laudaria.plans.workspace import materialize
+from laudaria.plans.workspace import locate, materialize, new_folder
 from laudaria.session import unless_set
 
 # Tables of a few numbers per row are broadcast up to this many rows, about 30 MB.
@@ -24,6 +24,20 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`save` for the duration of a block, then remove the folder that this made."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    try:
+        with releasing_shuffles(spark):
+            rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        files, location = locate(spark, folder)
+        files.delete(location, True)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """A saved table of narrow rows, marked for broadcast if they are few; otherwise it is shuffled."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 
 from laudaria.llm import queries
 from laudaria.llm.quality import kneser_ney, perplexity
-from laudaria.llm.quality.count_blocks import deal, pack, sum_by_key, unpack
+from laudaria.llm.quality.count_blocks import deal, pack, sorted_rows, sum_by_key, unpack
 from laudaria.llm.quality.kneser_ney import score_perplexity, train_language_model
 from laudaria.llm.quality.perplexity import filter_by_perplexity, judge_by_perplexity, language_quantiles
-from laudaria.llm.quality.trigrams import Lookup
+from laudaria.llm.quality.trigrams import Lookup, Numbering
+from laudaria.llm.support.arrays import sort_order
 from tests.llm.corpus import documents, odd_rows, prose, tuples
 
 EDGE, UNKNOWN = "(edge)", "(unknown)"
@@ -86,6 +87,33 @@ def test_a_lookup_finds_its_keys_and_no_others(known, others):
     assert Lookup(keys, values)(wanted).tolist() == [known.get(key, 0) for key in wanted.tolist()]
 
 
+def test_equal_keys_share_the_number_of_one_of_their_places():
+    keys = np.random.default_rng(1).integers(0, 50_000, 65_535) * 2
+    numbering = Numbering(keys)
+    assert keys[numbering.numbers - 1].tolist() == keys.tolist()
+    assert len(set(numbering.numbers)) == len(set(keys))
+    assert numbering(keys).tolist() == numbering.numbers.tolist()
+    assert not numbering(keys + 1).any()
+
+
+@given(st.lists(st.sampled_from([0, 1, 255, 256, 2**16 - 1, 2**16, 2**62]), max_size=50))
+def test_narrow_and_wide_keys_get_the_stable_order(keys):
+    assert sort_order(np.array(keys, np.int64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**21 - 1, 2**21, 2**31 - 1])] * 3), max_size=50))
+def test_rows_stay_whole_whether_or_not_they_fit_in_one_number(rows):
+    found = list(zip(*sorted_rows(np.array(rows, np.int64).reshape(-1, 3).T, 2)))
+    assert [row[:2] for row in found] == sorted(row[:2] for row in rows)
+    assert sorted(found) == sorted(rows)
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(-(2**40), 2**62), st.integers(0, 300))), min_size=1, max_size=4))
+def test_several_blocks_unpack_as_one_table(blocks):
+    payloads = [pack(np.array(rows, np.int64).reshape(-1, 2).T) for rows in blocks]
+    assert unpack(*payloads).T.tolist() == [list(row) for rows in blocks for row in rows]
+
+
 def test_sharded_scores_are_the_textbook_ones(spark, sample_rows, monkeypatch):
     trusted = [*sample_rows[:150], (1, None), (2, "")]
     textbook = TextbookModel([text for _, text in trusted])
@@ -172,6 +200,25 @@ def test_a_trusted_document_is_scored_once_and_still_sets_the_threshold(spark, m
     assert [row.threshold for row in judged] == pytest.approx([scores[5]] * 8, rel=1.1e-3)
 
 
+def test_a_trusted_text_is_read_once_for_all_the_models_that_learn_from_it(spark, monkeypatch):
+    random, texts_read = Random(7), spark.sparkContext.accumulator(0)
+    rows = [(number, prose(random, 60)) for number in range(20)]
+    docs, trusted = documents(spark, rows), documents(spark, rows[:12])
+    uncounted = type(docs).mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            texts_read.add(len(batch) if "text" in batch.schema.names else 0)
+            yield batch
+
+    def map_counted(table, function, schema):
+        return uncounted(table, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_counted)
+    assert judge_by_perplexity(docs, trusted).where("perplexity > 1").count() == 20
+    assert texts_read.value == 20 + 12
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert filter_by_perplexity(nothing, nothing).collect() == []
