structure_reports_offline: interpret fewer expressions per report

Symptom: Structuring reports by the rules took 5900 CPU seconds per input GB, nearly all in one stage without a shuffle.
Evidence: That stage used 80 of 85 JVM seconds on 130,000 reports. Its profile shows the rules running interpreted inside generators, and filtering all of a report's matches for every question.
Fix: Evaluate the rules in compiled projections, look topics up in matches ranked once, and skip lambdas where a topic, label or match is absent. The documents are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 1092 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 115 -> 90 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 6471 -> 4542 s, shuffle 0.00 -> 0.00 GB, spill 4.18 -> 5.02 GB, read 3.80 -> 3.80 GB, longest task 308 -> 220 s, peak JVM execution memory of a task 1560 -> 1225 MB; with hot keys, at 1 GB of input CPU 1362 -> 970 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 112 -> 79 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -23,6 +23,15 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return unpack_once(rows, record(columns))
 
 
+def compute_compiled(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`compute_once` for many small expressions with a few lambdas among them.
+
+    One lambda makes Spark interpret a whole generator. A projection compiles all but the functions
+    that take a lambda, with their arguments, and shares what the expressions have in common.
+    """
+    return unpack_once(rows.withColumn("_computed", record(columns)), F.col("_computed")).drop("_computed")
+
+
 def explode_once(rows: DataFrame, array: str) -> DataFrame:
     """One row per element of a costly array column, as `_element` with its `_index` from 0.
 

@@ -22,10 +22,10 @@ def setting(report: Report) -> Fields:
 @rule(topics=["exame_previo"])
 def prior_exam(report: Report) -> Fields:
     """Whether an earlier exam was compared, its date, and if images or only reports were seen."""
-    images = report.matches.has("exame_previo", "imagens")
+    compared, images = report.matches.has("exame_previo"), report.matches.has("exame_previo", "imagens")
     return {
-        "disponivel": report.matches.has("exame_previo"),
-        "exame_data": first_date(affirmed_text(report.sentences_with("exame_previo"))),
+        "disponivel": compared,
+        "exame_data": F.when(compared, first_date(affirmed_text(report.sentences_with("exame_previo")))),
         "imagens_disponiveis": images,
         "laudos_disponiveis": report.matches.has("exame_previo", "laudos") & ~images,
     }

@@ -14,25 +14,29 @@ from laudaria.rules.vocabulary import Term, Vocabulary
 
 _TERMS_TYPE = "array<struct<id_termo: bigint, campo: string, termo: string, valor: string, nivel: int>>"
 
-# Where each text piece ends: a running sum of their lengths, in passes whose stride doubles.
+# Where the text before each mark ends: a running sum of the pieces' lengths, in passes whose stride doubles.
 _ENDS = """
-    transform(_pieces, pieces -> aggregate(
-        sequence(0, int(log2(greatest(size(pieces) DIV 2, 1)))),
-        transform(sequence(0, size(pieces) - 1, 2), i -> length(pieces[i])),
-        (sums, pass) -> transform(sums, (own, i) -> own + coalesce(get(sums, i - shiftleft(1, pass)), 0))))"""
+    transform(_pieces, pieces -> CASE size(pieces)
+        WHEN 1 THEN array()
+        WHEN 3 THEN array(length(pieces[0]))
+        ELSE aggregate(
+            sequence(0, int(log2(size(pieces) DIV 2 - 1))),
+            transform(sequence(0, size(pieces) - 3, 2), i -> length(pieces[i])),
+            (sums, pass) -> transform(sums, (own, i) -> own + coalesce(get(sums, i - shiftleft(1, pass)), 0)))
+    END)"""
 
 # Each marked phrase gives its terms. It starts where the text pieces before it end.
 _CANDIDATES = """
-    transform(arrays_zip(_pieces, _ends), (cut, sentence) -> flatten(transform(
-        filter(cut._pieces, (piece, i) -> i % 2 = 1),
+    transform(_ends, (ends, sentence) -> if(size(ends) = 0, array(), flatten(transform(
+        filter(_pieces[sentence], (piece, i) -> i % 2 = 1),
         (mark, n) -> transform(_terms[crc32(binary(mark)) % size(_terms)][mark], term -> named_struct(
             'nivel', term.nivel,
             'posicao', sentence + 1,
-            'inicio', cut._ends[n] + 1,
+            'inicio', ends[n] + 1,
             'id_termo', term.id_termo,
             'campo', term.campo,
             'valor', term.valor,
-            'termo', term.termo)))))"""
+            'termo', term.termo))))))"""
 
 # A longer match that covers this one is among the few candidates just before it.
 _UNCOVERED = """

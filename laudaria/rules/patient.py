@@ -1,5 +1,8 @@
 """Rules about the patient: body measures, risk, earlier procedures and complaints."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,13 +31,16 @@ def personal(report: Report) -> Fields:
     """Weight in kg, height in m, body mass index, waist in cm and diseases, only where stated."""
     text = affirmed_text(report.sentences_in(*_MEASURE_SECTIONS))
     diseases = report.matches.values("patologia")
+
+    def after(label: str, measure: str, read: Callable[[Column, str], Column] = first_number) -> Column:
+        # Looking for the bare letters is far cheaper than the pattern.
+        return F.when(text.contains(label), read(text, _label(label) + measure))
+
     return {
-        "peso": first_number(text, f"{_label('peso')}({NUMBER}) ?kg{NO_LETTER}"),
-        "altura": first_length(text, f"{_label('altura')}({NUMBER} ?c?m){NO_LETTER}", -2),
-        "imc": first_number(text, f"{_label('imc')}({NUMBER})"),
-        "circunferencia_cintura": first_number(
-            text, f"{_label('cintura')}({NUMBER}) ?cm{NO_LETTER}"
-        ),
+        "peso": after("peso", f"({NUMBER}) ?kg{NO_LETTER}"),
+        "altura": after("altura", f"({NUMBER} ?c?m){NO_LETTER}", partial(first_length, centimetre_power=-2)),
+        "imc": after("imc", f"({NUMBER})"),
+        "circunferencia_cintura": after("cintura", f"({NUMBER}) ?cm{NO_LETTER}"),
         "patologias": F.when(F.size(diseases) > 0, F.array_join(diseases, ", ")),
     }
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laudaria.functions.nested import record
-from laudaria.plans.evaluation import compute_once
+from laudaria.plans.evaluation import compute_compiled, compute_once, derive
 from laudaria.rules.matching import with_matches
 from laudaria.rules.sentences import keep_sections, with_sections, with_sentences
 from laudaria.rules.vocabulary import Vocabulary
@@ -32,7 +34,8 @@ def read_reports(
     if sections is not None:
         rows = keep_sections(rows, {*sections, *searched.sections})
     rows = with_matches(with_sentences(rows), searched)
-    return compute_once(rows, {"_matches": F.flatten("_found")})
+    index = {"_ranked": "sort_array(_matches)", "_topics": "_ranked.campo"}
+    return derive(compute_once(rows, {"_matches": F.flatten("_found")}), index)
 
 
 @dataclass(frozen=True)
@@ -71,16 +74,40 @@ class Matches:
         return F.sort_array(F.array_distinct(self.of(topic).array["valor"]))
 
 
+@dataclass(frozen=True)
+class IndexedMatches(Matches):
+    """Matches that are asked about often, so they also come `ranked` best first, with their `topics`.
+
+    Searching the topics is compiled code, whereas Spark interprets a filter match by match.
+    """
+
+    ranked: Column
+    topics: Column
+
+    def of(self, topic: str, value: str | None = None) -> Matches:
+        """Filters only if the topic occurs."""
+        return Matches(F.when(self.has(topic), Matches(self.array).of(topic, value).array).otherwise(F.array()))
+
+    def has(self, topic: str, value: str | None = None) -> Column:
+        """Filters only for a value."""
+        return F.array_position(self.topics, topic) > 0 if value is None else super().has(topic, value)
+
+    def best(self, topic: str) -> Column:
+        """The topic's first ranked match."""
+        return F.get(self.ranked, F.array_position(self.topics, topic) - 1)
+
+
 class Report:
     """The columns that `read_reports` adds, and the questions that rules ask of them."""
 
     def __init__(self) -> None:
         self.sentences = F.col("_sentences")
-        self.matches = Matches(F.col("_matches"))
+        self.matches = IndexedMatches(F.col("_matches"), F.col("_ranked"), F.col("_topics"))
 
     def sentences_in(self, *sections: str) -> Column:
         """The sentences of these sections, in order."""
-        return F.filter(self.sentences, lambda sentence: sentence["secao"].isin(*sections))
+        # Not `isin`: interpreted, as in any lambda, it throws and catches an exception for each hit.
+        return F.filter(self.sentences, lambda each: reduce(or_, (each["secao"] == name for name in sections)))
 
     def sentences_with(self, topic: str) -> Column:
         """The sentences that hold a match of a topic, in order."""
@@ -139,4 +166,4 @@ def rule(
 def with_results(read: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Evaluate report rules once, for later expressions to use as `rule[field]`."""
     results = {each.column: record(each.read(Report())) for each in rules}
-    return compute_once(read, results) if results else read
+    return compute_compiled(read, results) if results else read

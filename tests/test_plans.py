@@ -40,6 +40,13 @@ def test_whole_documents_need_no_shuffle_and_no_python(small, vocabulary, templa
     assert plan.count("translate(") == 2, "headings and bodies are each folded once"
 
 
+def test_rules_are_compiled_and_look_their_topics_up(small, vocabulary, template):
+    plan = plan_of(extraction.structure_by_rules(small.table("report_backlog"), vocabulary, template))
+    generators = [node for node in plan.split("+- ") if "Generate " in node]
+    assert generators and not any("lambdafunction" in node for node in generators)
+    assert "array_min(filter(_matches" not in plan
+
+
 def test_filters_do_not_parse_a_document_again(results, template, vocabulary):
     one_parse = plan_of(with_fields(results, "birads")).count("from_json(")
     for frame in (

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from laudaria.operators import extraction
-from laudaria.rules import assessment, findings
+from laudaria.rules import assessment, exam, findings, patient
 from laudaria.rules.vocabulary import MAX_TERMS, Term, Vocabulary
 from tests.support.fakes import reports_frame
 
@@ -62,6 +62,41 @@ def test_terms_overlap_nest_and_hold_any_character(spark):
     assert found == [(3, 0), (3, 4), (5, 1), (5, 9), (15, 3), (23, 2), (23, 9)]
 
 
+def test_the_best_match_need_not_be_the_earliest(spark):
+    wordings = [
+        ("acr", "densa", "D", 3),
+        ("acr", "acr c", "C", 1),
+        ("acr", "acr b", "B", 1),
+        ("sintoma", "coceira", "outro", 2),
+        ("sintoma", "prurido", "outro", 1),
+    ]
+    vocabulary = Vocabulary(tuple(Term(n, *wording, ["livre"]) for n, wording in enumerate(wordings)))
+    reports = reports_frame(spark, "Densa, coceira. ACR B, prurido, ACR C.", "Densa.", "Nada.", None)
+
+    densities = extraction.apply_rule(reports, vocabulary, exam.density)
+    symptoms = extraction.apply_rule(reports, vocabulary, patient.symptoms)
+
+    assert by_report(densities, 4, "classificacao_acr") == [[("B",)], [("D",)], [(None,)], [(None,)]]
+    found = by_report(symptoms, 4, "questao_diagnostica", "questao_diagnostica_outro")
+    assert found == [[(["outro"], "coceira")], *[[([], None)]] * 3]
+
+
+def test_blank_silent_and_repeated_reports_each_give_a_row(spark, vocabulary, template):
+    stated = "História: sobrepeso 9 kg. Peso: 70 kg, altura 165 cm, cintura fina."
+    texts = [("1", None), ("2", " \n"), (None, "xyz"), ("3", stated), ("3", stated)]
+    reports = spark.createDataFrame(texts, "cd_atendimento string, ds_laudo_medico string")
+
+    *blank, silent, first, second = extraction.structure_by_rules(reports, vocabulary, template).collect()
+
+    assert [(row["erro_processamento"], row["laudo_estruturado"]) for row in blank] == [("Laudo vazio", None)] * 2
+    assert (silent["comparacao_disponivel"], silent["num_achados"], silent["confianca_media"]) == (False, 0, 0.5625)
+    unstated = ("setting", "lateralidade", "modalidade", "acr", "birads", "conclusao")
+    assert silent["anotacoes_llm"] == [f"{topic}: não encontrado no texto" for topic in unstated]
+    personal = json.loads(first["laudo_estruturado"])["dados_pessoais"]
+    assert [personal[key] for key in ("peso", "altura", "imc", "circunferencia_cintura")] == [70, 1.65, None, None]
+    assert first == second
+
+
 def test_a_very_long_report_is_read_to_its_end(spark, vocabulary, template):
     sentences = "Nódulo oval de 5 mm à direita. " * 2000
     run_on = "calcificações redondas à esquerda e " * 1000
