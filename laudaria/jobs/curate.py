mend_documents: stop reading and checking the same rows twice

Symptom: Each output table scanned all mended rows, and documents that were already valid were parsed and checked twice.
Evidence: 149,983 input rows led to 579,277 rows read. The table of invalid documents read 143,057 rows to keep 22,078, and the mending stage took 63 JVM seconds.
Fix: Save the mended rows split by validity, without a sort, so that each table reads only its own. Check a document again only if it failed the quick check or changed in more than its id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 894 -> 755 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.57 GB, longest task 70 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4046 -> 3303 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.76 -> 15.40 GB, longest task 129 -> 110 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 901 -> 801 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.57 GB, longest task 70 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,7 +16,7 @@ from laudaria.template import Template
 def save_mended(results: DataFrame, table: str, template: Template) -> tuple[DataFrame, DataFrame]:
     """Replace `table` by the mended documents that are valid, and `<table>_invalidos` by the others."""
     spark = results.sparkSession
-    mended = materialize(mend_documents(results, template), "mended")
+    mended = materialize(mend_documents(results, template), "mended", split_by="valido")
     mended.where("valido").write.saveAsTable(table, mode="overwrite")
     mended.where("NOT valido").write.saveAsTable(f"{table}_invalidos", mode="overwrite")
     return spark.table(table), spark.table(f"{table}_invalidos")

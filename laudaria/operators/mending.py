@@ -23,7 +23,8 @@ def mend_documents(results: DataFrame, template: Template) -> DataFrame:
 
     `laudo_original` keeps the stored text. `corrigidos` lists the mended paths and `restantes` those
     that a new check still finds; `valido` is true if there are none. Columns derived from the old
-    document are dropped. Only documents that fail the quick check go to Python.
+    document are dropped. Only documents that fail the quick check go to Python. Those that pass it
+    and change in nothing but the id, which may be anything, are parsed and checked just once.
     """
     mender = Mender(template)
     ship_library(results.sparkSession)
@@ -41,13 +42,16 @@ def mend_documents(results: DataFrame, template: Template) -> DataFrame:
             "_sound": plainly_valid(text, document, template),
         },
     ).drop(PARSED)
+    after_id = F.substr("_text", F.instr("_text", ","))
+    cleared = F.col("_sound") & text.endswith(after_id)
     mended = compute_once(identified, {"_mended": mend(F.when(~F.col("_sound"), F.col("_text")))}).withColumns(
-        {"laudo_original": text, "laudo_estruturado": F.coalesce("_mended.text", "_text")}
+        {"laudo_original": text, "laudo_estruturado": F.coalesce("_mended.text", "_text"), "_cleared": cleared}
     )
-    checked = with_template_violations(compute_once(mended, {PARSED: parse_object(text)}), PARSED, template, "_left")
+    parsed = compute_once(mended, {PARSED: F.when(~F.col("_cleared"), parse_object(text))})
+    checked = with_template_violations(parsed, PARSED, template, "_left", cleared="_cleared")
     verdict = {
         "corrigidos": F.col("_mended.paths"),
         "restantes": F.sort_array("_left.caminho"),
         "valido": F.size("_left") == 0,
     }
-    return checked.withColumns(verdict).drop(PARSED, "_text", "_sound", "_mended", "_left")
+    return checked.withColumns(verdict).drop(PARSED, "_text", "_sound", "_mended", "_cleared", "_left")

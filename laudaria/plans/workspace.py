@@ -10,8 +10,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laudaria.session import unless_set
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark sorts a partitioned write unless it may open more files than there are partitions. Two open
+# files with half the usual row group buffer no more than a single one.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3", "parquet.block.size": str(64 * 1024 * 1024)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session without one gets a temporary folder."""
@@ -37,10 +43,14 @@ def new_database(spark: SparkSession) -> str:
     return name
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them from there, cutting the lineage."""
+def materialize(rows: DataFrame, purpose: str, *, split_by: str | None = None) -> DataFrame:
+    """Compute `rows` once into the shared folder and read them from there, cutting the lineage.
+
+    A filter on the boolean column `split_by`, which comes back last, reads only the rows that it keeps.
+    """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    with unless_set(rows.sparkSession, _TWO_OPEN_FILES if split_by else {}):
+        rows.write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

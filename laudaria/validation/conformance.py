@@ -100,12 +100,13 @@ _VIOLATIONS = f"""
 
 
 def with_template_violations(
-    rows: DataFrame, document: str, template: Template, name: str
+    rows: DataFrame, document: str, template: Template, name: str, *, cleared: str | None = None
 ) -> DataFrame:
     """Add column `name`: where `laudo_estruturado`, fully parsed in `document`, breaks the template.
 
     The document is walked level by level with the template as data, so the plan does not grow with
-    the template. Nothing is reported below a violation.
+    the template. Nothing is reported below a violation. Rows on which the column `cleared` is true
+    are known to be valid, and need no `document`.
     """
     constants = {
         "_specs": constant(_specs(template), f"array<{_SPEC_TYPE}>"),
@@ -113,6 +114,8 @@ def with_template_violations(
         "_members": F.col(document),
     }
     sound = plainly_valid(F.col("laudo_estruturado"), F.col(document), template)
+    if cleared:
+        sound = F.col(cleared) | sound
     violations = F.when(sound, F.array()).otherwise(F.expr(_VIOLATIONS))
     return compute_once(rows.withColumns(constants), {name: violations}).drop(*constants)
 

@@ -9,7 +9,7 @@ from collections import Counter
 from datetime import UTC, date, datetime
 from fractions import Fraction
 
-from laudaria.jobs.curate import save_reviewed
+from laudaria.jobs.curate import save_mended, save_reviewed
 from laudaria.operators.follow_up import follow_ups_due
 from laudaria.operators.grounding import unstated_measurements
 from laudaria.operators.mending import mend_documents
@@ -17,6 +17,7 @@ from laudaria.queries import documents, jobs
 from tests.support import plain_documents, plain_rules
 from tests.support.compare import assert_same_rows, rows_of, stored
 from tests.support.fakes import document
+from tests.support.work import stages_of
 
 NUMBER = r"[0-9]+(?:[.,][0-9]+)?"
 RESULTS = "cd_atendimento string, processamento_sucesso boolean, ds_laudo_medico string, laudo_estruturado string"
@@ -75,6 +76,28 @@ def test_mending_twice_changes_nothing(spark, template):
     assert all(row["laudo_estruturado"] == row["laudo_original"] and not row["corrigidos"] for row in twice)
 
 
+def test_each_mended_row_is_read_back_once_and_none_is_sorted(spark, small, template, table):
+    results = small.table("processed_reports")
+    (valid, invalid), stages = stages_of(spark, lambda: save_mended(results, table, template))
+
+    assert valid.count() and invalid.count()
+    assert sum(stage.inputRecords() for stage in stages) <= results.count() + valid.count() + invalid.count()
+    assert not any(stage.peakExecutionMemory() for stage in stages)
+
+
+def test_odd_rows_are_mended_even_into_their_own_table(spark, small, template, table):
+    sound = mend_documents(small.table("processed_reports"), template).where("valido").first()["laudo_estruturado"]
+    texts = [(None, sound), ("a,b", sound), ("1", sound), ("1", sound), ("2", None), ("3", ""), ("4", "[]")]
+    spark.createDataFrame([(visit, True, None, text) for visit, text in texts], RESULTS).write.saveAsTable(table)
+
+    valid, invalid = save_mended(spark.table(table), table, template)
+
+    assert Counter(valid.select("cd_atendimento", "laudo_original").collect()) == Counter(texts[:4])
+    assert Counter(invalid.select("cd_atendimento", "laudo_original").collect()) == Counter(texts[4:])
+    assert [each.count() for each in save_mended(valid, table, template)] == [4, 0]
+    assert [each.count() for each in save_mended(spark.table(table).limit(0), table, template)] == [0, 0]
+
+
 def test_reviewed_results(spark, data_dir):
     def standing(row):
         names = ("modelo_llm", "laudo_estruturado", "erro_processamento")
