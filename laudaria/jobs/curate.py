reviewed_results: choose each visit's result without sorting documents

Symptom: Tasks held whole texts and documents in sort buffers, which spill once a task's share outgrows its memory.
Evidence: On 149,983 results the wide rows were sorted three times and shuffled twice, at first with each document twice in the row. That wrote 341 MB of shuffle and held up to 152 MB in a task.
Fix: Find each visit's current run and join the reviews on narrow columns, then stream the documents through one hash join. Only rows that tie within a run are still sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 994 -> 831 s, shuffle 2.03 -> 1.54 GB, spill 1.64 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 910 -> 202 MB; at 6 GB of input CPU 3607 -> 3467 s, shuffle 20.58 -> 9.26 GB, spill 9.39 -> 0.00 GB, read 2.54 -> 2.61 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1653 -> 337 MB; with hot keys, at 1 GB of input CPU 874 -> 916 s, shuffle 2.03 -> 1.54 GB, spill 1.64 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 910 -> 202 MB.

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laudaria.functions.text import sql_name
 from laudaria.operators.agreement import doctor_labels
 from laudaria.operators.fields import with_fields
-from laudaria.operators.lookups import current_first
+from laudaria.operators.lookups import current_first, current_run_first
 from laudaria.operators.mending import mend_documents
 from laudaria.operators.review import needs_review, with_review_fields
 from laudaria.plans.skew import first_per_key, look_up, nulls_last
 from laudaria.plans.workspace import materialize
 from laudaria.template import Template
 
+_VISIT = ["cd_atendimento"]
+_RUN = ["processamento_sucesso", "dt_processamento"]
+_REVIEW_COLUMNS = ["birads_medico", "acr_medico", "revisoes"]
+
 
 def save_mended(results: DataFrame, table: str, template: Template) -> tuple[DataFrame, DataFrame]:
     """Replace `table` by the mended documents that are valid, and `<table>_invalidos` by the others."""
@@ -22,16 +27,37 @@ def save_mended(results: DataFrame, table: str, template: Template) -> tuple[Dat
     return spark.table(table), spark.table(f"{table}_invalidos")
 
 
+def _current_runs(results: DataFrame) -> DataFrame:
+    """Per visit, the outcome and time of its current result, and how many `_rows` have those."""
+    runs = results.groupBy(*_VISIT, *_RUN).agg(F.count("*").alias("_rows"))
+    return first_per_key(runs, _VISIT, current_run_first(), [*_RUN, "_rows"])
+
+
+def _current_rows(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each visit's current result, with the further columns of its row of `_current_runs`.
+
+    Documents stream past a hash table of the narrow `runs`. Only rows that tie in a run are sorted.
+    """
+    rows = look_up(results, runs.hint("shuffle_hash"), [*_VISIT, *_RUN], "inner")
+    alone, tied = rows.where("_rows = 1").drop("_rows"), rows.where("_rows > 1").drop("_rows")
+    kept = [sql_name(name) for name in tied.drop(*_VISIT).columns]
+    return first_per_key(tied, _VISIT, [*current_first(), *nulls_last("ds_laudo_medico")], kept).unionByName(alone)
+
+
 def apply_reviews(results: DataFrame, reviews: DataFrame, template: Template) -> DataFrame:
     """Each visit's current result, with the doctors' `birads` and `acr` in place of the model's.
 
     `situacao` says whether a doctor confirmed or corrected the category, or else whether a required
     review is still pending. `revisoes` counts the visit's reviews, the empty ones too.
     """
-    visit = ["cd_atendimento"]
-    packed = results.withColumn("_row", F.struct("*"))
-    current = first_per_key(packed, visit, [*current_first(), *nulls_last("ds_laudo_medico")], ["_row"])
-    judged = with_fields(with_review_fields(current.select("_row.*"), template), "acr")
+    reviewed_runs = (
+        _current_runs(results)
+        .join(doctor_labels(reviews).drop("dt_revisao"), _VISIT, "left")
+        .join(doctor_labels(reviews, "acr_medico").drop("dt_revisao"), _VISIT, "left")
+        .join(reviews.groupBy(_VISIT).agg(F.count("*").alias("revisoes")), _VISIT, "left")
+    )
+    judged = with_fields(with_review_fields(_current_rows(results, reviewed_runs), template), "acr")
+    result_columns = [sql_name(name) for name in judged.drop(*_REVIEW_COLUMNS).columns]
     label = F.col("birads_medico")
     state = (
         F.when(label == F.col("birads_modelo"), "confirmado")
@@ -46,11 +72,8 @@ def apply_reviews(results: DataFrame, reviews: DataFrame, template: Template) ->
         "revisoes": F.zeroifnull("revisoes"),
     }
     return (
-        judged.withColumn("_required", needs_review())
+        judged.select(*result_columns, *_REVIEW_COLUMNS, needs_review().alias("_required"))
         .withColumnsRenamed({"birads": "birads_modelo", "acr": "acr_modelo"})
-        .join(doctor_labels(reviews).drop("dt_revisao"), visit, "left")
-        .join(doctor_labels(reviews, "acr_medico").drop("dt_revisao"), visit, "left")
-        .join(reviews.groupBy(visit).agg(F.count("*").alias("revisoes")), visit, "left")
         .withColumns(final)
         .drop("_required")
     )

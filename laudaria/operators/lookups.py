@@ -55,11 +55,15 @@ def failure_sample(results: DataFrame, size: int = 10) -> DataFrame:
     return preview(failed(results).select(columns), columns, size)
 
 
+def current_run_first() -> list[Column]:
+    """The order of a visit's runs that puts its latest success first, or else its latest failure."""
+    return [~F.col("processamento_sucesso"), -F.unix_micros("dt_processamento")]
+
+
 def current_first() -> list[Column]:
     """The order of a visit's rows that puts its current result first."""
     return [
-        ~F.col("processamento_sucesso"),
-        -F.unix_micros("dt_processamento"),
+        *current_run_first(),
         *nulls_last("modelo_llm"),
         *nulls_last("laudo_estruturado"),
         *nulls_last("erro_processamento"),

@@ -9,10 +9,11 @@ from collections import Counter
 from datetime import UTC, date, datetime
 from fractions import Fraction
 
-from laudaria.jobs.curate import save_mended, save_reviewed
+from laudaria.jobs.curate import apply_reviews, save_mended, save_reviewed
 from laudaria.operators.follow_up import follow_ups_due
 from laudaria.operators.grounding import unstated_measurements
 from laudaria.operators.mending import mend_documents
+from laudaria.plans.workspace import materialize
 from laudaria.queries import documents, jobs
 from tests.support import plain_documents, plain_rules
 from tests.support.compare import assert_same_rows, rows_of, stored
@@ -128,6 +129,50 @@ def test_reviewed_results(spark, data_dir):
     assert_same_rows(jobs.reviewed_results(spark, data_dir).collect(), expected)
 
 
+def test_reviewed_texts_are_shuffled_once_and_not_held_in_memory(spark, small, template):
+    visits, digests = 400, 100
+    # Made-up texts that do not compress.
+    text = f"concat_ws('', transform(sequence(1, {digests}), n -> sha2(concat(id, ' ', n), 512)))"
+    made_up = spark.range(visits).selectExpr("string(id) AS cd_atendimento", f"{text} AS ds_laudo_medico")
+    rest = small.table("processed_reports").drop(*made_up.columns).limit(1)
+    results, text_bytes = materialize(made_up.crossJoin(rest), "results"), visits * digests * 128
+    final = apply_reviews(results, small.table("doctor_reviews"), template)
+
+    _, stages = stages_of(spark, lambda: final.write.save(format="noop", mode="overwrite"))
+
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.2 * text_bytes
+    carrying = [stage for stage in stages if stage.shuffleWriteBytes() > text_bytes / 2]
+    assert all(stage.peakExecutionMemory() < text_bytes / 10 for stage in carrying)
+
+
+def test_ties_copies_and_nulls_give_one_reviewed_row_per_visit(spark, small, template):
+    early, late = datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 3, 2, tzinfo=UTC)
+    rows = [
+        *[("copies", True, "kept", document("2"), early, "a", None)] * 3,
+        ("copies", False, "later failure", None, late, "a", "erro"),
+        ("tie", True, "later model", document("1"), late, "b", None),
+        ("tie", True, "later document", document("3"), late, "a", None),
+        ("tie", True, None, document("2"), late, "a", None),
+        ("tie", True, "kept", document("2"), late, "a", None),
+        *[("old tie", True, "earlier", document("1"), early, "a", None)] * 2,
+        ("old tie", True, "kept", None, late, None, None),
+        (None, True, "earlier", document("1"), early, "a", None),
+        (None, True, "kept", "", late, "a", None),
+        ("no run", None, "kept", None, None, None, None),
+        ("no run", True, "dated", document("1"), late, "a", None),
+    ]
+    further = "dt_processamento timestamp, modelo_llm string, erro_processamento string"
+    readings = [(1, "copies", 1, late, "2", None), (2, "copies", 1, late, None, None), (3, None, 1, late, "5", "A")]
+    reviews = spark.createDataFrame(readings, small.table("doctor_reviews").schema)
+
+    final = apply_reviews(spark.createDataFrame(rows, f"{RESULTS}, {further}"), reviews, template)
+
+    expected = [("copies", "2", 2), ("tie", "2", 0), ("old tie", None, 0), (None, None, 0), ("no run", None, 0)]
+    found = final.select("ds_laudo_medico", "cd_atendimento", "birads", "revisoes").collect()
+    assert Counter(found) == Counter(("kept", *row) for row in expected)
+    assert final.columns[-6:] == ["birads_medico", "acr_medico", "revisoes", "birads", "acr", "situacao"]
+
+
 def test_reviews_of_unknown_visits_are_set_aside(spark, small, template, table):
     reviews = small.table("doctor_reviews")
     spark.range(3).write.saveAsTable(f"{table}_sem_atendimento")
